@@ -7,6 +7,7 @@ again with the same ``run_id`` keeps those that are finished and builds only the
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallybook.jobs.loads import build_clean_sales
+from tallybook.plans.defaults import REPORT_YEAR
 from tallybook.plans.ledger import reports as ledger
 from tallybook.plans.nodes import assignments
 from tallybook.plans.sales import reports as sales
@@ -36,7 +38,11 @@ _CONCURRENT_REPORTS = 6
 
 
 def run_subscription_reports(
-    spark: SparkSession, source_dir: str, output_dir: str, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    run_id: str | None = None,
+    year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Store the thirteen subscription reports, and return their :func:`summarise_reports`."""
     require_tables(spark, source_dir, SUBSCRIPTIONS, PLANS)
@@ -45,16 +51,16 @@ def run_subscription_reports(
         "sub_customer_journey": lifecycle.customer_journey(log, plans),
         "sub_customer_count": lifecycle.customer_count(log),
         "sub_trial_starts_by_month": lifecycle.trial_starts_by_month(log),
-        "sub_plan_events_after_year": lifecycle.plan_events_after_year(log, plans),
+        "sub_plan_events_after_year": lifecycle.plan_events_after_year(log, plans, year),
         "sub_churn_rate": lifecycle.churn_rate(log),
         "sub_churn_after_trial": lifecycle.churn_after_trial(log, plans),
         "sub_post_trial_plan_mix": lifecycle.post_trial_plan_mix(log, plans),
-        "sub_plan_mix_as_of": lifecycle.plan_mix_as_of(log, plans),
-        "sub_annual_starts_in_year": lifecycle.annual_starts_in_year(log, plans),
-        "sub_monthly_to_annual_upgrades": lifecycle.monthly_to_annual_upgrades(log),
+        "sub_plan_mix_as_of": lifecycle.plan_mix_as_of(log, plans, date(year, 12, 31)),
+        "sub_annual_starts_in_year": lifecycle.annual_starts_in_year(log, plans, year),
+        "sub_monthly_to_annual_upgrades": lifecycle.monthly_to_annual_upgrades(log, year),
         "sub_avg_days_to_annual": lifecycle.avg_days_to_annual(log),
         "sub_days_to_annual_histogram": lifecycle.days_to_annual_histogram(log),
-        "sub_downgrades": lifecycle.downgrades(log),
+        "sub_downgrades": lifecycle.downgrades(log, year),
     }
     return summarise_reports(_store(spark, reports, output_dir, run_id))
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.operators.skew import BLOCK, join_null_safe, with_blocks
+from tallybook.operators.skew import BLOCK, IS_HOT, join_null_safe, with_blocks
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
@@ -74,7 +74,7 @@ def accumulate(
     return (
         join_null_safe(rows.withColumns(local), carries, [*keys, BLOCK], "left")
         .withColumns(merged)
-        .drop(BLOCK, *[f"_carry_{name}" for name in measures])
+        .drop(BLOCK, IS_HOT, *[f"_carry_{name}" for name in measures])
     )
 
 
@@ -86,5 +86,5 @@ def _carries(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measur
         m.aggregate(F.col(name)).over(in_group.rowsBetween(*m.blocks)).alias(f"_carry_{name}")
         for name, m in measures.items()
     ]
-    hot = rows.where(F.col(BLOCK).isNotNull())
+    hot = rows.where(IS_HOT)
     return hot.groupBy(*keys, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carries)

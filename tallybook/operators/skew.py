@@ -18,8 +18,9 @@ DEFAULT_BLOCK_ROWS = 50_000
 # Blocks grow once a table would have more than this many. That bounds the sample and the cuts.
 MAX_BLOCKS = 20_000
 
-# The column that numbers the blocks of a hot key. It is null for all other keys.
+# The columns that number a key's blocks from 0, and tell whether the key was cut at all.
 BLOCK = "_block"
+IS_HOT = "_is_hot"
 
 _SAMPLES_PER_BLOCK = 16
 _CUTS = "_cuts"
@@ -33,16 +34,17 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add :data:`BLOCK`, which cuts each hot key into consecutive ranges of ``order``.
+    """Cut each hot key into consecutive ranges of ``order``: add :data:`BLOCK` and :data:`IS_HOT`.
 
-    The order is ascending with nulls first. Rows that tie in it share a block.
+    The order is ascending with nulls first, and rows that tie in it share a block. Do not filter
+    on the block: Spark would inline the steps of its search, tripling the filter with each one.
     """
     position = F.struct(*order)
     # Fetching the cuts fixes them, so a retried task puts each row in the same block again.
     cuts = _cut_points(df.select(*keys, position.alias("_position")), keys).toArrow()
     most_cuts = max((len(of_key) for of_key in cuts[_CUTS]), default=0)
     if most_cuts == 0:
-        return df.withColumn(BLOCK, F.lit(None).cast("int"))
+        return df.withColumns({BLOCK: F.lit(0), IS_HOT: F.lit(False)})
 
     bounded = df.sparkSession.createDataFrame(
         cuts, df.select(*keys, F.array(position).alias(_CUTS)).schema
@@ -52,7 +54,7 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     else:
         rows = df.withColumn(_CUTS, bounded.scalar())
     # A row's block is the number of cuts at or before it, found by binary search.
-    rows = rows.withColumn(BLOCK, F.when(F.col(_CUTS).isNotNull(), 0))
+    rows = rows.withColumns({BLOCK: F.lit(0), IS_HOT: F.col(_CUTS).isNotNull()})
     for bit in reversed(range(most_cuts.bit_length())):
         ahead = F.col(BLOCK) + 2**bit
         passed = F.get(_CUTS, ahead - 1) <= position

@@ -7,16 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallybook.sources import schemas
-
-SOURCE_TABLES = (
-    schemas.PLANS,
-    schemas.SUBSCRIPTIONS,
-    schemas.REGIONS,
-    schemas.CUSTOMER_NODES,
-    schemas.TRANSACTIONS,
-    schemas.WEEKLY_SALES,
-)
+from tests.tables import SOURCE_TABLES
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
