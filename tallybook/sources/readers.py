@@ -39,8 +39,13 @@ def read_stream(
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = child(source_dir, f"{{{table.name}}}.parquet")
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return (
+        spark.readStream.schema(table.schema)
+        .option("maxBytesPerTrigger", max_batch_bytes)
+        # By default Spark ignores a file that is dated over a week before the newest one.
+        .option("maxFileAge", "36500d")
+        .parquet(path)
+    )
 
 
 def require_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> None:
