@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.skew import hot_keys
+from tallybook.operators.skew import hot_keys, join_null_safe
 
 # Session setting for the size, as Spark estimates it, up to which a lookup is broadcast.
 BROADCAST_BYTES_SETTING = "spark.tallybook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is small by the optimizer's estimate, which rests on file sizes.
+
+    A source of unknown size counts as huge.
+    """
+    limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,16 +27,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if _estimated_bytes(lookup) <= int(limit):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    is_hot = F.col(key).isin(hot_keys(facts, key))
-    stays_put = F.col(key).isNull() | is_hot
-    hot = facts.where(stays_put).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return hot.unionByName(facts.where(~stays_put).join(lookup, key, how))
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate, which comes from file sizes and is huge for an unknown source."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    hot = F.broadcast(hot_keys(facts, key))
+    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
+    in_place = join_null_safe(facts, hot, [key], "left_semi").join(hot_lookup, key, how)
+    shuffled = join_null_safe(facts, hot, [key], "left_anti").join(lookup, key, how)
+    return in_place.unionByName(shuffled)

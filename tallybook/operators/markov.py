@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.lookups import join_lookup
+from tallybook.operators.lookups import fits_broadcast, join_lookup
+from tallybook.operators.skew import block_rows
 from tallybook.sources.scratch import stage
 
 # A chain of up to this many rows is just a small matrix of coefficients, and is treated as one.
@@ -42,22 +43,18 @@ def long_run_shares(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    chances = _chances(moves, stuck_stay=False)
-    weights = _states(chances).withColumn("weight", F.lit(1 / (1 - damping)))
-    latest = F.col(_WEIGHTS[-1])
-    changes = [F.col(after) - F.col(before) for before, after in pairwise(_WEIGHTS)]
-    measures = [
-        F.coalesce(F.max(F.abs(changes[-1])), F.lit(0.0)).alias("last_change"),
-        F.sum(latest).alias("total"),
-    ]
+    chain = _Chain(moves, stuck_stay=False)
+    weights = chain.states.withColumn("weight", F.lit(1 / (1 - damping)))
     for stages_done in range(max_stages):
-        walk = stage(_walk(chances, weights, lambda inflow: 1 + damping * inflow))
-        products = F.array(*[F.array(*[F.sum(a * b) for b in changes]) for a in changes])
-        progress = walk.agg(*measures, products.alias("products")).first()
-        if progress.last_change <= tolerance / (2 + tolerance):
-            return walk.select("state", (latest / progress.total).alias("share"))
-        guess = _extrapolate(progress.products) if stages_done < _EXTRAPOLATED_STAGES else latest
-        weights = walk.select("state", guess.alias("weight"))
+        walk = chain.walk(weights, lambda inflow: 1 + damping * inflow)
+        if stages_done < _EXTRAPOLATED_STAGES:
+            weight, change = _extrapolate(walk)
+        else:
+            weight, change = F.col(_WEIGHTS[-1]), _changes()[-1]
+        largest_change, total = walk.agg(F.max(F.abs(change)), F.sum(weight)).first()
+        if largest_change is None or largest_change <= tolerance / (2 + tolerance):
+            return walk.select("state", (weight / total).alias("share"))
+        weights = walk.withColumn("weight", weight)
     raise RuntimeError(f"The shares did not settle in {max_stages * _STEPS_PER_STAGE} steps")
 
 
@@ -75,12 +72,12 @@ def project(
     if first_rows.num_rows <= matrix_rows:
         return _project_by_matrix(first_rows, start, steps)
 
-    chances = _chances(moves, stuck_stay=True)
-    weights = _states(chances).join(start, "state", "left").fillna({"weight": 0})
+    chain = _Chain(moves, stuck_stay=True)
+    weights = chain.states.join(start, "state", "left").fillna({"weight": 0})
     results = []
     for steps_done in range(0, steps, _STEPS_PER_STAGE):
-        walk = stage(_walk(chances, weights, lambda inflow: inflow))
-        weights = walk.select("state", F.col(_WEIGHTS[-1]).alias("weight"))
+        walk = chain.walk(weights, lambda inflow: inflow)
+        weights = walk.withColumn("weight", F.col(_WEIGHTS[-1]))
         by_step = walk.select("state", F.posexplode(F.array(*_WEIGHTS[1:])).alias("step", "weight"))
         results.append(by_step.withColumn("step", F.col("step") + steps_done + 1))
     return reduce(DataFrame.union, results).where(F.col("step") <= steps)
@@ -109,52 +106,81 @@ def _project_by_matrix(moves: pa.Table, start: DataFrame, steps: int) -> DataFra
     return start.sparkSession.createDataFrame(pa.table(columns))
 
 
-def _chances(moves: DataFrame, stuck_stay: bool) -> DataFrame:
-    """The ``chance`` of each move, plus one row per state, marked ``is_home``, to itself.
+class _Chain:
+    """A chain laid out for stepping.
 
-    That row has chance 0, except that with ``stuck_stay`` it has 1 for a state without moves.
+    Each move becomes a link with its chance. Each state also gets a ``home`` link to itself, which
+    keeps it in the result and carries its earlier weights along. That link has chance 0, except
+    that with ``stuck_stay`` it has 1 for a state without moves. The links of a state that has very
+    many are divided into ``parts``, which different tasks follow.
     """
-    ends = [
-        F.struct(F.col("source").alias("source"), F.col("moves").alias("leaving")),
-        F.struct(F.col("target").alias("source"), F.lit(0).cast("bigint").alias("leaving")),
-    ]
-    states = stage(
-        moves.select(F.inline(F.array(*ends)))
-        .where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.sum("leaving").alias("leaving"))
-    )
-    away = join_lookup(moves.where(F.col("moves") > 0), states, "source").select(
-        "source", "target", (F.col("moves") / F.col("leaving")), F.lit(False)
-    )
-    stays = ((F.col("leaving") == 0) & F.lit(stuck_stay)).cast("double")
-    home = states.select("source", "source", stays, F.lit(True))
-    return away.union(home).toDF("source", "target", "chance", "is_home")
-
-
-def _states(chances: DataFrame) -> DataFrame:
-    return chances.where("is_home").select(F.col("source").alias("state"))
-
-
-def _walk(chances: DataFrame, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
-    """Each ``state`` with its weight before and after each of a stage's steps."""
-    walk = weights.select("state", F.col("weight").cast("double").alias(_WEIGHTS[0]))
-    for step, (before, after) in enumerate(pairwise(_WEIGHTS), start=1):
-        earlier = [F.max(F.when(F.col("is_home"), F.col(w))).alias(w) for w in _WEIGHTS[:step]]
-        walk = (
-            chances.join(walk.withColumnRenamed("state", "source"), "source")
-            .groupBy(F.col("target").alias("state"))
-            .agg(*earlier, update(F.sum(F.col(before) * F.col("chance"))).alias(after))
-        )
-    return walk
-
-
-def _extrapolate(products: list[list[float]]) -> Column:
-    """The mix of a stage's weights whose changes cancel best: reduced rank extrapolation.
 
-    ``products`` holds the inner products of the steps' changes. See Kamvar et al., "Extrapolation
-    Methods for Accelerating PageRank Computations" (2003), and Sidi's generalisation (2008).
+    def __init__(self, moves: DataFrame, stuck_stay: bool):
+        taken = moves.where(F.col("moves") > 0)
+        parts = F.floor(F.count("moves") / block_rows(moves.sparkSession)) + 1
+        sources = stage(
+            taken.select("source", "moves")
+            .union(moves.select("target", F.lit(None)))
+            .groupBy("source")
+            .agg(F.sum("moves").alias("leaving"), parts.alias("parts"))
+        )
+        away = join_lookup(taken, sources, "source").select(
+            "source",
+            "target",
+            F.pmod(F.xxhash64("target"), "parts").alias("part"),
+            (F.col("moves") / F.col("leaving")).alias("chance"),
+        )
+        home = sources.select(
+            "source",
+            F.col("source").alias("target"),
+            F.lit(0).alias("part"),
+            (F.col("leaving").isNull() & F.lit(stuck_stay)).cast("double").alias("chance"),
+            F.col("parts").alias("home_parts"),
+        )
+        self.states = sources.select(F.col("source").alias("state"), "parts")
+        self._links = stage(away.unionByName(home, allowMissingColumns=True))
+        self._few_states = fits_broadcast(sources.withColumns(dict.fromkeys(_WEIGHTS, F.lit(0.0))))
+
+    def walk(self, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
+        """Each state with its ``parts``, and its weight before and after each step of a stage.
+
+        ``weights`` has the columns of ``states`` and a ``weight``. ``update`` turns the weight that
+        flows into a state in a step into its new weight.
+        """
+        is_home = F.col("home_parts").isNotNull()
+        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        kept = [F.max("home_parts").alias("parts")]
+        walk = weights.select("state", "parts", F.col("weight").cast("double").alias(_WEIGHTS[0]))
+        for before, after in pairwise(_WEIGHTS):
+            kept.append(F.max(F.when(is_home, F.col(before))).alias(before))
+            senders = walk.select("*", each_part).withColumnRenamed("state", "source")
+            if self._few_states:
+                senders = F.broadcast(senders)
+            walk = (
+                self._links.join(senders, ["source", "part"])
+                .groupBy(F.col("target").alias("state"))
+                .agg(*kept, update(F.sum(F.col(before) * F.col("chance"))).alias(after))
+            )
+        return stage(walk)
+
+
+def _changes() -> list[Column]:
+    return [F.col(after) - F.col(before) for before, after in pairwise(_WEIGHTS)]
+
+
+def _extrapolate(walk: DataFrame) -> tuple[Column, Column]:
+    """The mix of a stage's steps whose changes cancel best: its weight and its remaining change.
+
+    This is reduced rank extrapolation; see A. Sidi, "Vector extrapolation methods with
+    applications to solution of large systems of equations and to PageRank computations" (2008).
     """
-    gram = np.array(products)
-    mix = np.linalg.solve(gram + np.eye(len(gram)) * np.trace(gram) * 1e-13, np.ones(len(gram)))
-    return sum(F.col(w) * float(m) for w, m in zip(_WEIGHTS[1:], mix / mix.sum(), strict=True))
+    changes = _changes()
+    products = walk.agg(*[F.sum(a * b) for a in changes for b in changes]).first()
+    if not any(products):
+        return F.col(_WEIGHTS[-1]), changes[-1]
+    gram = np.reshape(products, (len(changes), len(changes)))
+    # The small ridge keeps the system solvable when successive changes are nearly parallel.
+    mix = np.linalg.solve(gram / np.trace(gram) + 1e-13 * np.eye(len(gram)), np.ones(len(gram)))
+    shares = (mix / mix.sum()).tolist()
+    weight = sum(F.col(name) * share for name, share in zip(_WEIGHTS[1:], shares, strict=True))
+    return weight, sum(change * share for change, share in zip(changes, shares, strict=True))

@@ -1,30 +1,50 @@
 """Exact order statistics of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import whole_quotient
-from tallybook.operators.running import accumulate, group_sum, running_sum
+from tallybook.operators.skew import BLOCK, IS_HOT, join_null_safe, with_blocks
 from tallybook.sources.scratch import stage
 
 # The percentiles that the reports give, by label.
 REPORTED_PERCENTILES = {"Median": 50, "80th Percentile": 80, "95th Percentile": 95}
 
 
-def rank_ranges(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The ranks that each different value holds in its group, from 1, ascending with nulls first.
+def values_at_ranks(
+    df: DataFrame, by: Sequence[str], value: str, ranks: Callable[[Column], Sequence[Column]]
+) -> DataFrame:
+    """Per group, the values at chosen ranks, counting from 1 in ascending order with nulls first.
+
+    ``ranks`` turns a group's number of rows into the wanted ranks. Returns the ``by`` columns,
+    ``point``, which is the position in that list, and ``value``. A null rank gives no row.
 
-    Returns the ``by`` columns, ``value``, ``first_rank``, ``last_rank`` and ``group_size``. Only
-    different values are sorted, and a group with many of them is sorted by many tasks.
+    A large group is never sorted as a whole. Its different values are cut into blocks, the blocks'
+    counts show in which block each rank lies, and only those blocks are sorted.
     """
-    frequencies = stage(df.groupBy(*by, value).agg(F.count("*").alias("_rows")))
-    rows = F.col("_rows")
-    measures = {"last_rank": running_sum(rows), "group_size": group_sum(rows)}
-    return accumulate(frequencies, by, [value], measures).select(
-        *by, value, (F.col("last_rank") - rows + 1).alias("first_rank"), "last_rank", "group_size"
-    )
+    frequencies = stage(df.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_n")))
+    blocked = with_blocks(frequencies, by, ["_value"])
+
+    def holding_a_rank(counts: DataFrame, order: str) -> DataFrame:
+        group = Window.partitionBy(*by, IS_HOT)
+        wanted = F.posexplode(F.array(*ranks(F.col("_size")))).alias("point", "_rank")
+        totals = {"_through": F.sum("_n").over(group.orderBy(order)), "_size": F.sum("_n").over(group)}
+        return _keep_holders(counts.withColumns(totals).select("*", wanted))
+
+    of_small_groups = holding_a_rank(blocked.where(~F.col(IS_HOT)), "_value")
+
+    hot = blocked.where(IS_HOT)
+    blocks = hot.groupBy(*by, IS_HOT, BLOCK).agg(F.sum("_n").alias("_n"))
+    # There is one row per wanted rank of a hot group, and the number of those has a fixed bound.
+    located = F.broadcast(holding_a_rank(blocks, BLOCK).select(*by, BLOCK, "point", "_rank"))
+    in_block = Window.partitionBy(*by, "point").orderBy("_value")
+    candidates = join_null_safe(hot, located, [*by, BLOCK], "inner")
+    of_hot_groups = _keep_holders(candidates.withColumn("_through", F.sum("_n").over(in_block)))
+
+    columns = [*by, "point", F.col("_value").alias("value")]
+    return of_small_groups.select(columns).union(of_hot_groups.select(columns))
 
 
 def rank_percentiles(
@@ -41,19 +61,13 @@ def rank_percentiles(
     """
     if not points or not all(0 <= percentage <= 100 for percentage in points.values()):
         raise ValueError(f"points must hold percentages from 0 to 100, not {dict(points)}")
-    ranks = F.array(
-        *[
-            F.greatest(whole_quotient(F.col("group_size") * percentage + 50, 100), F.lit(1))
-            for percentage in points.values()
-        ]
-    )
-    label = F.element_at(F.lit(list(points)), F.array_position(ranks, F.col("_rank")).cast("int"))
-    return (
-        rank_ranges(df, by, value)
-        .withColumn("_rank", F.explode(F.array_distinct(ranks)))
-        .where(F.col("_rank").between(F.col("first_rank"), F.col("last_rank")))
-        .select(*by, label.alias("metric"), F.col(value).alias("value"))
-    )
+
+    def different_ranks(size: Column) -> list[Column]:
+        ranks = [F.greatest(whole_quotient(size * p + 50, 100), F.lit(1)) for p in points.values()]
+        return [F.when(~rank.isin(ranks[:i]), rank) for i, rank in enumerate(ranks)]
+
+    metric = F.get(F.lit(list(points)), "point").alias("metric")
+    return values_at_ranks(df, by, value, different_ranks).select(*by, metric, "value")
 
 
 def with_quantile_scores(df: DataFrame, scores: Mapping[str, Column], levels: int) -> DataFrame:
@@ -61,19 +75,28 @@ def with_quantile_scores(df: DataFrame, scores: Mapping[str, Column], levels: in
 
     ``scores`` maps each new column to the value it rates, which is never null. With ``k`` of ``n``
     rows strictly lower, a score is ``1 + floor(levels * k / n)``. That is one more than the number
-    of quantile boundaries below the value, so the rows need only the ``levels`` boundaries of each
-    score and are not shuffled. ``df`` is scanned twice.
+    of quantile boundaries below the value, so the rows need only those few boundaries and are not
+    shuffled. ``df`` is scanned twice.
     """
+    if levels < 2:
+        raise ValueError(f"levels must be at least 2, not {levels}")
+
+    def boundary_ranks(size: Column) -> list[Column]:
+        return [whole_quotient(size * level + levels - 1, levels) for level in range(1, levels)]
+
     rated = F.array(*[value.cast("bigint") for value in scores.values()])
-    values = df.select(F.posexplode(rated).alias("_score", "_value"))
-    boundary_rank = whole_quotient(F.col("_level") * F.col("group_size") + levels - 1, levels)
-    boundaries = (
-        rank_ranges(values, ["_score"], "_value")
-        .withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
-        .where(boundary_rank.between(F.col("first_rank"), F.col("last_rank")))
-        .collect()
-    )
+    values = df.select(F.posexplode(rated).alias("score", "value"))
+    boundaries = values_at_ranks(values, ["score"], "value", boundary_ranks).collect()
     for index, (name, value) in enumerate(scores.items()):
-        passed = [(value > row["_value"]).cast("int") for row in boundaries if row["_score"] == index]
+        passed = [(value > row.value).cast("int") for row in boundaries if row.score == index]
         df = df.withColumn(name, sum(passed, start=F.lit(1)))
     return df
+
+
+def _keep_holders(counts: DataFrame) -> DataFrame:
+    """The runs of ``_n`` rows, ending at rank ``_through``, that hold their ``_rank``.
+
+    In the result, the rank counts from the start of the run.
+    """
+    in_run = F.col("_rank") - (F.col("_through") - F.col("_n"))
+    return counts.withColumn("_rank", in_run).where(F.col("_rank").between(1, F.col("_n")))

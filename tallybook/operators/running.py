@@ -2,7 +2,7 @@
 
 A window function sorts each group in a single task. :func:`accumulate` gives the same answers in
 three steps: it cuts hot groups into consecutive blocks, runs the window inside each block, and
-folds in what the group's other blocks contribute. The rows are shuffled once.
+folds in what the group's earlier blocks contribute. The rows are shuffled once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,32 +15,25 @@ from tallybook.operators.skew import BLOCK, IS_HOT, join_null_safe, with_blocks
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Measure(NamedTuple):
-    """An aggregate over rows of the same block, merged with the same aggregate over blocks."""
+    """An aggregate over a ``frame`` of the row's block, merged with that over earlier blocks."""
 
     value: Column
     aggregate: Callable[[Column], Column]
-    rows: tuple[int, int]
-    blocks: tuple[int, int]
+    frame: tuple[int, int]
     merge: Callable[[Column, Column], Column]
 
 
 def running_sum(value: Column) -> Measure:
     """The sum of the non-null values up to and including the row; null while there are none."""
-    return Measure(value, F.sum, _THROUGH, _BEFORE, lambda a, b: F.coalesce(a + b, a, b))
-
-
-def group_sum(value: Column) -> Measure:
-    """The sum of the non-null values of the whole group."""
-    return Measure(value, F.sum, _ALL, _ALL, F.coalesce)
+    return Measure(value, F.sum, _THROUGH, lambda a, b: F.coalesce(a + b, a, b))
 
 
 def earlier_max(value: Column) -> Measure:
     """The greatest value among the rows before this one; null on the first row."""
-    return Measure(value, F.max, _BEFORE, _BEFORE, F.greatest)
+    return Measure(value, F.max, _BEFORE, F.greatest)
 
 
 def accumulate(
@@ -65,7 +58,7 @@ def accumulate(
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     local = {
-        name: m.aggregate(m.value).over(in_block.rowsBetween(*m.rows))
+        name: m.aggregate(m.value).over(in_block.rowsBetween(*m.frame))
         for name, m in measures.items()
     }
     merged = {name: m.merge(F.col(f"_carry_{name}"), F.col(name)) for name, m in measures.items()}
@@ -79,12 +72,12 @@ def accumulate(
 
 
 def _carries(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """For each block of a hot group, each measure over the blocks that count towards it."""
-    in_group = Window.partitionBy(*keys).orderBy(BLOCK)
+    """For each block of a hot group, each measure over the blocks before it."""
+    in_group = Window.partitionBy(*keys, IS_HOT).orderBy(BLOCK)
     subtotals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
     carries = [
-        m.aggregate(F.col(name)).over(in_group.rowsBetween(*m.blocks)).alias(f"_carry_{name}")
+        m.aggregate(F.col(name)).over(in_group.rowsBetween(*_BEFORE)).alias(f"_carry_{name}")
         for name, m in measures.items()
     ]
     hot = rows.where(IS_HOT)
-    return hot.groupBy(*keys, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carries)
+    return hot.groupBy(*keys, IS_HOT, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carries)

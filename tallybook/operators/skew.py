@@ -6,7 +6,7 @@ depends on which rows were sampled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import whole_quotient
@@ -15,10 +15,11 @@ from tallybook.functions.arithmetic import whole_quotient
 BLOCK_ROWS_SETTING = "spark.tallybook.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
-# Blocks grow once a table would have more than this many. That bounds the sample and the cuts.
+# Blocks grow once a table would have more than this many. That bounds the sample, and with it the
+# hot keys and cut points that are broadcast.
 MAX_BLOCKS = 20_000
 
-# The columns that number a key's blocks from 0, and tell whether the key was cut at all.
+# The columns that number a key's blocks from 0, and tell whether the key may have several.
 BLOCK = "_block"
 IS_HOT = "_is_hot"
 
@@ -26,11 +27,18 @@ _SAMPLES_PER_BLOCK = 16
 _CUTS = "_cuts"
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that fill a block or more; about ``MAX_BLOCKS`` at most."""
+def block_rows(spark: SparkSession) -> int:
+    """How many rows of one key are given to one task."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key``, null included, that fill a block: about ``MAX_BLOCKS`` at most."""
     sample, per_block = _sample(df.select(key))
-    frequent = sample.dropna().groupBy(key).agg(F.count("*").alias("_rows"))
-    return [row[key] for row in frequent.where(F.col("_rows") >= per_block).collect()]
+    frequent = sample.groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = frequent.where(F.col("_rows") >= per_block).select(key)
+    # Fetching the keys fixes them, so that every use sees the same ones.
+    return df.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,22 +48,21 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     on the block: Spark would inline the steps of its search, tripling the filter with each one.
     """
     position = F.struct(*order)
+    sampled = _cut_points(df.select(*keys, position.alias("_position")), keys)
     # Fetching the cuts fixes them, so a retried task puts each row in the same block again.
-    cuts = _cut_points(df.select(*keys, position.alias("_position")), keys).toArrow()
-    most_cuts = max((len(of_key) for of_key in cuts[_CUTS]), default=0)
-    if most_cuts == 0:
+    fetched = sampled.toArrow()
+    if fetched.num_rows == 0:
         return df.withColumns({BLOCK: F.lit(0), IS_HOT: F.lit(False)})
 
-    bounded = df.sparkSession.createDataFrame(
-        cuts, df.select(*keys, F.array(position).alias(_CUTS)).schema
-    )
+    cuts = df.sparkSession.createDataFrame(fetched, sampled.schema)
     if keys:
-        rows = join_null_safe(df, F.broadcast(bounded), keys, "left")
+        rows = join_null_safe(df, F.broadcast(cuts), keys, "left")
     else:
-        rows = df.withColumn(_CUTS, bounded.scalar())
+        rows = df.withColumn(_CUTS, cuts.scalar())
     # A row's block is the number of cuts at or before it, found by binary search.
     rows = rows.withColumns({BLOCK: F.lit(0), IS_HOT: F.col(_CUTS).isNotNull()})
-    for bit in reversed(range(most_cuts.bit_length())):
+    most_blocks = max(len(cuts_of_key) + 1 for cuts_of_key in fetched[_CUTS])
+    for bit in reversed(range(most_blocks.bit_length())):
         ahead = F.col(BLOCK) + 2**bit
         passed = F.get(_CUTS, ahead - 1) <= position
         rows = rows.withColumn(BLOCK, F.when(passed, ahead).otherwise(F.col(BLOCK)))
@@ -64,16 +71,16 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
     """Emit each row ``copies`` times, sharing the copies of any one row among many tasks."""
-    spark = df.sparkSession
-    block_rows = _block_rows(df)
-    blocks = F.sequence(F.lit(0), whole_quotient(F.col("_copies") - 1, block_rows))
-    in_block = F.least(F.col("_copies") - F.col(BLOCK) * block_rows, F.lit(block_rows))
+    size = block_rows(df.sparkSession)
+    # Without a stated count Spark would merge the partitions, which are small until exploded.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = F.sequence(F.lit(0), whole_quotient(F.col("_copies") - 1, size))
+    in_block = F.least(F.col("_copies") - F.col(BLOCK) * size, F.lit(size))
     return (
         df.withColumn("_copies", copies)
         .where(F.col("_copies") > 0)
         .withColumn(BLOCK, F.explode(blocks))
-        # Without a stated count, Spark would merge these partitions, which are small until exploded.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *df.columns, BLOCK)
+        .repartition(partitions, *df.columns, BLOCK)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
         .select(*df.columns)
     )
@@ -87,25 +94,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _cut_points(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each hot key with the sampled positions at which a block is full, in order."""
     sample, per_block = _sample(positions)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
-    return (
-        sample.withColumn("_number", number)
-        .where(F.col("_number") % per_block == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias(_CUTS))
-    )
+    in_order = F.sort_array(F.collect_list("_position"))
+    cuts = F.filter(in_order, lambda _, index: (index + 1) % per_block == 0)
+    of_keys = sample.groupBy(*keys).agg(cuts.alias(_CUTS))
+    return of_keys.where(F.size(_CUTS) > 0) if keys else of_keys
 
 
 def _sample(df: DataFrame) -> tuple[DataFrame, int]:
     """A sample whose size has a fixed bound, and how many of its rows stand for one block."""
     rows = df.count()
-    block_rows = max(_block_rows(df), rows // MAX_BLOCKS + 1)
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    if rows <= block_rows:
+    size = max(block_rows(df.sparkSession), rows // MAX_BLOCKS + 1)
+    per_block = min(_SAMPLES_PER_BLOCK, size)
+    if rows <= size:
         return df.where(F.lit(False)), per_block
-    return df.sample(fraction=per_block / block_rows, seed=0), per_block
-
-
-def _block_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return df.sample(fraction=per_block / size, seed=0), per_block

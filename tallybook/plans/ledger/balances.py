@@ -1,6 +1,7 @@
 """Balances per transaction, day and month, and the statements built on them. All start at zero."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tallybook.plans.ledger.entries import (
 )
 from tallybook.plans.ledger.reports import monthly_closing_balance
 
-_BASIS_POINTS = 10_000
+# Half a percent a month.
+MONTHLY_RATE = Fraction(1, 200)
 
 
 def running_balance(transactions: DataFrame, row_id: str | None = None) -> DataFrame:
@@ -113,42 +115,46 @@ def overdraft_spells(transactions: DataFrame) -> DataFrame:
 
 
 def compound_interest(
-    transactions: DataFrame, monthly_basis_points: int = 50, report_date: date = REPORT_DATE
+    transactions: DataFrame, monthly_rate: Fraction = MONTHLY_RATE, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """What monthly interest on positive month-end balances would pay, month by month.
 
     Interest is rounded down to a cent and earns interest from then on. The rounding rules out a
-    closed form, so each account's monthly totals are folded in order.
+    closed form, so each account's monthly totals are folded in order into its bases, the balances
+    on which interest is due.
     """
+
+    def interest_on(base: Column) -> Column:
+        earning = F.greatest(base, F.lit(0))
+        return whole_quotient(earning * monthly_rate.numerator, monthly_rate.denominator)
+
+    def add_month(bases: Column, month: Column) -> Column:
+        previous = F.element_at(bases, -1)
+        net = F.coalesce(F.try_element_at("nets", month), F.lit(0))
+        return F.concat(bases, F.array(previous + interest_on(previous) + net))
+
     final_day = F.lit(last_month_end(report_date))
-    accounts = (
+    months = F.sequence("first_month", month_index(final_day))
+    bases = F.aggregate(months, F.array(F.lit(0).cast("bigint")), add_month)
+    base, months_open = F.col("base"), F.col("months_open")
+    return (
         complete_entries(transactions)
         .where(F.col("txn_date") <= final_day)
         .groupBy("customer_id", month_index(F.col("txn_date")).alias("month"))
         .agg(F.sum(signed_amount()).alias("net"))
+        # Lists do not shrink by being built before the shuffle, so the rows go as they are.
+        .repartition("customer_id")
         .groupBy("customer_id")
         .agg(
-            F.sequence(F.min("month"), month_index(final_day)).alias("months"),
+            F.min("month").alias("first_month"),
             F.map_from_entries(F.collect_list(F.struct("month", "net"))).alias("nets"),
         )
-    )
-
-    def add_month(history: Column, month: Column) -> Column:
-        carried = F.try_element_at(history, F.lit(-1))["balance"]
-        base = F.coalesce(carried, F.lit(0)) + F.coalesce(F.try_element_at("nets", month), F.lit(0))
-        earning = F.greatest(base, F.lit(0))
-        interest = whole_quotient(wide(earning) * monthly_basis_points, _BASIS_POINTS)
-        entry = F.struct(
-            month.alias("month"), interest.alias("interest"), (base + interest).alias("balance")
+        .select("customer_id", "first_month", F.posexplode(bases).alias("months_open", "base"))
+        .where(months_open > 0)
+        .select(
+            "customer_id",
+            month_end(F.col("first_month") + months_open - 1).alias("end_of_month"),
+            interest_on(base).alias("interest"),
+            (base + interest_on(base)).alias("balance_with_interest"),
         )
-        return F.concat(history, F.array(entry))
-
-    no_history = F.array().cast("array<struct<month:int,interest:bigint,balance:bigint>>")
-    return accounts.select(
-        "customer_id", F.inline(F.aggregate("months", no_history, add_month))
-    ).select(
-        "customer_id",
-        month_end(F.col("month")).alias("end_of_month"),
-        "interest",
-        F.col("balance").alias("balance_with_interest"),
     )

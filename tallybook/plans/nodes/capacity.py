@@ -45,12 +45,16 @@ def long_run_load(nodes: DataFrame, damping: float = 0.85) -> DataFrame:
     ``moves_in`` counts the observed moves that end on the node. ``load_share`` is the node's
     PageRank in the graph of moves, to within 0.1 percent.
     """
-    previous = F.col("previous")
-    source = F.when(previous.isNotNull(), F.struct(*[previous[name].alias(name) for name in NODE]))
+    source = F.struct(F.col("from_region").alias("region_id"), F.col("from_node").alias("node_id"))
     moves = stage(
         with_previous_stay(nodes)
-        .groupBy(source.alias("source"), F.struct(*NODE).alias("target"))
+        .groupBy(
+            F.col("previous.region_id").alias("from_region"),
+            F.col("previous.node_id").alias("from_node"),
+            *NODE,
+        )
         .agg(F.count("previous").alias("moves"))
+        .select(source.alias("source"), F.struct(*NODE).alias("target"), "moves")
     )
     arrivals = moves.groupBy(F.col("target").alias("state")).agg(F.sum("moves").alias("moves_in"))
     return arrivals.join(long_run_shares(moves, damping), "state").select(

@@ -57,8 +57,8 @@ def require_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, and so drops from joins and unions."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 def _problems(spark: SparkSession, source_dir: str, table: SourceTable) -> list[str]:

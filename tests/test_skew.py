@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import skew
 from tallybook.operators.lookups import join_lookup
-from tallybook.operators.running import accumulate, earlier_max, group_sum, running_sum
+from tallybook.operators.running import accumulate, earlier_max, running_sum
 from tests.comparison import assert_rows
 from tests.tables import frame
 
@@ -45,12 +45,11 @@ def test_the_number_of_blocks_is_bounded_however_many_rows_there_are(events, mon
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_accumulate_equals_plain_windows(events, keys):
     amount = F.col("amount")
-    measures = {"sum": running_sum(amount), "all": group_sum(amount), "max": earlier_max(amount)}
+    measures = {"sum": running_sum(amount), "max": earlier_max(amount)}
     window = Window.partitionBy(*keys).orderBy("time", "id")
     expected = events.select(
         "*",
         F.sum(amount).over(window),
-        F.sum(amount).over(Window.partitionBy(*keys)),
         F.max(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)),
     )
     assert_rows(accumulate(events, keys, ["time", "id"], measures), expected.collect())
@@ -73,8 +72,8 @@ def test_repeat_rows_shares_one_rows_copies_among_tasks(spark, configure):
     assert per_task.agg(F.max("count")).first()[0] < 3000
 
 
-def test_hot_keys_leave_out_null_and_thin_keys(events):
-    assert skew.hot_keys(events, "key") == ["hot"]
+def test_hot_keys_include_null_and_leave_out_thin_keys(events):
+    assert_rows(skew.hot_keys(events, "key"), [("hot",), (None,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
