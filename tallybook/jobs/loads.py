@@ -1,4 +1,4 @@
-"""Jobs that take raw rows in: cleansing them, or checking them and setting the faulty ones aside."""
+"""Jobs that take raw rows in: cleansing them, or checking them and setting faulty ones aside."""
 
 from collections.abc import Sequence
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.plans.ledger.entries import signed_amount
-from tallybook.plans.sales.cleansing import SLICE, dated_sales
+from tallybook.plans.sales.cleansing import dated_sales
+from tallybook.plans.sales.restatements import WEEK_OF_SLICE, version
 from tallybook.plans.subscriptions.history import plan_days, plan_periods
 from tallybook.sources.incremental import BATCH, KeyedTable
 
@@ -47,9 +48,10 @@ class ClosingBalances(KeyedTable):
         return self.read().select("customer_id", "end_of_month", "closing_balance")
 
     def restatements(self) -> DataFrame:
-        """All balances, each with its value before the latest merge and that merge's ``outcome``."""
+        """All balances, each with its value before the latest merge and that merge's outcome."""
         just_merged = F.col(BATCH) == self.last_batch()
-        previous = F.when(just_merged, F.col("previous_balance")).otherwise(F.col("closing_balance"))
+        balance = F.col("closing_balance")
+        previous = F.when(just_merged, F.col("previous_balance")).otherwise(balance)
         changes = {"previous_balance": previous, "outcome": _latest_outcome(self)}
         return self.read().withColumns(changes).drop(BATCH)
 
@@ -95,7 +97,7 @@ class LatestSales(KeyedTable):
         "week_date date, region string, platform string, segment string, customer_type string,"
         " transactions bigint, sales bigint, loaded_at timestamp_ntz, outcome string"
     )
-    keys = ("week_date", *SLICE)
+    keys = WEEK_OF_SLICE
 
     def figures(self) -> DataFrame:
         """The current figures, each with the ``outcome`` of the latest merge for it."""
@@ -103,7 +105,7 @@ class LatestSales(KeyedTable):
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The batch's own latest version of each week and slice."""
-        latest = dated_sales(rows).groupBy(*self.keys).agg(F.max(self._version()).alias("latest"))
+        latest = dated_sales(rows).groupBy(*self.keys).agg(F.max(version()).alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -114,8 +116,8 @@ class LatestSales(KeyedTable):
             stored.unionByName(changes, allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(
-                F.max(self._version()).alias("latest"),
-                F.max(F.when(F.col("outcome").isNotNull(), self._version())).alias("stored"),
+                F.max(version()).alias("latest"),
+                F.max(F.when(F.col("outcome").isNotNull(), version())).alias("stored"),
             )
             .select(
                 *self.keys,
@@ -126,10 +128,6 @@ class LatestSales(KeyedTable):
             )
         )
 
-    @staticmethod
-    def _version() -> Column:
-        return F.struct("loaded_at", "sales", "transactions")
-
 
 class PlanHistory(KeyedTable):
     """Each customer's plan periods, merged from plan changes.
@@ -158,7 +156,8 @@ class PlanHistory(KeyedTable):
 
 
 def _outcome(was_stored: Column, is_same: Column) -> Column:
-    return F.when(~was_stored, "inserted").when(is_same, _UNCHANGED).otherwise("updated").alias("outcome")
+    outcome = F.when(~was_stored, "inserted").when(is_same, _UNCHANGED).otherwise("updated")
+    return outcome.alias("outcome")
 
 
 def _latest_outcome(table: KeyedTable) -> Column:

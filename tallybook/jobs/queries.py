@@ -46,7 +46,7 @@ def clean_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_sales_table_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleansed weekly sales from a table partitioned by year, so that a year's scan is pruned."""
+    """The cleansed weekly sales from a table partitioned by year, so scans skip other years."""
     output_dir = scratch_folder(spark)
     return loads.build_clean_sales(spark, source_dir, output_dir, partition_by=["calendar_year"])
 

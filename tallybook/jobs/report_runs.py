@@ -92,7 +92,7 @@ def run_node_ledger_reports(
 def run_sales_reports(
     spark: SparkSession, source_dir: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
-    """Store the clean sales and eight reports on them, and return their :func:`summarise_reports`."""
+    """Store the clean sales and their eight reports, and return the :func:`summarise_reports`."""
     clean = build_clean_sales(spark, source_dir, output_dir, replace=True, run_id=run_id)
     reports = {
         "sales_week_day_names": sales.week_day_names(clean),
@@ -148,5 +148,7 @@ def _store(
         return publish(reports[name], child(output_dir, name), replace=True, run_id=run_id)
 
     with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in reports}
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(store), name) for name in reports
+        }
     return {name: write.result() for name, write in writes.items()}

@@ -30,7 +30,8 @@ def values_at_ranks(
     def holding_a_rank(counts: DataFrame, order: str) -> DataFrame:
         group = Window.partitionBy(*by, IS_HOT)
         wanted = F.posexplode(F.array(*ranks(F.col("_size")))).alias("point", "_rank")
-        totals = {"_through": F.sum("_n").over(group.orderBy(order)), "_size": F.sum("_n").over(group)}
+        rows = F.sum("_n")
+        totals = {"_through": rows.over(group.orderBy(order)), "_size": rows.over(group)}
         return _keep_holders(counts.withColumns(totals).select("*", wanted))
 
     of_small_groups = holding_a_rank(blocked.where(~F.col(IS_HOT)), "_value")

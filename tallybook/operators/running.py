@@ -49,7 +49,7 @@ def accumulate(
 
     Rows that tie in the order take successive positions. A mass of identical rows can be cut only
     if something tells them apart: name a ``row_id`` column, which is dropped before the shuffle,
-    or ask for ``distinct`` rows. ``df`` is counted and sampled first, so it should be cheap to scan.
+    or ask for ``distinct`` rows. ``df`` is counted and sampled first, so it must be cheap to scan.
     """
     tiebreak = [row_id] if row_id else []
     rows = with_blocks(df, keys, [*order, *tiebreak]).drop(*tiebreak)

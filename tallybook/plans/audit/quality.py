@@ -38,13 +38,13 @@ def table_quality(name: str, rows: DataFrame, parent_keys: DataFrame | None = No
     ``parent_keys`` has a single column of unique values, named like the column of ``rows`` that
     refers to them. ``orphan_rows`` have a value there that is not among them.
     """
-    reference = parent_keys.columns if parent_keys is not None else []
+    foreign_key = parent_keys.columns if parent_keys is not None else []
     copies = F.col("_copies")
     # The counts are summed per referring value before the join, so a hot value joins as one row.
     counts = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .groupBy(*reference)
+        .groupBy(*foreign_key)
         .agg(
             F.sum(copies).alias("row_count"),
             sum_where(~all_present(*rows.columns), copies).alias("incomplete_rows"),
@@ -52,9 +52,9 @@ def table_quality(name: str, rows: DataFrame, parent_keys: DataFrame | None = No
         )
     )
     is_orphan = F.lit(False)
-    if reference:
-        counts = counts.join(parent_keys.withColumn("_found", F.lit(True)), reference, "left")
-        is_orphan = all_present(*reference) & F.col("_found").isNull()
+    if foreign_key:
+        counts = counts.join(parent_keys.withColumn("_found", F.lit(True)), foreign_key, "left")
+        is_orphan = all_present(*foreign_key) & F.col("_found").isNull()
     return counts.withColumn("orphan_rows", F.when(is_orphan, F.col("row_count"))).agg(
         F.lit(name).alias("table_name"),
         *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in _COUNTS],

@@ -1,8 +1,8 @@
-"""The audit, run on a folder of source tables."""
+"""The audits, run on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.plans.audit import quality
+from tallybook.plans.audit import quality, timeliness
 from tallybook.sources import schemas
 from tallybook.sources.readers import read_table
 
@@ -17,3 +17,12 @@ def source_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         transactions=read_table(spark, source_dir, schemas.TRANSACTIONS),
         weekly_sales=read_table(spark, source_dir, schemas.WEEKLY_SALES),
     )
+
+
+def load_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days late the rows of each loaded table arrive."""
+    return timeliness.load_delays(
+        subscriptions=read_table(spark, source_dir, schemas.SUBSCRIPTIONS),
+        transactions=read_table(spark, source_dir, schemas.TRANSACTIONS),
+        weekly_sales=read_table(spark, source_dir, schemas.WEEKLY_SALES),
+    )

@@ -1,4 +1,7 @@
-"""What the audit returns, in plain DuckDB SQL."""
+"""What the audits return, in plain DuckDB SQL."""
+
+from tallybook.plans.sales.sql import PARSED_ROWS
+from tallybook.plans.sql_fragments import percentiles
 
 
 def _table_quality(table: str, column: str | None = None, parent: str | None = None) -> str:
@@ -20,3 +23,19 @@ SOURCE_QUALITY = f"""
     UNION ALL {_table_quality("customer_transactions", "customer_id", "customer_nodes")}
     UNION ALL {_table_quality("weekly_sales")}
 """
+
+_DELAYS = f"""(
+    SELECT table_name, loaded_at::DATE - day AS delay
+    FROM (
+        SELECT 'subscriptions' AS table_name, start_date AS day, loaded_at FROM subscriptions
+        UNION ALL SELECT 'customer_transactions', txn_date, loaded_at FROM customer_transactions
+        UNION ALL SELECT 'weekly_sales', parsed_date, loaded_at FROM {PARSED_ROWS}
+    )
+    WHERE delay IS NOT NULL
+)"""
+_DELAY_POINTS = "('Median', 50), ('95th Percentile', 95), ('99th Percentile', 99), ('Maximum', 100)"
+
+LOAD_DELAYS = f"""
+    SELECT table_name, metric, value::INTEGER AS delay_days
+    FROM ({percentiles(_DELAYS, "table_name", "delay", _DELAY_POINTS)})
+"""

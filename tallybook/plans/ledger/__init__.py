@@ -1 +1 @@
-"""A bank's account ledger: activity, balances, statements and unusual behaviour. Money is in cents."""
+"""A bank's account ledger, in cents: activity, balances, statements and unusual behaviour."""

@@ -1,12 +1,15 @@
-"""How many accounts are in use, and which are used most."""
+"""How many accounts are in use, which are used most and which have fallen silent."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.predicates import all_present
 from tallybook.operators.events import first_events, nth_event
+from tallybook.plans.defaults import REPORT_DATE
+from tallybook.plans.ledger.entries import complete_entries, signed_amount
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -27,9 +30,9 @@ def approx_active_customers(
     Gives a column ``active_<n>d`` per window. The ledger is reduced to one sketch of fixed size
     per day, and it is the sketches that are combined into windows.
     """
-    age = F.col("age_days")
+    age, sketch = F.col("age_days"), F.col("sketch")
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < n, F.col("sketch")))).alias(f"active_{n}d")
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < n, sketch))).alias(f"active_{n}d")
         for n in windows
     ]
     return (
@@ -65,3 +68,20 @@ def heavy_accounts(transactions: DataFrame, places: int = 10) -> DataFrame:
     return leaders.join(months, "end_of_month").select(
         "end_of_month", "place", "customer_id", "estimated_transactions", "month_transactions"
     )
+
+
+def dormant_accounts(
+    transactions: DataFrame, min_silent_days: int = 90, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The accounts that had long been silent on ``report_date``, with the balance left in them."""
+    return (
+        complete_entries(transactions)
+        .where(F.col("txn_date") <= report_date)
+        .groupBy("customer_id")
+        .agg(
+            F.max("txn_date").alias("last_txn_date"),
+            F.datediff(F.lit(report_date), F.max("txn_date")).alias("silent_days"),
+            F.sum(signed_amount()).alias("balance"),
+        )
+        .where(F.col("silent_days") >= min_silent_days)
+    )

@@ -88,7 +88,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
 
 
 def _monthly_signals(transactions: DataFrame) -> DataFrame:
-    """``money_in`` and ``money_out`` are null without such a transaction, and then not judged."""
+    """``money_in`` and ``money_out`` are null without such a transaction, and then not scored."""
     size = F.abs("txn_amount")
     return (
         complete_entries(transactions)

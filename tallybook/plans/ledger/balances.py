@@ -52,7 +52,7 @@ def daily_balances(transactions: DataFrame) -> DataFrame:
 
 
 def month_end_balances(transactions: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each account's ``closing_balance`` at every month end from its first, idle months included."""
+    """Each account's ``closing_balance`` at every month end from its first, idle ones included."""
     active_months = monthly_closing_balance(complete_entries(transactions))
     return fill_idle_months(active_months, ["customer_id"], "end_of_month", report_date)
 

@@ -83,6 +83,11 @@ def heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.heavy_accounts(read_table(spark, source_dir, TRANSACTIONS))
 
 
+def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts that have been silent for 90 days, with the balance left in them."""
+    return activity.dormant_accounts(read_table(spark, source_dir, TRANSACTIONS))
+
+
 def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and deposits."""
     return segments.customer_scores(read_table(spark, source_dir, TRANSACTIONS))

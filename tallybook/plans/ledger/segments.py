@@ -17,7 +17,7 @@ _GRID_PARTITIONS = 4
 
 
 def customer_scores(transactions: DataFrame, levels: int = 5) -> DataFrame:
-    """Each customer's recency, frequency and deposits, each scored from 1 up against all customers."""
+    """Each customer's recency, frequency and deposits, scored from 1 up against all customers."""
     customers = (
         complete_entries(transactions)
         .groupBy("customer_id")
@@ -68,7 +68,9 @@ def customer_clusters(transactions: DataFrame, clusters: int = 5, seed: int = 0)
 
 def _standardise(df: DataFrame, features: list[Column]) -> list[Column]:
     """The features that vary, each with mean 0 and standard deviation 1 over ``df``."""
-    summaries = df.agg(*[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features])
+    summaries = df.agg(
+        *[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features]
+    )
     return [
         (feature - mean) / deviation
         for feature, (mean, deviation, varies) in zip(features, summaries.first(), strict=True)

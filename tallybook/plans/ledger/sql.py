@@ -163,7 +163,8 @@ SECOND_TRANSACTIONS = """
 
 HEAVY_ACCOUNTS = """
     SELECT end_of_month,
-        row_number() OVER (PARTITION BY end_of_month ORDER BY n DESC, customer_id)::INTEGER AS place,
+        row_number() OVER (PARTITION BY end_of_month ORDER BY n DESC, customer_id)::INTEGER
+            AS place,
         customer_id, n AS estimated_transactions,
         sum(n) OVER (PARTITION BY end_of_month)::BIGINT AS month_transactions
     FROM (
@@ -198,3 +199,11 @@ DEBIT_SPIKES = f"""
     GROUP BY customer_id, today.txn_date, today.spent
     HAVING prior_days >= 3 AND prior_debits > 0 AND today.spent * prior_days > 5 * sum(past.spent)
 """
+
+DORMANT_ACCOUNTS = f"""
+    SELECT customer_id, max(txn_date) AS last_txn_date,
+        (DATE '2021-06-30' - last_txn_date)::INTEGER AS silent_days,
+        sum(signed_amount)::BIGINT AS balance
+    FROM {COMPLETE_ENTRIES} WHERE txn_date <= DATE '2021-06-30'
+    GROUP BY customer_id HAVING silent_days >= 90
+"""

@@ -1,4 +1,4 @@
-"""Checking transactions before they are booked, so that a misspelt deposit is not taken for a debit."""
+"""Checking transactions before booking, so that a misspelt deposit is not taken for a debit."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

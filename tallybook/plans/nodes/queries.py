@@ -14,7 +14,8 @@ def node_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def node_count_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many nodes each region has."""
-    return assignments.node_count_by_region(*read_tables(spark, source_dir, CUSTOMER_NODES, REGIONS))
+    nodes, regions = read_tables(spark, source_dir, CUSTOMER_NODES, REGIONS)
+    return assignments.node_count_by_region(nodes, regions)
 
 
 def customers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +63,11 @@ def merged_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.merged_stays(read_table(spark, source_dir, CUSTOMER_NODES))
 
 
+def region_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the moves of customers from one region to another."""
+    return stays.region_moves(read_table(spark, source_dir, CUSTOMER_NODES))
+
+
 def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers on each node on each day."""
     return capacity.daily_occupancy(read_table(spark, source_dir, CUSTOMER_NODES))

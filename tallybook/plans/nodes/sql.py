@@ -131,3 +131,15 @@ REGION_BALANCES = f"""
     )
     GROUP BY ALL
 """
+
+REGION_MOVES = f"""
+    SELECT last_day(start_date) AS end_of_month, from_region_id, region_id AS to_region_id,
+        count(*) AS moves, count(DISTINCT customer_id) AS customers
+    FROM (
+        SELECT *, lag(region_id) OVER (
+            PARTITION BY customer_id ORDER BY start_date, end_date, region_id, node_id
+        ) AS from_region_id
+        FROM {STAYS}
+    )
+    WHERE from_region_id <> region_id GROUP BY ALL
+"""

@@ -47,7 +47,22 @@ def merged_stays(nodes: DataFrame) -> DataFrame:
 
 
 def with_previous_stay(nodes: DataFrame) -> DataFrame:
-    """Each stay with the customer's stay before it as the struct ``previous``, null on the first."""
+    """Each stay with the customer's stay before it as the struct ``previous``, null at first."""
     # In ascending order, the greatest of the earlier stays is the one directly before.
     measures = {"previous": earlier_max(F.struct(*STAY_ORDER))}
     return accumulate(valid_stays(nodes), ["customer_id"], STAY_ORDER, measures, distinct=True)
+
+
+def region_moves(nodes: DataFrame) -> DataFrame:
+    """Per month and pair of regions, the stays that began in another region than the one before."""
+    from_region = F.col("previous.region_id")
+    return (
+        with_previous_stay(nodes)
+        .where(from_region != F.col("region_id"))
+        .groupBy(
+            F.last_day("start_date").alias("end_of_month"),
+            from_region.alias("from_region_id"),
+            F.col("region_id").alias("to_region_id"),
+        )
+        .agg(F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers"))
+    )

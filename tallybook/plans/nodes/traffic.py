@@ -44,7 +44,7 @@ def transaction_volume(
 def region_balances(
     transactions: DataFrame, nodes: DataFrame, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Per month end and region: its ``customers``, the money ``held`` and the money ``overdrawn``."""
+    """Per month end and region: its ``customers``, and the money ``held`` and ``overdrawn``."""
     balance = F.col("closing_balance")
     return (
         month_end_balances(transactions, report_date)

@@ -98,5 +98,9 @@ def _parse_dates_once(raw: DataFrame) -> DataFrame:
 def _with_calendar(dated: DataFrame) -> DataFrame:
     day = F.col("week_date")
     return dated.withColumns(
-        {"week_number": sunday_week(day), "month_number": F.month(day), "calendar_year": F.year(day)}
+        {
+            "week_number": sunday_week(day),
+            "month_number": F.month(day),
+            "calendar_year": F.year(day),
+        }
     )

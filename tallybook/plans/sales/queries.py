@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.plans.sales import cleansing, forecast, reports, territories, trends
+from tallybook.plans.sales import cleansing, forecast, reports, restatements, territories, trends
 from tallybook.sources.readers import read_table
 from tallybook.sources.schemas import WEEKLY_SALES
 
@@ -73,6 +73,11 @@ def before_and_after(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.before_and_after(_dated(spark, source_dir))
 
 
+def change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change in sales around the new range, split into volume and basket size."""
+    return trends.change_bridge(_dated(spark, source_dir))
+
+
 def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's weekly sales against the year before, and for the year to date."""
     return trends.year_over_year(_totals(spark, source_dir, "region"))
@@ -108,6 +113,11 @@ def typical_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return territories.typical_slice(_clean(spark, source_dir))
 
 
+def double_counting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, how far repeated and restated weeks overstate sales."""
+    return restatements.double_counting(_dated(spark, source_dir))
+
+
 def weekly_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Thirteen weeks of forecast beside actual sales, per region and platform."""
     return forecast.weekly_forecast(_totals(spark, source_dir, "region", "platform"))

@@ -5,14 +5,14 @@ from tallybook.plans.sql_fragments import rounded
 # The raw rows, with the date that their text spells as ``parsed_date``.
 PARSED_ROWS = """(
     SELECT * EXCLUDE (parts, year),
-        if(year > 0, try(make_date(year, parts['m']::INTEGER, parts['d']::INTEGER)), NULL) AS parsed_date
+        try(make_date(nullif(year, 0), parts['m']::INTEGER, parts['d']::INTEGER)) AS parsed_date
     FROM (
         SELECT *,
             regexp_extract(
                 week_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', ['d', 'm', 'y']
             ) AS parts,
             try_cast(parts['y'] AS INTEGER)
-                + CASE WHEN len(parts['y']) = 4 THEN 0 WHEN parts['y'] >= '70' THEN 1900 ELSE 2000 END
+                + if(len(parts['y']) = 4, 0, if(parts['y'] >= '70', 1900, 2000))
                 AS year
         FROM weekly_sales
     )
@@ -191,3 +191,39 @@ TYPICAL_SLICE = f"""
         FROM weekly_sales GROUP BY {_SLICE}
     )
 """
+
+CHANGE_BRIDGE = f"""
+    SELECT region, platform, sales_before, sales_after,
+        {rounded("(count_after - count_before) * sales_before", "count_before", 0)}
+            AS volume_effect,
+        sales_after - sales_before - volume_effect AS basket_effect
+    FROM (
+        SELECT region, platform,
+            sum(if(days_after < 0, sales, 0))::BIGINT AS sales_before,
+            sum(if(days_after < 0, 0, sales))::BIGINT AS sales_after,
+            sum(if(days_after < 0, transactions, 0)) AS count_before,
+            sum(if(days_after < 0, 0, transactions)) AS count_after
+        FROM (SELECT *, week_date - DATE '2020-09-07' AS days_after FROM {_CLEAN})
+        WHERE days_after BETWEEN -84 AND 83 AND sales IS NOT NULL AND transactions IS NOT NULL
+        GROUP BY ALL
+    )
+"""
+
+DOUBLE_COUNTING = f"""
+    SELECT *,
+        {rounded("100 * (reported_sales::HUGEINT - latest_sales)", "latest_sales", 2)}
+            AS overstated_pct
+    FROM (
+        SELECT year(parsed_date)::INTEGER AS calendar_year,
+            count(*) FILTER (age > 1) AS superseded_rows, sum(sales)::BIGINT AS reported_sales,
+            (sum(sales) FILTER (age = 1))::BIGINT AS latest_sales
+        FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY parsed_date, {_SLICE}
+                ORDER BY loaded_at DESC NULLS LAST, sales DESC NULLS LAST
+            ) AS age
+            FROM {PARSED_ROWS} WHERE parsed_date IS NOT NULL
+        )
+        GROUP BY ALL
+    )
+"""

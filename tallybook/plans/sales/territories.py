@@ -23,7 +23,7 @@ def basket_sizes(clean: DataFrame) -> DataFrame:
 
 
 def cumulative_sales(clean: DataFrame) -> DataFrame:
-    """Each region's sales to date at the end of every month it reported; undated rows come first."""
+    """Each region's sales to date at the end of each month it reported; undated rows come first."""
     running = period_closing_balance(clean, ["region"], "week_date", F.col("sales"))
     return running.withColumnRenamed("closing_balance", "sales_to_date")
 

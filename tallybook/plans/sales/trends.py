@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.arithmetic import percent, ratio, sum_where
+from tallybook.functions.arithmetic import percent, ratio, sum_where, wide
 from tallybook.functions.dates import monday_of
 from tallybook.functions.predicates import all_present
 from tallybook.plans.sales.cleansing import SLICE
@@ -48,25 +48,50 @@ def before_and_after(
 
     There is a row for each value of each dimension, and always one with the dimension ``all``.
     """
-    day, sales, span = F.col("week_date"), F.col("sales"), timedelta(weeks=weeks)
     values = {_ALL: F.lit(None)} | {name: F.col(name) for name in dimensions}
     breakdowns = [
         F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value"))
         for name, value in values.items()
     ]
-    total_without_rows = clean.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(breakdowns[0])))
-    before, after = F.col("sales_before"), F.col("sales_after")
+    # A row without sales makes sure of the total even if neither period has a row.
+    one_row = clean.sparkSession.range(1, numPartitions=1)
+    empty_total = one_row.select(F.lit(_ALL).alias("dimension"))
+    sales, is_after = F.col("sales"), F.col("is_after")
     return (
-        clean.where((day >= change_date - span) & (day < change_date + span))
-        .select(F.inline(F.array(*breakdowns)), day, sales)
-        .unionByName(total_without_rows, allowMissingColumns=True)
+        _around(clean, change_date, weeks)
+        .select(F.inline(F.array(*breakdowns)), is_after, sales)
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("dimension", "dimension_value")
         .agg(
-            sum_where(day < change_date, sales).alias("sales_before"),
-            sum_where(day >= change_date, sales).alias("sales_after"),
+            sum_where(~is_after, sales).alias("sales_before"),
+            sum_where(is_after, sales).alias("sales_after"),
+        )
+        .withColumn("sales_change", F.col("sales_after") - F.col("sales_before"))
+        .withColumn("change_pct", percent(F.col("sales_change"), F.col("sales_before"), 2))
+    )
+
+
+def change_bridge(clean: DataFrame, change_date: date = RANGE_CHANGE, weeks: int = 12) -> DataFrame:
+    """Per region and platform, why sales differ between the periods of :func:`before_and_after`.
+
+    ``volume_effect`` values the change in the number of transactions at the earlier transaction
+    size, and ``basket_effect`` is the rest. Both are null without earlier transactions. Only rows
+    with both figures count.
+    """
+    sales, transactions, is_after = F.col("sales"), F.col("transactions"), F.col("is_after")
+    sales_before, sales_after = sum_where(~is_after, sales), sum_where(is_after, sales)
+    count_before = sum_where(~is_after, transactions)
+    count_after = sum_where(is_after, transactions)
+    volume_effect = ratio(wide(count_after - count_before) * sales_before, count_before, 0)
+    return (
+        _around(clean.where(all_present("sales", "transactions")), change_date, weeks)
+        .groupBy("region", "platform")
+        .agg(
+            sales_before.alias("sales_before"),
+            sales_after.alias("sales_after"),
+            volume_effect.alias("volume_effect"),
+            (sales_after - sales_before - volume_effect).alias("basket_effect"),
         )
-        .withColumn("sales_change", after - before)
-        .withColumn("change_pct", percent(F.col("sales_change"), before, 2))
     )
 
 
@@ -120,3 +145,10 @@ def subtotals(clean: DataFrame, dimensions: Sequence[str] = SUBTOTAL_DIMENSIONS)
             ratio(sales, transactions, 0).alias("transaction_size"),
         )
     )
+
+
+def _around(clean: DataFrame, change_date: date, weeks: int) -> DataFrame:
+    """The rows of the ``weeks`` on either side of a change, with ``is_after``."""
+    day, span = F.col("week_date"), timedelta(weeks=weeks)
+    nearby = clean.where((day >= change_date - span) & (day < change_date + span))
+    return nearby.withColumn("is_after", day >= change_date)

@@ -1,10 +1,13 @@
 """Pieces of DuckDB SQL that the ``sql`` modules share."""
 
+_REPORTED_PERCENTILES = "('Median', 50), ('80th Percentile', 80), ('95th Percentile', 95)"
+
 
 def rounded(numerator: str, denominator: str, places: int) -> str:
     """The quotient of two whole numbers, halves rounded away from zero; null for a zero divisor."""
     n, d = f"({numerator})::HUGEINT", f"nullif({denominator}, 0)::HUGEINT"
-    units = f"(sign({n}) * sign({d}) * ((2 * abs({n}) * {10**places} + abs({d})) // (2 * abs({d}))))"
+    size = f"((2 * abs({n}) * {10**places} + abs({d})) // (2 * abs({d})))"
+    units = f"(sign({n}) * sign({d}) * {size})"
     return f"{units}::BIGINT" if places == 0 else f"({units}::DOUBLE / {10**places})"
 
 
@@ -14,8 +17,8 @@ def month_ends(first_day: str, last_day: str = "DATE '2021-06-30'") -> str:
     return f"last_day(unnest({months})::DATE)"
 
 
-def percentiles(rows: str, group: str, value: str) -> str:
-    """The three reported percentiles of ``value`` per ``group``, by numbering every row."""
+def percentiles(rows: str, group: str, value: str, points: str = _REPORTED_PERCENTILES) -> str:
+    """Percentiles of ``value`` per ``group``, by numbering every row."""
     return f"""
         SELECT {group}, arg_min(metric, share) AS metric, min({value})::BIGINT AS value
         FROM (
@@ -24,7 +27,6 @@ def percentiles(rows: str, group: str, value: str) -> str:
                 count(*) OVER (PARTITION BY {group}) AS size
             FROM {rows}
         )
-        JOIN (VALUES ('Median', 50), ('80th Percentile', 80), ('95th Percentile', 95))
-            AS points(metric, share) ON place = (size * share + 50) // 100
+        JOIN (VALUES {points}) AS points(metric, share) ON place = (size * share + 50) // 100
         GROUP BY {group}, place
     """

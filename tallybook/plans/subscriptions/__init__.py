@@ -1 +1 @@
-"""A subscription service: who signs up, which plans they move through, what they pay, who leaves."""
+"""A subscription service: who signs up, which plans they take, what they pay and who leaves."""

@@ -1,7 +1,7 @@
 """A logistic model of which paying customers are about to churn.
 
 It learns from snapshots of the customer base whose outcomes were already known at the cutoff, and
-scores the snapshot at the cutoff. Later rows only tell what then happened, to judge it by.
+scores the snapshot at the cutoff. Later rows only tell what then happened, to test it by.
 """
 
 from collections.abc import Sequence

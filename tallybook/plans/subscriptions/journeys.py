@@ -39,7 +39,7 @@ def plan_transitions(subscriptions: DataFrame) -> DataFrame:
 
 
 def journey_paths(subscriptions: DataFrame) -> DataFrame:
-    """Customers by their whole sequence of plans, such as ``0>1>4``, and its mean length in days."""
+    """Customers by their whole sequence of plans, such as ``0>1>4``, and its mean days."""
     steps = F.sort_array(F.collect_list(F.struct("start_date", "plan_id")))
     return (
         plan_changes(subscriptions)

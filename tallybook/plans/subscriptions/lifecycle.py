@@ -183,7 +183,7 @@ def downgrades(
     from_id: int = codes.PRO_MONTHLY,
     to_id: int = codes.BASIC_MONTHLY,
 ) -> DataFrame:
-    """Each basic monthly start in ``year``, beside each earlier pro monthly start of its customer."""
+    """Each basic monthly start in ``year``, beside each of the customer's earlier pro starts."""
     downgrade = _on_plan(to_id) & in_year(F.col("start_date"), year)
     return event_pairs(
         subscriptions, "customer_id", "start_date", _on_plan(from_id), downgrade, ordered=True
@@ -195,7 +195,7 @@ def downgrades(
 
 
 def same_month_dropouts(subscriptions: DataFrame) -> DataFrame:
-    """Per month, the customers who in that month started a trial, churned and began no paid plan."""
+    """Per month, the customers who within it started a trial, churned and began no paid plan."""
     counters = {
         "trials": _on_plan(codes.TRIAL),
         "churns": _on_plan(codes.CHURN),

@@ -112,6 +112,11 @@ def churn_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.churn_survival(read_table(spark, source_dir, SUBSCRIPTIONS))
 
 
+def winbacks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of churn, the leavers who were paying again within 90 days."""
+    return retention.winbacks(read_table(spark, source_dir, SUBSCRIPTIONS))
+
+
 def plan_mix_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The expected plan mix of today's customers over the next 24 months."""
     return retention.plan_mix_projection(read_table(spark, source_dir, SUBSCRIPTIONS))
@@ -127,6 +132,11 @@ def billing_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.billing_schedule(*read_tables(spark, source_dir, SUBSCRIPTIONS, PLANS))
 
 
+def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue to date per customer of each monthly cohort of new payers."""
+    return revenue.cohort_revenue(billing_schedule(spark, source_dir))
+
+
 def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each paying customer's learned chance of churning within 90 days, beside the outcome."""
     return churn_model.churn_predictions(read_table(spark, source_dir, SUBSCRIPTIONS))

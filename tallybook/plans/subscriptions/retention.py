@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.arithmetic import percent
+from tallybook.functions.arithmetic import percent, ratio
 from tallybook.functions.dates import month_end, month_start
 from tallybook.operators.lookups import join_lookup
 from tallybook.operators.markov import project
 from tallybook.plans.defaults import REPORT_DATE
 from tallybook.plans.subscriptions import codes
-from tallybook.plans.subscriptions.history import customer_timeline, month_end_holdings, plan_days
+from tallybook.plans.subscriptions.history import (
+    customer_timeline,
+    month_end_holdings,
+    plan_changes,
+    plan_days,
+)
 from tallybook.sources.scratch import stage
 
 
@@ -89,6 +94,31 @@ def churn_survival(subscriptions: DataFrame, report_date: date = REPORT_DATE) ->
     )
 
 
+def winbacks(
+    subscriptions: DataFrame, within_days: int = 90, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Per month of churn, how many leavers were on a paid plan again in time, and how soon.
+
+    Churns too recent to have had their full ``within_days`` are left out, so months compare fairly.
+    """
+    day, plan = F.col("start_date"), F.col("plan_id")
+    from_the_end = Window.partitionBy("customer_id").orderBy(day.desc())
+    next_paid = F.min(F.when(plan.isin(*codes.PAID_PLANS), day)).over(from_the_end)
+    days_away = F.when(F.col("days_to_paid") <= within_days, F.col("days_to_paid"))
+    return (
+        plan_changes(subscriptions)
+        .withColumn("days_to_paid", F.datediff(next_paid, day))
+        .where((plan == codes.CHURN) & (F.date_add(day, within_days) <= report_date))
+        .groupBy(F.trunc(day, "month").alias("churn_month"))
+        .agg(
+            F.count("*").alias("churns"),
+            F.count(days_away).alias("won_back"),
+            percent(F.count(days_away), F.count("*"), 1).alias("won_back_pct"),
+            ratio(F.sum(days_away), F.count(days_away), 1).alias("avg_days_away"),
+        )
+    )
+
+
 def plan_mix_projection(
     subscriptions: DataFrame, months: int = 24, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.arithmetic import sum_where, whole_quotient
-from tallybook.functions.dates import month_end, month_index
+from tallybook.functions.arithmetic import ratio, sum_where, whole_quotient
+from tallybook.functions.dates import month_end, month_index, month_start
 from tallybook.operators.lookups import join_lookup
 from tallybook.plans.defaults import REPORT_DATE
 from tallybook.plans.subscriptions import codes
@@ -93,6 +93,33 @@ def billing_schedule(
     )
 
 
+def cohort_revenue(payments: DataFrame) -> DataFrame:
+    """What the customers who first paid in a month have brought in since, month by month.
+
+    ``payments`` is a :func:`billing_schedule`. ``value_per_customer`` is the cohort's revenue to
+    date over its size, which is what winning one more such customer may cost at most.
+    """
+    month = month_index(F.col("payment_date"))
+    so_far = Window.partitionBy("cohort").orderBy("months_since")
+    return (
+        payments.withColumn("cohort", F.min(month).over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", (month - F.col("cohort")).alias("months_since"))
+        .agg(
+            F.count_if(F.col("payment_number") == 1).alias("newcomers"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(_MONEY).alias("revenue"),
+        )
+        .withColumn("cohort_size", F.sum("newcomers").over(so_far))
+        .withColumn("revenue_to_date", F.sum("revenue").over(so_far))
+        .select(
+            month_start(F.col("cohort")).alias("cohort_month"),
+            "months_since",
+            "cohort_size",
+            "revenue",
+            ratio(F.col("revenue_to_date"), F.col("cohort_size"), 2).alias("value_per_customer"),
+        )
+    )
+
+
 def _months_per_payment() -> Column:
     """Null for a plan that never bills."""
     plan = F.col("plan_id")

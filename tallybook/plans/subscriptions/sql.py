@@ -240,7 +240,8 @@ PLAN_MIX_PROJECTION = f"""
 REVENUE_MOVEMENTS = f"""
     WITH valued AS (
         SELECT customer_id, end_of_month,
-            coalesce(price * CASE WHEN plan_id IN (1, 2) THEN 12 WHEN plan_id = 3 THEN 1 END, 0) AS now
+            coalesce(price * CASE WHEN plan_id IN (1, 2) THEN 12 WHEN plan_id = 3 THEN 1 END, 0)
+                AS now
         FROM {_MONTH_END_PLANS} LEFT JOIN subscription_plans USING (plan_id)
     ),
     compared AS (
@@ -273,3 +274,36 @@ BILLING_SCHEDULE = f"""
     LEFT JOIN subscription_plans USING (plan_id)
     WHERE payment_date <= DATE '2021-06-30' AND (next_date IS NULL OR payment_date < next_date)
 """
+
+COHORT_REVENUE = f"""
+    SELECT cohort_month, months_since, cohort_size, revenue,
+        {rounded("100 * revenue_to_date", "100 * cohort_size", 2)} AS value_per_customer
+    FROM (
+        SELECT date_trunc('month', first_payment)::DATE AS cohort_month,
+            date_diff('month', first_payment, payment_date)::INTEGER AS months_since,
+            coalesce(sum(amount), 0)::DECIMAL(20, 2) AS revenue,
+            sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS revenue_to_date,
+            max(count(DISTINCT customer_id)) OVER (PARTITION BY cohort_month) AS cohort_size
+        FROM (
+            SELECT *, min(payment_date) OVER (PARTITION BY customer_id) AS first_payment
+            FROM ({BILLING_SCHEDULE})
+        )
+        GROUP BY 1, 2
+    )
+"""
+
+WINBACKS = f"""
+    SELECT date_trunc('month', start_date)::DATE AS churn_month, count(*) AS churns,
+        count(days_away) AS won_back,
+        {rounded("100 * count(days_away)", "count(*)", 1)} AS won_back_pct,
+        {rounded("sum(days_away)", "count(days_away)", 1)} AS avg_days_away
+    FROM (
+        SELECT start_date, (
+            SELECT min(start_date - churn.start_date) FROM {_PLAN_DAYS}
+            WHERE customer_id = churn.customer_id AND plan_id IN (1, 2, 3)
+                AND start_date - churn.start_date BETWEEN 1 AND 90
+        ) AS days_away
+        FROM {PLAN_CHANGES} AS churn WHERE plan_id = 4 AND start_date + 90 <= DATE '2021-06-30'
+    )
+    GROUP BY 1
+"""

@@ -24,7 +24,7 @@ class DailyTotals:
 
     ``totals`` has the published figures and ``set_aside`` the rows that missed the deadline.
     ``entries`` remembers which rows have been seen, to recognise a repeat in a later batch. The
-    deadline is judged by the row's own load time, so a replay gives the same answer.
+    deadline applies to the row's own load time, so a replay gives the same answer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,7 +50,7 @@ class DailyTotals:
         self._totals.merge(batch_id, self._entries.read_batch(batch_id))
 
     def _tally(self, rows: DataFrame) -> DataFrame:
-        """Each different entry with its number of copies, and whether it is seen for the first time."""
+        """Each different entry with its number of copies, and whether it is new."""
         # A batch spans few days, so this bound lets Parquet statistics skip most earlier entries.
         is_recent = F.col("txn_date") >= rows.agg(F.min("txn_date")).scalar()
         seen = self._entries.read().where(F.col("is_new") & is_recent).select(*_ENTRY, BATCH)

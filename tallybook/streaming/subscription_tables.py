@@ -64,7 +64,7 @@ class TrialConversions(KeyedTable):
     keys = ("customer_id",)
 
     def trials(self) -> DataFrame:
-        """Each trial with ``converted_on`` and ``paid_plan_id``, both null if it did not convert."""
+        """Each trial with ``converted_on`` and ``paid_plan_id``, both null unless it converted."""
         trial_start = F.col("start_date").alias("trial_start")
         trials = self.read().where("is_trial")
         return trials.select("customer_id", trial_start, "converted_on", "paid_plan_id")

@@ -38,7 +38,9 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
-def write_source(folder: Path, table: SourceTable, rows: Sequence[tuple], part: str = "all") -> None:
+def write_source(
+    folder: Path, table: SourceTable, rows: Sequence[tuple], part: str = "all"
+) -> None:
     """Add a Parquet file of ``rows`` to a source table in ``folder``."""
     table_folder = folder / f"{table.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)

@@ -18,7 +18,8 @@ def run(*words) -> int:
 
 def test_list_describes_each_query(capsys):
     assert run("list") == 0
-    assert "nodes.node_count How many node ids are in use." in " ".join(capsys.readouterr().out.split())
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed["nodes.node_count"] == "How many node ids are in use."
 
 
 def test_a_query_is_shown_or_stored(spark, untidy_dir, tmp_path, capsys):
@@ -38,7 +39,8 @@ def test_a_query_is_shown_or_stored(spark, untidy_dir, tmp_path, capsys):
 
 
 def test_a_report_run_takes_its_year(spark, untidy_dir, tmp_path, capsys):
-    assert run("subscription-reports", "--source", untidy_dir, "--output", tmp_path, "--year", 1999) == 0
+    folders = ("--source", untidy_dir, "--output", tmp_path)
+    assert run("subscription-reports", *folders, "--year", 1999) == 0
     assert "sub_downgrades" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "sub_plan_mix_as_of")).count() == 0
 

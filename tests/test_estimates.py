@@ -26,7 +26,8 @@ def source_dir(request, untidy_dir, data_root) -> str:
 
 def test_active_customers_are_within_five_percent(spark, source_dir):
     customers_by_day = defaultdict(Counter)
-    for day, customer in sql_rows("SELECT txn_date, customer_id FROM customer_transactions", source_dir):
+    transactions = sql_rows("SELECT txn_date, customer_id FROM customer_transactions", source_dir)
+    for day, customer in transactions:
         if day and customer is not None:
             customers_by_day[day][customer] += 1
 
@@ -87,7 +88,8 @@ def test_the_journey_sample_is_a_fair_tenth_of_whole_journeys(spark, source_dir)
 
     ids = sorted({row[0] for row in journeys})
     for group in (ids, ids[: len(ids) // 2], ids[len(ids) // 2 :]):
-        assert abs(len(chosen.intersection(group)) - 0.1 * len(group)) <= 1.5 * math.sqrt(len(group))
+        allowance = 1.5 * math.sqrt(len(group))
+        assert len(chosen.intersection(group)) == pytest.approx(0.1 * len(group), abs=allowance)
 
 
 def test_only_the_seed_changes_who_is_sampled(spark, sample_dir):

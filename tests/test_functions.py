@@ -54,7 +54,8 @@ def test_ratio_is_null_without_operands_or_for_a_zero_divisor(spark):
 
 def test_ratio_takes_fractional_operands(spark):
     rows = [(Decimal("0.23"), Decimal("0.40")), (Decimal("9.00"), Decimal("0.50"))]
-    assert values(spark, "n decimal(10,2), d decimal(10,2)", rows, ratio(*operands(), 2)) == [0.58, 18.0]
+    result = values(spark, "n decimal(10,2), d decimal(10,2)", rows, ratio(*operands(), 2))
+    assert result == [0.58, 18.0]
 
 
 def test_percent_does_not_overflow(spark):

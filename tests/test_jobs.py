@@ -46,7 +46,7 @@ def published_files(folder: Path) -> set[Path]:
 
 @pytest.mark.parametrize("subject", RUNS)
 class TestReportRuns:
-    def test_a_stopped_run_resumes_where_it_was(self, spark, untidy_dir, tmp_path, monkeypatch, subject):
+    def test_a_stopped_run_resumes(self, spark, untidy_dir, tmp_path, monkeypatch, subject):
         run, summary_sql, report, report_sql = RUNS[subject]
         rename = FileSystem.rename
 
@@ -82,13 +82,13 @@ class TestReportRuns:
 
 
 class TestCleanSales:
-    def test_an_existing_table_is_replaced_only_on_request(self, spark, untidy_dir, empty_dir, tmp_path):
+    def test_the_table_is_replaced_only_on_request(self, spark, untidy_dir, empty_dir, tmp_path):
         assert loads.build_clean_sales(spark, untidy_dir, str(tmp_path)).count() > 0
         with pytest.raises(FileExistsError):
             loads.build_clean_sales(spark, empty_dir, str(tmp_path))
         assert loads.build_clean_sales(spark, empty_dir, str(tmp_path), replace=True).count() == 0
 
-    def test_a_strict_build_stores_nothing_if_a_date_is_unreadable(self, spark, untidy_dir, tmp_path):
+    def test_an_unreadable_date_stops_a_strict_build(self, spark, untidy_dir, tmp_path):
         with pytest.raises(SparkRuntimeException, match="Not a day/month/year date"):
             loads.build_clean_sales(spark, untidy_dir, str(tmp_path), strict=True)
         assert not (tmp_path / "clean_weekly_sales").exists()
@@ -115,7 +115,11 @@ def test_delivered_rows_are_accepted_or_quarantined_with_their_first_fault(spark
     assert_rows(spark.read.parquet(accepted_path(output)), accepted)
     assert_rows(
         spark.read.parquet(quarantine_path(output)).select("status", "malformed_record"),
-        [(s, line if s == "malformed" else None) for line, s in statuses.items() if s != "accepted"],
+        [
+            (status, line if status == "malformed" else None)
+            for line, status in statuses.items()
+            if status != "accepted"
+        ],
     )
 
 

@@ -12,6 +12,7 @@ from tallybook.jobs.merged_tables import (
     PlanHistory,
     merge_by_load_time,
 )
+from tallybook.jobs.queries import QUARTER_CLOSE, YEAR_CLOSE
 from tallybook.jobs.sql import PLAN_HISTORY
 from tallybook.plans.ledger.sql import MONTHLY_CLOSING_BALANCE
 from tallybook.sources import schemas
@@ -20,7 +21,7 @@ from tallybook.sources.readers import read_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import day, frame
 
-QUARTERS = [date(2020, 4, 1), date(2020, 7, 1), date(2020, 10, 1), date(2021, 1, 1), date(2021, 4, 1)]
+QUARTERS = [date(2020, 4, 1), date(2020, 7, 1), date(2020, 10, 1), YEAR_CLOSE, QUARTER_CLOSE]
 
 
 class TestClosingBalances:

@@ -43,7 +43,10 @@ class TestChurnModel:
             SELECT customer_id,
                 arg_max(plan, start_date) FILTER (start_date <= DATE '2020-12-31') AS plan_id,
                 bool_or(plan = 4 AND start_date BETWEEN '2021-01-01' AND '2021-03-31') AS churned
-            FROM (SELECT customer_id, start_date, max(plan_id) AS plan FROM {COMPLETE_ROWS} GROUP BY ALL)
+            FROM (
+                SELECT customer_id, start_date, max(plan_id) AS plan
+                FROM {COMPLETE_ROWS} GROUP BY ALL
+            )
             GROUP BY customer_id HAVING plan_id IN (1, 2, 3)
         """
         scored = subscriptions.churn_predictions(spark, untidy_dir)
@@ -67,7 +70,7 @@ class TestClusters:
     @pytest.mark.parametrize("scale", SCALES)
     def test_five_tight_segments(self, spark, data_root, scale):
         rows = ledger.customer_clusters(spark, str(data_root / scale)).toPandas()
-        points = np.c_[np.log1p(rows.transaction_count), rows.deposit_share, np.log1p(rows.mean_amount)]
+        points = np.c_[np.log1p(rows[["transaction_count", "mean_amount"]]), rows.deposit_share]
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         segment = rows.cluster_id.to_numpy()
         assert set(segment) == set(range(5))
@@ -91,9 +94,11 @@ class TestClusters:
         configure("spark.sql.adaptive.enabled", False)
         assert_rows(customer_clusters(transactions.repartition(3)), expected)
 
-    @pytest.mark.parametrize(("amounts", "segments"), [([7, 7, 7], [0, 0, 0]), ([7, 7, 90], [0, 0, 1])])
+    @pytest.mark.parametrize(
+        ("amounts", "segments"), [([7, 7, 7], [0, 0, 0]), ([7, 7, 90], [0, 0, 1])]
+    )
     def test_fewer_kinds_of_customer_than_segments(self, spark, amounts, segments):
-        rows = [(customer, "2020-01-01", "deposit", amount) for customer, amount in enumerate(amounts)]
+        rows = [(customer, "2020-01-01", "deposit", n) for customer, n in enumerate(amounts)]
         clustered = customer_clusters(frame(spark, schemas.TRANSACTIONS.schema, rows))
         assert_rows(clustered.select("customer_id", "cluster_id"), enumerate(segments))
 
@@ -102,7 +107,10 @@ class TestForecast:
     SCHEMA = "region string, platform string, week_date date, sales bigint"
 
     def forecasts(self, spark, sales_by_week: dict[int, int]) -> list[float]:
-        rows = [("r", "p", FORECAST_START + timedelta(weeks=w), n) for w, n in sales_by_week.items()]
+        rows = [
+            ("EAST", "Retail", FORECAST_START + timedelta(weeks=week), amount)
+            for week, amount in sales_by_week.items()
+        ]
         result = weekly_forecast(frame(spark, self.SCHEMA, rows)).orderBy("week_start")
         return [row.forecast_sales for row in result.collect()]
 
@@ -121,7 +129,8 @@ class TestForecast:
                 WHERE COLUMNS('^(region|platform|parsed_date|sales)$') IS NOT NULL GROUP BY ALL
             )
             SELECT * FROM (
-                SELECT region, platform, DATE '2021-04-05' + 7 * unnest(range(13))::INTEGER AS week_start
+                SELECT region, platform,
+                    DATE '2021-04-05' + 7 * unnest(range(13))::INTEGER AS week_start
                 FROM weeks WHERE weeks.week_start < DATE '2021-04-05'
                 GROUP BY region, platform HAVING count(*) >= 26
             )
@@ -135,7 +144,7 @@ class TestForecast:
         dated = dated_sales(read_table(spark, sample_dir, schemas.WEEKLY_SALES))
         blind = weekly_forecast(dated.where(F.col("week_date") < FORECAST_START))
         seeing = weekly_forecast(dated)
-        assert sorted(blind.drop("actual_sales").collect()) == sorted(seeing.drop("actual_sales").collect())
+        assert_rows(blind.drop("actual_sales"), seeing.drop("actual_sales").collect())
 
     def test_it_continues_a_trend_and_a_season(self, spark):
         def truth(week: int) -> float:
@@ -143,7 +152,8 @@ class TestForecast:
 
         history = {week: round(truth(week)) for week in range(-150, 0) if week % 9}
         history[-1200] = 1
-        assert self.forecasts(spark, history) == pytest.approx([truth(w) for w in range(13)], rel=0.01)
+        expected = [truth(week) for week in range(13)]
+        assert self.forecasts(spark, history) == pytest.approx(expected, rel=0.01)
 
     def test_a_series_without_positive_sales_is_forecast_at_zero(self, spark):
         assert self.forecasts(spark, {week: week % 2 - 1 for week in range(-26, 0)}) == [0] * 13
@@ -156,9 +166,10 @@ class TestAnomalies:
     def test_planted_frauds_outrank_accounts_that_are_merely_large(self, spark, as_if_huge):
         # Ordinary accounts and two frauds, all made up for the test. Account 0 is always huge.
         rng = random.Random(0)
+        levels = [10**8, *(rng.randrange(500, 50_000) for _ in range(80))]
         rows = [
             (customer, f"2020-{month:02}-15", kind, int(level * rng.lognormvariate(0, 0.4)))
-            for customer, level in enumerate([10**8, *(rng.randrange(500, 50_000) for _ in range(80))])
+            for customer, level in enumerate(levels)
             for month in range(1, 13)
             for kind in ["deposit", "purchase"] * rng.randrange(2, 6)
         ]
@@ -169,11 +180,14 @@ class TestAnomalies:
         assert top[5].main_signal in ("money_out", "largest_amount")
         assert (top[9].end_of_month, top[9].main_signal) == (day("2020-03-31"), "transaction_count")
 
-    def test_every_active_month_has_a_finite_score_and_its_own_rank(self, spark, untidy_dir, as_if_huge):
+    def test_every_month_has_a_finite_score_and_its_own_rank(self, spark, untidy_dir, as_if_huge):
         scored = ledger.anomaly_scores(spark, untidy_dir)
-        months = f"SELECT DISTINCT customer_id, last_day(txn_date) AS end_of_month FROM {COMPLETE_ENTRIES}"
+        months = f"""
+            SELECT DISTINCT customer_id, last_day(txn_date) AS end_of_month FROM {COMPLETE_ENTRIES}
+        """
         assert_matches_sql(scored.select("customer_id", "end_of_month"), months, untidy_dir)
-        ranks, scores = zip(*sorted(scored.select("review_rank", "anomaly_score").collect()), strict=True)
+        in_order = sorted(scored.select("review_rank", "anomaly_score").collect())
+        ranks, scores = zip(*in_order, strict=True)
         assert list(ranks) == list(range(1, len(ranks) + 1))
         assert list(scores) == sorted(scores, reverse=True)
         assert all(0 <= score < math.inf for score in scores)

@@ -46,7 +46,8 @@ class TestPairs:
     def rows(self):
         rng = random.Random(3)
         days = [None, *map(after, range(40))]
-        return [(rng.choice([None, *"aabc"]), rng.choice(days), rng.randrange(4)) for _ in range(200)]
+        users = [None, "a", "a", "b", "c"]
+        return [(rng.choice(users), rng.choice(days), rng.randrange(4)) for _ in range(200)]
 
     @pytest.fixture
     def arguments(self, spark, rows):
@@ -82,7 +83,9 @@ class TestPairs:
     def test_a_trillion_pairs_are_summarised_without_being_formed(self, spark):
         kind = F.col("id") % 2
         rows = spark.range(2_000_000).select(
-            "id", F.lit(1).alias("user"), F.date_add(F.lit(START), kind.cast("int") * 9).alias("seen")
+            "id",
+            F.lit(1).alias("user"),
+            F.date_add(F.lit(START), kind.cast("int") * 9).alias("seen"),
         )
         arguments = (rows, "user", "seen", kind == 0, kind == 1)
         assert_rows(pairs.mean_pair_gap(*arguments), [(9,)])
@@ -102,15 +105,17 @@ class TestIntervals:
     def bookings(self):
         rng = random.Random(5)
         starts = [after(rng.randrange(-200, 400)) for _ in range(150)]
+        lengths = [0, 1, 9, 70]
         rows = [
-            (rng.randrange(4), start, start + timedelta(rng.choice([0, 1, 9, 70])), rng.randrange(3))
+            (rng.randrange(4), start, start + timedelta(rng.choice(lengths)), rng.randrange(3))
             for start in starts
         ]
         return [*rows, *rows[:10], (0, after(100), OPEN_END, 1)]
 
     def test_merged_spells_join_neighbours_but_not_across_a_free_day(self, spark):
         rows = [(1, after(a), after(b)) for a, b in [(0, 9), (0, 9), (2, 3), (10, 11), (13, 13)]]
-        merged = intervals.merge_intervals(frame(spark, self.SCHEMA, rows), ["room"], "arrive", "leave")
+        table = frame(spark, self.SCHEMA, rows)
+        merged = intervals.merge_intervals(table, ["room"], "arrive", "leave")
         assert_rows(merged, [(1, after(0), after(11), 3), (1, after(13), after(13), 1)])
 
     def test_daily_coverage(self, spark, bookings):
@@ -125,9 +130,13 @@ class TestIntervals:
         assert_rows(result, [(*key, count) for key, count in expected.items()])
 
     @pytest.mark.parametrize("horizon", [after(-900), after(50), after(900)])
-    def test_the_latest_covering_interval_wins_wherever_the_horizon_is(self, spark, bookings, horizon):
+    def test_the_latest_covering_interval_wins_at_any_horizon(self, spark, bookings, horizon):
         def guest(room, night):
-            covering = [(a, g) for r, a, b, g in bookings if r == room and night and a <= night <= b]
+            covering = [
+                (arrive, guest_id)
+                for booked, arrive, leave, guest_id in bookings
+                if booked == room and night and arrive <= night <= leave
+            ]
             return max(covering)[1] if covering else None
 
         nights = [None, *map(after, range(-210, 500)), day("2098-01-01")]
@@ -157,10 +166,13 @@ def test_period_over_period_skips_gaps_and_keeps_null_values(spark):
 
 
 class TestRanks:
-    @pytest.mark.parametrize(("kind", "convert"), [("double", float), ("string", str), ("date", after)])
+    @pytest.mark.parametrize(
+        ("kind", "convert"), [("double", float), ("string", str), ("date", after)]
+    )
     def test_percentiles_of_any_ordered_type(self, spark, as_if_huge, kind, convert):
         rng = random.Random(7)
-        groups = {name: [convert(rng.randrange(900)) for _ in range(n)] for name, n in [(None, 2001), ("b", 30)]}
+        sizes = {None: 2001, "b": 30}
+        groups = {name: [convert(rng.randrange(900)) for _ in range(sizes[name])] for name in sizes}
         rows = [(name, value) for name, values in groups.items() for value in values]
         points = {"min": 0, "third": 33, "half": 50, "max": 100}
         expected = [
@@ -209,7 +221,8 @@ class TestSharesAndAverages:
 
     def test_share_of_a_fractional_total(self, spark):
         table = frame(spark, "shop string, kilos double", [("x", 0.25), ("y", 0.75)])
-        assert_rows(shares.share_of_total(table, ["shop"], "kilos"), [("x", 0.25, 25), ("y", 0.75, 75)])
+        result = shares.share_of_total(table, ["shop"], "kilos")
+        assert_rows(result, [("x", 0.25, 25), ("y", 0.75, 75)])
 
     def test_each_sum_of_a_ratio_skips_only_its_own_nulls(self, orders):
         result = averages.ratio_of_sums(orders, ["buyer"], "paid", "items")
@@ -236,7 +249,7 @@ class TestMarkovChains:
         return frame(spark, self.SCHEMA, rows + [(None, state, 0) for state in range(self.STATES)])
 
     @pytest.mark.parametrize("shape", ["sparse", "hub"])
-    def test_long_run_shares_are_within_tolerance_of_the_exact_solution(self, spark, as_if_huge, shape):
+    def test_long_run_shares_are_close_to_the_exact_solution(self, spark, as_if_huge, shape):
         counts = self.counts(shape)
         jumps = counts + (counts.sum(axis=1, keepdims=True) == 0)
         chances = jumps / jumps.sum(axis=1, keepdims=True)
@@ -259,7 +272,9 @@ class TestMarkovChains:
         expected = {
             (state, step): weight
             for step in range(1, 9)
-            for state, weight in enumerate([100, 50] @ np.linalg.matrix_power(chances, step)[[0, 7]])
+            for state, weight in enumerate(
+                [100, 50] @ np.linalg.matrix_power(chances, step)[[0, 7]]
+            )
         }
         result = markov.project(self.chain(spark, counts), start, 8, matrix_rows).collect()
         assert len(result) == len(expected)

@@ -40,7 +40,7 @@ class TestSubscriptions:
             5: [(0, "2020-12-31")],
             9: [(0, "2021-01-05"), (1, "2021-01-12"), (4, "2021-03-01")],
         }
-        rows = [(customer, *change) for customer, history in histories.items() for change in history]
+        rows = [(customer, *change) for customer in histories for change in histories[customer]]
         return frame(spark, schemas.SUBSCRIPTIONS.schema, rows)
 
     def test_journey_covers_everyone_unless_bounded(self, log, plans):
@@ -78,7 +78,8 @@ class TestSubscriptions:
 
     def test_post_trial_mix_may_total_under_100(self, log, plans):
         others = [(name, 1, 16.7) for name in ("pro monthly", "pro annual", "churn")]
-        assert_rows(lifecycle.post_trial_plan_mix(log, plans), [("basic monthly", 2, 33.3), *others])
+        mix = lifecycle.post_trial_plan_mix(log, plans)
+        assert_rows(mix, [("basic monthly", 2, 33.3), *others])
 
     def test_plan_mix_includes_the_day_itself(self, log, plans):
         others = [(name, 1, 20.0) for name in ("trial", "basic monthly", "churn")]
@@ -202,7 +203,9 @@ class TestSales:
         assert described == schemas.CLEAN_WEEKLY_SALES.schema
 
     def test_cleansing(self, clean):
-        derived = clean.select("week_date", "week_number", "age_band", "demographic", "avg_transaction")
+        derived = clean.select(
+            "week_date", "week_number", "age_band", "demographic", "avg_transaction"
+        )
         assert in_order(derived) == [
             (day("2020-08-31"), 35, "Young Adults", "Couples", 0.58),
             (day("2020-08-31"), 35, "Retirees", "Families", None),

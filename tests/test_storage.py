@@ -24,10 +24,13 @@ from tests.untidy import AWKWARD_TEXTS
 
 class TestSources:
     def test_every_problem_is_reported_at_once(self, spark, tmp_path):
-        write_source(tmp_path, SourceTable("subscription_plans", "plan_id string, plan_name string"), [])
+        misshapen = SourceTable("subscription_plans", "plan_id string, plan_name string")
+        write_source(tmp_path, misshapen, [])
         (tmp_path / "regions.parquet").mkdir()
         with pytest.raises(SourceError) as error:
-            require_tables(spark, str(tmp_path), schemas.PLANS, schemas.REGIONS, schemas.SUBSCRIPTIONS)
+            require_tables(
+                spark, str(tmp_path), schemas.PLANS, schemas.REGIONS, schemas.SUBSCRIPTIONS
+            )
         assert str(error.value).split(": ")[1].split("; ") == [
             "column subscription_plans.plan_id is string, not bigint",
             "column subscription_plans.price is missing",
@@ -109,7 +112,7 @@ class TestCsv:
 
 class TestScratch:
     def test_staged_tables_lie_in_the_shared_folder(self, spark):
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
         files = stage(spark.range(3)).inputFiles()
         assert all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 

@@ -109,11 +109,13 @@ def test_a_running_stream_picks_up_a_late_file_with_an_old_timestamp(spark, tmp_
     query = streams.start_closing_balances(spark, str(tmp_path), output, streams.Pace("1 second"))
     try:
         query.processAllAvailable()
-        write_source(tmp_path / "archive", schemas.TRANSACTIONS, [(1, "2020-01-05", "fee", 1)], "old")
+        back_dated = [(1, "2020-01-05", "fee", 1)]
+        write_source(tmp_path / "archive", schemas.TRANSACTIONS, back_dated, "old")
         (old_file,) = (tmp_path / "archive").rglob("old.parquet")
         os.utime(old_file, (1_600_000_000, 1_600_000_000))
         old_file.rename(tmp_path / old_file.parent.name / old_file.name)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(ClosingBalances(spark, output).balances(), sql.CLOSING_BALANCES, str(tmp_path))
+    balances = ClosingBalances(spark, output).balances()
+    assert_matches_sql(balances, sql.CLOSING_BALANCES, str(tmp_path))

@@ -15,7 +15,7 @@ from tallybook.sources import schemas
 from tallybook.sources.schemas import SourceTable
 
 AWKWARD_TEXTS = [
-    *["", " ", " padded ", "null", "NULL", "\\N", "#hash", "Søvrenne", "😀", "﻿mark"],
+    *["", " ", " padded ", "null", "NULL", "\\N", "#hash", "Søvrenne", "😀", "\ufeffmark"],
     *["a,b", '"', '""', 'say "hi"', "back\\", '\\"', "tab\t", "a\nb", "a\r\nb", "\r", "end\n"],
 ]
 
