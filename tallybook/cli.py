@@ -95,6 +95,8 @@ def _screen_transactions(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge all rows in the source folder into a stored table, as one numbered batch."""
     table_class, source = _MERGED_TABLES[args.table]
+    if streams.has_stream(spark, args.output):
+        raise FileExistsError(f"A stream keeps {args.output}; add the rows to its source instead")
     require_tables(spark, args.source, source)
     table_class(spark, args.output).merge(args.batch, read_table(spark, args.source, source))
 

@@ -3,6 +3,9 @@
 A run checks its sources before it writes anything, stores each report whole under its name, and
 returns a summary to reconcile against. Running again rebuilds and replaces every report. Running
 again with the same ``run_id`` keeps those that are finished and builds only the rest.
+
+The sources are not cached. Each report scans just its own few columns with its own filters, which
+costs less than keeping a copy of a table that does not fit in memory.
 """
 
 from collections.abc import Mapping

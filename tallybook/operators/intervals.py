@@ -31,21 +31,18 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     """Join each key's overlapping and back-to-back intervals into unbroken spells.
 
     Returns ``keys``, ``start``, ``end`` and the number of different ``intervals`` in the spell.
-    No interval may lack a date or end before it starts. The window sees one row per start day.
+    No interval may lack a date or end before it starts. Repeats are dropped before the window, so
+    the calendar bounds what it sorts for one key.
     """
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    covered_until = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        df.groupBy(*keys, start)
-        .agg(F.max(end).alias("_end"), F.count_distinct(end).alias("_intervals"))
+        df.select(*keys, start, end)
+        .distinct()
         .withColumn("_after_gap", F.datediff(start, covered_until) > 1)
         .withColumn("_spell", F.count_if("_after_gap").over(in_order))
         .groupBy(*keys, "_spell")
-        .agg(
-            F.min(start).alias(start),
-            F.max("_end").alias(end),
-            F.sum("_intervals").alias("intervals"),
-        )
+        .agg(F.min(start).alias(start), F.max(end).alias(end), F.count("*").alias("intervals"))
         .drop("_spell")
     )
 

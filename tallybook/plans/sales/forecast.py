@@ -60,7 +60,7 @@ def weekly_forecast(
         .withColumn("level", F.get(F.sort_array("levels"), (F.size("levels") / 2).cast("int")))
     )
     log_forecast = F.least(F.col("level") + _shape(week), F.lit(_LOG_OF_LARGEST_SALES))
-    forecast = F.when(F.col("level").isNotNull(), F.exp(log_forecast)).otherwise(0.0)
+    forecast = F.when(F.col("level").isNotNull(), F.round(F.exp(log_forecast), 2)).otherwise(0.0)
     return models.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).select(
         *_SERIES,
         F.date_add(F.lit(start), week * 7).alias("week_start"),

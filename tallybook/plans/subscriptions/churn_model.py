@@ -96,6 +96,8 @@ def _fit(examples: DataFrame) -> Column:
     profiles = (
         examples.groupBy(*_PROFILE, "churned")
         .agg(F.count("*").alias("weight"))
+        # In a fixed order, the same profiles give the same model down to the last digit.
+        .orderBy(*_PROFILE, "churned")
         .select(
             array_to_vector(F.array(*features)).alias("features"),
             F.col("churned").cast("double").alias("label"),

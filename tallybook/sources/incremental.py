@@ -2,13 +2,13 @@
 
 A table is a folder with one ``batch-<number>`` folder per batch. Batches count up from 0, as the
 micro-batches of a stream do. Each is published whole or not at all, and a number that the table
-already has is skipped, so a job may be repeated or restarted at any point. One job writes to a
-table at a time.
+already has is skipped, so a job may be repeated or restarted at any point. A table has one writer,
+which numbers its batches.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,39 +21,31 @@ from tallybook.sources.writers import publish
 # The column that holds the number of the batch that last wrote a row.
 BATCH = "batch_id"
 
+_FOLDER_NAME = re.compile(r"(batch|snapshot)-(\d+)")
+
 
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.spark = spark
         self.path = path
-        self.schema = f"{columns}, {BATCH} bigint"
-
-    def last_batch(self) -> int:
-        """The number of the newest batch, or -1 for a new table."""
-        return max(self._numbers("batch") + self._numbers("snapshot"), default=-1)
-
-    def _needs(self, batch_id: int) -> bool:
-        expected = self.last_batch() + 1
-        if not 0 <= batch_id <= expected:
-            raise ValueError(f"{self.path} expects batch {expected} next, not {batch_id}")
-        return batch_id == expected
+        self._spark = spark
+        self._files = FileSystem(spark, path)
+        self._schema = f"{columns}, {BATCH} bigint"
 
     def _write(self, batch_id: int, rows: DataFrame) -> None:
-        numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        publish(numbered, self._folder("batch", batch_id))
+        publish(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self._folder(batch_id))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _folder(self, kind: str, number: int) -> str:
+    def _folder(self, number: int, kind: str = "batch") -> str:
         return child(self.path, f"{kind}-{number:08d}")
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = FileSystem(self.spark, self.path).names(self.path)
-        matches = (re.fullmatch(rf"{kind}-(\d+)", name) for name in names)
-        return sorted(int(match[1]) for match in matches if match)
+    def _history(self) -> list[tuple[int, str]]:
+        """The number and kind of each published folder, in the order of writing."""
+        matches = map(_FOLDER_NAME.fullmatch, self._files.names(self.path))
+        return sorted((int(match[2]), match[1]) for match in matches if match)
 
 
 class AppendTable(_BatchFolders):
@@ -61,16 +53,14 @@ class AppendTable(_BatchFolders):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless the table already has that batch."""
-        if self._needs(batch_id):
+        if not self._files.exists(self._folder(batch_id)):
             self._write(batch_id, rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan([self._folder("batch", number) for number in self._numbers("batch")])
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan([self._folder("batch", batch_id)])
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all."""
+        if batch_ids is None:
+            batch_ids = [number for number, _ in self._history()]
+        return self._scan([self._folder(number) for number in batch_ids])
 
 
 class KeyedTable(_BatchFolders, ABC):
@@ -97,49 +87,54 @@ class KeyedTable(_BatchFolders, ABC):
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The new rows of the keys in ``changes``, at least one each, given their stored rows."""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(lambda rows: rows)
+    def last_batch(self) -> int:
+        """The number of the newest batch, or -1 for a new table."""
+        return max((number for number, _ in self._history()), default=-1)
+
+    def read(self, with_keys_in: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those of the keys that occur in another table."""
+        folders = self._live_folders()
+        base, later = self._scan(folders[:1]), self._scan(folders[1:])
+        rewritten = later
+        if with_keys_in is not None:
+            base = self._match(base, with_keys_in, "left_semi")
+            later = self._match(later, with_keys_in, "left_semi")
+        if len(folders) > 2:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            later = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        # The first folder holds the bulk of the rows, so it is only filtered and never ranked.
+        return self._match(base, rewritten, "left_anti").unionByName(later)
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch of source rows, unless the table already has that batch."""
-        if not self._needs(batch_id):
+        expected = self.last_batch() + 1
+        if not 0 <= batch_id <= expected:
+            raise ValueError(f"{self.path} expects batch {expected} next, not {batch_id}")
+        if batch_id < expected:
             return
         if batch_id == 0:
-            self._write(batch_id, self.combine(self.read().drop(BATCH), self.summarise(rows)))
+            self._write(batch_id, self.combine(self._scan([]).drop(BATCH), self.summarise(rows)))
             return
         # Staged changes have a known size. When they are small, Spark broadcasts their keys and
         # the stored rows are filtered where they lie.
         with staged(self.summarise(rows)) as changes:
-            stored = self._current(lambda part: self._match(part, changes, "left_semi"))
-            self._write(batch_id, self.combine(stored.drop(BATCH), changes))
+            stored = self.read(with_keys_in=changes).drop(BATCH)
+            self._write(batch_id, self.combine(stored, changes))
         if len(self._live_folders()) > self.compact_after:
-            publish(self.read(), self._folder("snapshot", batch_id))
+            publish(self.read(), self._folder(batch_id, "snapshot"))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the newest snapshot has made redundant, for a retention job."""
-        live = self._live_folders()
-        kinds = ("batch", "snapshot")
-        folders = [self._folder(kind, number) for kind in kinds for number in self._numbers(kind)]
-        return [folder for folder in folders if folder not in live]
+        return self._split_at_newest_snapshot()[0]
 
     def _live_folders(self) -> list[str]:
-        snapshot = max(self._numbers("snapshot"), default=-1)
-        later = [self._folder("batch", n) for n in self._numbers("batch") if n > snapshot]
-        return [self._folder("snapshot", snapshot), *later] if snapshot >= 0 else later
+        return self._split_at_newest_snapshot()[1]
 
-    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay the later batches over the oldest live folder, which holds the bulk of the rows."""
-        folders = self._live_folders()
-        base = restrict(self._scan(folders[:1]))
-        if len(folders) <= 1:
-            return base
-        later = self._scan(folders[1:])
-        newest = restrict(later)
-        if len(folders) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-            newest = newest.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return self._match(base, later, "left_anti").unionByName(newest)
+    def _split_at_newest_snapshot(self) -> tuple[list[str], list[str]]:
+        history = self._history()
+        start = max((i for i, (_, kind) in enumerate(history) if kind == "snapshot"), default=0)
+        folders = [self._folder(number, kind) for number, kind in history]
+        return folders[:start], folders[start:]
 
     def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])

@@ -35,7 +35,7 @@ class DailyTotals:
 
     def totals(self) -> DataFrame:
         """Per day and type: ``transaction_count``, ``total_amount`` and ``suspected_repeats``."""
-        return self._totals.read().drop(BATCH)
+        return self._totals.read().drop("first_batch", BATCH)
 
     def set_aside(self) -> DataFrame:
         """The rows that came too late or too early, or lack a date or load time."""
@@ -46,14 +46,16 @@ class DailyTotals:
         delay = F.datediff(F.col("loaded_at").cast("date"), "txn_date")
         on_time = delay.between(0, DEADLINE_DAYS)
         self._set_aside.append(batch_id, rows.where(delay.isNull() | ~on_time))
-        self._entries.append(batch_id, self._tally(rows.where(on_time)))
-        self._totals.merge(batch_id, self._entries.read_batch(batch_id))
+        self._entries.append(batch_id, self._tally(batch_id, rows.where(on_time)))
+        self._totals.merge(batch_id, self._entries.read([batch_id]))
 
-    def _tally(self, rows: DataFrame) -> DataFrame:
+    def _tally(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Each different entry with its number of copies, and whether it is new."""
-        # A batch spans few days, so this bound lets Parquet statistics skip most earlier entries.
-        is_recent = F.col("txn_date") >= rows.agg(F.min("txn_date")).scalar()
-        seen = self._entries.read().where(F.col("is_new") & is_recent).select(*_ENTRY, BATCH)
+        # A repeat has the same day, so the search goes back only to that day's first batch.
+        days = rows.select("txn_date").distinct()
+        known_days = self._totals.read().join(days, "txn_date", "left_semi")
+        (since,) = known_days.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()
+        seen = self._entries.read(range(since, batch_id)).where("is_new").select(*_ENTRY, BATCH)
         entries = rows.groupBy(*_ENTRY).agg(F.count("*").alias("copies"))
         return join_null_safe(entries, seen, _ENTRY, "left").select(
             *_ENTRY, "copies", F.col(BATCH).isNull().alias("is_new")
@@ -63,7 +65,7 @@ class DailyTotals:
 class _Totals(KeyedTable):
     columns = (
         "txn_date date, txn_type string, transaction_count bigint, total_amount bigint,"
-        " suspected_repeats bigint"
+        " suspected_repeats bigint, first_batch bigint"
     )
     keys = ("txn_date", "txn_type")
 
@@ -72,8 +74,11 @@ class _Totals(KeyedTable):
             F.sum("copies").alias("transaction_count"),
             F.sum(F.col("txn_amount") * F.col("copies")).alias("total_amount"),
             (F.sum("copies") - F.count_if("is_new")).alias("suspected_repeats"),
+            F.min(BATCH).alias("first_batch"),
         )
 
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in self.keys]
-        return stored.unionByName(changes).groupBy(*self.keys).agg(*sums)
+        figures = ("transaction_count", "total_amount", "suspected_repeats")
+        sums = [F.sum(name).alias(name) for name in figures]
+        both = stored.unionByName(changes).groupBy(*self.keys)
+        return both.agg(*sums, F.min("first_batch").alias("first_batch"))

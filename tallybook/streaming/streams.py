@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybook.jobs.merged_tables import ClosingBalances
 from tallybook.plans.sales.cleansing import clean_weekly_sales
-from tallybook.sources.files import child
+from tallybook.sources.files import FileSystem, child
 from tallybook.sources.incremental import KeyedTable
 from tallybook.sources.readers import read_stream
 from tallybook.sources.schemas import SUBSCRIPTIONS, TRANSACTIONS, WEEKLY_SALES, SourceTable
@@ -33,13 +33,21 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_CHECKPOINT = "_checkpoint"
+
+
+def has_stream(spark: SparkSession, output_dir: str) -> bool:
+    """Whether a stream keeps the table in ``output_dir``, so that nothing else may write to it."""
+    return FileSystem(spark, output_dir).exists(child(output_dir, _CHECKPOINT))
+
 
 def start_clean_sales(
     spark: SparkSession, source_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append cleansed weekly sales to the Parquet table ``output_dir``."""
     clean = clean_weekly_sales(read_stream(spark, source_dir, WEEKLY_SALES, pace.max_batch_bytes))
-    return _start(clean.writeStream.format("parquet").option("path", output_dir), output_dir, pace)
+    writer = clean.writeStream.format("parquet").option("path", output_dir)
+    return _start(spark, writer, output_dir, pace)
 
 
 def start_closing_balances(
@@ -80,10 +88,15 @@ def _keep_current(
 ) -> StreamingQuery:
     arrivals = read_stream(spark, source_dir, source, pace.max_batch_bytes)
     writer = arrivals.writeStream.foreachBatch(lambda rows, batch_id: table.merge(batch_id, rows))
-    return _start(writer, table.path, pace)
+    return _start(spark, writer, table.path, pace)
 
 
-def _start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace
+) -> StreamingQuery:
+    # A new stream numbers its batches from 0, and an existing table would skip them as repeats.
+    if not has_stream(spark, output_dir) and FileSystem(spark, output_dir).names(output_dir):
+        raise FileExistsError(f"{output_dir} is not empty and has no stream to resume")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = child(output_dir, "_checkpoint")
+    checkpoint = child(output_dir, _CHECKPOINT)
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

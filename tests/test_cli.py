@@ -11,6 +11,8 @@ from tests.comparison import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+TABLE_WRITERS = [("merge", "--batch", 0), ("stream",)]
+
 
 def run(*words) -> int:
     return main([str(word) for word in words])
@@ -53,9 +55,16 @@ def test_missing_sources_and_existing_output_are_reported(untidy_dir, tmp_path,
     assert "clean_weekly_sales exists" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", [("merge", "--batch", 0), ("stream",)])
+@pytest.mark.parametrize("command", TABLE_WRITERS)
 def test_a_stored_table_takes_the_same_rows_only_once(spark, untidy_dir, tmp_path, command):
     for _ in range(2):
         assert run(*command, "closing-balances", "--source", untidy_dir, "--output", tmp_path) == 0
     balances = ClosingBalances(spark, str(tmp_path)).balances()
     assert_matches_sql(balances, MONTHLY_CLOSING_BALANCE, untidy_dir)
+
+
+@pytest.mark.parametrize(("first", "second"), [TABLE_WRITERS, TABLE_WRITERS[::-1]])
+def test_a_stream_and_a_batch_job_cannot_share_a_table(untidy_dir, tmp_path, first, second):
+    table = ("closing-balances", "--source", untidy_dir, "--output", tmp_path)
+    assert run(*first, *table) == 0
+    assert run(*second, *table) == 1
