@@ -14,6 +14,7 @@ _DMY_PATTERN = r"\A\d\d?+/\d\d?+/(?!0000)\d\d(?:\d\d)?+\z"
 _CENTURY_PIVOT = "70"
 
 _EPOCH = date(1970, 1, 1)
+_FIRST_MONDAY = date(1970, 1, 5)
 
 
 def parse_dmy(text: Column, strict: bool = False) -> Column:
@@ -47,9 +48,14 @@ def weekday_name(day: Column) -> Column:
     return F.date_format(day, "EEEE")
 
 
-def monday_of(day: Column) -> Column:
-    """The Monday on or before ``day``."""
-    return F.trunc(day, "week")
+def week_index(day: Column) -> Column:
+    """Numbers the weeks from Monday to Sunday consecutively, across the ends of years."""
+    return F.floor(F.datediff(day, F.lit(_FIRST_MONDAY)) / 7).cast("int")
+
+
+def week_start(index: Column) -> Column:
+    """The Monday of the week with this :func:`week_index`."""
+    return F.date_add(F.lit(_FIRST_MONDAY), index * 7)
 
 
 def month_label(day: Column) -> Column:

@@ -31,22 +31,31 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     """Join each key's overlapping and back-to-back intervals into unbroken spells.
 
     Returns ``keys``, ``start``, ``end`` and the number of different ``intervals`` in the spell.
-    No interval may lack a date or end before it starts. Repeats are dropped before the window, so
-    the calendar bounds what it sorts for one key.
+    No interval may lack a date or end before it starts.
     """
-    in_order = Window.partitionBy(*keys).orderBy(start, end)
-    covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.datediff(start, "_covered_until") > 1
+    spell = F.count_if(after_gap).over(Window.partitionBy(*keys).orderBy(start, end))
     return (
-        df.select(*keys, start, end)
-        .distinct()
-        .withColumn("_after_gap", F.datediff(start, covered_until) > 1)
-        .withColumn("_spell", F.count_if("_after_gap").over(in_order))
+        _with_covered_until(df, keys, start, end)
+        .withColumn("_spell", spell)
         .groupBy(*keys, "_spell")
         .agg(F.min(start).alias(start), F.max(end).alias(end), F.count("*").alias("intervals"))
         .drop("_spell")
     )
 
 
+def trim_overlaps(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Shorten or drop intervals so that each key covers the same days as before, but each once.
+
+    No interval may lack a date or end before it starts.
+    """
+    return (
+        _with_covered_until(df, keys, start, end)
+        .select(*keys, F.greatest(start, F.date_add("_covered_until", 1)).alias(start), end)
+        .where(F.col(start) <= F.col(end))
+    )
+
+
 def daily_coverage(
     df: DataFrame, keys: Sequence[str], start: str, end: str, through: date
 ) -> DataFrame:
@@ -121,3 +130,13 @@ def join_covering_interval(
         .withColumn("_interval", F.array_max(covering)["_interval"])
         .select(*points.columns, *[F.col("_interval")[name].alias(name) for name in labels])
     )
+
+
+def _with_covered_until(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each different interval with the latest end of its key's earlier ones.
+
+    Repeats are dropped first, so the calendar bounds what the window sorts for one key.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return df.select(*keys, start, end).distinct().withColumn("_covered_until", covered_until)

@@ -1,6 +1,6 @@
-"""Month-by-month views of each entity's events.
+"""Period-by-period views of each entity's events.
 
-Rows are reduced to one per entity and month before any window runs, so the calendar bounds what a
+Rows are reduced to one per entity and period before any window runs, so the calendar bounds what a
 window sorts, however many events an entity has.
 """
 
@@ -77,3 +77,28 @@ def fill_idle_months(df: DataFrame, keys: Sequence[str], period: str, through: d
         .withColumn(period, month_end(F.col("_month")))
         .drop("_until", "_month")
     )
+
+
+def missing_periods(df: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
+    """Each run of periods without a row between two that an entity has: its ``first`` and ``last``.
+
+    ``period`` numbers the periods with consecutive integers, and is never null. They are packed 64
+    to a word before the shuffle, and only those at the edge of a run are unpacked and sorted.
+    """
+    present, bit = F.col("_present"), F.col("_bit")
+    between_two = F.shiftleft(present, 1).bitwiseAND(F.shiftrightunsigned(present, 1))
+    next_present = F.lead("_period").over(Window.partitionBy(*keys).orderBy("_period"))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("_period", F.lit(64)))
+    return (
+        df.select(*keys, period.cast("int").alias("_period"))
+        .groupBy(*keys, F.shiftright("_period", 6).alias("_word"))
+        .agg(F.bit_or(own_bit).alias("_present"))
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(present.bitwiseAND(F.bitwise_not(between_two)), bit) == 1)
+        .withColumn("_period", F.col("_word") * 64 + bit)
+        .withColumns({"first": F.col("_period") + 1, "last": next_present - 1})
+        # The start of a run is followed by the run's end, with no period missing between them.
+        .where(F.getbit(F.shiftrightunsigned(present, 1), bit) == 0)
+        .where(F.col("first") <= F.col("last"))
+        .select(*keys, "first", "last")
+    )

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import OPEN_END
-from tallybook.operators.intervals import daily_coverage
+from tallybook.operators.intervals import daily_coverage, trim_overlaps
 from tallybook.operators.markov import long_run_shares
 from tallybook.plans.defaults import REPORT_DATE
-from tallybook.plans.nodes.stays import NODE, merged_stays, with_previous_stay
+from tallybook.plans.nodes.stays import NODE, valid_stays, with_previous_stay
 from tallybook.sources.scratch import stage
 
 
 def daily_occupancy(nodes: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
     """The number of different customers on each node on each day that it has any.
 
-    A customer's spells on one node never overlap, so counting spells counts customers.
+    Once a customer's stays on one node no longer overlap, counting stays counts customers.
     """
-    coverage = daily_coverage(merged_stays(nodes), NODE, "start_date", "end_date", report_date)
+    stays = trim_overlaps(valid_stays(nodes), ["customer_id", *NODE], "start_date", "end_date")
+    coverage = daily_coverage(stays, NODE, "start_date", "end_date", report_date)
     return coverage.withColumnRenamed("intervals", "customers")
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import monday_of
+from tallybook.functions.dates import week_index
 from tallybook.functions.predicates import all_present
 
 # The first Monday that is forecast.
@@ -38,13 +38,13 @@ def weekly_forecast(
     if start.weekday() != 0:
         raise ValueError(f"start must be a Monday, which {start} is not")
     week, sales = F.col("week"), F.col("sales")
-    weeks_from_start = F.datediff(monday_of(F.col("week_date")), F.lit(start)) / 7
+    weeks_from_start = week_index(F.col("week_date")) - week_index(F.lit(start))
     teaches = week.between(-_TRAINING_WEEKS, -1) & (sales > 0)
     observations = F.collect_list(F.when(teaches, F.struct(week, F.log(sales).alias("log_sales"))))
     actuals = F.collect_list(F.when(week.between(0, weeks - 1), F.struct(week, sales)))
     models = (
         clean.where(all_present("week_date", *_SERIES, "sales"))
-        .groupBy(*_SERIES, weeks_from_start.cast("int").alias("week"))
+        .groupBy(*_SERIES, weeks_from_start.alias("week"))
         .agg(F.sum(sales).alias("sales"))
         .withColumn("terms", F.when(teaches, F.array(*_terms(week))))
         .groupBy(*_SERIES)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import percent, ratio, sum_where, wide
-from tallybook.functions.dates import monday_of
+from tallybook.functions.dates import week_index, week_start
 from tallybook.functions.predicates import all_present
+from tallybook.operators.periods import missing_periods
 from tallybook.plans.sales.cleansing import SLICE
 
 # The Monday on which the range on offer changed.
@@ -22,19 +23,12 @@ _ALL = "all"
 
 def missing_weeks(clean: DataFrame) -> DataFrame:
     """Each unbroken run of weeks without a row between two weeks that a slice did report."""
-    next_week = F.lead("week").over(Window.partitionBy(*SLICE).orderBy("week"))
-    return (
-        clean.where(all_present("week_date"))
-        .select(*SLICE, monday_of(F.col("week_date")).alias("week"))
-        .distinct()
-        .withColumn("next_week", next_week)
-        .select(
-            *SLICE,
-            F.date_add("week", 7).alias("first_missing_week"),
-            F.date_sub("next_week", 7).alias("last_missing_week"),
-            (F.datediff("next_week", "week") / 7 - 1).cast("int").alias("missing_weeks"),
-        )
-        .where(F.col("missing_weeks") > 0)
+    dated = clean.where(all_present("week_date"))
+    return missing_periods(dated, SLICE, week_index(F.col("week_date"))).select(
+        *SLICE,
+        week_start(F.col("first")).alias("first_missing_week"),
+        week_start(F.col("last")).alias("last_missing_week"),
+        (F.col("last") - F.col("first") + 1).alias("missing_weeks"),
     )
 
 

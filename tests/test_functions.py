@@ -100,7 +100,7 @@ def test_calendar_functions_agree_with_python_for_a_century(spark):
     result = frame(spark, "day date", [(each,) for each in CENTURY]).select(
         dates.sunday_week(column),
         dates.weekday_name(column),
-        dates.monday_of(column),
+        dates.week_start(dates.week_index(column)),
         dates.month_label(column),
         dates.month_start(dates.month_index(column)),
     )

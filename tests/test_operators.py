@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -118,6 +119,12 @@ class TestIntervals:
         merged = intervals.merge_intervals(table, ["room"], "arrive", "leave")
         assert_rows(merged, [(1, after(0), after(11), 3), (1, after(13), after(13), 1)])
 
+    def test_trimmed_intervals_cover_each_day_once(self, spark):
+        rows = [(1, after(a), after(b)) for a, b in [(0, 9), (0, 9), (2, 3), (5, 11), (13, 13)]]
+        table = frame(spark, self.SCHEMA, rows)
+        trimmed = intervals.trim_overlaps(table, ["room"], "arrive", "leave")
+        assert_rows(trimmed, [(1, after(a), after(b)) for a, b in [(0, 9), (10, 11), (13, 13)]])
+
     def test_daily_coverage(self, spark, bookings):
         expected = Counter(
             (room, night)
@@ -157,6 +164,25 @@ def test_idle_months_are_filled_up_to_the_last_whole_month(spark):
     assert_rows(filled, [("a", day(month), level) for month, level in expected])
 
 
+def test_missing_periods_within_and_across_words(spark):
+    rng = random.Random(9)
+    present = {
+        "dense": [n for n in range(-200, 200) if rng.random() < 0.9],
+        "sparse": sorted(rng.sample(range(-999, 999), 20)),
+        "full": list(range(-64, 129)),
+        None: [-65, -64, -1, 0, 63, 65, 127, 192],
+    }
+    rows = [(meter, week) for meter, weeks in present.items() for week in weeks * 2]
+    expected = [
+        (meter, earlier + 1, later - 1)
+        for meter, weeks in present.items()
+        for earlier, later in pairwise(weeks)
+        if later > earlier + 1
+    ]
+    table = frame(spark, "meter string, week int", rows)
+    assert_rows(periods.missing_periods(table, ["meter"], F.col("week")), expected)
+
+
 def test_period_over_period_skips_gaps_and_keeps_null_values(spark):
     rows = [("a", 1, 10), ("a", 4, None), ("a", 5, 30), ("a", None, 0), (None, 1, 0), (None, 2, 0)]
     table = frame(spark, "meter string, week int, level int", rows)

@@ -29,6 +29,32 @@ _NOTABLE_DAYS = [
 
 _BAD_DATE_TEXTS = ["", "n/a", "31/2/20", "2020-09-07", " 7/9/20", "7/9/20\n", "7/9/020", "1/1/0000"]
 
+# Rows at the edges of the types: the extreme ids and days, a day that the calendar reform of 1582
+# skipped, days around 1970, and amounts that overflow 64 bits as soon as they are multiplied.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_EDGE_PLAN_CHANGES = [
+    (_LOWEST, 0, "1582-10-10", datetime(1500, 1, 1)),
+    (_LOWEST, 3, OPEN_END, datetime(9999, 12, 31)),
+    (_HIGHEST, _HIGHEST, "2020-05-05"),
+    (0, 2, "1969-12-31"),
+]
+_EDGE_STAYS = [
+    (_LOWEST, 1, _HIGHEST, "1969-12-01", "1970-01-31"),
+    (_HIGHEST, 1, 1, "2020-01-01", "9999-12-30"),
+    (_HIGHEST, 1, 1, OPEN_END, OPEN_END),
+]
+_EDGE_TRANSACTIONS = [
+    (_LOWEST, "1969-12-31", "deposit", 7, datetime(1500, 1, 1)),
+    (_LOWEST, OPEN_END, "purchase", 5, datetime(9999, 12, 31)),
+    (_HIGHEST, "2021-05-03", "purchase", 4 * 10**18),
+    (_HIGHEST, "2021-06-03", "purchase", -4 * 10**18),
+    (0, "2021-05-03", "fee", -3 * 10**18),
+]
+_EDGE_WEEKS = [
+    (text, "EAST", "Retail", "C1", "New", 7, 9 * 10**14)
+    for text in ("1/1/0001", "29/2/1500", "10/10/1582", "31/12/9999")
+]
+
 
 def untidy_tables(seed: int = 1) -> dict[SourceTable, list[tuple]]:
     """The rows of each source table."""
@@ -43,10 +69,10 @@ def untidy_tables(seed: int = 1) -> dict[SourceTable, list[tuple]]:
             (5, None, Decimal("5.00")),
         ],
         schemas.REGIONS: [(1, "North"), (2, "North"), (3, "north "), (4, None), (5, "Unused")],
-        schemas.SUBSCRIPTIONS: _facts(rng, _plan_change, 700),
-        schemas.CUSTOMER_NODES: _facts(rng, _stay, 900),
-        schemas.TRANSACTIONS: _facts(rng, _transaction, 2500),
-        schemas.WEEKLY_SALES: _facts(rng, _week_of_sales, 2000),
+        schemas.SUBSCRIPTIONS: _facts(rng, _plan_change, 700) + _EDGE_PLAN_CHANGES,
+        schemas.CUSTOMER_NODES: _facts(rng, _stay, 900) + _EDGE_STAYS,
+        schemas.TRANSACTIONS: _facts(rng, _transaction, 2500) + _EDGE_TRANSACTIONS,
+        schemas.WEEKLY_SALES: _facts(rng, _week_of_sales, 2000) + _EDGE_WEEKS,
     }
 
 
