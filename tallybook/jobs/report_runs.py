@@ -8,7 +8,7 @@ The sources are not cached. Each report scans just its own few columns with its
 costs less than keeping a copy of a table that does not fit in memory.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -34,7 +34,7 @@ from tallybook.sources.schemas import (
     SUBSCRIPTIONS,
     TRANSACTIONS,
 )
-from tallybook.sources.writers import publish
+from tallybook.sources.writers import is_published, publish
 
 # Reports are written side by side, so that one's last few tasks do not leave the cluster idle.
 _CONCURRENT_REPORTS = 6
@@ -51,19 +51,19 @@ def run_subscription_reports(
     require_tables(spark, source_dir, SUBSCRIPTIONS, PLANS)
     log, plans = read_tables(spark, source_dir, SUBSCRIPTIONS, PLANS)
     reports = {
-        "sub_customer_journey": lifecycle.customer_journey(log, plans),
-        "sub_customer_count": lifecycle.customer_count(log),
-        "sub_trial_starts_by_month": lifecycle.trial_starts_by_month(log),
-        "sub_plan_events_after_year": lifecycle.plan_events_after_year(log, plans, year),
-        "sub_churn_rate": lifecycle.churn_rate(log),
-        "sub_churn_after_trial": lifecycle.churn_after_trial(log, plans),
-        "sub_post_trial_plan_mix": lifecycle.post_trial_plan_mix(log, plans),
-        "sub_plan_mix_as_of": lifecycle.plan_mix_as_of(log, plans, date(year, 12, 31)),
-        "sub_annual_starts_in_year": lifecycle.annual_starts_in_year(log, plans, year),
-        "sub_monthly_to_annual_upgrades": lifecycle.monthly_to_annual_upgrades(log, year),
-        "sub_avg_days_to_annual": lifecycle.avg_days_to_annual(log),
-        "sub_days_to_annual_histogram": lifecycle.days_to_annual_histogram(log),
-        "sub_downgrades": lifecycle.downgrades(log, year),
+        "sub_customer_journey": lambda: lifecycle.customer_journey(log, plans),
+        "sub_customer_count": lambda: lifecycle.customer_count(log),
+        "sub_trial_starts_by_month": lambda: lifecycle.trial_starts_by_month(log),
+        "sub_plan_events_after_year": lambda: lifecycle.plan_events_after_year(log, plans, year),
+        "sub_churn_rate": lambda: lifecycle.churn_rate(log),
+        "sub_churn_after_trial": lambda: lifecycle.churn_after_trial(log, plans),
+        "sub_post_trial_plan_mix": lambda: lifecycle.post_trial_plan_mix(log, plans),
+        "sub_plan_mix_as_of": lambda: lifecycle.plan_mix_as_of(log, plans, date(year, 12, 31)),
+        "sub_annual_starts_in_year": lambda: lifecycle.annual_starts_in_year(log, plans, year),
+        "sub_monthly_to_annual_upgrades": lambda: lifecycle.monthly_to_annual_upgrades(log, year),
+        "sub_avg_days_to_annual": lambda: lifecycle.avg_days_to_annual(log),
+        "sub_days_to_annual_histogram": lambda: lifecycle.days_to_annual_histogram(log),
+        "sub_downgrades": lambda: lifecycle.downgrades(log, year),
     }
     return summarise_reports(_store(spark, reports, output_dir, run_id))
 
@@ -76,20 +76,20 @@ def run_node_ledger_reports(
     require_tables(spark, source_dir, *tables)
     nodes, regions, transactions = read_tables(spark, source_dir, *tables)
     reports = {
-        "txn_monthly_closing_balance": ledger.monthly_closing_balance(transactions),
-        "txn_totals_by_type": ledger.totals_by_type(transactions),
-        "txn_avg_deposit_profile": ledger.avg_deposit_profile(transactions),
-        "txn_monthly_active_customers": ledger.monthly_active_customers(transactions),
-        "node_count": assignments.node_count(nodes),
-        "node_count_by_region": assignments.node_count_by_region(nodes, regions),
-        "node_customers_by_region": assignments.customers_by_region(nodes, regions),
-        "node_avg_dwell_days": assignments.avg_dwell_days(nodes),
-        "node_dwell_percentiles": assignments.dwell_percentiles(nodes, regions),
+        "txn_monthly_closing_balance": lambda: ledger.monthly_closing_balance(transactions),
+        "txn_totals_by_type": lambda: ledger.totals_by_type(transactions),
+        "txn_avg_deposit_profile": lambda: ledger.avg_deposit_profile(transactions),
+        "txn_monthly_active_customers": lambda: ledger.monthly_active_customers(transactions),
+        "node_count": lambda: assignments.node_count(nodes),
+        "node_count_by_region": lambda: assignments.node_count_by_region(nodes, regions),
+        "node_customers_by_region": lambda: assignments.customers_by_region(nodes, regions),
+        "node_avg_dwell_days": lambda: assignments.avg_dwell_days(nodes),
+        "node_dwell_percentiles": lambda: assignments.dwell_percentiles(nodes, regions),
     }
     stored = _store(spark, reports, output_dir, run_id)
-    growth = ledger.balance_growth_share(stored["txn_monthly_closing_balance"])
-    stored |= _store(spark, {"txn_balance_growth_share": growth}, output_dir, run_id)
-    return summarise_reports(stored)
+    balances = stored["txn_monthly_closing_balance"]
+    from_balances = {"txn_balance_growth_share": lambda: ledger.balance_growth_share(balances)}
+    return summarise_reports(stored | _store(spark, from_balances, output_dir, run_id))
 
 
 def run_sales_reports(
@@ -98,14 +98,14 @@ def run_sales_reports(
     """Store the clean sales and their eight reports, and return the :func:`summarise_reports`."""
     clean = build_clean_sales(spark, source_dir, output_dir, replace=True, run_id=run_id)
     reports = {
-        "sales_week_day_names": sales.week_day_names(clean),
-        "sales_rows_by_year": sales.rows_by_year(clean),
-        "sales_by_region_month": sales.sales_by_region_month(clean),
-        "sales_rows_by_platform": sales.rows_by_platform(clean),
-        "sales_platform_share_by_month": sales.platform_share_by_month(clean),
-        "sales_demographic_share_by_year": sales.demographic_share_by_year(clean),
-        "sales_retail_segment_contribution": sales.retail_segment_contribution(clean),
-        "sales_avg_transaction_size": sales.avg_transaction_size(clean),
+        "sales_week_day_names": lambda: sales.week_day_names(clean),
+        "sales_rows_by_year": lambda: sales.rows_by_year(clean),
+        "sales_by_region_month": lambda: sales.sales_by_region_month(clean),
+        "sales_rows_by_platform": lambda: sales.rows_by_platform(clean),
+        "sales_platform_share_by_month": lambda: sales.platform_share_by_month(clean),
+        "sales_demographic_share_by_year": lambda: sales.demographic_share_by_year(clean),
+        "sales_retail_segment_contribution": lambda: sales.retail_segment_contribution(clean),
+        "sales_avg_transaction_size": lambda: sales.avg_transaction_size(clean),
     }
     stored = _store(spark, reports, output_dir, run_id)
     return summarise_reports({CLEAN_WEEKLY_SALES.name: clean} | stored)
@@ -145,10 +145,18 @@ def _control_figures(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _store(
-    spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str, run_id: str | None
+    spark: SparkSession,
+    reports: Mapping[str, Callable[[], DataFrame]],
+    output_dir: str,
+    run_id: str | None,
 ) -> dict[str, DataFrame]:
+    """Build and publish the reports that this run still lacks, and return all as read back."""
+
     def store(name: str) -> DataFrame:
-        return publish(reports[name], child(output_dir, name), replace=True, run_id=run_id)
+        path = child(output_dir, name)
+        if is_published(spark, path, run_id):
+            return spark.read.parquet(path)
+        return publish(reports[name](), path, replace=True, run_id=run_id)
 
     with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
         writes = {

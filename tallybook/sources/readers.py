@@ -35,6 +35,7 @@ def read_stream(
     spark: SparkSession, source_dir: str, table: SourceTable, max_batch_bytes: int
 ) -> DataFrame:
     """Read a source table's files as they arrive, at least one file per micro-batch."""
+    require_tables(spark, source_dir, table, need_files=False)
     path = table_path(source_dir, table)
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, but not the name of a single file.
@@ -48,9 +49,16 @@ def read_stream(
     )
 
 
-def require_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> None:
-    """Raise one :class:`SourceError` that lists every missing table and unusable column."""
-    problems = [problem for table in tables for problem in _problems(spark, source_dir, table)]
+def require_tables(
+    spark: SparkSession, source_dir: str, *tables: SourceTable, need_files: bool = True
+) -> None:
+    """Raise one :class:`SourceError` that lists every missing table and unusable column.
+
+    Without ``need_files``, a table's folder may still be empty, as when a stream first starts.
+    """
+    problems = []
+    for table in tables:
+        problems += _problems(spark, table_path(source_dir, table), table, need_files)
     if problems:
         raise SourceError(f"Unusable sources in {source_dir}: {'; '.join(problems)}")
 
@@ -61,8 +69,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(nulls).where(F.lit(False))
 
 
-def _problems(spark: SparkSession, source_dir: str, table: SourceTable) -> list[str]:
-    path = table_path(source_dir, table)
+def _problems(spark: SparkSession, path: str, table: SourceTable, need_files: bool) -> list[str]:
     if not FileSystem(spark, path).exists(path):
         return [f"table {table.name} is missing"]
     try:
@@ -70,7 +77,7 @@ def _problems(spark: SparkSession, source_dir: str, table: SourceTable) -> list[
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return [f"table {table.name} has no Parquet files"]
+        return [f"table {table.name} has no Parquet files"] if need_files else []
     problems = []
     for field in StructType.fromDDL(table.schema):
         column = f"column {table.name}.{field.name}"

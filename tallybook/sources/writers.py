@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.files import FileSystem, child
 
@@ -29,8 +29,7 @@ def publish(
     """
     path = path.rstrip("/")
     files = FileSystem(df.sparkSession, path)
-    stamp = f"_run-{quote(run_id, safe='')}" if run_id else None
-    if stamp and files.exists(child(path, stamp)):
+    if is_published(df.sparkSession, path, run_id):
         return _read_back(df, path)
     if files.exists(path) and not replace:
         raise FileExistsError(f"Table {path} exists; ask to replace it or choose another place")
@@ -39,20 +38,29 @@ def publish(
     attempt = uuid.uuid4().hex
     pending = child(parent, f"_{name}.pending-{attempt}")
     df.write.partitionBy(*partition_by).parquet(pending)
-    if stamp:
-        files.touch(child(pending, stamp))
+    if run_id:
+        files.touch(_run_stamp(pending, run_id))
     if replace and files.exists(path):
         files.rename(path, child(parent, f"_{name}.replaced-{attempt}"))
     files.rename(pending, path)
     return _read_back(df, path)
 
 
+def is_published(spark: SparkSession, path: str, run_id: str | None) -> bool:
+    """Whether the table at ``path`` was published under ``run_id``; never so without an id."""
+    return bool(run_id) and FileSystem(spark, path).exists(_run_stamp(path, run_id))
+
+
 def create_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the new catalog table ``name`` or ``database.name``, and return it."""
     df.write.partitionBy(*partition_by).saveAsTable(name, format="parquet", mode="errorifexists")
     return df.sparkSession.table(name).select(*df.columns)
 
 
+def _run_stamp(table: str, run_id: str) -> str:
+    return child(table, f"_run-{quote(run_id, safe='')}")
+
+
 def _read_back(df: DataFrame, path: str) -> DataFrame:
     # A scan puts partition columns last, so the original order is selected again.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

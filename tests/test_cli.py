@@ -7,7 +7,7 @@ from tallybook.jobs.merged_tables import ClosingBalances
 from tallybook.plans.ledger.sql import MONTHLY_CLOSING_BALANCE
 from tallybook.plans.nodes.sql import NODE_COUNT
 from tallybook.sources.csv_files import MALFORMED_RECORD, read_csv
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,7 +44,8 @@ def test_a_report_run_takes_its_year(spark, untidy_dir, tmp_path, capsys):
     folders = ("--source", untidy_dir, "--output", tmp_path)
     assert run("subscription-reports", *folders, "--year", 1999) == 0
     assert "sub_downgrades" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "sub_plan_mix_as_of")).count() == 0
+    earliest_customers = [("trial", 1, 50.0), ("monthly", 1, 50.0)]
+    assert_rows(spark.read.parquet(str(tmp_path / "sub_plan_mix_as_of")), earliest_customers)
 
 
 def test_missing_sources_and_existing_output_are_reported(untidy_dir, tmp_path, capsys):

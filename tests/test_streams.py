@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallybook.jobs.merged_tables import ClosingBalances
 from tallybook.sources import schemas
 from tallybook.sources.files import FileSystem
-from tallybook.sources.readers import read_table
+from tallybook.sources.readers import SourceError, read_table
 from tallybook.streaming import sql, streams
 from tallybook.streaming.daily_totals import DailyTotals
 from tallybook.streaming.subscription_tables import CurrentPlans, TrialConversions
@@ -81,6 +81,18 @@ def test_a_stream_resumes_with_the_files_that_arrived_meanwhile(spark, tmp_path,
     assert_matches_sql(read(spark, source, output), expected_sql, source)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_may_start_before_any_file_but_not_on_misshapen_ones(spark, tmp_path, name):
+    table, start, *_ = STREAMS[name]
+    source, output = str(tmp_path), str(tmp_path / "output")
+    (tmp_path / f"{table.name}.parquet").mkdir()
+    assert start(spark, source, output).awaitTermination(300)
+
+    write_source(tmp_path, table._replace(schema="note string"), [("",)])
+    with pytest.raises(SourceError, match="is missing"):
+        start(spark, source, output)
+
+
 def test_every_row_is_counted_or_set_aside_once_despite_a_stop_between_tables(
     spark, untidy_dir, tmp_path, monkeypatch
 ):
