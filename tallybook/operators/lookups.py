@@ -10,15 +10,6 @@ BROADCAST_BYTES_SETTING = "spark.tallybook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is small by the optimizer's estimate, which rests on file sizes.
-
-    A source of unknown size counts as huge.
-    """
-    limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
-
-
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup``, in which ``key`` is unique, by an inner or left join.
 
@@ -27,7 +18,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
     hot = F.broadcast(hot_keys(facts, key))
@@ -35,3 +26,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     in_place = join_null_safe(facts, hot, [key], "left_semi").join(hot_lookup, key, how)
     shuffled = join_null_safe(facts, hot, [key], "left_anti").join(lookup, key, how)
     return in_place.unionByName(shuffled)
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Goes by the optimizer's estimate, which rests on file sizes and is huge if none is known."""
+    limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)

@@ -1,7 +1,7 @@
 """Markov chains estimated from counted moves between states.
 
 A chain is a DataFrame of ``source``, ``target`` and ``moves`` that is cheap to scan. Its states
-are its targets, so a state that no move reaches needs a row with 0 moves, whose source may be null.
+are its targets, so a state that no move reaches needs a row with 0 moves, whose source is ignored.
 One step of the chain is a join and a sum.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.lookups import fits_broadcast, join_lookup
+from tallybook.operators.lookups import join_lookup
 from tallybook.operators.skew import block_rows
 from tallybook.sources.scratch import stage
 
@@ -117,7 +117,8 @@ class _Chain:
 
     def __init__(self, moves: DataFrame, stuck_stay: bool):
         taken = moves.where(F.col("moves") > 0)
-        parts = F.floor(F.count("moves") / block_rows(moves.sparkSession)) + 1
+        task_rows = block_rows(moves.sparkSession)
+        parts = F.floor(F.count("moves") / task_rows) + 1
         sources = stage(
             taken.select("source", "moves")
             .union(moves.select("target", F.lit(None)))
@@ -139,7 +140,7 @@ class _Chain:
         )
         self.states = sources.select(F.col("source").alias("state"), "parts")
         self._links = stage(away.unionByName(home, allowMissingColumns=True))
-        self._few_states = fits_broadcast(sources.withColumns(dict.fromkeys(_WEIGHTS, F.lit(0.0))))
+        self._few_states = sources.count() <= task_rows
 
     def walk(self, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
         """Each state with its ``parts``, and its weight before and after each step of a stage.

@@ -2,7 +2,7 @@
 
 Every row that meets ``first`` pairs with every row that meets ``then`` under the same non-null
 key, so the pairs of a busy entity grow with the square of its rows. The mean and the histogram
-are therefore worked out from counts and never form a pair. ``time`` names a date column.
+are therefore worked out from counts and never form a pair. Gaps are in calendar days.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +42,7 @@ def mean_pair_gap(
     An entity with ``a`` first rows and ``b`` then rows has ``a * b`` pairs, whose gaps add up to
     ``a * sum(then days) - b * sum(first days)``.
     """
-    day = F.unix_date(time)
+    day = F.unix_date(F.col(time).cast("date"))
     entities = (
         df.where(F.col(key).isNotNull() & F.col(time).isNotNull() & (first | then))
         .groupBy(key)
@@ -69,7 +69,7 @@ def pair_gap_histogram(
     edges = bin_edges(width, upper)
     days = (
         df.where(F.col(key).isNotNull() & (first | then))
-        .groupBy(key, F.unix_date(time).alias("_day"))
+        .groupBy(key, F.unix_date(F.col(time).cast("date")).alias("_day"))
         .agg(F.count_if(first).alias("_firsts"), F.count_if(then).alias("_thens"))
         .withColumn("_dated_thens", F.when(F.col("_day").isNotNull(), F.col("_thens")).otherwise(0))
     )

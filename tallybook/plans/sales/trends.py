@@ -73,19 +73,20 @@ def change_bridge(clean: DataFrame, change_date: date = RANGE_CHANGE, weeks: int
     with both figures count.
     """
     sales, transactions, is_after = F.col("sales"), F.col("transactions"), F.col("is_after")
-    sales_before, sales_after = sum_where(~is_after, sales), sum_where(is_after, sales)
-    count_before = sum_where(~is_after, transactions)
-    count_after = sum_where(is_after, transactions)
-    volume_effect = ratio(wide(count_after - count_before) * sales_before, count_before, 0)
+    before, after, count_before = F.col("sales_before"), F.col("sales_after"), F.col("count_before")
+    extra_count = wide(F.col("count_after") - count_before)
     return (
         _around(clean.where(all_present("sales", "transactions")), change_date, weeks)
         .groupBy("region", "platform")
         .agg(
-            sales_before.alias("sales_before"),
-            sales_after.alias("sales_after"),
-            volume_effect.alias("volume_effect"),
-            (sales_after - sales_before - volume_effect).alias("basket_effect"),
+            sum_where(~is_after, sales).alias("sales_before"),
+            sum_where(is_after, sales).alias("sales_after"),
+            sum_where(~is_after, transactions).alias("count_before"),
+            sum_where(is_after, transactions).alias("count_after"),
         )
+        .withColumn("volume_effect", ratio(extra_count * before, count_before, 0))
+        .withColumn("basket_effect", after - before - F.col("volume_effect"))
+        .drop("count_before", "count_after")
     )
 
 

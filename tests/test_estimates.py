@@ -60,7 +60,14 @@ def test_stay_percentiles_occur_near_their_ranks(spark, source_dir):
             assert min(abs(rank - share * stays) for rank in ranks) <= 0.01 * stays + 1
 
 
-def test_long_run_load_matches_the_solved_chain(spark, source_dir):
+@pytest.mark.parametrize(
+    ("source_dir", "split"),
+    [("untidy", False), ("untidy", True), ("large", False)],
+    indirect=["source_dir"],
+)
+def test_long_run_load_matches_the_solved_chain(spark, request, source_dir, split):
+    if split:
+        request.getfixturevalue("as_if_huge")
     in_order = "ORDER BY customer_id, start_date, end_date, region_id, node_id"
     stays = sql_rows(f"SELECT customer_id, region_id, node_id FROM {STAYS} {in_order}", source_dir)
     index = {node: i for i, node in enumerate({stay[1:] for stay in stays})}

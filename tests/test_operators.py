@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import pairwise
 
@@ -81,6 +81,15 @@ class TestPairs:
         listed = duration_histogram(pairs.event_pairs(*arguments), "gap_days", 7, 25)
         assert_rows(pairs.pair_gap_histogram(*arguments, 7, 25), listed.collect())
 
+    def test_timestamps_order_within_a_day_but_gaps_count_calendar_days(self, spark):
+        times = [(datetime(2020, 1, 1, 9), 1), (datetime(2020, 1, 1, 22), 0)]
+        times += [(datetime(2020, 1, 1, 23), 1), (datetime(2020, 1, 4, 1), 1)]
+        rows = frame(spark, "seen timestamp_ntz, kind int", times).withColumn("user", F.lit(1))
+        arguments = (rows, "user", "seen", F.col("kind") == 0, F.col("kind") == 1)
+        assert_rows(pairs.event_pairs(*arguments, ordered=True).select("gap_days"), [(0,), (3,)])
+        assert_rows(pairs.mean_pair_gap(*arguments), [(1,)])
+        assert_rows(pairs.pair_gap_histogram(*arguments, 2, 4), [("0-2", 2), ("3-4", 1)])
+
     def test_a_trillion_pairs_are_summarised_without_being_formed(self, spark):
         kind = F.col("id") % 2
         rows = spark.range(2_000_000).select(
