@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These affect speed only, and apply only where nobody has set them.
+_TUNING = {
+    # The tables compress to a few bytes a row, so a megabyte is already work for several cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task holds a sketch per day or node. Past this many it has to sort its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -17,4 +26,8 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

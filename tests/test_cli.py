@@ -6,6 +6,7 @@ from tallybook.cli import main
 from tallybook.jobs.merged_tables import ClosingBalances
 from tallybook.plans.ledger.sql import MONTHLY_CLOSING_BALANCE
 from tallybook.plans.nodes.sql import NODE_COUNT
+from tallybook.session import build_session
 from tallybook.sources.csv_files import MALFORMED_RECORD, read_csv
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -69,3 +70,10 @@ def test_a_stream_and_a_batch_job_cannot_share_a_table(untidy_dir, tmp_path, fir
     table = ("closing-balances", "--source", untidy_dir, "--output", tmp_path)
     assert run(*first, *table) == 0
     assert run(*second, *table) == 1
+
+
+def test_tuning_fills_in_settings_but_overrides_none(configure):
+    configure("spark.sql.files.openCostInBytes", "8m")
+    settings = build_session().conf
+    assert settings.get("spark.sql.files.openCostInBytes") == "8m"
+    assert settings.get("spark.sql.adaptive.coalescePartitions.minPartitionSize") == "256k"
