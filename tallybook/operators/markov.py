@@ -140,7 +140,7 @@ class _Chain:
         )
         self.states = sources.select(F.col("source").alias("state"), "parts")
         self._links = stage(away.unionByName(home, allowMissingColumns=True))
-        self._few_states = sources.count() <= task_rows
+        self._fits_one_task = self._links.count() <= task_rows
 
     def walk(self, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
         """Each state with its ``parts``, and its weight before and after each step of a stage.
@@ -152,13 +152,15 @@ class _Chain:
         each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         kept = [F.max("home_parts").alias("parts")]
         walk = weights.select("state", "parts", F.col("weight").cast("double").alias(_WEIGHTS[0]))
+        links = self._links
+        if self._fits_one_task:
+            # Spark would merge each step's shuffle into one partition anyway, so they are left out.
+            walk, links = walk.coalesce(1), F.broadcast(links)
         for before, after in pairwise(_WEIGHTS):
             kept.append(F.max(F.when(is_home, F.col(before))).alias(before))
             senders = walk.select("*", each_part).withColumnRenamed("state", "source")
-            if self._few_states:
-                senders = F.broadcast(senders)
             walk = (
-                self._links.join(senders, ["source", "part"])
+                links.join(senders, ["source", "part"])
                 .groupBy(F.col("target").alias("state"))
                 .agg(*kept, update(F.sum(F.col(before) * F.col("chance"))).alias(after))
             )

@@ -8,7 +8,7 @@ folds in what the group's earlier blocks contribute. The rows are shuffled once.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.operators.skew import BLOCK, IS_HOT, join_null_safe, with_blocks
@@ -18,22 +18,47 @@ _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 
 
 class Measure(NamedTuple):
-    """An aggregate over a ``frame`` of the row's block, merged with that over earlier blocks."""
+    """A window function taken apart so that it can run block by block.
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    frame: tuple[int, int]
+    ``in_block`` is its value over the window of the row's own block. ``summary`` aggregates a whole
+    block, given each row's position, and ``carry`` aggregates the summaries of the earlier blocks.
+    ``merge`` joins the first result with the last, which is null if there is no earlier block.
+    """
+
+    in_block: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def running_sum(value: Column) -> Measure:
     """The sum of the non-null values up to and including the row; null while there are none."""
-    return Measure(value, F.sum, _THROUGH, lambda a, b: F.coalesce(a + b, a, b))
+    return Measure(
+        in_block=lambda window: F.sum(value).over(window.rowsBetween(*_THROUGH)),
+        summary=lambda _: F.sum(value),
+        carry=F.sum,
+        merge=lambda own, carried: F.coalesce(own + carried, own, carried),
+    )
 
 
 def earlier_max(value: Column) -> Measure:
     """The greatest value among the rows before this one; null on the first row."""
-    return Measure(value, F.max, _BEFORE, F.greatest)
+    return Measure(
+        in_block=lambda window: F.max(value).over(window.rowsBetween(*_BEFORE)),
+        summary=lambda _: F.max(value),
+        carry=F.max,
+        merge=F.greatest,
+    )
+
+
+def previous(value: Column) -> Measure:
+    """The value, which must never be null, of the row before this one; null on the first row."""
+    return Measure(
+        in_block=F.lag(value).over,
+        summary=lambda position: F.max(F.struct(position, value.alias("last")))["last"],
+        carry=F.last,
+        merge=F.coalesce,
+    )
 
 
 def accumulate(
@@ -56,28 +81,26 @@ def accumulate(
     if distinct:
         rows = rows.distinct()
 
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    local = {
-        name: m.aggregate(m.value).over(in_block.rowsBetween(*m.frame))
-        for name, m in measures.items()
-    }
-    merged = {name: m.merge(F.col(f"_carry_{name}"), F.col(name)) for name, m in measures.items()}
+    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    in_blocks = rows.withColumns({name: m.in_block(block) for name, m in measures.items()})
     # There is one row per block of a hot group, and the number of those has a fixed bound.
-    carries = F.broadcast(_carries(rows, keys, measures))
+    carries = F.broadcast(_carries(rows.where(IS_HOT), keys, order, measures))
+    merged = {name: m.merge(F.col(name), F.col(f"_carry_{name}")) for name, m in measures.items()}
     return (
-        join_null_safe(rows.withColumns(local), carries, [*keys, BLOCK], "left")
+        join_null_safe(in_blocks, carries, [*keys, BLOCK], "left")
         .withColumns(merged)
         .drop(BLOCK, IS_HOT, *[f"_carry_{name}" for name in measures])
     )
 
 
-def _carries(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _carries(
+    hot: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     """For each block of a hot group, each measure over the blocks before it."""
-    in_group = Window.partitionBy(*keys, IS_HOT).orderBy(BLOCK)
-    subtotals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+    earlier_blocks = Window.partitionBy(*keys, IS_HOT).orderBy(BLOCK).rowsBetween(*_BEFORE)
+    summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
     carries = [
-        m.aggregate(F.col(name)).over(in_group.rowsBetween(*_BEFORE)).alias(f"_carry_{name}")
+        m.carry(F.col(name)).over(earlier_blocks).alias(f"_carry_{name}")
         for name, m in measures.items()
     ]
-    hot = rows.where(IS_HOT)
-    return hot.groupBy(*keys, IS_HOT, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carries)
+    return hot.groupBy(*keys, IS_HOT, BLOCK).agg(*summaries).select(*keys, BLOCK, *carries)

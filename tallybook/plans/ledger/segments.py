@@ -88,5 +88,6 @@ def _fit_centres(df: DataFrame, point: list[Column], clusters: int, seed: int) -
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell")).alias("features"), "weight")
     )
-    model = KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.005, maxIter=50).fit(grid)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    tenth_of_a_cell = 0.1 / _CELLS_PER_DEVIATION
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", tol=tenth_of_a_cell, maxIter=50)
+    return sorted(centre.tolist() for centre in kmeans.fit(grid).clusterCenters())

@@ -9,7 +9,7 @@ from tallybook.functions.dates import OPEN_END
 from tallybook.operators.intervals import daily_coverage, trim_overlaps
 from tallybook.operators.markov import long_run_shares
 from tallybook.plans.defaults import REPORT_DATE
-from tallybook.plans.nodes.stays import NODE, valid_stays, with_previous_stay
+from tallybook.plans.nodes.stays import NODE, valid_stays, with_previous_node
 from tallybook.sources.scratch import stage
 
 
@@ -46,15 +46,11 @@ def long_run_load(nodes: DataFrame, damping: float = 0.85) -> DataFrame:
     ``moves_in`` counts the observed moves that end on the node. ``load_share`` is the node's
     PageRank in the graph of moves, to within 0.1 percent.
     """
-    source = F.struct(F.col("from_region").alias("region_id"), F.col("from_node").alias("node_id"))
+    source = F.struct(*[F.col(f"from_{name}").alias(name) for name in NODE])
     moves = stage(
-        with_previous_stay(nodes)
-        .groupBy(
-            F.col("previous.region_id").alias("from_region"),
-            F.col("previous.node_id").alias("from_node"),
-            *NODE,
-        )
-        .agg(F.count("previous").alias("moves"))
+        with_previous_node(nodes)
+        .groupBy("from_region_id", "from_node_id", *NODE)
+        .agg(F.count("from_node_id").alias("moves"))
         .select(source.alias("source"), F.struct(*NODE).alias("target"), "moves")
     )
     arrivals = moves.groupBy(F.col("target").alias("state")).agg(F.sum("moves").alias("moves_in"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import OPEN_END
 from tallybook.functions.predicates import all_present
 from tallybook.operators.intervals import merge_intervals
-from tallybook.operators.running import accumulate, earlier_max
+from tallybook.operators.running import accumulate, earlier_max, previous
 
 NODE = ("region_id", "node_id")
 STAY_ORDER = ("start_date", "end_date", *NODE)
@@ -46,22 +46,23 @@ def merged_stays(nodes: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_stay(nodes: DataFrame) -> DataFrame:
-    """Each stay with the customer's stay before it as the struct ``previous``, null at first."""
-    # In ascending order, the greatest of the earlier stays is the one directly before.
-    measures = {"previous": earlier_max(F.struct(*STAY_ORDER))}
+def with_previous_node(nodes: DataFrame) -> DataFrame:
+    """Each stay with the ``from_region_id`` and ``from_node_id`` of the customer's stay before it.
+
+    Both are null on a customer's first stay.
+    """
+    measures = {f"from_{name}": previous(F.col(name)) for name in NODE}
     return accumulate(valid_stays(nodes), ["customer_id"], STAY_ORDER, measures, distinct=True)
 
 
 def region_moves(nodes: DataFrame) -> DataFrame:
     """Per month and pair of regions, the stays that began in another region than the one before."""
-    from_region = F.col("previous.region_id")
     return (
-        with_previous_stay(nodes)
-        .where(from_region != F.col("region_id"))
+        with_previous_node(nodes)
+        .where(F.col("from_region_id") != F.col("region_id"))
         .groupBy(
             F.last_day("start_date").alias("end_of_month"),
-            from_region.alias("from_region_id"),
+            "from_region_id",
             F.col("region_id").alias("to_region_id"),
         )
         .agg(F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import skew
 from tallybook.operators.lookups import join_lookup
-from tallybook.operators.running import accumulate, earlier_max, running_sum
+from tallybook.operators.running import accumulate, earlier_max, previous, running_sum
 from tests.comparison import assert_rows
 from tests.tables import frame
 
@@ -45,12 +45,17 @@ def test_the_number_of_blocks_is_bounded_however_many_rows_there_are(events, mon
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_accumulate_equals_plain_windows(events, keys):
     amount = F.col("amount")
-    measures = {"sum": running_sum(amount), "max": earlier_max(amount)}
+    measures = {
+        "sum": running_sum(amount),
+        "max": earlier_max(amount),
+        "lag": previous(F.col("id")),
+    }
     window = Window.partitionBy(*keys).orderBy("time", "id")
     expected = events.select(
         "*",
         F.sum(amount).over(window),
         F.max(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lag("id").over(window),
     )
     assert_rows(accumulate(events, keys, ["time", "id"], measures), expected.collect())
 
