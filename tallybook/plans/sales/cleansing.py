@@ -61,9 +61,12 @@ def weekly_totals(raw: DataFrame, *dimensions: str) -> DataFrame:
 
     Parsing a date costs several times as much as adding up a row. A report that only takes sums
     gets the same result from these totals as from the clean rows, with far fewer texts parsed.
+    ``reporting_rows`` counts the rows whose ``transactions`` is not null.
     """
     totals = raw.groupBy("week_date", *dimensions).agg(
-        F.sum("sales").alias("sales"), F.sum("transactions").alias("transactions")
+        F.sum("sales").alias("sales"),
+        F.sum("transactions").alias("transactions"),
+        F.count("transactions").alias("reporting_rows"),
     )
     return _with_calendar(_parse_dates_once(totals))
 

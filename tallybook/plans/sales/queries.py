@@ -29,7 +29,7 @@ def week_day_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rows_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the rows that report transactions."""
-    return reports.rows_by_year(_clean(spark, source_dir))
+    return reports.rows_by_year(_totals(spark, source_dir), counted_in="reporting_rows")
 
 
 def sales_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,11 +19,15 @@ def week_day_names(clean: DataFrame) -> DataFrame:
     return days.select(weekday_name(F.col("week_date")).alias("week_date_day")).distinct()
 
 
-def rows_by_year(clean: DataFrame) -> DataFrame:
-    """Per year, the number of rows that report transactions; the transactions are not summed."""
+def rows_by_year(clean: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """Per year, the number of rows that report transactions; the transactions are not summed.
+
+    For input that is already totalled, ``counted_in`` names the column that counts such rows.
+    """
+    rows = F.sum(counted_in) if counted_in else F.count("transactions")
     # Consumers know the column by this spelling.
-    rows = F.count("transactions").alias("transcations_count")
-    return clean.groupBy("calendar_year").agg(rows).orderBy("calendar_year")
+    years = clean.groupBy("calendar_year").agg(rows.alias("transcations_count"))
+    return years.orderBy("calendar_year")
 
 
 def sales_by_region_month(clean: DataFrame) -> DataFrame:
