@@ -1,5 +1,5 @@
 """Table operators that work on any DataFrame whose columns are named to them.
 
-They all assume that one key may hold a large share of the rows. Working columns start with an
-underscore, so input columns should not.
+They all assume that one key may hold a large share of the rows. ``keys``, ``by`` and ``order`` are
+lists, even of one column. Working columns start with an underscore, so input columns should not.
 """

@@ -83,7 +83,7 @@ def missing_periods(df: DataFrame, keys: Sequence[str], period: Column) -> DataF
     """Each run of periods without a row between two that an entity has: its ``first`` and ``last``.
 
     ``period`` numbers the periods with consecutive integers, and is never null. They are packed 64
-    to a word before the shuffle, and only those at the edge of a run are unpacked and sorted.
+    to a word before the shuffle, and those with both neighbours present are never unpacked.
     """
     present, bit = F.col("_present"), F.col("_bit")
     between_two = F.shiftleft(present, 1).bitwiseAND(F.shiftrightunsigned(present, 1))
@@ -97,7 +97,7 @@ def missing_periods(df: DataFrame, keys: Sequence[str], period: Column) -> DataF
         .where(F.getbit(present.bitwiseAND(F.bitwise_not(between_two)), bit) == 1)
         .withColumn("_period", F.col("_word") * 64 + bit)
         .withColumns({"first": F.col("_period") + 1, "last": next_present - 1})
-        # The start of a run is followed by the run's end, with no period missing between them.
+        # Where the next period is present but was not unpacked, nothing is missing.
         .where(F.getbit(F.shiftrightunsigned(present, 1), bit) == 0)
         .where(F.col("first") <= F.col("last"))
         .select(*keys, "first", "last")

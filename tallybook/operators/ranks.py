@@ -19,7 +19,7 @@ def values_at_ranks(
     """Per group, the values at chosen ranks, counting from 1 in ascending order with nulls first.
 
     ``ranks`` turns a group's number of rows into the wanted ranks. Returns the ``by`` columns,
-    ``point``, which is the position in that list, and ``value``. A null rank gives no row.
+    ``rank_index``, which is the position in that list, and ``value``. A null rank gives no row.
 
     A large group is never sorted as a whole. Its different values are cut into blocks, the blocks'
     counts show in which block each rank lies, and only those blocks are sorted.
@@ -29,7 +29,7 @@ def values_at_ranks(
 
     def holding_a_rank(counts: DataFrame, order: str) -> DataFrame:
         group = Window.partitionBy(*by, IS_HOT)
-        wanted = F.posexplode(F.array(*ranks(F.col("_size")))).alias("point", "_rank")
+        wanted = F.posexplode(F.array(*ranks(F.col("_size")))).alias("rank_index", "_rank")
         rows = F.sum("_n")
         totals = {"_through": rows.over(group.orderBy(order)), "_size": rows.over(group)}
         return _keep_holders(counts.withColumns(totals).select("*", wanted))
@@ -39,12 +39,12 @@ def values_at_ranks(
     hot = blocked.where(IS_HOT)
     blocks = hot.groupBy(*by, IS_HOT, BLOCK).agg(F.sum("_n").alias("_n"))
     # There is one row per wanted rank of a hot group, and the number of those has a fixed bound.
-    located = F.broadcast(holding_a_rank(blocks, BLOCK).select(*by, BLOCK, "point", "_rank"))
-    in_block = Window.partitionBy(*by, "point").orderBy("_value")
+    located = F.broadcast(holding_a_rank(blocks, BLOCK).select(*by, BLOCK, "rank_index", "_rank"))
+    in_block = Window.partitionBy(*by, "rank_index").orderBy("_value")
     candidates = join_null_safe(hot, located, [*by, BLOCK], "inner")
     of_hot_groups = _keep_holders(candidates.withColumn("_through", F.sum("_n").over(in_block)))
 
-    columns = [*by, "point", F.col("_value").alias("value")]
+    columns = [*by, "rank_index", F.col("_value").alias("value")]
     return of_small_groups.select(columns).union(of_hot_groups.select(columns))
 
 
@@ -67,7 +67,7 @@ def rank_percentiles(
         ranks = [F.greatest(whole_quotient(size * p + 50, 100), F.lit(1)) for p in points.values()]
         return [F.when(~rank.isin(ranks[:i]), rank) for i, rank in enumerate(ranks)]
 
-    metric = F.get(F.lit(list(points)), "point").alias("metric")
+    metric = F.get(F.lit(list(points)), "rank_index").alias("metric")
     return values_at_ranks(df, by, value, different_ranks).select(*by, metric, "value")
 
 
