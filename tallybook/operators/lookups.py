@@ -28,6 +28,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return in_place.unionByName(shuffled)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if it is within the size limit. Otherwise a join shuffles it."""
+    return F.broadcast(df) if _fits_broadcast(df) else df
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     """Goes by the optimizer's estimate, which rests on file sizes and is huge if none is known."""
     limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))

@@ -32,6 +32,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share a shuffle, before Spark merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(df: DataFrame, key: str) -> DataFrame:
     """The values of ``key``, null included, that fill a block: about ``MAX_BLOCKS`` at most."""
     sample, per_block = _sample(df.select(key))
@@ -73,7 +78,7 @@ def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
     """Emit each row ``copies`` times, sharing the copies of any one row among many tasks."""
     size = block_rows(df.sparkSession)
     # Without a stated count Spark would merge the partitions, which are small until exploded.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     blocks = F.sequence(F.lit(0), whole_quotient(F.col("_copies") - 1, size))
     in_block = F.least(F.col("_copies") - F.col(BLOCK) * size, F.lit(size))
     return (

@@ -36,6 +36,15 @@ class FileSystem:
         """Create an empty file, unless it exists."""
         self._hadoop.createNewFile(self._path(path))
 
+    def write_bytes(self, path: str, content: bytes) -> str:
+        """Create a small file, which must not exist yet, and return its full URI."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` the name ``target``, which must be free."""
         # Hadoop would move the source into an existing folder instead of failing.
