@@ -169,7 +169,7 @@ def _occurrences(fingerprinted: DataFrame, windows: DataFrame) -> DataFrame:
     per window, so a k-gram that is common on both sides causes no flood of pairs.
     """
     extents = stage(windows.select("fingerprint", "into", "width").distinct())
-    holders = stage(windows.select(F.col("words").cast("string"), "item_id").distinct())
+    holders = stage(windows.select(F.col("words").cast("string"), "width", "item_id").distinct())
     start = F.col("position") - F.col("into")
     context = F.split(F.col("context").cast("string"), " ")
     skipped = F.when(start >= F.col("first"), start - F.col("first"))
@@ -178,7 +178,7 @@ def _occurrences(fingerprinted: DataFrame, windows: DataFrame) -> DataFrame:
         fingerprinted.select(*KEY, F.inline("anchors"))
         .join(broadcast_if_small(extents), "fingerprint")
         .select(*KEY, start.alias("start"), (start + F.col("width")).alias("end"), words)
-        .join(broadcast_if_small(holders), "words")
+        .join(broadcast_if_small(holders), ["words", "width"])
     )
 
 
