@@ -5,12 +5,16 @@ key, so the pairs of a busy entity grow with the square of its rows. The mean an
 are therefore worked out from counts and never form a pair. Gaps are in calendar days.
 """
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import ratio, wide
 from tallybook.operators.histograms import bin_edges, duration_histogram
-from tallybook.operators.skew import repeat_rows
+from tallybook.operators.lookups import join_lookup
+from tallybook.operators.skew import block_rows, repeat_rows, shuffle_partitions
+from tallybook.sources.scratch import stage
 
 
 def event_pairs(
@@ -18,22 +22,57 @@ def event_pairs(
 ) -> DataFrame:
     """List the pairs as ``key``, ``first_date``, ``then_date`` and ``gap_days``.
 
-    With ``ordered``, only pairs in strictly increasing time are kept. The join sees one row per
-    entity and day on each side. Repeated rows are multiplied out afterwards, across the cluster.
+    With ``ordered``, only pairs in strictly increasing time are kept. Repeated rows are multiplied
+    out last, across the cluster.
     """
-
-    def days(condition: Column, side: str) -> DataFrame:
-        by_day = df.where(condition).groupBy(key, F.col(time).alias(f"{side}_date"))
-        return by_day.agg(F.count("*").alias(f"_{side}_rows"))
-
-    day_pairs = days(first, "first").join(days(then, "then"), key)
+    pairs = counted_pairs(df, key, time, first, then)
     if ordered:
-        day_pairs = day_pairs.where(F.col("first_date") < F.col("then_date"))
-    return repeat_rows(day_pairs, F.col("_first_rows") * F.col("_then_rows")).select(
+        pairs = pairs.where(F.col("first_date") < F.col("then_date"))
+    return repeat_rows(pairs, F.col("pairs")).select(
         key, "first_date", "then_date", F.datediff("then_date", "first_date").alias("gap_days")
     )
 
 
+def counted_pairs(df: DataFrame, key: str, time: str, first: Column, then: Column) -> DataFrame:
+    """Each different ``key``, ``first_date`` and ``then_date`` with its number of ``pairs``.
+
+    The join sees one row per entity and time on each side. Where an entity has many times, both
+    sides are dealt into bands, and each cell of that grid is joined by a task of its own.
+    """
+    spark = df.sparkSession
+    times = stage(
+        df.where(F.col(key).isNotNull() & (first | then))
+        .groupBy(key, F.col(time).alias("_time"))
+        .agg(F.count_if(first).alias("_first_rows"), F.count_if(then).alias("_then_rows"))
+    )
+    cell_side = isqrt(block_rows(spark))
+    bands = [
+        F.ceil(F.count_if(F.col(f"_{side}_rows") > 0) / cell_side).alias(f"_{side}_bands")
+        for side in ("first", "then")
+    ]
+    grids = stage(times.groupBy(key).agg(*bands).where("_first_bands * _then_bands > 1"))
+    placed = join_lookup(times, grids, key, "left").fillna({"_first_bands": 1, "_then_bands": 1})
+    cell = [key, "_first_band", "_then_band"]
+
+    def in_cells(side: str, other: str) -> DataFrame:
+        across = F.sequence(F.lit(0), F.col(f"_{other}_bands") - 1)
+        return (
+            placed.where(F.col(f"_{side}_rows") > 0)
+            .select(
+                key,
+                F.col("_time").alias(f"{side}_date"),
+                f"_{side}_rows",
+                F.pmod(F.xxhash64("_time"), f"_{side}_bands").alias(f"_{side}_band"),
+                F.explode(across).alias(f"_{other}_band"),
+            )
+            .repartition(shuffle_partitions(spark), *cell)
+        )
+
+    pairs = (F.col("_first_rows") * F.col("_then_rows")).alias("pairs")
+    joined = in_cells("first", "then").join(in_cells("then", "first"), cell)
+    return joined.select(key, "first_date", "then_date", pairs)
+
+
 def mean_pair_gap(
     df: DataFrame, key: str, time: str, first: Column, then: Column, places: int = 0
 ) -> DataFrame:

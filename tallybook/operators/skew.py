@@ -49,8 +49,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut each hot key into consecutive ranges of ``order``: add :data:`BLOCK` and :data:`IS_HOT`.
 
-    The order is ascending with nulls first, and rows that tie in it share a block. Do not filter
-    on the block: Spark would inline the steps of its search, tripling the filter with each one.
+    The order is ascending with nulls first, and rows that tie in it share a block.
     """
     position = F.struct(*order)
     sampled = _cut_points(df.select(*keys, position.alias("_position")), keys)
@@ -71,23 +70,29 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         ahead = F.col(BLOCK) + 2**bit
         passed = F.get(_CUTS, ahead - 1) <= position
         rows = rows.withColumn(BLOCK, F.when(passed, ahead).otherwise(F.col(BLOCK)))
-    return rows.drop(_CUTS)
+    # Each step uses the one before it three times, so inlining them into a later join or filter
+    # would take exponential time. The optimizer treats a generator's output as a plain column.
+    return rows.drop(_CUTS).withColumn(BLOCK, F.explode_outer(F.array(BLOCK)))
 
 
-def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
-    """Emit each row ``copies`` times, sharing the copies of any one row among many tasks."""
+def repeat_rows(df: DataFrame, copies: Column, number: str | None = None) -> DataFrame:
+    """Emit each row ``copies`` times, sharing the copies of any one row among many tasks.
+
+    If a column ``number`` is named, it counts each row's copies from 1.
+    """
     size = block_rows(df.sparkSession)
     # Without a stated count Spark would merge the partitions, which are small until exploded.
     partitions = shuffle_partitions(df.sparkSession)
     blocks = F.sequence(F.lit(0), whole_quotient(F.col("_copies") - 1, size))
     in_block = F.least(F.col("_copies") - F.col(BLOCK) * size, F.lit(size))
+    numbers = [(F.col(BLOCK) * size + F.col("_copy")).alias(number)] if number else []
     return (
         df.withColumn("_copies", copies)
         .where(F.col("_copies") > 0)
         .withColumn(BLOCK, F.explode(blocks))
         .repartition(partitions, *df.columns, BLOCK)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
-        .select(*df.columns)
+        .select(*df.columns, *numbers)
     )
 
 

@@ -1,11 +1,16 @@
 """Hot keys are spread over many tasks, and the answers stay those of the plain operations."""
 
+import time
+from itertools import product
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallybook.operators import skew
 from tallybook.operators.lookups import join_lookup
+from tallybook.operators.pairs import counted_pairs, event_pairs
+from tallybook.operators.ranks import rank_percentiles
 from tallybook.operators.running import accumulate, earlier_max, previous, running_sum
 from tests.comparison import assert_rows
 from tests.tables import frame
@@ -60,6 +65,32 @@ def test_accumulate_equals_plain_windows(events, keys):
     assert_rows(accumulate(events, keys, ["time", "id"], measures), expected.collect())
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_the_most_blocks_are_planned_and_run_in_bounded_time(spark, configure, keys):
+    configure(skew.BLOCK_ROWS_SETTING, 1)
+    rows = 2 * skew.MAX_BLOCKS - 1
+    numbers = spark.range(1, rows + 1).withColumn("key", F.col("id") > 0)
+    blocks = skew.with_blocks(numbers, keys, ["id"]).select(skew.BLOCK).distinct()
+    assert blocks.count() == skew.MAX_BLOCKS
+
+    started = time.monotonic()
+    totals = accumulate(numbers, keys, ["id"], {"total": running_sum(F.col("id"))})
+    assert totals.where("2 * total = id * (id + 1)").count() == rows
+    percentiles = rank_percentiles(numbers, keys, "id").select("value")
+    assert_rows(percentiles, [(20_000,), (31_999,), (37_999,)])
+    assert time.monotonic() - started < 60
+
+
+def test_the_pairs_of_one_entity_are_formed_by_many_tasks(spark, configure):
+    configure(skew.BLOCK_ROWS_SETTING, BLOCK_ROWS)
+    clicks = spark.range(400).selectExpr("'hot' AS user", "timestamp_seconds(id) AS at", "id")
+    sides = "user", "at", F.col("id") < 100, F.col("id") >= 100
+    per_task = counted_pairs(clicks, *sides).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 30_000 / 4
+    seconds = [F.unix_seconds(name) for name in ("first_date", "then_date")]
+    assert_rows(event_pairs(clicks, *sides).select(seconds), product(range(100), range(100, 400)))
+
+
 def test_a_row_id_lets_a_mass_of_identical_rows_be_cut(events):
     copies = events.select("id", F.lit("k").alias("key"), F.lit(2).alias("amount"))
     assert largest_block(skew.with_blocks(copies, ["key"], ["amount", "id"])) < 4 * BLOCK_ROWS
