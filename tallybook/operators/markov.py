@@ -6,25 +6,25 @@ One step of the chain is a join and a sum.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.lookups import join_lookup
-from tallybook.operators.skew import block_rows
-from tallybook.sources.scratch import stage
-
-# A chain of up to this many rows is just a small matrix of coefficients, and is treated as one.
-MATRIX_ROWS = 1000
+from tallybook.operators.skew import block_rows, shuffle_partitions
+from tallybook.sources.scratch import release, stage
 
 # Lineage is cut after this many steps, which bounds planning time and the work a failure loses.
 _STEPS_PER_STAGE = 6
 _WEIGHTS = [f"_weight_{step}" for step in range(_STEPS_PER_STAGE + 1)]
 
+# The columns on which a state's weight meets its links.
+_SENDER = ["source", "part"]
+
 # Extrapolation is quick but only plain steps are sure to converge, so they take over after this.
 _EXTRAPOLATED_STAGES = 20
 
@@ -43,69 +43,43 @@ def long_run_shares(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    chain = _Chain(moves, stuck_stay=False)
-    weights = chain.states.withColumn("weight", F.lit(1 / (1 - damping)))
-    for stages_done in range(max_stages):
-        walk = chain.walk(weights, lambda inflow: 1 + damping * inflow)
-        if stages_done < _EXTRAPOLATED_STAGES:
-            weight, change = _extrapolate(walk)
-        else:
-            weight, change = F.col(_WEIGHTS[-1]), _changes()[-1]
-        largest_change, total = walk.agg(F.max(F.abs(change)), F.sum(weight)).first()
-        if largest_change is None or largest_change <= tolerance / (2 + tolerance):
-            return walk.select("state", (weight / total).alias("share"))
-        weights = walk.withColumn("weight", weight)
+    with closing(_Chain(moves, stuck_stay=False)) as chain:
+        weights = walk = chain.states.withColumn("weight", F.lit(1 / (1 - damping)))
+        for stages_done in range(max_stages):
+            superseded, walk = walk, chain.walk(weights, lambda inflow: 1 + damping * inflow)
+            release(superseded)
+            if stages_done < _EXTRAPOLATED_STAGES:
+                weight, change = _extrapolate(walk)
+            else:
+                weight, change = F.col(_WEIGHTS[-1]), _changes()[-1]
+            largest_change, total = walk.agg(F.max(F.abs(change)), F.sum(weight)).first()
+            if largest_change is None or largest_change <= tolerance / (2 + tolerance):
+                return walk.select("state", (weight / total).alias("share"))
+            weights = walk.withColumn("weight", weight)
     raise RuntimeError(f"The shares did not settle in {max_stages * _STEPS_PER_STAGE} steps")
 
 
-def project(
-    moves: DataFrame, start: DataFrame, steps: int, matrix_rows: int = MATRIX_ROWS
-) -> DataFrame:
+def project(moves: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """The expected ``weight`` of each ``state`` after each ``step`` from 1 to ``steps``.
 
-    ``start`` gives the ``weight`` of some of the chain's states, one row for each. A state without
-    moves keeps its weight, so the total never changes.
+    ``start`` gives the ``weight`` of some states, one row for each. A state without moves, even one
+    that the chain does not know, keeps its weight, so the total never changes.
     """
     if steps < 1:
         raise ValueError(f"steps must be positive, not {steps}")
-    first_rows = moves.limit(matrix_rows + 1).toArrow()
-    if first_rows.num_rows <= matrix_rows:
-        return _project_by_matrix(first_rows, start, steps)
-
-    chain = _Chain(moves, stuck_stay=True)
-    weights = chain.states.join(start, "state", "left").fillna({"weight": 0})
+    starting_points = start.selectExpr("state AS source", "state AS target", "0 AS moves")
     results = []
-    for steps_done in range(0, steps, _STEPS_PER_STAGE):
-        walk = chain.walk(weights, lambda inflow: inflow)
-        weights = walk.withColumn("weight", F.col(_WEIGHTS[-1]))
-        by_step = walk.select("state", F.posexplode(F.array(*_WEIGHTS[1:])).alias("step", "weight"))
-        results.append(by_step.withColumn("step", F.col("step") + steps_done + 1))
+    with closing(_Chain(moves.unionByName(starting_points), stuck_stay=True)) as chain:
+        weights = chain.states.join(start, "state", "left").fillna({"weight": 0})
+        for steps_done in range(0, steps, _STEPS_PER_STAGE):
+            walk = chain.walk(weights, lambda inflow: inflow)
+            weights = walk.withColumn("weight", F.col(_WEIGHTS[-1]))
+            each_step = F.posexplode(F.array(*_WEIGHTS[1:])).alias("step", "weight")
+            by_step = walk.select("state", each_step)
+            results.append(by_step.withColumn("step", F.col("step") + steps_done + 1))
     return reduce(DataFrame.union, results).where(F.col("step") <= steps)
 
 
-def _project_by_matrix(moves: pa.Table, start: DataFrame, steps: int) -> DataFrame:
-    states = list(dict.fromkeys(moves["target"].to_pylist()))
-    index = {state: position for position, state in enumerate(states)}
-    counts = np.zeros((len(states), len(states)))
-    for move in moves.to_pylist():
-        if move["moves"]:
-            counts[index[move["source"]], index[move["target"]]] += move["moves"]
-    counts += np.diag(counts.sum(axis=1) == 0)
-    chances = counts / counts.sum(axis=1, keepdims=True)
-
-    weights = np.zeros((steps + 1, len(states)))
-    for state, weight in start.select("state", "weight").collect():
-        weights[0, index[state]] = weight
-    for step in range(steps):
-        weights[step + 1] = weights[step] @ chances
-    columns = {
-        "state": pa.array(states * steps, moves["target"].type),
-        "step": np.repeat(np.arange(1, steps + 1, dtype=np.int32), len(states)),
-        "weight": weights[1:].ravel(),
-    }
-    return start.sparkSession.createDataFrame(pa.table(columns))
-
-
 class _Chain:
     """A chain laid out for stepping.
 
@@ -113,6 +87,9 @@ class _Chain:
     keeps it in the result and carries its earlier weights along. That link has chance 0, except
     that with ``stuck_stay`` it has 1 for a state without moves. The links of a state that has very
     many are divided into ``parts``, which different tasks follow.
+
+    The links are partitioned once and cached until :meth:`close`, so a step shuffles only weights.
+    A lost partition is rebuilt from their staged copy.
     """
 
     def __init__(self, moves: DataFrame, stuck_stay: bool):
@@ -139,8 +116,16 @@ class _Chain:
             F.col("parts").alias("home_parts"),
         )
         self.states = sources.select(F.col("source").alias("state"), "parts")
-        self._links = stage(away.unionByName(home, allowMissingColumns=True))
-        self._fits_one_task = self._links.count() <= task_rows
+        links = stage(away.unionByName(home, allowMissingColumns=True))
+        tasks = min(links.count() // task_rows + 1, shuffle_partitions(moves.sparkSession))
+        self._links = links.repartition(tasks, *_SENDER).sortWithinPartitions(*_SENDER).persist()
+        self._staged = sources, links
+
+    def close(self) -> None:
+        """Free the layout. The results of :meth:`walk` stay readable."""
+        self._links.unpersist()
+        for table in self._staged:
+            release(table)
 
     def walk(self, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
         """Each state with its ``parts``, and its weight before and after each step of a stage.
@@ -152,15 +137,11 @@ class _Chain:
         each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         kept = [F.max("home_parts").alias("parts")]
         walk = weights.select("state", "parts", F.col("weight").cast("double").alias(_WEIGHTS[0]))
-        links = self._links
-        if self._fits_one_task:
-            # Spark would merge each step's shuffle into one partition anyway, so they are left out.
-            walk, links = walk.coalesce(1), F.broadcast(links)
         for before, after in pairwise(_WEIGHTS):
             kept.append(F.max(F.when(is_home, F.col(before))).alias(before))
             senders = walk.select("*", each_part).withColumnRenamed("state", "source")
             walk = (
-                links.join(senders, ["source", "part"])
+                self._links.join(senders, _SENDER)
                 .groupBy(F.col("target").alias("state"))
                 .agg(*kept, update(F.sum(F.col(before) * F.col("chance"))).alias(after))
             )

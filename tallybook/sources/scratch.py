@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tallybook.sources.files import FileSystem, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -21,23 +24,31 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back, which cuts its lineage and tells Spark its size."""
-    return _write_and_read(df, scratch_folder(df.sparkSession))
+    spark = df.sparkSession
+    folder = scratch_folder(spark)
+    df.write.parquet(child(folder, "rows"))
+    table = spark.read.schema(df.schema).parquet(child(folder, "rows"))
+    _staged_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the space of a table from :func:`stage` that nothing will read again.
+
+    Any other DataFrame, even one derived from such a table, is left alone.
+    """
+    if folder := _staged_folders.pop(table, None):
+        FileSystem(table.sparkSession, folder).remove_temporary(folder)
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but frees the space on leaving the block, as long-running jobs must."""
-    folder = scratch_folder(df.sparkSession)
+    table = stage(df)
     try:
-        yield _write_and_read(df, folder)
+        yield table
     finally:
-        FileSystem(df.sparkSession, folder).remove_temporary(folder)
-
-
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    path = child(folder, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        release(table)
 
 
 def _shared_folder(spark: SparkSession) -> str:

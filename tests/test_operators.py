@@ -297,8 +297,13 @@ class TestMarkovChains:
         with pytest.raises(RuntimeError, match="did not settle"):
             markov.long_run_shares(self.chain(spark, self.counts("sparse")), max_stages=1)
 
-    @pytest.mark.parametrize("matrix_rows", [0, markov.MATRIX_ROWS])
-    def test_projection_by_joins_and_by_matrix(self, spark, as_if_huge, matrix_rows):
+    def test_a_start_outside_the_chain_keeps_its_weight(self, spark):
+        start = frame(spark, "state bigint, weight bigint", [(0, 10), (-1, 5)])
+        result = markov.project(self.chain(spark, self.counts("sparse")), start, 3)
+        assert_rows(result.where("state = -1"), [(-1, step, 5) for step in (1, 2, 3)])
+        assert_rows(result.groupBy("step").sum("weight"), [(step, 15) for step in (1, 2, 3)])
+
+    def test_projection_equals_powers_of_the_matrix(self, spark, as_if_huge):
         counts = self.counts("sparse")
         counts[0, :] = 1
         stays = counts + np.diag(counts.sum(axis=1) == 0)
@@ -311,6 +316,6 @@ class TestMarkovChains:
                 [100, 50] @ np.linalg.matrix_power(chances, step)[[0, 7]]
             )
         }
-        result = markov.project(self.chain(spark, counts), start, 8, matrix_rows).collect()
+        result = markov.project(self.chain(spark, counts), start, 8).collect()
         assert len(result) == len(expected)
         assert {(row.state, row.step): row.weight for row in result} == pytest.approx(expected)
