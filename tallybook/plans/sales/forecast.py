@@ -1,14 +1,15 @@
 """Weekly sales forecasts, with one model for each region and platform.
 
 The logarithm of sales is fitted by a linear trend and a yearly wave. The forecast continues that
-shape from the median level of the latest weeks, so it follows lasting shifts and ignores freak
-weeks. The fit needs only sums and covariances, so all models come out of one aggregation.
+shape from the median level, so it follows lasting shifts and ignores freak weeks. Every earlier week
+takes part in both, with a weight that fades with its distance from the series' latest week. The fit
+needs only weighted sums, so all models come out of one aggregation.
 """
 
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import week_index
@@ -19,9 +20,9 @@ FORECAST_START = date(2021, 4, 5)
 
 _SERIES = ("region", "platform")
 _WEEKS_A_YEAR = 365.25 / 7
-# Older weeks say little about the coming ones, and rows with a mistyped year would tilt the trend.
-_TRAINING_WEEKS = 156
-_LEVEL_WEEKS = 13
+# The weeks in which a weight halves. A row whose year is mistyped by decades thus tilts nothing.
+_SHAPE_HALF_LIFE = 104
+_LEVEL_HALF_LIFE = 4
 # Pulls trend and wave towards zero where the history is too short to tell them apart.
 _RIDGE_PENALTY = 0.5
 _LOG_OF_LARGEST_SALES = math.log(2**63)
@@ -33,31 +34,38 @@ def weekly_forecast(
     """``forecast_sales`` beside ``actual_sales`` for ``weeks`` Mondays from ``start``.
 
     It covers each region and platform with enough earlier weeks. No row dated from ``start`` on
-    affects a forecast. A series without recent positive sales is forecast at 0.
+    affects a forecast. A series that never had positive sales is forecast at 0.
     """
     if start.weekday() != 0:
         raise ValueError(f"start must be a Monday, which {start} is not")
     week, sales = F.col("week"), F.col("sales")
     weeks_from_start = week_index(F.col("week_date")) - week_index(F.lit(start))
-    teaches = week.between(-_TRAINING_WEEKS, -1) & (sales > 0)
-    observations = F.collect_list(F.when(teaches, F.struct(week, F.log(sales).alias("log_sales"))))
+    teaches = (week < 0) & (sales > 0)
+    age = F.max(F.when(teaches, week)).over(Window.partitionBy(*_SERIES)) - week
+    observation = F.struct(week, F.log(sales).alias("log_sales"), _weight(_LEVEL_HALF_LIFE))
     actuals = F.collect_list(F.when(week.between(0, weeks - 1), F.struct(week, sales)))
+
+    def level(seen: Column) -> Column:
+        value = seen["log_sales"] - _shape(seen["week"])
+        return F.struct(value.alias("value"), seen["weight"].alias("weight"))
+
     models = (
         clean.where(all_present("week_date", *_SERIES, "sales"))
         .groupBy(*_SERIES, weeks_from_start.alias("week"))
         .agg(F.sum(sales).alias("sales"))
-        .withColumn("terms", F.when(teaches, F.array(*_terms(week))))
+        .withColumns({"age": F.when(teaches, age), "terms": F.array(*_terms(week), F.log(sales))})
+        .withColumn("weight", _weight(_SHAPE_HALF_LIFE))
         .groupBy(*_SERIES)
         .agg(
             F.count_if(week < 0).alias("history_weeks"),
-            _normal_equations(F.col("terms"), F.log(sales)).alias("equations"),
-            F.slice(F.sort_array(observations, asc=False), 1, _LEVEL_WEEKS).alias("latest"),
+            _normal_equations(F.col("terms"), F.col("weight")).alias("equations"),
+            F.collect_list(F.when(teaches, observation)).alias("history"),
             F.map_from_entries(actuals).alias("actuals"),
         )
         .where(F.col("history_weeks") >= min_history_weeks)
         .withColumn("slopes", _solve(F.col("equations")))
-        .withColumn("levels", F.transform("latest", lambda o: o["log_sales"] - _shape(o["week"])))
-        .withColumn("level", F.get(F.sort_array("levels"), (F.size("levels") / 2).cast("int")))
+        .withColumn("levels", F.sort_array(F.transform("history", level)))
+        .withColumn("level", _weighted_median(F.col("levels")))
     )
     log_forecast = F.least(F.col("level") + _shape(week), F.lit(_LOG_OF_LARGEST_SALES))
     forecast = F.when(F.col("level").isNotNull(), F.round(F.exp(log_forecast), 2)).otherwise(0.0)
@@ -78,14 +86,42 @@ def _shape(week: Column) -> Column:
     return sum(F.col("slopes")[i] * term for i, term in enumerate(_terms(week)))
 
 
-def _normal_equations(terms: Column, outcome: Column) -> Column:
-    """Aggregate: the three equations of ridge regression, each with its right-hand side last."""
-    penalty = F.try_divide(F.lit(_RIDGE_PENALTY), F.count(terms))
+def _weight(half_life: int) -> Column:
+    """Null for a week that teaches nothing."""
+    return F.pow(0.5, F.col("age") / half_life).alias("weight")
+
+
+def _weighted_median(ascending: Column) -> Column:
+    """The ``value`` at which the entries' ``weight`` reaches half its sum; null without entries."""
+
+    def state(missing: Column, value: Column) -> Column:
+        return F.struct(missing.alias("missing"), value.alias("value"))
+
+    def advance(so_far: Column, entry: Column) -> Column:
+        further = state(so_far["missing"] - entry["weight"], entry["value"])
+        return F.when(so_far["missing"] > 0, further).otherwise(so_far)
+
+    half = F.aggregate(ascending["weight"], F.lit(0.0), lambda total, weight: total + weight) / 2
+    return F.aggregate(ascending, state(half, F.lit(None).cast("double")), advance)["value"]
+
+
+def _normal_equations(values: Column, weight: Column) -> Column:
+    """Aggregate: the equations of weighted ridge regression, each with its right-hand side last.
+
+    ``values`` holds the three terms and then the outcome.
+    """
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(i: int, j: int) -> Column:
+        return mean(values[i] * values[j]) - mean(values[i]) * mean(values[j])
+
     rows = []
     for i in range(3):
-        row = [F.covar_pop(terms[min(i, j)], terms[max(i, j)]) for j in range(3)]
-        row[i] += penalty
-        rows.append(F.array(*row, F.covar_pop(terms[i], outcome)))
+        row = [covariance(min(i, j), max(i, j)) for j in range(4)]
+        row[i] += _RIDGE_PENALTY / F.sum(weight)
+        rows.append(F.array(*row))
     return F.array(*rows)
 
 

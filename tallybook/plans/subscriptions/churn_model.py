@@ -4,14 +4,14 @@ It learns from snapshots of the customer base whose outcomes were already known
 scores the snapshot at the cutoff. Later rows only tell what then happened, to test it by.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.arithmetic import sum_where
 from tallybook.plans.defaults import YEAR_END
 from tallybook.plans.subscriptions import codes
 from tallybook.plans.subscriptions.history import plan_changes
@@ -21,50 +21,63 @@ from tallybook.sources.scratch import stage
 # there are, they fall into a few thousand profiles on which the model is fitted with weights.
 _PROFILE = ("plan_id", "months_on_plan", "renewal_due", "earlier_churns", "earlier_paid_plans")
 
+# The values at which the counting features stop. Customers beyond them share the last profile.
+_MOST_EARLIER_EVENTS = 3
+_MOST_MONTHS_ON_PLAN = 24
+
 _RIDGE_PENALTY = 0.001
 
 
 def churn_predictions(
-    subscriptions: DataFrame,
-    cutoff: date = YEAR_END,
-    horizon_days: int = 90,
-    training_snapshots: int = 4,
+    subscriptions: DataFrame, cutoff: date = YEAR_END, horizon_days: int = 90
 ) -> DataFrame:
     """Each customer on a paid plan at ``cutoff``, with their chance of churning in the horizon.
 
-    ``churn_probability`` depends on no row after the cutoff. ``churned`` is the outcome.
+    ``churn_probability`` depends on no row after the cutoff. ``churned`` is the outcome. The model
+    learns from all history, in snapshots one horizon apart. Its features count up to three earlier
+    churns, three earlier paid plans and 24 months on the plan.
     """
-    days = [cutoff - timedelta(days=horizon_days * back) for back in range(training_snapshots + 1)]
-    snapshots = stage(paying_snapshots(subscriptions, days, horizon_days))
-    probability = _fit(snapshots.where(F.col("snapshot") < cutoff))
-    return snapshots.where(F.col("snapshot") == cutoff).select(
+    scored_customer = F.when(F.col("snapshot") == cutoff, F.col("customer_id"))
+    profiles = stage(
+        paying_snapshots(subscriptions, cutoff, horizon_days)
+        .groupBy(scored_customer.alias("customer_id"), *_PROFILE, "churned")
+        .agg(F.count("*").alias("weight"))
+    )
+    probability = _fit(profiles.where(F.col("customer_id").isNull()))
+    return profiles.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "plan_id", "churned", probability.alias("churn_probability")
     )
 
 
-def paying_snapshots(
-    subscriptions: DataFrame, days: Sequence[date], horizon_days: int
-) -> DataFrame:
-    """The profile of each customer who pays on each of ``days``, and whether they then churned."""
+def paying_snapshots(subscriptions: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """The profile of each paying customer, and whether they then churned, on each ``snapshot`` day.
+
+    Those are the cutoff and every whole number of horizons before it.
+    """
     plan, age = F.col("plan_id"), F.col("age_days")
     known = age >= 0
     is_churn, is_paid = plan == codes.CHURN, plan.isin(*codes.PAID_PLANS)
-    days_on_plan = F.col("days_on_plan")
+    days_on_plan, most_events = F.col("days_on_plan"), F.lit(_MOST_EARLIER_EVENTS)
+    # A change matters to the snapshots after it, and as an outcome to the last one before it.
+    furthest = F.floor(F.datediff(F.lit(cutoff), "start_date") / horizon_days).cast("int") + 1
     return (
         plan_changes(subscriptions)
-        .withColumn("snapshot", F.explode(F.lit(list(days))))
+        .where(furthest >= 0)
+        .withColumn("horizons_back", F.explode(F.sequence(F.lit(0), furthest)))
+        .withColumn("snapshot", F.date_sub(F.lit(cutoff), F.col("horizons_back") * horizon_days))
         .withColumn("age_days", F.datediff("snapshot", "start_date"))
-        .where(age >= -horizon_days)
         .groupBy("customer_id", "snapshot")
         .agg(
             F.min_by(plan, F.when(known, age)).alias("plan_id"),
             F.min(F.when(known, age)).alias("days_on_plan"),
-            F.least(F.count_if(known & is_churn), F.lit(3)).alias("earlier_churns"),
-            F.least(F.count_if(known & is_paid) - 1, F.lit(3)).alias("earlier_paid_plans"),
+            F.least(F.count_if(known & is_churn), most_events).alias("earlier_churns"),
+            F.least(F.count_if(known & is_paid) - 1, most_events).alias("earlier_paid_plans"),
             F.bool_or(~known & is_churn).alias("churned"),
         )
         .where(is_paid)
-        .withColumn("months_on_plan", F.least(F.floor(days_on_plan / 30), F.lit(24)))
+        .withColumn(
+            "months_on_plan", F.least(F.floor(days_on_plan / 30), F.lit(_MOST_MONTHS_ON_PLAN))
+        )
         .withColumn(
             "renewal_due", (plan == codes.PRO_ANNUAL) & (days_on_plan % 365 + horizon_days >= 365)
         )
@@ -87,22 +100,19 @@ def _features() -> list[Column]:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression over the profile columns."""
-    total, churners = examples.agg(F.count("*"), F.count_if("churned")).first()
+    weight = F.col("weight")
+    counts = [sum_where(condition, weight) for condition in (F.lit(True), F.col("churned"))]
+    total, churners = examples.agg(*counts).first()
     if churners in (0, total):
         # With one outcome or none there is nothing to tell apart: use the rule of succession.
         return F.lit((churners + 1) / (total + 2))
 
     features = _features()
-    profiles = (
-        examples.groupBy(*_PROFILE, "churned")
-        .agg(F.count("*").alias("weight"))
-        # In a fixed order, the same profiles give the same model down to the last digit.
-        .orderBy(*_PROFILE, "churned")
-        .select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.col("churned").cast("double").alias("label"),
-            "weight",
-        )
+    # In a fixed order, the same profiles give the same model down to the last digit.
+    profiles = examples.orderBy(*_PROFILE, "churned").select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("churned").cast("double").alias("label"),
+        weight,
     )
     model = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY).fit(profiles)
     terms = (term * float(slope) for term, slope in zip(features, model.coefficients, strict=True))

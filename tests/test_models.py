@@ -61,6 +61,11 @@ class TestChurnModel:
         known = log.where(F.col("start_date") <= YEAR_END)
         assert probabilities(known) == probabilities(log)
 
+    def test_outcomes_of_any_age_are_learned_from(self, spark):
+        long_gone = [(2, 2, "2015-01-01"), (2, 4, "2015-04-01")]
+        log = frame(spark, schemas.SUBSCRIPTIONS.schema, [(1, 2, YEAR_END), *long_gone])
+        assert_rows(churn_predictions(log), [(1, 2, False, 2 / 3)])
+
     def test_without_history_the_chance_is_even(self, spark):
         log = frame(spark, schemas.SUBSCRIPTIONS.schema, [(1, 2, YEAR_END), (1, 4, "2021-03-31")])
         assert_rows(churn_predictions(log), [(1, 2, True, 0.5)])
@@ -155,6 +160,17 @@ class TestForecast:
         expected = [truth(week) for week in range(13)]
         assert self.forecasts(spark, history) == pytest.approx(expected, rel=0.01)
 
+    @pytest.mark.parametrize("last_week", [-1, -157, -2000])
+    def test_a_steady_series_is_continued_however_long_ago_it_ended(self, spark, last_week):
+        history = {last_week - age: 1000 for age in range(40)}
+        assert self.forecasts(spark, history) == [1000] * 13
+
+    def test_the_level_follows_a_lasting_shift_but_not_a_freak_week(self, spark):
+        steady = dict.fromkeys(range(-400, 0), 1000)
+        shifted = steady | dict.fromkeys(range(-6, 0), 2000)
+        assert self.forecasts(spark, shifted)[0] == pytest.approx(2000, rel=0.02)
+        assert self.forecasts(spark, steady | {-1: 2000})[0] == pytest.approx(1000, rel=0.02)
+
     def test_a_series_without_positive_sales_is_forecast_at_zero(self, spark):
         assert self.forecasts(spark, {week: week % 2 - 1 for week in range(-26, 0)}) == [0] * 13
 
