@@ -14,17 +14,23 @@ REPORTED_PERCENTILES = {"Median": 50, "80th Percentile": 80, "95th Percentile":
 
 
 def values_at_ranks(
-    df: DataFrame, by: Sequence[str], value: str, ranks: Callable[[Column], Sequence[Column]]
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ranks: Callable[[Column], Sequence[Column]],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the values at chosen ranks, counting from 1 in ascending order with nulls first.
 
     ``ranks`` turns a group's number of rows into the wanted ranks. Returns the ``by`` columns,
     ``rank_index``, which is the position in that list, and ``value``. A null rank gives no row.
+    With a ``weight`` column, each row stands for that many.
 
     A large group is never sorted as a whole. Its different values are cut into blocks, the blocks'
     counts show in which block each rank lies, and only those blocks are sorted.
     """
-    frequencies = stage(df.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_n")))
+    frequency = F.sum(weight) if weight else F.count("*")
+    frequencies = stage(df.groupBy(*by, F.col(value).alias("_value")).agg(frequency.alias("_n")))
     blocked = with_blocks(frequencies, by, ["_value"])
 
     def holding_a_rank(counts: DataFrame, order: str) -> DataFrame:
@@ -53,12 +59,13 @@ def rank_percentiles(
     by: Sequence[str],
     value: str,
     points: Mapping[str, int] = REPORTED_PERCENTILES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the value at the rank nearest to each percentile, never interpolated.
 
     ``points`` maps a label to a whole percentage. Returns the ``by`` columns, ``metric`` and
     ``value``. Half ranks round up. Where the ranks of a small group coincide, only the first of
-    their labels gets a row. Nulls count, and sort first.
+    their labels gets a row. Nulls count, and sort first. A ``weight`` column gives each row's count.
     """
     if not points or not all(0 <= percentage <= 100 for percentage in points.values()):
         raise ValueError(f"points must hold percentages from 0 to 100, not {dict(points)}")
@@ -68,7 +75,7 @@ def rank_percentiles(
         return [F.when(~rank.isin(ranks[:i]), rank) for i, rank in enumerate(ranks)]
 
     metric = F.get(F.lit(list(points)), "rank_index").alias("metric")
-    return values_at_ranks(df, by, value, different_ranks).select(*by, metric, "value")
+    return values_at_ranks(df, by, value, different_ranks, weight).select(*by, metric, "value")
 
 
 def with_quantile_scores(df: DataFrame, scores: Mapping[str, Column], levels: int) -> DataFrame:

@@ -24,18 +24,25 @@ SOURCE_QUALITY = f"""
     UNION ALL {_table_quality("weekly_sales")}
 """
 
-_DELAYS = f"""(
-    SELECT table_name, loaded_at::DATE - day AS delay
+_TIMED_ROWS = f"""(
+    SELECT table_name, loaded_at::DATE - last_date AS delay,
+        loaded_at::DATE >= first_date AND delay <= 3653 AS plausible
     FROM (
-        SELECT 'subscriptions' AS table_name, start_date AS day, loaded_at FROM subscriptions
-        UNION ALL SELECT 'customer_transactions', txn_date, loaded_at FROM customer_transactions
-        UNION ALL SELECT 'weekly_sales', parsed_date, loaded_at FROM {PARSED_ROWS}
-    )
+        SELECT 'subscriptions', start_date, start_date, loaded_at FROM subscriptions
+        UNION ALL
+        SELECT 'customer_transactions', txn_date, txn_date, loaded_at FROM customer_transactions
+        UNION ALL SELECT 'weekly_sales', parsed_date, parsed_date + 6, loaded_at FROM {PARSED_ROWS}
+    ) AS periods(table_name, first_date, last_date, loaded_at)
     WHERE delay IS NOT NULL
 )"""
+_DELAYS = f"(SELECT * FROM {_TIMED_ROWS} WHERE plausible)"
 _DELAY_POINTS = "('Median', 50), ('95th Percentile', 95), ('99th Percentile', 99), ('Maximum', 100)"
 
 LOAD_DELAYS = f"""
-    SELECT table_name, metric, value::INTEGER AS delay_days
-    FROM ({percentiles(_DELAYS, "table_name", "delay", _DELAY_POINTS)})
+    SELECT table_name, metric, value::INTEGER AS delay_days, implausible_rows
+    FROM (
+        SELECT table_name, count(*) FILTER (NOT plausible) AS implausible_rows
+        FROM {_TIMED_ROWS} GROUP BY ALL
+    )
+    LEFT JOIN ({percentiles(_DELAYS, "table_name", "delay", _DELAY_POINTS)}) USING (table_name)
 """

@@ -5,29 +5,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.arithmetic import sum_where
 from tallybook.functions.predicates import all_present
 from tallybook.operators.ranks import rank_percentiles
 from tallybook.plans.sales.cleansing import dated_sales
 from tallybook.sources.schemas import SUBSCRIPTIONS, TRANSACTIONS, WEEKLY_SALES
+from tallybook.sources.scratch import stage
 
 _POINTS = {"Median": 50, "95th Percentile": 95, "99th Percentile": 99, "Maximum": 100}
 
 
 def load_delays(
-    subscriptions: DataFrame, transactions: DataFrame, weekly_sales: DataFrame
+    subscriptions: DataFrame,
+    transactions: DataFrame,
+    weekly_sales: DataFrame,
+    plausible_days: int = 3653,
 ) -> DataFrame:
-    """Per table, exact percentiles of the days from a row's own date to the day it was loaded."""
+    """Per table, exact percentiles of the days from the end of a row's period to its load.
+
+    The period of a sales row is the seven days from its date, so a punctual row of any table has a
+    delay of 1. A row that was loaded before its period began, or more than ``plausible_days`` after
+    it ended, has a mistyped date. Those are counted as ``implausible_rows`` and are no delays. A
+    table that has only such rows is reported with a null ``metric``.
+    """
     tables = [
-        (SUBSCRIPTIONS.name, subscriptions, "start_date"),
-        (TRANSACTIONS.name, transactions, "txn_date"),
-        (WEEKLY_SALES.name, dated_sales(weekly_sales), "week_date"),
-    ]
-    delays = [
-        rows.where(all_present(day, "loaded_at")).select(
-            F.lit(name).alias("table_name"),
-            F.datediff(F.col("loaded_at").cast("date"), day).alias("delay"),
-        )
-        for name, rows, day in tables
+        (SUBSCRIPTIONS.name, subscriptions, "start_date", 1),
+        (TRANSACTIONS.name, transactions, "txn_date", 1),
+        (WEEKLY_SALES.name, dated_sales(weekly_sales), "week_date", 7),
     ]
-    ranked = rank_percentiles(reduce(DataFrame.union, delays), ["table_name"], "delay", _POINTS)
-    return ranked.withColumnRenamed("value", "delay_days")
+
+    def delays(name: str, rows: DataFrame, day: str, period_days: int) -> DataFrame:
+        delay = F.datediff(F.col("loaded_at").cast("date"), day) - (period_days - 1)
+        plausible = F.when(delay.between(1 - period_days, plausible_days), delay)
+        timed = rows.where(all_present(day, "loaded_at"))
+        return timed.groupBy(F.lit(name).alias("table_name"), plausible.alias("delay")).count()
+
+    counts = stage(reduce(DataFrame.union, [delays(*table) for table in tables]))
+    implausible = sum_where(F.col("delay").isNull(), F.col("count")).alias("implausible_rows")
+    ranked = rank_percentiles(counts.dropna(), ["table_name"], "delay", _POINTS, weight="count")
+    return (
+        counts.groupBy("table_name")
+        .agg(implausible)
+        .join(ranked, "table_name", "left")
+        .select("table_name", "metric", F.col("value").alias("delay_days"), "implausible_rows")
+    )
