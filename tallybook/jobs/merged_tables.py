@@ -1,7 +1,7 @@
 """Stored tables that stay right when rows arrive late, out of order or restated.
 
 After any sequence of merges each equals the table built from all the rows at once. Batch jobs and
-streams keep them in the same way, by calling ``merge`` with each numbered batch of source rows.
+streams keep them in the same way, by handing over each numbered batch of source rows.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions.dates import month_index
 from tallybook.plans.ledger.entries import signed_amount
 from tallybook.plans.sales.cleansing import dated_sales
 from tallybook.plans.sales.restatements import WEEK_OF_SLICE, version
@@ -35,13 +36,18 @@ def merge_by_load_time(table: KeyedTable, rows: DataFrame, cutoffs: Sequence[dat
 
 
 class ClosingBalances(KeyedTable):
-    """Month-end balances, merged from transactions. A back-dated one restates later months too."""
+    """Month-end balances, merged from transactions. A back-dated one restates later months too.
+
+    An account's months before its earliest new transaction are read but not written again.
+    """
 
     columns = (
         "customer_id bigint, end_of_month date, closing_balance bigint,"
         " previous_balance bigint, outcome string"
     )
-    keys = ("customer_id",)
+    keys = ("customer_id", "end_of_month")
+    scope = ("customer_id",)
+    counts_repeats = True
 
     def balances(self) -> DataFrame:
         """The balance of each account at the end of each month in which it has a transaction."""
@@ -75,8 +81,13 @@ class ClosingBalances(KeyedTable):
                 F.max(balance).alias("previous_balance"),
                 F.sum("net").alias("net"),
                 (F.count("outcome") > 0).alias("was_stored"),
+                F.bool_or(F.col("outcome").isNull()).alias("has_news"),
             )
-            .withColumn("closing_balance", F.coalesce(carried + added, carried, added))
+            .withColumns({
+                "closing_balance": F.coalesce(carried + added, carried, added),
+                "is_affected": F.bool_or("has_news").over(so_far),
+            })
+            .where("is_affected")
             .select(
                 "customer_id",
                 "end_of_month",
@@ -90,7 +101,8 @@ class ClosingBalances(KeyedTable):
 class LatestSales(KeyedTable):
     """The latest version of each week and slice, merged from raw weekly sales.
 
-    The latest load wins, then the greater sales and transactions. Undated rows are left out.
+    The latest load wins, then the greater sales and transactions. Undated rows are left out. The
+    table is partitioned by month, so a delivery of recent weeks reads only those months.
     """
 
     columns = (
@@ -99,6 +111,10 @@ class LatestSales(KeyedTable):
     )
     keys = WEEK_OF_SLICE
 
+    def partition(self, buckets: int) -> Column:
+        """The month of the week's date."""
+        return month_index(F.col("week_date"))
+
     def figures(self) -> DataFrame:
         """The current figures, each with the ``outcome`` of the latest merge for it."""
         return self.read().withColumn("outcome", _latest_outcome(self)).drop("loaded_at", BATCH)

@@ -36,6 +36,14 @@ class FileSystem:
         """Create an empty file, unless it exists."""
         self._hadoop.createNewFile(self._path(path))
 
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, path: str, content: bytes) -> str:
         """Create a small file, which must not exist yet, and return its full URI."""
         stream = self._hadoop.create(self._path(path), False)

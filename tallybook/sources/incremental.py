@@ -1,27 +1,40 @@
-"""Parquet tables that take numbered batches of rows exactly once.
+"""Partitioned Parquet tables that take numbered batches of rows exactly once.
 
-A table is a folder with one ``batch-<number>`` folder per batch. Batches count up from 0, as the
-micro-batches of a stream do. Each is published whole or not at all, and a number that the table
-already has is skipped, so a job may be repeated or restarted at any point. A table has one writer,
-which numbers its batches.
+A table is a folder with one ``batch-<number>`` folder per batch, and in that one ``part=<number>``
+folder per partition that the batch touches. Batches count up from 0, as the micro-batches of a
+stream do. Each is published whole or not at all, so a job may be repeated or restarted at any
+point. A table has one writer, which numbers its batches.
 """
 
+import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions.arithmetic import wide
 from tallybook.sources.files import FileSystem, child
 from tallybook.sources.readers import empty_table
 from tallybook.sources.scratch import staged
-from tallybook.sources.writers import publish
+from tallybook.sources.writers import publishing
 
 # The column that holds the number of the batch that last wrote a row.
 BATCH = "batch_id"
 
+# Session setting for the number of partitions of a new table that is partitioned by hash.
+BUCKETS_SETTING = "spark.tallybook.stateBuckets"
+DEFAULT_BUCKETS = 16
+
+_PART = "part"
 _FOLDER_NAME = re.compile(r"(batch|snapshot)-(\d+)")
+_MANIFEST = "_manifest.json"
+
+
+class BatchError(ValueError):
+    """A batch is out of turn, or would be lost or counted twice."""
 
 
 class _BatchFolders:
@@ -31,16 +44,16 @@ class _BatchFolders:
         self._files = FileSystem(spark, path)
         self._schema = f"{columns}, {BATCH} bigint"
 
-    def _write(self, batch_id: int, rows: DataFrame) -> None:
-        publish(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self._folder(batch_id))
+    def _write_parts(self, rows: DataFrame, part: Column, folder: str) -> list[str]:
+        """Write one folder per partition, with files of even size, and return the folders' names."""
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART)
+        return [name for name in self._files.names(folder) if name.startswith(f"{_PART}=")]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
+        folders = [child(self.path, piece) for piece in pieces]
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _folder(self, number: int, kind: str = "batch") -> str:
-        return child(self.path, f"{kind}-{number:08d}")
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _history(self) -> list[tuple[int, str]]:
         """The number and kind of each published folder, in the order of writing."""
@@ -49,94 +62,192 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows. ``partition`` gives a row's, and is never null."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, partition: Column | None = None
+    ):
+        super().__init__(spark, path, columns)
+        self._partition = F.lit(0) if partition is None else partition
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the table has taken that batch."""
+        return self._files.exists(child(self.path, _folder(batch_id)))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless the table already has that batch."""
-        if not self._files.exists(self._folder(batch_id)):
-            self._write(batch_id, rows)
+        if not self.has(batch_id):
+            with publishing(self._spark, child(self.path, _folder(batch_id))) as pending:
+                self._write_parts(_stamped(rows, batch_id), self._partition, pending)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        batch_ids = [number for number, _ in self._history()] if batch_id is None else [batch_id]
+        return self._scan(map(_folder, batch_ids))
+
+    def read_pieces(self, pieces: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows that the given pairs of a batch and a partition hold."""
+        return self._scan(child(_folder(batch_id), f"{_PART}={part}") for batch_id, part in pieces)
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        if batch_ids is None:
-            batch_ids = [number for number, _ in self._history()]
-        return self._scan([self._folder(number) for number in batch_ids])
+
+@dataclass
+class _Manifest:
+    """A keyed table as one of its folders left it.
+
+    ``live`` names, for each partition, the folders that hold its current rows, oldest first.
+    ``deliveries`` has a digest of the source rows of each batch that was merged.
+    """
+
+    buckets: int
+    live: dict[str, list[str]] = field(default_factory=dict)
+    deliveries: dict[str, str] = field(default_factory=dict)
 
 
 class KeyedTable(_BatchFolders, ABC):
-    """A table in which each batch replaces all rows of the keys that it touches.
+    """A table in which each batch replaces all rows of the keys that it writes.
 
-    A subclass names its ``columns`` and ``keys``, and says how a batch changes a key's rows. Null
-    keys equal each other. A merge writes only the keys it touches, so what it writes follows the
-    size of the batch and not that of the table. Every ``compact_after`` batches the current rows
-    are also written as a ``snapshot-<number>`` folder, from which later reads start.
+    A subclass names its ``columns`` and ``keys``, and says how a batch changes the stored rows. Null
+    keys equal each other. A merge reads only the partitions that it touches and writes only the
+    keys that it changes. Once a partition is spread over more than ``compact_after`` folders, its
+    current rows are also written to a ``snapshot-<number>`` folder, from which later reads start.
     """
 
     columns: str
     keys: Sequence[str]
 
+    # Whether merging the same source rows twice would change the figures.
+    counts_repeats = False
+
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
         super().__init__(spark, path, self.columns)
         self.compact_after = compact_after
 
+    @property
+    def scope(self) -> Sequence[str]:
+        """The key columns within which a change may affect other rows."""
+        return self.keys
+
+    def partition(self, buckets: int) -> Column:
+        """A row's partition: a whole number that depends only on its :attr:`scope`."""
+        return F.pmod(F.xxhash64(*self.scope), F.lit(buckets))
+
     @abstractmethod
     def summarise(self, rows: DataFrame) -> DataFrame:
         """Reduce a batch of source rows to its changes, with a bounded number of rows per key."""
 
     @abstractmethod
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new rows of the keys in ``changes``, at least one each, given their stored rows."""
+        """The new rows of the keys that change, given the stored rows of the changes' scopes."""
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1 for a new table."""
         return max((number for number, _ in self._history()), default=-1)
 
-    def read(self, with_keys_in: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the keys that occur in another table."""
-        folders = self._live_folders()
-        base, later = self._scan(folders[:1]), self._scan(folders[1:])
-        rewritten = later
-        if with_keys_in is not None:
-            base = self._match(base, with_keys_in, "left_semi")
-            later = self._match(later, with_keys_in, "left_semi")
-        if len(folders) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-            later = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        # The first folder holds the bulk of the rows, so it is only filtered and never ranked.
-        return self._match(base, rewritten, "left_anti").unionByName(later)
-
-    def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Apply a batch of source rows, unless the table already has that batch."""
+    def read(self, within: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose :attr:`scope` occurs in another table."""
+        manifest = self._manifest()
+        if within is None:
+            return self._current(manifest.live)
+        touched = within.select(self.partition(manifest.buckets)).distinct().collect()
+        names = {f"{_PART}={part}" for (part,) in touched}
+        live = {name: folders for name, folders in manifest.live.items() if name in names}
+        return self._current(live, lambda rows: _match(rows, within, self.scope, "left_semi"))
+
+    def merge(self, batch_id: int, rows: DataFrame) -> bool:
+        """Apply a delivery of source rows. Returns false if it was applied before, as this batch.
+
+        Raises :class:`BatchError` if the number was used for other rows, or if the same rows came
+        under another number and would count twice.
+        """
+        digest, deliveries = _digest(rows), self._manifest().deliveries
+        if deliveries.get(str(batch_id), digest) != digest:
+            raise BatchError(f"{self.path} already has a batch {batch_id}, with other rows")
+        for number, earlier in deliveries.items():
+            if self.counts_repeats and digest and digest == earlier and int(number) != batch_id:
+                raise BatchError(f"{self.path} already has these rows, as batch {number}")
+        return self.apply(batch_id, rows, digest)
+
+    def apply(self, batch_id: int, rows: DataFrame, digest: str | None = None) -> bool:
+        """Like :meth:`merge`, for a writer such as a stream that vouches for its batch numbers."""
         expected = self.last_batch() + 1
         if not 0 <= batch_id <= expected:
-            raise ValueError(f"{self.path} expects batch {expected} next, not {batch_id}")
+            raise BatchError(f"{self.path} expects batch {expected} next, not {batch_id}")
         if batch_id < expected:
-            return
-        if batch_id == 0:
-            self._write(batch_id, self.combine(self._scan([]).drop(BATCH), self.summarise(rows)))
-            return
-        # Staged changes have a known size. When they are small, Spark broadcasts their keys and
-        # the stored rows are filtered where they lie.
-        with staged(self.summarise(rows)) as changes:
-            stored = self.read(with_keys_in=changes).drop(BATCH)
-            self._write(batch_id, self.combine(stored, changes))
-        if len(self._live_folders()) > self.compact_after:
-            publish(self.read(), self._folder(batch_id, "snapshot"))
+            return False
+        manifest = self._manifest()
+        if digest is not None:
+            manifest.deliveries[str(batch_id)] = digest
+
+        def commit(stored: DataFrame, changes: DataFrame) -> None:
+            changed = _stamped(self.combine(stored.drop(BATCH), changes), batch_id)
+            self._commit(_folder(batch_id), changed, manifest)
+
+        if manifest.live:
+            # Staged changes have a known size. When they are small, Spark broadcasts their keys
+            # and the stored rows are filtered where they lie.
+            with staged(self.summarise(rows)) as changes:
+                commit(self.read(within=changes), changes)
+        else:
+            commit(self._scan([]), self.summarise(rows))
+
+        spread = [name for name, held in manifest.live.items() if len(held) > self.compact_after]
+        if spread:
+            compacted = self._current({name: manifest.live.pop(name) for name in spread})
+            self._commit(_folder(batch_id, "snapshot"), compacted, manifest)
+        return True
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the newest snapshot has made redundant, for a retention job."""
-        return self._split_at_newest_snapshot()[0]
-
-    def _live_folders(self) -> list[str]:
-        return self._split_at_newest_snapshot()[1]
+        """The partition folders that snapshots have made redundant, for a retention job."""
+        live = self._manifest().live
+        return [
+            child(self.path, folder, name)
+            for folder in (_folder(*entry) for entry in self._history())
+            for name in self._files.names(child(self.path, folder))
+            if name in live and folder not in live[name]
+        ]
+
+    def _current(
+        self,
+        live: dict[str, list[str]],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        base = self._scan(child(folders[0], name) for name, folders in live.items())
+        rewritten = self._scan(child(f, name) for name, folders in live.items() for f in folders[1:])
+        later = narrow(rewritten)
+        if any(len(folders) > 2 for folders in live.values()):
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            later = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        # A partition's first folder holds the bulk of its rows, so it is filtered and never ranked.
+        return _match(narrow(base), rewritten, self.keys, "left_anti").unionByName(later)
 
-    def _split_at_newest_snapshot(self) -> tuple[list[str], list[str]]:
+    def _manifest(self) -> _Manifest:
         history = self._history()
-        start = max((i for i, (_, kind) in enumerate(history) if kind == "snapshot"), default=0)
-        folders = [self._folder(number, kind) for number, kind in history]
-        return folders[:start], folders[start:]
-
-    def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
-        return rows.join(other_keys, same_key, how)
+        if not history:
+            return _Manifest(int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        newest = child(self.path, _folder(*history[-1]), _MANIFEST)
+        return _Manifest(**json.loads(self._files.read_bytes(newest)))
+
+    def _commit(self, folder: str, rows: DataFrame, manifest: _Manifest) -> None:
+        with publishing(self._spark, child(self.path, folder)) as pending:
+            for name in self._write_parts(rows, self.partition(manifest.buckets), pending):
+                manifest.live.setdefault(name, []).append(folder)
+            self._files.write_bytes(child(pending, _MANIFEST), json.dumps(asdict(manifest)).encode())
+
+
+def _folder(number: int, kind: str = "batch") -> str:
+    return f"{kind}-{number:08d}"
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def _digest(rows: DataFrame) -> str:
+    """The same for the same rows in any order and any files, and empty if there are none."""
+    count, total = rows.agg(F.count("*"), F.sum(wide(F.xxhash64(*sorted(rows.columns))))).first()
+    return f"{count}:{total}" if count else ""
+
+
+def _match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(other_keys, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys], how)

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,30 +21,36 @@ def publish(
 ) -> DataFrame:
     """Store ``df`` as a Parquet table at ``path`` and return it as read back.
 
-    The rows go to a hidden folder beside ``path`` that is renamed once it is complete, so a job
-    that stops half way leaves no partial table. An existing table is an error unless ``replace``
-    is set. Even then it is not deleted, but kept beside the new one as ``_<name>.replaced-*``.
+    It appears whole or not at all; see :func:`publishing`. A table that was published under the
+    same ``run_id`` is returned as it stands, which lets a restarted job skip finished work.
+    """
+    spark = df.sparkSession
+    if not is_published(spark, path, run_id):
+        with publishing(spark, path, replace=replace) as pending:
+            df.write.partitionBy(*partition_by).parquet(pending)
+            if run_id:
+                FileSystem(spark, path).touch(_run_stamp(pending, run_id))
+    return _read_back(df, path)
+
 
-    A table that was published under the same ``run_id`` is returned as it stands, which lets a
-    restarted job skip the work it has finished.
+@contextmanager
+def publishing(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator[str]:
+    """Name a hidden folder beside ``path`` to write in, and rename it if the block succeeds.
+
+    A job that stops half way thus leaves no partial table. An existing one is an error unless
+    ``replace`` is set. Even then it is not deleted, but kept beside as ``_<name>.replaced-*``.
     """
     path = path.rstrip("/")
-    files = FileSystem(df.sparkSession, path)
-    if is_published(df.sparkSession, path, run_id):
-        return _read_back(df, path)
+    files = FileSystem(spark, path)
     if files.exists(path) and not replace:
         raise FileExistsError(f"Table {path} exists; ask to replace it or choose another place")
-
     parent, name = posixpath.split(path)
     attempt = uuid.uuid4().hex
     pending = child(parent, f"_{name}.pending-{attempt}")
-    df.write.partitionBy(*partition_by).parquet(pending)
-    if run_id:
-        files.touch(_run_stamp(pending, run_id))
+    yield pending
     if replace and files.exists(path):
         files.rename(path, child(parent, f"_{name}.replaced-{attempt}"))
     files.rename(pending, path)
-    return _read_back(df, path)
 
 
 def is_published(spark: SparkSession, path: str, run_id: str | None) -> bool:

@@ -1,8 +1,9 @@
 """Daily totals per transaction type, with a deadline for the rows that count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.dates import month_index
 from tallybook.operators.skew import join_null_safe
 from tallybook.sources.files import child
 from tallybook.sources.incremental import BATCH, AppendTable, KeyedTable
@@ -30,55 +31,68 @@ class DailyTotals:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._set_aside = AppendTable(spark, child(path, "set_aside"), TRANSACTIONS.schema)
-        self._entries = AppendTable(spark, child(path, "entries"), _ENTRY_COLUMNS)
+        self._entries = AppendTable(spark, child(path, "entries"), _ENTRY_COLUMNS, _month())
         self._totals = _Totals(spark, child(path, "totals"))
 
     def totals(self) -> DataFrame:
         """Per day and type: ``transaction_count``, ``total_amount`` and ``suspected_repeats``."""
-        return self._totals.read().drop("first_batch", BATCH)
+        return self._totals.read().drop("batches", BATCH)
 
     def set_aside(self) -> DataFrame:
         """The rows that came too late or too early, or lack a date or load time."""
         return self._set_aside.read().drop(BATCH)
 
-    def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Apply a batch. After a stop part way, only the tables that lack it take it again."""
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        """Take a batch. After a stop part way, only the tables that lack it take it again."""
         delay = F.datediff(F.col("loaded_at").cast("date"), "txn_date")
         on_time = delay.between(0, DEADLINE_DAYS)
         self._set_aside.append(batch_id, rows.where(delay.isNull() | ~on_time))
-        self._entries.append(batch_id, self._tally(batch_id, rows.where(on_time)))
-        self._totals.merge(batch_id, self._entries.read([batch_id]))
-
-    def _tally(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Each different entry with its number of copies, and whether it is new."""
-        # A repeat has the same day, so the search goes back only to that day's first batch.
-        days = rows.select("txn_date").distinct()
-        known_days = self._totals.read().join(days, "txn_date", "left_semi")
-        (since,) = known_days.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()
-        seen = self._entries.read(range(since, batch_id)).where("is_new").select(*_ENTRY, BATCH)
-        entries = rows.groupBy(*_ENTRY).agg(F.count("*").alias("copies"))
-        return join_null_safe(entries, seen, _ENTRY, "left").select(
-            *_ENTRY, "copies", F.col(BATCH).isNull().alias("is_new")
-        )
+        if not self._entries.has(batch_id):
+            tally = rows.where(on_time).groupBy(*_ENTRY).agg(F.count("*").alias("copies"))
+            with staged(tally) as entries:
+                matched = join_null_safe(entries, self.seen_on(entries), _ENTRY, "left")
+                marked = matched.select(*_ENTRY, "copies", F.col(BATCH).isNull().alias("is_new"))
+                self._entries.append(batch_id, marked)
+        self._totals.apply(batch_id, self._entries.read(batch_id))
+
+    def seen_on(self, days: DataFrame) -> DataFrame:
+        """The different entries counted so far on the ``txn_date`` values that occur in ``days``.
+
+        The totals know which batches had rows for a day. Only that month of those batches is
+        opened, and the days are pushed into the scan.
+        """
+        wanted = days.select("txn_date").distinct()
+        known = self._totals.read().join(wanted, "txn_date", "left_semi")
+        found = known.select("txn_date", F.explode("batches"), _month()).distinct().collect()
+        entries = self._entries.read_pieces({(batch_id, month) for _, batch_id, month in found})
+        on_those_days = F.col("txn_date").isin(sorted({row.txn_date for row in found}))
+        return entries.where(F.col("is_new") & on_those_days).select(*_ENTRY, BATCH)
 
 
 class _Totals(KeyedTable):
     columns = (
         "txn_date date, txn_type string, transaction_count bigint, total_amount bigint,"
-        " suspected_repeats bigint, first_batch bigint"
+        " suspected_repeats bigint, batches array<bigint>"
     )
     keys = ("txn_date", "txn_type")
 
+    def partition(self, buckets: int) -> Column:
+        return F.year("txn_date")
+
     def summarise(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(
             F.sum("copies").alias("transaction_count"),
             F.sum(F.col("txn_amount") * F.col("copies")).alias("total_amount"),
             (F.sum("copies") - F.count_if("is_new")).alias("suspected_repeats"),
-            F.min(BATCH).alias("first_batch"),
+            F.array(F.min(BATCH)).alias("batches"),
         )
 
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         figures = ("transaction_count", "total_amount", "suspected_repeats")
         sums = [F.sum(name).alias(name) for name in figures]
         both = stored.unionByName(changes).groupBy(*self.keys)
-        return both.agg(*sums, F.min("first_batch").alias("first_batch"))
+        return both.agg(*sums, F.flatten(F.collect_list("batches")).alias("batches"))
+
+
+def _month() -> Column:
+    return month_index(F.col("txn_date"))

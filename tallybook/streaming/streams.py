@@ -87,7 +87,7 @@ def _keep_current(
     pace: Pace,
 ) -> StreamingQuery:
     arrivals = read_stream(spark, source_dir, source, pace.max_batch_bytes)
-    writer = arrivals.writeStream.foreachBatch(lambda rows, batch_id: table.merge(batch_id, rows))
+    writer = arrivals.writeStream.foreachBatch(lambda rows, batch_id: table.apply(batch_id, rows))
     return _start(spark, writer, table.path, pace)
 
 

@@ -17,6 +17,7 @@ from tallybook.jobs.sql import PLAN_HISTORY
 from tallybook.plans.ledger.sql import MONTHLY_CLOSING_BALANCE
 from tallybook.sources import schemas
 from tallybook.sources.files import FileSystem
+from tallybook.sources.incremental import BUCKETS_SETTING, BatchError
 from tallybook.sources.readers import read_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.tables import day, frame
@@ -44,8 +45,8 @@ class TestClosingBalances:
     ]
 
     def test_a_back_dated_row_restates_later_months_once(self, table, late):
-        table.merge(1, late)
-        table.merge(1, late)
+        assert table.merge(1, late)
+        assert not table.merge(1, late.repartition(2))
         assert_rows(table.restatements(), self.RESTATED)
 
     def test_a_merge_writes_only_the_accounts_it_touches(self, spark, table, late, tmp_path):
@@ -53,6 +54,19 @@ class TestClosingBalances:
         written = spark.read.parquet(str(tmp_path / "batch-00000001"))
         assert_rows(written.select("customer_id").distinct(), [(1,)])
 
+    def test_a_current_transaction_rewrites_no_earlier_month(self, spark, table, tmp_path):
+        table.merge(1, frame(spark, schemas.TRANSACTIONS.schema, [(1, "2020-03-20", "fee", 1)]))
+        written = spark.read.parquet(str(tmp_path / "batch-00000001"))
+        assert_rows(written.select("end_of_month", "closing_balance"), [(day("2020-03-31"), 69)])
+
+    def test_a_number_cannot_be_reused_nor_a_delivery_repeated(self, table, late):
+        table.merge(1, late)
+        with pytest.raises(BatchError, match="with other rows"):
+            table.merge(1, late.union(late))
+        with pytest.raises(BatchError, match="these rows, as batch 1"):
+            table.merge(2, late)
+        assert_rows(table.restatements(), self.RESTATED)
+
     def test_a_stopped_merge_changes_nothing_and_can_be_run_again(self, table, late, monkeypatch):
         def stop(*_):
             raise InterruptedError
@@ -74,14 +88,35 @@ class TestClosingBalances:
             table.merge(2, late)
 
 
-def test_many_merges_and_a_compaction_equal_one_build(spark, untidy_dir, tmp_path):
+def test_many_merges_and_a_compaction_equal_one_build(spark, untidy_dir, tmp_path, configure):
+    configure(BUCKETS_SETTING, 2)
     table = ClosingBalances(spark, str(tmp_path), compact_after=3)
     merge_by_load_time(table, read_table(spark, untidy_dir, schemas.TRANSACTIONS), QUARTERS)
     assert_matches_sql(table.balances(), MONTHLY_CLOSING_BALANCE, untidy_dir)
 
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    superseded = {Path(folder).parent.name for folder in table.superseded_folders()}
     assert superseded == {f"batch-0000000{number}" for number in range(4)}
-    assert superseded.isdisjoint(Path(file).parent.name for file in table.read().inputFiles())
+    assert superseded.isdisjoint(Path(file).parts[-3] for file in table.read().inputFiles())
+
+
+def test_a_merge_reads_and_compacts_only_the_partition_it_touches(spark, tmp_path, configure):
+    def deposits(customers, amount):
+        rows = [(customer, "2020-01-05", "deposit", amount) for customer in customers]
+        return frame(spark, schemas.TRANSACTIONS.schema, rows)
+
+    def partitions(df) -> set[str]:
+        return {Path(file).parent.name for file in df.inputFiles()}
+
+    table = ClosingBalances(spark, str(tmp_path), compact_after=2)
+    table.merge(0, deposits(range(200), 100))
+    configure(BUCKETS_SETTING, 5)
+    for batch_id in (1, 2, 3):
+        table.merge(batch_id, deposits([7], batch_id))
+
+    (touched,) = partitions(table.read(within=deposits([7], 0)))
+    assert len(partitions(table.read())) == 16
+    assert [folder.name for folder in tmp_path.glob("snapshot-*/part=*")] == [touched]
+    assert_rows(table.balances().groupBy("closing_balance").count(), [(100, 199), (106, 1)])
 
 
 def test_plan_history_after_many_merges_equals_one_build(spark, untidy_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order and restarts do not change what a stream stores."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,8 @@ from tallybook.sources.readers import SourceError, read_table
 from tallybook.streaming import sql, streams
 from tallybook.streaming.daily_totals import DailyTotals
 from tallybook.streaming.subscription_tables import CurrentPlans, TrialConversions
-from tests.comparison import assert_matches_sql
-from tests.tables import write_source
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.tables import frame, write_source
 from tests.untidy import untidy_tables
 
 FILE_BY_FILE = streams.Pace(max_batch_bytes=1)
@@ -115,6 +116,23 @@ def test_every_row_is_counted_or_set_aside_once_despite_a_stop_between_tables(
     assert 0 < counted < arrived == counted + stored.set_aside().count()
 
 
+def test_an_old_file_is_compared_only_with_the_entries_of_its_own_days(spark, tmp_path):
+    def deposits(*days):
+        rows = [(1, day, "deposit", 5, datetime.fromisoformat(day)) for day in days]
+        return frame(spark, schemas.TRANSACTIONS.schema, rows)
+
+    table = DailyTotals(spark, str(tmp_path))
+    table.apply(0, deposits("2020-01-01", "2020-01-02", "2020-02-01"))
+    for batch_id in (1, 2, 3):
+        table.apply(batch_id, deposits(f"2020-01-1{batch_id}"))
+
+    old = deposits("2020-01-01")
+    seen = table.seen_on(old)
+    assert seen.count() == len(seen.inputFiles()) == 1
+    table.apply(4, old)
+    assert_rows(table.totals().groupBy("suspected_repeats").count(), [(0, 5), (1, 1)])
+
+
 def test_a_running_stream_picks_up_a_late_file_with_an_old_timestamp(spark, tmp_path):
     write_source(tmp_path, schemas.TRANSACTIONS, [(1, "2020-02-05", "deposit", 100)], "new")
     output = str(tmp_path / "output")
