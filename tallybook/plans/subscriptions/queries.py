@@ -132,6 +132,11 @@ def billing_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.billing_schedule(*read_tables(spark, source_dir, SUBSCRIPTIONS, PLANS))
 
 
+def revenue_recognition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plan's billed, earned and deferred revenue per month."""
+    return revenue.revenue_recognition(*read_tables(spark, source_dir, SUBSCRIPTIONS, PLANS))
+
+
 def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue to date per customer of each monthly cohort of new payers."""
     return revenue.cohort_revenue(billing_schedule(spark, source_dir))

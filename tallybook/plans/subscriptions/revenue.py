@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.arithmetic import ratio, sum_where, whole_quotient
-from tallybook.functions.dates import month_end, month_index, month_start
+from tallybook.functions.arithmetic import ratio, sum_where, whole_quotient, wide
+from tallybook.functions.dates import last_month_end, month_end, month_index, month_start
 from tallybook.operators.lookups import join_lookup
+from tallybook.operators.periods import fill_idle_months
 from tallybook.plans.defaults import REPORT_DATE
 from tallybook.plans.subscriptions import codes
 from tallybook.plans.subscriptions.history import (
@@ -66,6 +67,87 @@ def billing_schedule(
     A paid plan bills its full price on the day it starts and on that day of every later billing
     month, or the last day of a shorter one, until the customer's next change.
     """
+    return _payments(subscriptions, plans, report_date).drop("next_due")
+
+
+def revenue_recognition(
+    subscriptions: DataFrame, plans: DataFrame, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Per plan and month end: what was ``billed``, what was ``earned``, and what is ``deferred``.
+
+    A payment of the :func:`billing_schedule` is earned evenly, in whole cents rounded down, over
+    the days until the next would fall due, even if the customer leaves before. Each plan has a row
+    for every whole month from its first payment through ``report_date``.
+    """
+    final_day = last_month_end(report_date)
+    paid_in, month, cents = month_index(F.col("payment_date")), F.col("month"), F.col("cents")
+    days = F.datediff("next_due", "payment_date")
+    days_used = F.least(F.datediff(month_end(month), "payment_date") + 1, days)
+    unearned = cents - whole_quotient(cents * days_used - F.pmod(cents * days_used, days), days)
+
+    def money(cents_each: Column) -> Column:
+        return (F.sum(wide(cents_each) * F.col("count")) / 100).cast(_MONEY)
+
+    # Equal payments are counted first, and followed until a month end at which nothing is left.
+    active_months = (
+        _payments(subscriptions, plans, final_day)
+        .withColumn("cents", (F.coalesce("amount", F.lit(0)) * 100).cast("bigint"))
+        .groupBy("plan_id", "payment_date", "next_due", cents)
+        .count()
+        .withColumn("month", F.explode(F.sequence(paid_in, month_index(F.col("next_due")))))
+        .groupBy("plan_id", month_end(month).alias("end_of_month"))
+        .agg(
+            money(F.when(month == paid_in, cents).otherwise(0)).alias("billed"),
+            money(unearned).alias("deferred"),
+        )
+        .withColumn("active_until", F.col("end_of_month"))
+    )
+    before = F.lag("deferred", default=0).over(Window.partitionBy("plan_id").orderBy("end_of_month"))
+    billed = F.when(F.col("end_of_month") == F.col("active_until"), F.col("billed")).otherwise(0)
+    return fill_idle_months(active_months, ["plan_id"], "end_of_month", final_day).select(
+        "plan_id",
+        "end_of_month",
+        billed.cast(_MONEY).alias("billed"),
+        (before + billed - F.col("deferred")).cast(_MONEY).alias("earned"),
+        "deferred",
+    )
+
+
+def cohort_revenue(payments: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
+    """What the customers who first paid in a month have brought in since, month by month.
+
+    ``payments`` is a :func:`billing_schedule`. ``value_per_customer`` is the cohort's revenue to
+    date over its size, which is what winning one more such customer may cost at most. Each cohort has
+    a row for every month through that of ``report_date``, also if nobody paid in it.
+    """
+    month = month_index(F.col("payment_date"))
+    so_far = Window.partitionBy("cohort").orderBy("paid_in")
+    until = F.coalesce(F.lead("paid_in").over(so_far) - 1, month_index(F.lit(report_date)))
+    revenue = F.when(F.col("month") == F.col("paid_in"), F.col("revenue")).otherwise(0)
+    return (
+        payments.where(F.col("payment_date") <= report_date)
+        .withColumn("cohort", F.min(month).over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", month.alias("paid_in"))
+        .agg(
+            F.count_if(F.col("payment_number") == 1).alias("newcomers"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(_MONEY).alias("revenue"),
+        )
+        .withColumn("cohort_size", F.sum("newcomers").over(so_far))
+        .withColumn("revenue_to_date", F.sum("revenue").over(so_far))
+        .withColumn("until", until)
+        .withColumn("month", F.explode(F.sequence("paid_in", "until")))
+        .select(
+            month_start(F.col("cohort")).alias("cohort_month"),
+            (F.col("month") - F.col("cohort")).alias("months_since"),
+            "cohort_size",
+            revenue.cast(_MONEY).alias("revenue"),
+            ratio(F.col("revenue_to_date"), F.col("cohort_size"), 2).alias("value_per_customer"),
+        )
+    )
+
+
+def _payments(subscriptions: DataFrame, plans: DataFrame, report_date: date) -> DataFrame:
+    """The billing schedule, with the day on which the same plan would be ``next_due``."""
     timeline = customer_timeline()
     start, last_day, cycle = F.col("start_date"), F.col("last_day"), F.col("cycle")
     months = month_index(last_day) - month_index(start)
@@ -89,33 +171,7 @@ def billing_schedule(
             "plan_id",
             F.col("price").alias("amount"),
             (F.col("earlier_payments") + F.col("payment")).alias("payment_number"),
-        )
-    )
-
-
-def cohort_revenue(payments: DataFrame) -> DataFrame:
-    """What the customers who first paid in a month have brought in since, month by month.
-
-    ``payments`` is a :func:`billing_schedule`. ``value_per_customer`` is the cohort's revenue to
-    date over its size, which is what winning one more such customer may cost at most.
-    """
-    month = month_index(F.col("payment_date"))
-    so_far = Window.partitionBy("cohort").orderBy("months_since")
-    return (
-        payments.withColumn("cohort", F.min(month).over(Window.partitionBy("customer_id")))
-        .groupBy("cohort", (month - F.col("cohort")).alias("months_since"))
-        .agg(
-            F.count_if(F.col("payment_number") == 1).alias("newcomers"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast(_MONEY).alias("revenue"),
-        )
-        .withColumn("cohort_size", F.sum("newcomers").over(so_far))
-        .withColumn("revenue_to_date", F.sum("revenue").over(so_far))
-        .select(
-            month_start(F.col("cohort")).alias("cohort_month"),
-            "months_since",
-            "cohort_size",
-            "revenue",
-            ratio(F.col("revenue_to_date"), F.col("cohort_size"), 2).alias("value_per_customer"),
+            F.add_months(start, F.col("payment") * cycle).alias("next_due"),
         )
     )
 

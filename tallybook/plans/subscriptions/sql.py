@@ -259,10 +259,11 @@ REVENUE_MOVEMENTS = f"""
     FROM compared GROUP BY ALL
 """
 
-BILLING_SCHEDULE = f"""
+_PAYMENTS = f"""
     SELECT customer_id, payment_date, plan_id, price AS amount,
         row_number() OVER (PARTITION BY customer_id ORDER BY payment_date)::INTEGER
-            AS payment_number
+            AS payment_number,
+        (start_date + to_months(months + if(plan_id = 3, 12, 1)))::DATE AS next_due
     FROM (
         SELECT *, (start_date + to_months(months))::DATE AS payment_date
         FROM (
@@ -275,20 +276,47 @@ BILLING_SCHEDULE = f"""
     WHERE payment_date <= DATE '2021-06-30' AND (next_date IS NULL OR payment_date < next_date)
 """
 
-COHORT_REVENUE = f"""
-    SELECT cohort_month, months_since, cohort_size, revenue,
-        {rounded("100 * revenue_to_date", "100 * cohort_size", 2)} AS value_per_customer
+BILLING_SCHEDULE = f"SELECT * EXCLUDE (next_due) FROM ({_PAYMENTS})"
+
+REVENUE_RECOGNITION = f"""
+    SELECT plan_id, end_of_month, billed,
+        (lag(deferred, 1, 0) OVER (PARTITION BY plan_id ORDER BY end_of_month) + billed - deferred)
+            ::DECIMAL(20, 2) AS earned,
+        deferred
     FROM (
-        SELECT date_trunc('month', first_payment)::DATE AS cohort_month,
-            date_diff('month', first_payment, payment_date)::INTEGER AS months_since,
-            coalesce(sum(amount), 0)::DECIMAL(20, 2) AS revenue,
-            sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS revenue_to_date,
-            max(count(DISTINCT customer_id)) OVER (PARTITION BY cohort_month) AS cohort_size
+        SELECT plan_id, end_of_month,
+            (0.01 * sum(if(last_day(payment_date) = end_of_month, cents, 0)))::DECIMAL(20, 2)
+                AS billed,
+            (0.01 * sum(cents - floor(
+                cents * (least(end_of_month + 1, next_due) - payment_date) / (next_due - payment_date)
+            )::BIGINT))::DECIMAL(20, 2) AS deferred
         FROM (
-            SELECT *, min(payment_date) OVER (PARTITION BY customer_id) AS first_payment
-            FROM ({BILLING_SCHEDULE})
+            SELECT *, (100 * coalesce(amount, 0))::BIGINT AS cents,
+                {month_ends("payment_date")} AS end_of_month
+            FROM ({_PAYMENTS})
         )
-        GROUP BY 1, 2
+        GROUP BY ALL
+    )
+"""
+
+COHORT_REVENUE = f"""
+    WITH payments AS (
+        SELECT *, date_trunc('month', min(payment_date) OVER (PARTITION BY customer_id))::DATE
+            AS cohort_month
+        FROM ({BILLING_SCHEDULE})
+    ), months AS (
+        SELECT *, {month_ends("cohort_month")} AS end_of_month
+        FROM (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM payments GROUP BY 1)
+    )
+    SELECT cohort_month, date_diff('month', cohort_month, end_of_month)::INTEGER AS months_since,
+        cohort_size, revenue,
+        {rounded("100 * revenue_to_date", "100 * cohort_size", 2)} AS value_per_customer
+    FROM (
+        SELECT cohort_month, end_of_month, cohort_size,
+            coalesce(sum(amount) FILTER (last_day(payment_date) = end_of_month), 0)::DECIMAL(20, 2)
+                AS revenue,
+            coalesce(sum(amount) FILTER (payment_date <= end_of_month), 0) AS revenue_to_date
+        FROM months JOIN payments USING (cohort_month) GROUP BY ALL
     )
 """
 

@@ -52,6 +52,57 @@ class TestSubscriptions:
         ]
         assert_rows(revenue.billing_schedule(log, plans, MID_APRIL), expected)
 
+    def test_payments_are_earned_by_the_day_in_whole_cents(self, log, plans):
+        expected = [
+            (1, JANUARY, "10", "0.34", "9.66"),
+            (1, FEBRUARY, "20", "19.98", "9.68"),
+            (1, MARCH, "20", "20.01", "9.67"),
+            (2, JANUARY, "20", "17.41", "2.59"),
+            (2, FEBRUARY, "20", "19.83", "2.76"),
+            (2, MARCH, "0", "2.76", "0"),
+            (3, MARCH, "200", "14.79", "185.21"),
+        ]
+        result = revenue.revenue_recognition(log, plans, MID_APRIL)
+        assert_rows(result, [(*row[:2], *map(Decimal, row[2:])) for row in expected])
+
+    def test_a_plan_that_nobody_pays_for_any_more_still_has_its_months(self, spark, plans):
+        log = frame(spark, schemas.SUBSCRIPTIONS.schema, [(1, 1, "2020-01-01"), (1, 4, JANUARY)])
+        expected = [(1, JANUARY, 10, 10, 0), (1, FEBRUARY, 0, 0, 0), (1, MARCH, 0, 0, 0)]
+        assert_rows(revenue.revenue_recognition(log, plans, MID_APRIL), expected)
+
+    def test_a_cohort_of_annual_payers_has_a_row_for_every_month(self, spark, plans):
+        rows = [(1, 3, "2020-01-05"), (1, 3, "2020-01-05"), (2, 3, JANUARY), (2, 4, MARCH), (3, 3)]
+        payments = revenue.billing_schedule(frame(spark, schemas.SUBSCRIPTIONS.schema, rows), plans)
+        expected = [
+            (day("2020-01-01"), month, 2, {0: 400, 12: 200}.get(month, 0), 200 + month // 12 * 100)
+            for month in range(18)
+        ]
+        assert_rows(revenue.cohort_revenue(payments), expected)
+
+    def test_the_monthly_mix_carries_plans_forward_and_keeps_unknown_ones(self, log, plans):
+        expected = [
+            (JANUARY, 1, "basic", 1, 50.0),
+            (JANUARY, 2, "pro", 1, 50.0),
+            (FEBRUARY, 1, "basic", 2, 66.7),
+            (FEBRUARY, 2, "pro", 1, 33.3),
+            (MARCH, 1, "basic", 1, 33.3),
+            (MARCH, 3, "annual", 1, 33.3),
+            (MARCH, 4, None, 1, 33.3),
+        ]
+        assert_rows(retention.plan_mix_by_month(log.union(log), plans, MID_APRIL), expected)
+
+    def test_transitions_count_moves_and_the_customers_who_make_them(self, spark, log):
+        twice = [(4, plan, f"2020-05-0{n}") for plan, n in [(1, 1), (4, 2), (1, 3), (4, 6), (None, 7)]]
+        expected = [
+            (0, 1, 1, 1, 100.0, 7.0),
+            (2, 3, 1, 1, 100.0, 60.0),
+            (1, 4, 3, 2, 100.0, 11.3),
+            (4, 1, 1, 1, 50.0, 1.0),
+            (4, 2, 1, 1, 50.0, 49.0),
+        ]
+        both = log.union(frame(spark, schemas.SUBSCRIPTIONS.schema, twice))
+        assert_rows(journeys.plan_transitions(both), expected)
+
     def test_movements_add_up_to_the_change_in_revenue(self, log, plans):
         expected = [
             (JANUARY, 360, 0, 0, 0, 360),
