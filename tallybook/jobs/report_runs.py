@@ -4,14 +4,16 @@ A run checks its sources before it writes anything, stores each report whole und
 returns a summary to reconcile against. Running again rebuilds and replaces every report. Running
 again with the same ``run_id`` keeps those that are finished and builds only the rest.
 
-The sources are not cached. Each report scans just its own few columns with its own filters, which
-costs less than keeping a copy of a table that does not fit in memory.
+Reports that would shuffle a source by customer in the same way share one staged aggregate. The
+others scan just their own few columns with their own filters, which costs less than a cached copy.
 """
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from tallybook.plans.nodes import assignments
 from tallybook.plans.sales import reports as sales
 from tallybook.plans.subscriptions import lifecycle
 from tallybook.sources.files import child
-from tallybook.sources.readers import read_tables, require_tables
+from tallybook.sources.readers import read_tables
 from tallybook.sources.schemas import (
     CLEAN_WEEKLY_SALES,
     CUSTOMER_NODES,
@@ -34,10 +36,13 @@ from tallybook.sources.schemas import (
     SUBSCRIPTIONS,
     TRANSACTIONS,
 )
+from tallybook.sources.scratch import stage
 from tallybook.sources.writers import is_published, publish
 
 # Reports are written side by side, so that one's last few tasks do not leave the cluster idle.
-_CONCURRENT_REPORTS = 6
+_CONCURRENT_REPORTS = 8
+
+_Shared = TypeVar("_Shared")
 
 
 def run_subscription_reports(
@@ -48,16 +53,17 @@ def run_subscription_reports(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Store the thirteen subscription reports, and return their :func:`summarise_reports`."""
-    require_tables(spark, source_dir, SUBSCRIPTIONS, PLANS)
     log, plans = read_tables(spark, source_dir, SUBSCRIPTIONS, PLANS)
+    openings = _once(lambda: lifecycle.Openings(stage(lifecycle.Openings.of(log, plans).rows)))
+    churn = _once(lambda: stage(lifecycle.churn_rate(log)))
     reports = {
         "sub_customer_journey": lambda: lifecycle.customer_journey(log, plans),
-        "sub_customer_count": lambda: lifecycle.customer_count(log),
+        "sub_customer_count": lambda: churn().select("customer_count"),
         "sub_trial_starts_by_month": lambda: lifecycle.trial_starts_by_month(log),
         "sub_plan_events_after_year": lambda: lifecycle.plan_events_after_year(log, plans, year),
-        "sub_churn_rate": lambda: lifecycle.churn_rate(log),
-        "sub_churn_after_trial": lambda: lifecycle.churn_after_trial(log, plans),
-        "sub_post_trial_plan_mix": lambda: lifecycle.post_trial_plan_mix(log, plans),
+        "sub_churn_rate": churn,
+        "sub_churn_after_trial": lambda: openings().churn_after_trial(),
+        "sub_post_trial_plan_mix": lambda: openings().post_trial_plan_mix(),
         "sub_plan_mix_as_of": lambda: lifecycle.plan_mix_as_of(log, plans, date(year, 12, 31)),
         "sub_annual_starts_in_year": lambda: lifecycle.annual_starts_in_year(log, plans, year),
         "sub_monthly_to_annual_upgrades": lambda: lifecycle.monthly_to_annual_upgrades(log, year),
@@ -73,15 +79,16 @@ def run_node_ledger_reports(
 ) -> DataFrame:
     """Store the five node and five ledger reports, and return their :func:`summarise_reports`."""
     tables = (CUSTOMER_NODES, REGIONS, TRANSACTIONS)
-    require_tables(spark, source_dir, *tables)
     nodes, regions, transactions = read_tables(spark, source_dir, *tables)
+    months = _once(lambda: ledger.AccountMonths(stage(ledger.AccountMonths.of(transactions).rows)))
+    in_use = _once(lambda: stage(nodes.select("region_id", "node_id").distinct()))
     reports = {
-        "txn_monthly_closing_balance": lambda: ledger.monthly_closing_balance(transactions),
+        "txn_monthly_closing_balance": lambda: months().closing_balances(),
         "txn_totals_by_type": lambda: ledger.totals_by_type(transactions),
-        "txn_avg_deposit_profile": lambda: ledger.avg_deposit_profile(transactions),
-        "txn_monthly_active_customers": lambda: ledger.monthly_active_customers(transactions),
-        "node_count": lambda: assignments.node_count(nodes),
-        "node_count_by_region": lambda: assignments.node_count_by_region(nodes, regions),
+        "txn_avg_deposit_profile": lambda: months().deposit_profile(),
+        "txn_monthly_active_customers": lambda: months().active_customers(),
+        "node_count": lambda: assignments.node_count(in_use()),
+        "node_count_by_region": lambda: assignments.node_count_by_region(in_use(), regions),
         "node_customers_by_region": lambda: assignments.customers_by_region(nodes, regions),
         "node_avg_dwell_days": lambda: assignments.avg_dwell_days(nodes),
         "node_dwell_percentiles": lambda: assignments.dwell_percentiles(nodes, regions),
@@ -144,6 +151,17 @@ def _control_figures(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _once(build: Callable[[], _Shared]) -> Callable[[], _Shared]:
+    """Build something when the first report asks for it, while any others that need it wait."""
+    lock, built = Lock(), cache(build)
+
+    def get() -> _Shared:
+        with lock:
+            return built()
+
+    return get
+
+
 def _store(
     spark: SparkSession,
     reports: Mapping[str, Callable[[], DataFrame]],

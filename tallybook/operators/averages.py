@@ -24,10 +24,17 @@ def mean_of_group_means(
     group without values has no mean. ``mean_rows`` is the mean number of rows, as a whole number.
     """
     groups = df.groupBy(*keys).agg(
-        decimal_ratio(F.sum(value), F.count(value), group_places).alias("_mean"),
-        F.count("*").alias("_rows"),
+        F.sum(value).alias("_total"), F.count(value).alias("_values"), F.count("*").alias("_rows")
     )
-    return groups.agg(
+    return typical_group(groups, "_total", "_values", "_rows", places, group_places)
+
+
+def typical_group(
+    groups: DataFrame, total: str, values: str, rows: str, places: int = 2, group_places: int = 4
+) -> DataFrame:
+    """:func:`mean_of_group_means`, given each group's total and its numbers of values and rows."""
+    means = groups.withColumn("_mean", decimal_ratio(F.col(total), F.col(values), group_places))
+    return means.agg(
         ratio(F.sum("_mean"), F.count("_mean"), places).alias("mean_value"),
-        ratio(F.sum("_rows"), F.count("*"), 0).alias("mean_rows"),
+        ratio(F.sum(rows), F.count("*"), 0).alias("mean_rows"),
     )

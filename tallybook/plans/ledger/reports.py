@@ -1,11 +1,13 @@
 """The standard ledger reports. They take the rows as they stand, repeats and nulls included."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import ratio, wide
-from tallybook.operators.averages import mean_of_group_means
-from tallybook.operators.periods import period_activity, period_closing_balance, period_over_period
+from tallybook.operators.averages import typical_group
+from tallybook.operators.periods import period_over_period
 from tallybook.operators.ranks import rank_percentiles
 from tallybook.operators.shares import share_of_total
 from tallybook.plans.ledger.entries import DEPOSIT, signed_amount
@@ -18,12 +20,59 @@ def totals_by_type(transactions: DataFrame) -> DataFrame:
     )
 
 
+class AccountMonths(NamedTuple):
+    """The ledger reduced to one row per account and month, which is all that three reports need.
+
+    A job that wants several of them stages ``rows`` once. Otherwise Spark computes only the columns
+    of the report that is asked for.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, transactions: DataFrame, credit: str = DEPOSIT) -> Self:
+        """Reduce a ledger. A transaction without a type is counted neither as credit nor as debit."""
+        is_credit = F.col("txn_type") == credit
+        credited = F.when(is_credit, F.col("txn_amount"))
+        months = transactions.groupBy("customer_id", F.last_day("txn_date").alias("month_end"))
+        return cls(
+            months.agg(
+                F.count_if(is_credit).alias("credits"),
+                F.count_if(~is_credit).alias("debits"),
+                F.count(credited).alias("credit_amounts"),
+                F.sum(credited).alias("credited"),
+                F.sum(signed_amount(credit)).alias("net"),
+            )
+        )
+
+    def deposit_profile(self) -> DataFrame:
+        """See :func:`avg_deposit_profile`."""
+        figures = ("credited", "credit_amounts", "credits")
+        totals = [F.sum(name).alias(name) for name in figures]
+        depositors = self.rows.where(F.col("credits") > 0).groupBy("customer_id").agg(*totals)
+        return typical_group(depositors, *figures).toDF("avg_deposit_amount", "avg_transactions")
+
+    def active_customers(self, min_credits: int = 2, exact_debits: int = 1) -> DataFrame:
+        """See :func:`monthly_active_customers`."""
+        return (
+            self.rows.where((F.col("credits") >= min_credits) & (F.col("debits") == exact_debits))
+            .groupBy("month_end")
+            .agg(F.count("customer_id").alias("customers"))
+            .select(month_label(F.col("month_end")).alias("month"), "customers")
+        )
+
+    def closing_balances(self) -> DataFrame:
+        """See :func:`monthly_closing_balance`."""
+        so_far = Window.partitionBy("customer_id").orderBy("month_end")
+        balances = self.rows.select("customer_id", "month_end", F.sum("net").over(so_far))
+        return balances.toDF("customer_id", "end_of_month", "closing_balance")
+
+
 def avg_deposit_profile(transactions: DataFrame, credit: str = DEPOSIT) -> DataFrame:
     """The typical depositor's mean deposit and number of deposits, each depositor counting once."""
-    deposits = transactions.where(F.col("txn_type") == credit)
-    return mean_of_group_means(deposits, ["customer_id"], "txn_amount").withColumnsRenamed(
-        {"mean_value": "avg_deposit_amount", "mean_rows": "avg_transactions"}
-    )
+    # The dates play no part, and without them each depositor is reduced to one row at once.
+    undated = transactions.withColumn("txn_date", F.lit(None).cast("date"))
+    return AccountMonths.of(undated.where(F.col("txn_type") == credit), credit).deposit_profile()
 
 
 def monthly_active_customers(
@@ -33,10 +82,7 @@ def monthly_active_customers(
 
     A transaction without a type counts as neither.
     """
-    counters = {"credits": F.col("txn_type") == credit, "debits": F.col("txn_type") != credit}
-    rule = (F.col("credits") >= min_credits) & (F.col("debits") == exact_debits)
-    active = period_activity(transactions, "customer_id", "txn_date", counters, rule)
-    return active.withColumnRenamed("entities", "customers")
+    return AccountMonths.of(transactions, credit).active_customers(min_credits, exact_debits)
 
 
 def monthly_closing_balance(transactions: DataFrame, credit: str = DEPOSIT) -> DataFrame:
@@ -44,7 +90,7 @@ def monthly_closing_balance(transactions: DataFrame, credit: str = DEPOSIT) -> D
 
     Rows without a customer form one account. Undated rows form a month before all others.
     """
-    return period_closing_balance(transactions, ["customer_id"], "txn_date", signed_amount(credit))
+    return AccountMonths.of(transactions, credit).closing_balances()
 
 
 def successive_balances(balances: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ are in order of ``start_date`` and then ``plan_id``, nulls first.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,18 +67,41 @@ def churn_rate(subscriptions: DataFrame, churn_id: int = codes.CHURN) -> DataFra
     )
 
 
+class Openings(NamedTuple):
+    """Each customer's first two plans, known ones first. A job may stage ``rows`` to share them."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, subscriptions: DataFrame, plans: DataFrame) -> Self:
+        """Unknown plans sort last instead of being dropped, because their customers still count."""
+        order = [F.desc_nulls_last("is_known"), "start_date", "plan_id"]
+        leading = first_events(_with_plan_names(subscriptions, plans), ["customer_id"], order, 2)
+        return cls(leading.select("customer_id", "position", "plan_name", "is_known"))
+
+    def churn_after_trial(self, churn_name: str = codes.CHURN_NAME) -> DataFrame:
+        """See :func:`churn_after_trial`."""
+        left_at_once = (F.col("position") == 2) & (F.col("plan_name") == churn_name)
+        return entity_share(self.rows, "customer_id", left_at_once, places=0).select(
+            F.col("entities").alias("churned_after_trial_customers"),
+            F.col("percent").alias("percent_churn_after_trial"),
+        )
+
+    def post_trial_plan_mix(self) -> DataFrame:
+        """See :func:`post_trial_plan_mix`."""
+        known = self.rows.where("is_known")
+        return entity_share(known, "customer_id", F.col("position") == 2, by=["plan_name"]).select(
+            "plan_name",
+            F.col("entities").alias("customer_count"),
+            F.col("percent").alias("customer_percent"),
+        )
+
+
 def churn_after_trial(
     subscriptions: DataFrame, plans: DataFrame, churn_name: str = codes.CHURN_NAME
 ) -> DataFrame:
     """The customers whose second known plan is churn, and their percentage of all customers."""
-    # Unknown plans sort last instead of being dropped, because their customers count in the total.
-    order = [F.desc_nulls_last("is_known"), "start_date", "plan_id"]
-    openings = first_events(_with_plan_names(subscriptions, plans), ["customer_id"], order, 2)
-    left_at_once = (F.col("position") == 2) & (F.col("plan_name") == churn_name)
-    return entity_share(openings, "customer_id", left_at_once, places=0).select(
-        F.col("entities").alias("churned_after_trial_customers"),
-        F.col("percent").alias("percent_churn_after_trial"),
-    )
+    return Openings.of(subscriptions, plans).churn_after_trial(churn_name)
 
 
 def post_trial_plan_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -85,13 +109,7 @@ def post_trial_plan_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame
 
     Percentages are of all customers with a known plan, so they may total less than 100.
     """
-    known = join_lookup(subscriptions, plans, "plan_id")
-    openings = first_events(known, ["customer_id"], ["start_date", "plan_id"], 2)
-    return entity_share(openings, "customer_id", F.col("position") == 2, by=["plan_name"]).select(
-        "plan_name",
-        F.col("entities").alias("customer_count"),
-        F.col("percent").alias("customer_percent"),
-    )
+    return Openings.of(subscriptions, plans).post_trial_plan_mix()
 
 
 def plan_mix_as_of(subscriptions: DataFrame, plans: DataFrame, as_of: date = YEAR_END) -> DataFrame:

@@ -22,13 +22,14 @@ def table_path(source_dir: str, table: SourceTable) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: SourceTable) -> DataFrame:
-    """Scan a source table. Spark reads a missing column as null; see :func:`require_tables`."""
-    return spark.read.schema(table.schema).parquet(table_path(source_dir, table))
+    """Scan a source table, or raise :class:`SourceError` if it does not match its schema."""
+    return read_tables(spark, source_dir, table)[0]
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> list[DataFrame]:
-    """Scan several source tables."""
-    return [read_table(spark, source_dir, table) for table in tables]
+    """Scan several source tables. They are checked first, as Spark reads missing columns as null."""
+    require_tables(spark, source_dir, *tables)
+    return [spark.read.schema(t.schema).parquet(table_path(source_dir, t)) for t in tables]
 
 
 def read_stream(
