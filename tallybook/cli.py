@@ -4,16 +4,18 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tallybook.catalog import all_queries
-from tallybook.jobs import loads, merged_tables, report_runs
+from tallybook.jobs import loads, merged_tables, report_runs, year_end
 from tallybook.plans.defaults import REPORT_YEAR
 from tallybook.session import build_session
 from tallybook.sources import schemas
 from tallybook.sources.csv_files import write_csv
-from tallybook.sources.readers import SourceError, read_table, require_tables
+from tallybook.sources.incremental import BatchError
+from tallybook.sources.readers import SourceError, read_table
 from tallybook.sources.writers import create_table, publish
 from tallybook.streaming import streams
 
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(), args)
-    except (SourceError, FileExistsError) as error:
+    except (SourceError, BatchError, year_end.ReconciliationError, FileExistsError) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -92,13 +94,25 @@ def _screen_transactions(spark: SparkSession, args: Namespace) -> None:
     loads.screen_transactions(spark, args.source, args.output).groupBy("status").count().show()
 
 
+def _repair_stays(spark: SparkSession, args: Namespace) -> None:
+    """Store each customer's history of nodes without gaps or overlaps, and quarantine bad rows."""
+    print(f"Stored {loads.repair_stays(spark, args.source, args.output).count()} periods")
+
+
+def _close_year(spark: SparkSession, args: Namespace) -> None:
+    """Archive a year's transactions, and store the live ledger with the balances brought forward."""
+    live = year_end.close_ledger_year(spark, args.source, args.output, date(args.year, 12, 31))
+    live.groupBy("entry_kind").count().show()
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge all rows in the source folder into a stored table, as one numbered batch."""
     table_class, source = _MERGED_TABLES[args.table]
     if streams.has_stream(spark, args.output):
         raise FileExistsError(f"A stream keeps {args.output}; add the rows to its source instead")
-    require_tables(spark, args.source, source)
-    table_class(spark, args.output).merge(args.batch, read_table(spark, args.source, source))
+    rows = read_table(spark, args.source, source)
+    merged = table_class(spark, args.output).merge(args.batch, rows)
+    print(f"Merged batch {args.batch}" if merged else f"Skipped batch {args.batch}: already merged")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
     add("ingest-sales", _ingest_sales)
     add("screen-transactions", _screen_transactions)
+    add("repair-stays", _repair_stays)
+    close = add("close-year", _close_year)
+    close.add_argument("--year", type=int, default=REPORT_YEAR, help="last year to archive")
 
     merge = add("merge", _merge)
     merge.add_argument("table", choices=_MERGED_TABLES)

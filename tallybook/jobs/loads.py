@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans.ledger.validation import validate_transactions
+from tallybook.plans.nodes.timeline import repaired_timeline, unusable_rows
 from tallybook.plans.sales.cleansing import clean_weekly_sales
 from tallybook.plans.sales.validation import validate_deliveries
 from tallybook.sources.csv_files import read_csv
 from tallybook.sources.files import child
 from tallybook.sources.quarantine import publish_with_quarantine
-from tallybook.sources.readers import read_table, require_tables
+from tallybook.sources.readers import read_table, read_tables
 from tallybook.sources.schemas import (
     CLEAN_WEEKLY_SALES,
     CUSTOMER_NODES,
@@ -18,7 +19,7 @@ from tallybook.sources.schemas import (
     TRANSACTIONS,
     WEEKLY_SALES,
 )
-from tallybook.sources.writers import publish
+from tallybook.sources.writers import publish, publishing
 
 
 def build_clean_sales(
@@ -36,7 +37,6 @@ def build_clean_sales(
     An existing table is an error unless ``replace`` is set. With ``strict``, an unreadable date
     fails the job and nothing is stored.
     """
-    require_tables(spark, source_dir, WEEKLY_SALES)
     clean = clean_weekly_sales(read_table(spark, source_dir, WEEKLY_SALES), strict)
     path = child(output_dir, CLEAN_WEEKLY_SALES.name)
     return publish(clean, path, replace=replace, partition_by=partition_by, run_id=run_id)
@@ -56,7 +56,18 @@ def screen_transactions(spark: SparkSession, source_dir: str, output_dir: str) -
 
     ``output_dir`` must be new. Returns every transaction with its ``status``.
     """
-    require_tables(spark, source_dir, TRANSACTIONS, CUSTOMER_NODES)
-    transactions = read_table(spark, source_dir, TRANSACTIONS)
-    nodes = read_table(spark, source_dir, CUSTOMER_NODES)
+    transactions, nodes = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMER_NODES)
     return publish_with_quarantine(validate_transactions(transactions, nodes), output_dir)
+
+
+def repair_stays(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Store the repaired node assignments as ``history``, and the unusable rows as ``quarantine``.
+
+    ``output_dir`` must be new, and both tables appear in it together. Returns the history.
+    """
+    nodes = read_table(spark, source_dir, CUSTOMER_NODES)
+    with publishing(spark, output_dir) as pending:
+        history = repaired_timeline(nodes)
+        history.write.parquet(child(pending, "history"))
+        unusable_rows(nodes).write.parquet(child(pending, "quarantine"))
+    return spark.read.schema(history.schema).parquet(child(output_dir, "history"))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.jobs import loads, report_runs
+from tallybook.jobs import loads, report_runs, year_end
 from tallybook.jobs.merged_tables import (
     ClosingBalances,
     LatestSales,
@@ -56,6 +56,17 @@ def screened_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.screen_transactions(spark, source_dir, child(scratch_folder(spark), "screened"))
 
 
+def repaired_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's periods on one node or on none, as read back from the repaired history."""
+    return loads.repair_stays(spark, source_dir, child(scratch_folder(spark), "repaired"))
+
+
+def closed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live ledger after the year's transactions are archived and their balances brought forward."""
+    output_dir = child(scratch_folder(spark), "ledger")
+    return year_end.close_ledger_year(spark, source_dir, output_dir).drop("loaded_at")
+
+
 def restated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest weekly figures, and how the loads since the year's close changed each."""
     table = LatestSales(spark, scratch_folder(spark))

@@ -126,3 +126,46 @@ PLAN_HISTORY = f"""
         coalesce(next_date - 1, DATE '9999-12-31') AS valid_to, plan_id
     FROM {subs.PLAN_CHANGES}
 """
+
+CLOSED_LEDGER = f"""
+    WITH marked AS (
+        SELECT *, coalesce(customer_id IS NOT NULL AND txn_date <= DATE '2020-12-31', false) AS closed
+        FROM {ledger.SIGNED_ROWS}
+    )
+    SELECT customer_id, txn_date, txn_type, txn_amount, 'transaction' AS entry_kind,
+        1::BIGINT AS source_rows
+    FROM marked WHERE NOT closed
+    UNION ALL
+    SELECT customer_id, DATE '2020-12-31', 'deposit', sum(signed_amount)::BIGINT, 'brought_forward',
+        count(*)
+    FROM marked WHERE closed GROUP BY customer_id
+"""
+
+REPAIRED_STAYS = f"""
+    WITH kept AS (
+        SELECT * EXCLUDE (end_date), min(end_date) AS end_date FROM {nodes.STAYS} GROUP BY ALL
+    ), stretches AS (
+        SELECT *, lead(first_day) OVER (PARTITION BY customer_id ORDER BY first_day) - 1 AS final_day
+        FROM (
+            SELECT customer_id, start_date AS first_day FROM kept
+            UNION SELECT customer_id, end_date + 1 FROM kept
+        )
+        QUALIFY final_day IS NOT NULL
+    ), held AS (
+        SELECT stretches.*, region_id, node_id
+        FROM stretches LEFT JOIN kept
+            ON kept.customer_id = stretches.customer_id AND first_day BETWEEN start_date AND end_date
+        QUALIFY row_number() OVER (
+            PARTITION BY stretches.customer_id, first_day
+            ORDER BY start_date DESC, region_id DESC, node_id DESC
+        ) = 1
+    )
+    SELECT customer_id, min(first_day) AS valid_from, max(final_day) AS valid_to, region_id, node_id
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY first_day)
+            - row_number() OVER (PARTITION BY customer_id, region_id, node_id ORDER BY first_day)
+            AS run
+        FROM held
+    )
+    GROUP BY customer_id, region_id, node_id, run
+"""

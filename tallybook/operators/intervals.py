@@ -101,7 +101,7 @@ def join_covering_interval(
     number of intervals to look at, however many its key has.
 
     All days after ``horizon`` share one bucket, so that open intervals are not cut into endless
-    pieces. It affects speed only, and is best set near the newest point.
+    pieces. It affects speed only; :func:`late_day` finds a good one.
     """
 
     def bucket(day: Column) -> Column:
@@ -132,6 +132,13 @@ def join_covering_interval(
     )
 
 
+def late_day(df: DataFrame, column: str) -> date:
+    """The day by which all but a thousandth of the dates have passed, so none far out decides it."""
+    days = df.groupBy(F.unix_date(column).alias("day")).count()
+    late = F.percentile("day", 0.999, F.col("count")).cast("int")
+    return days.agg(F.date_from_unix_date(F.coalesce(late, F.lit(0)))).first()[0]
+
+
 def _with_covered_until(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Each different interval with the latest end of its key's earlier ones.
 

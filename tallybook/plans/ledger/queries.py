@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.plans.ledger import activity, anomalies, balances, reports, segments
+from tallybook.plans.ledger import activity, aging, anomalies, balances, reports, segments
 from tallybook.sources.readers import read_table
 from tallybook.sources.schemas import TRANSACTIONS
 
@@ -106,3 +106,8 @@ def debit_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer months ranked by how unusual they are, for fraud review."""
     return anomalies.anomaly_scores(read_table(spark, source_dir, TRANSACTIONS))
+
+
+def funds_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the money in each account came and when it left, first in, first out."""
+    return aging.funds_aging(read_table(spark, source_dir, TRANSACTIONS))

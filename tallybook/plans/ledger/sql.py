@@ -207,3 +207,23 @@ DORMANT_ACCOUNTS = f"""
     FROM {COMPLETE_ENTRIES} WHERE txn_date <= DATE '2021-06-30'
     GROUP BY customer_id HAVING silent_days >= 90
 """
+
+FUNDS_AGING = f"""
+    WITH days AS (
+        SELECT customer_id, signed_amount > 0 AS incoming, txn_date, sum(abs(signed_amount)) AS cents
+        FROM {COMPLETE_ENTRIES} WHERE signed_amount <> 0 GROUP BY ALL
+        UNION ALL
+        SELECT customer_id, sum(signed_amount) < 0, NULL, abs(sum(signed_amount))
+        FROM {COMPLETE_ENTRIES} GROUP BY customer_id
+    ), lots AS (
+        SELECT *, sum(cents) OVER (PARTITION BY customer_id, incoming ORDER BY txn_date NULLS LAST)
+            AS through
+        FROM days
+    )
+    SELECT customer_id, i.txn_date AS in_date, o.txn_date AS out_date,
+        (least(i.through, o.through) - greatest(i.through - i.cents, o.through - o.cents))::BIGINT
+            AS amount,
+        (out_date - in_date)::INTEGER AS days_held
+    FROM lots AS i JOIN lots AS o USING (customer_id)
+    WHERE i.incoming AND NOT o.incoming AND amount > 0
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.plans.nodes import assignments, capacity, stays, traffic
+from tallybook.plans.nodes import assignments, capacity, rebalancing, stays, traffic
 from tallybook.sources.readers import read_table, read_tables
 from tallybook.sources.schemas import CUSTOMER_NODES, REGIONS, TRANSACTIONS
 
@@ -91,3 +91,8 @@ def transaction_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def region_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """The money held and overdrawn in each region at every month end."""
     return traffic.region_balances(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMER_NODES))
+
+
+def rebalance_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fewest moves of customers that even out the nodes of each region."""
+    return rebalancing.rebalance_plan(read_table(spark, source_dir, CUSTOMER_NODES))

@@ -11,20 +11,17 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import sum_where
 from tallybook.functions.dates import month_end, month_index
-from tallybook.operators.intervals import join_covering_interval
+from tallybook.operators.intervals import join_covering_interval, late_day
 from tallybook.plans.defaults import REPORT_DATE
 from tallybook.plans.ledger.balances import month_end_balances
 from tallybook.plans.ledger.entries import daily_activity
 from tallybook.plans.nodes.stays import NODE, valid_stays
 
 
-def transaction_volume(
-    transactions: DataFrame, nodes: DataFrame, horizon: date = REPORT_DATE
-) -> DataFrame:
+def transaction_volume(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node and month, the transactions of the customers it held on the day of each.
 
-    Every complete transaction counts exactly once. ``horizon`` affects speed only, and is best
-    set near the newest transaction.
+    Every complete transaction counts exactly once.
     """
     placed = join_covering_interval(
         points=daily_activity(transactions),
@@ -34,7 +31,7 @@ def transaction_volume(
         start="start_date",
         end="end_date",
         labels=NODE,
-        horizon=horizon,
+        horizon=late_day(transactions, "txn_date"),
     )
     return placed.groupBy(*NODE, F.last_day("txn_date").alias("end_of_month")).agg(
         *[F.sum(name).alias(name) for name in ("transaction_count", "deposits", "debits")]

@@ -65,6 +65,22 @@ def test_a_stored_table_takes_the_same_rows_only_once(spark, untidy_dir, tmp_pat
     assert_matches_sql(balances, MONTHLY_CLOSING_BALANCE, untidy_dir)
 
 
+def test_a_merge_reports_a_skip_and_refuses_a_repeat(untidy_dir, tmp_path, capsys):
+    merge = ("merge", "closing-balances", "--source", untidy_dir, "--output", tmp_path, "--batch")
+    assert [run(*merge, batch_id) for batch_id in (0, 0, 1)] == [0, 0, 1]
+    printed = capsys.readouterr()
+    assert "Skipped batch 0" in printed.out and "already has these rows" in printed.err
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [("close-year", {"archive", "live"}), ("repair-stays", {"history", "quarantine"})],
+)
+def test_a_job_stores_its_tables_together(untidy_dir, tmp_path, command, tables):
+    assert run(command, "--source", untidy_dir, "--output", tmp_path / "out") == 0
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == tables
+
+
 @pytest.mark.parametrize(("first", "second"), [TABLE_WRITERS, TABLE_WRITERS[::-1]])
 def test_a_stream_and_a_batch_job_cannot_share_a_table(untidy_dir, tmp_path, first, second):
     table = ("closing-balances", "--source", untidy_dir, "--output", tmp_path)

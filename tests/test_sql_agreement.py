@@ -5,7 +5,9 @@ import importlib
 import pytest
 
 from tallybook.catalog import Query, all_queries
+from tallybook.sources.readers import SourceError
 from tests.comparison import assert_matches_sql
+from tests.tables import SOURCE_TABLES, write_source
 
 QUERIES = all_queries()
 
@@ -44,6 +46,14 @@ def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
+def test_every_query_refuses_tables_that_lack_a_column(spark, tmp_path):
+    for table in SOURCE_TABLES:
+        write_source(tmp_path, table._replace(schema=f"renamed_{table.schema}"), [])
+    for query in QUERIES.values():
+        with pytest.raises(SourceError, match="is missing"):
+            query(spark, str(tmp_path))
+
+
 def test_only_estimates_samples_and_models_lack_sql():
     assert sorted(WITHOUT_SQL) == [
         "ledger.anomaly_scores",
@@ -51,6 +61,7 @@ def test_only_estimates_samples_and_models_lack_sql():
         "ledger.customer_clusters",
         "nodes.approx_stay_percentiles",
         "nodes.long_run_load",
+        "nodes.rebalance_plan",
         "sales.weekly_forecast",
         "subscriptions.churn_predictions",
         "subscriptions.journey_sample",
