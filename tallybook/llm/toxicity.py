@@ -3,7 +3,7 @@
 Texts are restored by :mod:`tallybook.llm.deobfuscation`. Their words and word beginnings are the
 *terms* of a noisy-OR model: each different term has its own chance of making a text toxic. Nearly
 all chances are zero, so a single insult counts in a text of any length, and a long harmless text
-gathers no suspicion.
+gathers no suspicion. Dwelling on a word is a term of its own, for words that are harmless in passing.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,15 +24,18 @@ from tallybook.sources.scratch import stage
 
 DEFAULT_BOUND = SampleBound(documents=20_000, text_bytes=64 << 20)
 
-_PREFIX_BYTES = (4, 5, 6)
+_PREFIX_BYTES = range(4, 11)
+
+# A text dwells on a word or beginning that recurs in it, at least once in this many words.
+_DWELLING_WORDS = 400
 
 # A term is considered if it is in this many toxic texts, and that is this many standard deviations
 # more than chance would give it.
 _MIN_TOXIC_TEXTS = 3
-_MIN_DEVIATIONS = 3.0
+_MIN_DEVIATIONS = 4.0
 
 # Every term counts as also seen in this many harmless texts, which holds back the rare ones.
-_PRIOR_TEXTS = 2.0
+_PRIOR_TEXTS = 1.0
 _ITERATIONS = 200
 _NEGLIGIBLE_CHANCE = 0.01
 
@@ -63,7 +66,7 @@ def fit_toxicity(
     rate = toxic / max(total, 1)
     excess = F.col("toxic") - rate * F.col("seen")
     candidates = (
-        texts.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        texts.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("seen"), F.count_if("label").alias("toxic"))
         .where(F.col("toxic") >= _MIN_TOXIC_TEXTS)
@@ -87,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     terms, chances, base_chance = model.terms, model.chances, model.base_chance
 
     def score(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        holders, held = _occurrences(*_terms(texts), terms)
+        holders, held = _occurrences(*_terms(texts, among=terms), terms)
         scores = _chance_of_any(holders, chances[held], base_chance, len(texts))
         return replace_text(batch, score=scores)
 
@@ -129,8 +132,12 @@ def _map_restored(
     return texts.mapInArrow(of_partition, schema)
 
 
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of its text and the hash of every word, and of every beginning of a longer one."""
+def _terms(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each different pair of a text's number and one of its terms.
+
+    A term is the hash of a word or beginning, whose lowest bit tells whether it stands for dwelling
+    on that. Words and beginnings that have no term ``among`` the given ones are not counted.
+    """
     words = Words(texts, ALPHANUMERIC)
     owners, lengths = words.owners(), words.ends - words.starts
     holders, hashes = [owners], [words.hashes()]
@@ -138,8 +145,14 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(lengths > size)
         holders.append(owners[longer])
         # Inverting the bits sets a beginning apart from the whole word with the same letters.
-        hashes.append(~words.hashes(size)[longer])
-    return np.concatenate(holders), np.concatenate(hashes).view(np.int64)
+        hashes.append(~words.hash_ranges(words.starts[longer], words.starts[longer] + size))
+    uses = pa.table({"text": np.concatenate(holders), "term": np.concatenate(hashes).view("q") & -2})
+    if among is not None:
+        uses = uses.filter(pc.is_in(uses["term"], pa.array(among & -2)))
+    counted = uses.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
+    holders, terms, counts = (counted[name].to_numpy() for name in ("text", "term", "count_all"))
+    dwelt_on = (counts > 1) & (counts * _DWELLING_WORDS >= words.counts[holders])
+    return np.append(holders, holders[dwelt_on]), np.append(terms, terms[dwelt_on] | 1)
 
 
 def _list_terms(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
@@ -152,10 +165,10 @@ def _list_terms(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
 def _occurrences(
     holders: np.ndarray, hashes: np.ndarray, terms: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each different pair of a text and the index of one of the ``terms`` that it holds."""
+    """The pairs of a text and a hash that is one of the ``terms``, with its index there."""
     indices = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
     known = indices >= 0
-    return np.divmod(np.unique(holders[known] * len(terms) + indices[known]), len(terms))
+    return holders[known], indices[known]
 
 
 def _chance_of_any(

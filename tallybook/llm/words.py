@@ -58,21 +58,24 @@ class Words:
         last_owners = (owners := self.owners())[width - 1 :]
         return np.flatnonzero(owners[: len(last_owners)] == last_owners)
 
-    def hashes(self, prefix_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first bytes."""
-        lengths = self.ends - self.starts
-        if prefix_bytes:
-            lengths = np.minimum(lengths, prefix_bytes)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return self.hash_ranges(self.starts, self.ends)
+
+    def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each range of ``data``."""
+        lengths = ends - starts
         octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        head = octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        head = octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = scramble(lengths.view(np.uint64) * _GOLDEN ^ head)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _BULK_BYTES, 8):
             left = lengths[longer] - done
-            more = octets[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            more = octets[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = scramble(hashes[longer] ^ more)
             longer = longer[left > 8]
-        hashes[longer] = np.fromiter(map(xxhash.xxh64_intdigest, self.spell(longer)), np.uint64)
+        for index in longer.tolist():
+            hashes[index] = xxhash.xxh64_intdigest(self.data[starts[index] : ends[index]])
         return hashes
 
     def spell(self, which: np.ndarray | slice) -> list[bytes]:
