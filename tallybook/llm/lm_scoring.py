@@ -19,9 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import KEY, utf8_texts
-from tallybook.llm.tasks import as_lists, bundle, map_texts, offsets, unbundle
+from tallybook.llm.tasks import (
+    as_lists,
+    bundle,
+    by_bucket,
+    even_buckets,
+    map_texts,
+    offsets,
+    unbundle,
+)
 from tallybook.llm.words import Words, scramble
-from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.scratch import stage
 
 # Ids for the missing context of a unigram, the edge of a document and any word outside the
@@ -82,12 +89,12 @@ def cross_entropy_difference(
     encoded = map_texts(texts, lambda batch: _encode(batch, vocabulary.value), _BATCHES)
     batches = stage(encoded.withColumn("batch", F.monotonically_increasing_id()))
     tokens = batches.agg(F.sum("size")).first()[0] or 0
-    shards = max(tokens // _SHARD_TOKENS, 4 * shuffle_partitions(spark))
+    shards = even_buckets(spark, tokens // _SHARD_TOKENS)
     counts = batches.mapInArrow(
         lambda rows: (_count(some.slice(i, 1), shards) for some in rows for i in range(len(some))),
         _COUNTS,
     )
-    totals = counts.groupBy("shard").applyInArrow(_add_up, _TOTALS)
+    totals = by_bucket(counts, "shard", shards).applyInArrow(_add_up, _TOTALS)
     return (
         batches.groupBy("batch")
         .cogroup(totals.groupBy("batch"))
@@ -172,7 +179,7 @@ def _score(
     row: pa.Table, totals: pa.Table, shards: int, outcomes: int, prior_weight: float
 ) -> pa.Table:
     grams, n_tokens = _grams(row), unbundle(row["n_tokens"])
-    sent = unbundle(bundle("shard", _shard_of(grams.keys, shards), i=np.arange(len(grams.keys)))["i"])
+    sent = np.argsort(_shard_of(grams.keys, shards), kind="stable")
     answers = totals.sort_by("shard")
     target, background = np.empty((2, len(grams.keys)))
     target[sent], background[sent] = unbundle(answers["target"]), unbundle(answers["background"])

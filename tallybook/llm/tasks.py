@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
+from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.files import FileSystem, child
 from tallybook.sources.scratch import scratch_folder
 
@@ -48,6 +50,19 @@ def map_texts(
     return df.mapInArrow(lambda batches: map(function, text_batches(batches, batch_bytes)), schema)
 
 
+def even_buckets(spark: SparkSession, wanted: int) -> int:
+    """The lowest number of buckets, from ``wanted`` up, that gives each task equally many."""
+    tasks = shuffle_partitions(spark)
+    return max(-(-wanted // tasks), 1) * tasks
+
+
+def by_bucket(df: DataFrame, bucket: str, buckets: int) -> GroupedData:
+    """Group by a column that counts from 0, dealing its values to the tasks in turn."""
+    tasks = min(buckets, shuffle_partitions(df.sparkSession))
+    numbered = df.withColumn(bucket, F.col(bucket).cast("int"))
+    return numbered.repartitionById(tasks, bucket).groupBy(bucket)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
