@@ -7,7 +7,8 @@ every pair within the distance is found.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from itertools import groupby, pairwise, product
 from math import isqrt
 
 import numpy as np
@@ -18,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tallybook.llm.components import connected_components, spanning_stars
 from tallybook.llm.corpus import KEY, choose_representatives, keep_representatives, utf8_texts
-from tallybook.llm.tasks import map_texts, replace_text, run_bounds, ship_library, unbundle
+from tallybook.llm.tasks import bundle, map_texts, replace_text, run_bounds, ship_library, unbundle
 from tallybook.llm.vantage_tree import NO_POINTS, VantageTree
 from tallybook.operators.lookups import join_lookup
 from tallybook.operators.skew import shuffle_partitions
@@ -37,7 +38,22 @@ _LEAF_SIZE = 256
 # A task reduces the pairs that it has found to a spanning forest whenever it holds this many.
 _HELD_PAIRS = 1 << 19
 
-_ROUTED = pa.schema({"shard": pa.int64(), "visiting": pa.bool_(), "points": pa.list_(pa.int64())})
+
+@dataclass(frozen=True)
+class Layout:
+    """How the search is divided among tasks. It never affects the result.
+
+    Larger shards mean fewer queries across boundaries but fewer tasks, so by default ``shard_size``
+    grows as the root of the number of fingerprints.
+
+    A tree prunes only about a sixth of the pairs at each level, so its cost grows as the power 1.75
+    of its size. From about a hundred million fingerprints, set ``band_bits`` to 12. Two neighbours
+    agree in at least one of ``max_distance + 1`` bands of that many bits, so each value of each
+    band is then searched as a tree of its own.
+    """
+
+    shard_size: int | None = None
+    band_bits: int = 0
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -58,16 +74,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, shard_size: int | None = None
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, layout: Layout = Layout()
 ) -> DataFrame:
-    """Group documents that are linked by chains of fingerprints at most ``max_distance`` bits apart.
+    """Group documents linked by chains of fingerprints at most ``max_distance`` bits apart.
 
     Returns for every row its ``doc_id``, ``text_hash`` and ``fingerprint``, its group's smallest id
     as ``component_id``, and whether it is the one row of the group that is ``kept``. Null ids rank
     last, so ``component_id`` is null only if no member has an id. Texts without words form a group.
     """
     rows = stage(fingerprints(docs, shingle_words))
-    components = connected_components(near_links(rows, max_distance, shard_size))
+    components = connected_components(near_links(rows, max_distance, layout))
     linked = components.withColumnRenamed("node", "fingerprint")
     members = (
         join_lookup(rows, linked, "fingerprint", "left")
@@ -78,31 +94,33 @@ def near_duplicates(
     return decided.select(*KEY, "fingerprint", F.col("keep_id").alias("component_id"), "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, layout: Layout = Layout()
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps."""
-    return keep_representatives(docs, near_duplicates(docs, shingle_words, max_distance))
+    return keep_representatives(docs, near_duplicates(docs, shingle_words, max_distance, layout))
 
 
-def near_links(df: DataFrame, max_distance: int, shard_size: int | None = None) -> DataFrame:
+def near_links(df: DataFrame, max_distance: int, layout: Layout = Layout()) -> DataFrame:
     """Edges ``a``, ``b`` that connect the values of ``fingerprint`` just as all near pairs would.
 
-    The pairs are not returned, because a cluster has quadratically many. Larger shards mean fewer
-    queries across boundaries but fewer tasks, so by default they grow as the root of the table.
+    The pairs are not returned, because a cluster has quadratically many.
     """
-    if not 0 <= max_distance <= 64:
-        raise ValueError(f"max_distance must be from 0 to 64, not {max_distance}")
+    if not 0 <= max_distance <= 64 or not 0 <= layout.band_bits * (max_distance + 1) <= 64:
+        raise ValueError(f"64 bits cannot hold a distance of {max_distance} with {layout}")
     spark = df.sparkSession
     ship_library(spark)
     points = stage(df.select("fingerprint").distinct())
     total = points.count()
-    shard_size = shard_size or min(max(32 * isqrt(total), 1024), _MAX_SHARD_SIZE)
-    fraction = min(_SAMPLE_PER_SHARD / shard_size, _MAX_SAMPLE / max(total, _MAX_SAMPLE))
+    shard_size = layout.shard_size or min(max(32 * isqrt(total), 1024), _MAX_SHARD_SIZE)
+    leaf_size = shard_size << layout.band_bits
+    fraction = min(_SAMPLE_PER_SHARD / leaf_size, _MAX_SAMPLE / max(total, _MAX_SAMPLE))
     sample = points.sample(fraction=fraction, seed=0).toArrow()["fingerprint"].to_numpy()
-    top = VantageTree(sample.view(np.uint64), leaf_size=max(int(fraction * shard_size), 1))
+    top = VantageTree(sample.view(np.uint64), leaf_size=max(int(fraction * leaf_size), 1))
     shared_top = spark.sparkContext.broadcast(top)
     return (
         points.mapInArrow(
-            lambda batches: _deal(batches, shared_top.value, max_distance),
+            lambda batches: _deal(batches, shared_top.value, max_distance, layout.band_bits),
             "shard long, visiting boolean, points array<long>",
         )
         .repartition(shuffle_partitions(spark), "shard")
@@ -117,7 +135,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     shingles = len(words) - width + 1
     votes = np.zeros(64, np.int64)
     for start in range(0, shingles, _SHINGLES_AT_ONCE):
-        shifted = [words[first : first + _SHINGLES_AT_ONCE] for first in range(start, start + width)]
+        shifted = [words[at : at + _SHINGLES_AT_ONCE] for at in range(start, start + width)]
         hashes = [xxh64_intdigest(shingle, _SEED) for shingle in map(b" ".join, zip(*shifted))]
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
@@ -125,18 +143,18 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def _deal(
-    batches: Iterable[pa.RecordBatch], top: VantageTree, reach: int
+    batches: Iterable[pa.RecordBatch], top: VantageTree, reach: int, band_bits: int
 ) -> Iterator[pa.RecordBatch]:
     """Bundle fingerprints by the shard in which they reside, and by each that they must visit."""
+    bands = reach + 1 if band_bits else 1
     for batch in batches:
-        points = batch["fingerprint"].to_numpy().view(np.uint64)
-        rows = [
-            {"shard": shard, "visiting": visiting, "points": arrivals.view(np.int64)}
-            for shard, residents, visitors in top.route(points, NO_POINTS, reach)
-            for visiting, arrivals in ((False, residents), (True, visitors))
-            if len(arrivals)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _ROUTED)
+        unsigned = batch["fingerprint"].to_numpy().view(np.uint64)
+        for leaf, *arrivals in top.route(unsigned, NO_POINTS, reach):
+            for visiting, band in product((False, True), range(bands)):
+                points = arrivals[visiting].view(np.int64)
+                in_band = (points >> band * band_bits) % (1 << band_bits)
+                rows = bundle("shard", (leaf * bands + band << band_bits) + in_band, points=points)
+                yield rows.add_column(1, "visiting", pa.repeat(visiting, len(rows)))
 
 
 def _search(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[np.ndarray]:

@@ -37,7 +37,8 @@ class TestExactCopies:
 
     def test_odd_rows(self, spark):
         long_text = prose(909, 70_000)
-        variants = [(1, long_text.replace(" ", "\n")), (2, long_text[:-1] + "x"), (3, "éé"), (4, "é é")]
+        variants = [(1, long_text.replace(" ", "\n")), (2, long_text[:-1] + "x")]
+        variants += [(3, "éé"), (4, "é é")]
         self.check(spark, [*odd_rows(), *variants], block_bytes=16_384)
 
     def test_texts_that_share_most_blocks_and_a_mass_of_copies(self, spark, as_if_huge):
@@ -64,7 +65,8 @@ class TestRepeatedPassages:
             for start in range(0 if doc_id is None else len(words) - window + 1):
                 if first_holder.setdefault(words[start : start + window], doc_id) < doc_id:
                     gone.update(range(start, start + window))
-            starts, ends = sorted(gone - {i + 1 for i in gone}), sorted({i + 1 for i in gone} - gone)
+            after = {i + 1 for i in gone}
+            starts, ends = sorted(gone - after), sorted(after - gone)
             kept = b" ".join(word for i, word in enumerate(words) if i not in gone)
             yield doc_id, len(words), len(gone), list(zip(starts, ends)), kept.decode()
 
@@ -125,9 +127,10 @@ class TestNearCopies:
         arrivals = list(VantageTree(points, 4).route(points, NO_POINTS, 4))
         assert sum(len(visitors) for *_, visitors in arrivals) < 0.2 * len(arrivals) * len(points)
 
-    def test_many_shards_link_what_all_pairs_would(self, spark, as_if_huge, points):
+    @pytest.mark.parametrize("layout", [simhash.Layout(100), simhash.Layout(30, band_bits=3)])
+    def test_many_shards_link_what_all_pairs_would(self, spark, as_if_huge, points, layout):
         signed = points.view(np.int64).tolist()
-        links = simhash.near_links(frame(spark, "fingerprint bigint", list(zip(signed))), 4, 100)
+        links = simhash.near_links(frame(spark, "fingerprint bigint", list(zip(signed))), 4, layout)
         component = dict(connected_components(links).collect())
         found, expected = [component.get(point, point) for point in signed], self.groups(points, 4)
         assert len(set(found)) == len(set(expected)) == len(set(zip(found, expected)))
@@ -150,5 +153,5 @@ class TestNearCopies:
             (rows[row][0], prints.view(np.int64)[row], rows[first][0], row == first)
             for row, first in enumerate(self.groups(prints, 4))
         ]
-        result = simhash.near_duplicates(documents(spark, rows), shard_size=200)
+        result = simhash.near_duplicates(documents(spark, rows), layout=simhash.Layout(200))
         assert_rows(result.drop("text_hash"), expected)
