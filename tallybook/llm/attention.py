@@ -41,7 +41,7 @@ class GatedAttentionNetwork:
             "attention": (attention,),
         }
         self.weights = {name: random.normal(0, s[0] ** -0.5, s) for name, s in shapes.items()}
-        self.weights |= {"offset": np.zeros(hidden), "output": np.zeros(hidden), "bias": np.zeros(1)}
+        self.weights.update(offset=np.zeros(hidden), output=np.zeros(hidden), bias=np.zeros(1))
 
     def forward(self, instances: np.ndarray, sizes: np.ndarray) -> Activations:
         """Run the network. Until it is fitted, it gives every bag the probability one half."""

@@ -32,7 +32,7 @@ _ANCHOR = "struct<fingerprint: long, position: long, first: long, context: binar
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """What each document shares with the items of ``benchmark``, a table of ``item_id`` and ``text``.
+    """What each document shares with ``benchmark``, a table of ``item_id`` and ``text``.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or of the
     whole of a shorter item. Returns for every row its ``doc_id``, ``text_hash``, ``n_words`` and
@@ -66,7 +66,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return drop_documents(docs, contamination(docs, benchmark, window).where("n_hit > 0"))
 
 
-def winnow(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def winnow(
+    word_hashes: np.ndarray, starts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For the window of ``width`` words at each start, its smallest k-gram's position and hash.
 
     A k-gram has half the window's words, rounded up. Of equal hashes the rightmost is taken.
@@ -83,7 +85,7 @@ def winnow(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each window of each item: its ``words``, and its ``fingerprint`` that many words ``into`` it."""
+    """Each item's windows: their ``words``, and a ``fingerprint`` so many words ``into`` them."""
     items = benchmark.select("item_id", whole_text().cast("binary").alias("text")).distinct()
 
     def fingerprint(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -110,7 +112,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _document_anchors(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each row's ``n_words``, and as ``anchors`` its fingerprints that pass the benchmark's screen."""
+    """Each row's ``n_words``, and as ``anchors`` its fingerprints that pass the screen."""
     widths = [row.width for row in windows.select("width").distinct().collect()] or [1]
     screen = docs.sparkSession.sparkContext.broadcast(_screen(windows))
 
@@ -132,7 +134,8 @@ def _anchors(words: Words, widths: Sequence[int], screen: np.ndarray) -> pa.List
             bit = fingerprints[kept] >> shift & (1 << _SCREEN_BITS) - 1
             kept = kept[screen[bit >> 6] >> (bit & 63) & 1 == 1]
         at = positions[kept]
-        chosen.append(np.stack([fingerprints[kept], at, at + _gram_words(width) - width, at + width]))
+        earliest_start = at + _gram_words(width) - width
+        chosen.append(np.stack([fingerprints[kept], at, earliest_start, at + width]))
     chosen = np.concatenate(chosen, axis=1)
     fingerprints, positions, firsts, ends = chosen.take(np.argsort(chosen[1]), axis=1)
 

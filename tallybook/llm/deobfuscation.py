@@ -101,7 +101,7 @@ class Deobfuscator:
 
     def decode(self, span: bytes) -> bytes:
         """The cheapest reading of a stretch that begins and ends at a break between words."""
-        # For each context, the cost of the best path that ends in it, and that path as a linked list.
+        # For each context, the best path that ends in it: its cost, and its output as a chain.
         paths = {_BREAK: (0.0, None)}
         for byte in span + b"\n":
             extended = {}

@@ -96,7 +96,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         F.transform(F.sequence(F.lit(0), last), block).alias("blocks"),
     )
     return (
-        cut.select(*KEY, "last", "summary", F.posexplode_outer("blocks").alias("position", "symbol"))
+        cut.select("*", F.posexplode_outer("blocks").alias("position", "symbol"))
+        .drop("blocks")
         .withColumn("summary", F.when(F.col("position") == 0, F.col("summary")))
         .withColumn("copies", (F.col("position") == 0).cast("long"))
     )

@@ -120,7 +120,8 @@ def passage_features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ]
     for width in _REPEATED_RUNS:
         runs = words.window_starts(width)
-        keys = np.sort(places[runs] << 32 | (rolling_hashes(hashes, width)[runs] >> 32).view(np.int64))
+        run_hashes = (rolling_hashes(hashes, width)[runs] >> 32).view(np.int64)
+        keys = np.sort(places[runs] << 32 | run_hashes)
         of_words.append(histogram(np.delete(keys, run_bounds(keys)[:-1]) >> 32, 0, 1))
 
     lengths = lengths[:, None]

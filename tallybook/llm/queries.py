@@ -125,7 +125,7 @@ def toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each page is allowed: by a site ``rule``, or else unless its host has an unwanted word."""
+    """Each page's verdict: by a site ``rule``, or else by whether its host has an unwanted word."""
     sites = spark.createDataFrame(SITE_RULES, "verdict string, host string, path string")
     blocked = [("block", word) for word in url_filter.UNWANTED_HOST_WORDS]
     words = spark.createDataFrame(blocked, "verdict string, word string")

@@ -104,7 +104,7 @@ class _Model:
         return start, size
 
     def _refresh(self) -> None:
-        """Bring the order-0 frequencies and the weights up to date, whenever the history doubles."""
+        """Update the order-0 frequencies and the weights, whenever the history has doubled."""
         for tally, seen in zip((self._counts, self._outcomes.ravel()), zip(*self._recent)):
             tally += np.bincount(np.concatenate(seen), minlength=len(tally))
         self._recent = []

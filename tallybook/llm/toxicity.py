@@ -3,7 +3,7 @@
 Texts are restored by :mod:`tallybook.llm.deobfuscation`. Their words and word beginnings are the
 *terms* of a noisy-OR model: each different term has its own chance of making a text toxic. Nearly
 all chances are zero, so a single insult counts in a text of any length, and a long harmless text
-gathers no suspicion. Dwelling on a word is a term of its own, for words that are harmless in passing.
+gathers no suspicion. Dwelling on a word is a term of its own, as some are harmless in passing.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +20,7 @@ from tallybook.llm.deobfuscation import Deobfuscator, fit_character_model
 from tallybook.llm.tasks import as_lists, replace_text, ship_library, text_batches, unbundle
 from tallybook.llm.training import SampleBound, labelled_sample
 from tallybook.llm.words import ALPHANUMERIC, Words
-from tallybook.sources.scratch import stage
+from tallybook.sources.scratch import release, stage
 
 DEFAULT_BOUND = SampleBound(documents=20_000, text_bytes=64 << 20)
 
@@ -42,7 +42,7 @@ _NEGLIGIBLE_CHANCE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the sorted hashes of the ``terms`` with their ``chances``, and a base rate."""
+    """A character model, the hashes of the ``terms`` with their ``chances``, and a base rate."""
 
     character_costs: np.ndarray
     terms: np.ndarray
@@ -76,6 +76,7 @@ def fit_toxicity(
     )
     terms = candidates["term"].to_numpy()
     lists = texts.where("label").toArrow().sort_by("doc_id")["terms"].combine_chunks()
+    release(texts)
     holders, held = _occurrences(lists.value_parent_indices().to_numpy(), unbundle(lists), terms)
     chances, base_chance = _noisy_or(holders, held, candidates["seen"].to_numpy(), toxic, total)
     telling = chances >= _NEGLIGIBLE_CHANCE
@@ -99,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def restored_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row's ``doc_id`` and ``text_hash``, and its text as the model reads it, as ``restored``."""
+    """Every row's ``doc_id``, ``text_hash`` and the ``restored`` text that the model reads."""
     restored = _map_restored(
         utf8_texts(docs),
         model.character_costs,
@@ -146,7 +147,8 @@ def _terms(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndar
         holders.append(owners[longer])
         # Inverting the bits sets a beginning apart from the whole word with the same letters.
         hashes.append(~words.hash_ranges(words.starts[longer], words.starts[longer] + size))
-    uses = pa.table({"text": np.concatenate(holders), "term": np.concatenate(hashes).view("q") & -2})
+    in_passing = np.concatenate(hashes).view(np.int64) & -2
+    uses = pa.table({"text": np.concatenate(holders), "term": in_passing})
     if among is not None:
         uses = uses.filter(pc.is_in(uses["term"], pa.array(among & -2)))
     counted = uses.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])

@@ -22,7 +22,9 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> DataFrame:
     """The ``doc_id``, whole ``text`` and boolean ``label`` of a repeatable sample of documents.
 
     ``labels`` has a ``doc_id`` and the column ``label`` with 0 or 1. Null ids and labels are left

@@ -37,7 +37,11 @@ def test_both_classes_are_recognised_among_held_out_documents(spark, data_root,
 )
 @pytest.mark.parametrize(
     "labels",
-    [[], [(903, 1, 1), (904, 1, 1), (900, 1, 1)], [(900, 0, 0), (903, 0, 1), (903, 1), (None, 1, 1)]],
+    [
+        [],
+        [(903, 1, 1), (904, 1, 1), (900, 1, 1)],
+        [(900, 0, 0), (903, 0, 1), (903, 1), (None, 1, 1)],
+    ],
 )
 def test_odd_rows_get_a_probability_under_any_labels(spark, fit, score, labels):
     docs = documents(spark, odd_rows()[:-1])
@@ -87,7 +91,7 @@ class TestAttention:
 class TestDeobfuscation:
     # Insults, their disguises and harmless sentences, all made up for the test.
     INSULTS = ["idiot", "stupid", "loser", "moron"]
-    HARMLESS = "you are a good friend and I like the long story of this small town by the sea".split()
+    HARMLESS = "you are a good friend and I like the long story of this small town".split()
     DISGUISES = {
         "you 1d10t": "you idiot",
         "$tup!d story": "stupid story",
@@ -123,7 +127,8 @@ class TestDeobfuscation:
     def test_length_neither_hides_an_insult_nor_raises_suspicion(self, spark, model):
         long_text = " ".join(self.HARMLESS * 5000)
         docs = documents(spark, [(0, long_text), (1, f"{long_text} m0r0n")])
-        assert_rows(score_toxicity(docs, model).select("doc_id", F.round("score")), [(0, 0), (1, 1)])
+        scores = score_toxicity(docs, model)
+        assert_rows(scores.select("doc_id", F.round("score")), [(0, 0), (1, 1)])
 
     @pytest.mark.parametrize("span", [b"1d!0t", b"a.1.l", b"s33e", b"*1*", b"t h e"])
     def test_viterbi_finds_the_cheapest_of_all_paths(self, model, span):

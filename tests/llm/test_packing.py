@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,7 +32,8 @@ def test_any_items_are_placed_within_any_limits(items, limits):
         used = np.zeros(3)
         for piece in group:
             assert piece.offset == used[0]
-            assert piece.loss_tokens == sum(np.arange(piece.length) + piece.start >= free[piece.item])
+            positions = np.arange(piece.length) + piece.start
+            assert piece.loss_tokens == sum(positions >= free[piece.item])
             used += piece.length, 1, piece.loss_tokens
         assert (used <= limits.capacity).all()
 

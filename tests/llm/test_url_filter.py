@@ -23,7 +23,7 @@ def test_worked_examples(spark, tmp_path):
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
         "http://example.com/de/\n#x": ("example.com", "/de/\n", "example.com/de/", "block"),
-        "http://example.com/x/example.com/de/": ("example.com", "/x/example.com/de/", None, "allow"),
+        "http://a.com/x.example.com/de/": ("a.com", "/x.example.com/de/", None, "allow"),
         "http://exampleXcom/de/": ("examplexcom", "/de/", None, "allow"),
         "a://casino.org/fr/b://net/": ("casino.org", "/fr/b://net/", "org/fr/", "allow"),
         "http://big-casino.org/en/": ("big-casino.org", "/en/", None, "block"),

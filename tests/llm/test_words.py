@@ -18,7 +18,8 @@ QUICK = settings(deadline=None, database=None)
 @given(TEXTS)
 def test_words_stay_within_their_texts(texts):
     words = Words(texts, ALPHANUMERIC)
-    expected = [(n, w) for n, text in enumerate(texts) for w in re.findall(rb"[\w\x80-\xff]+", text)]
+    found = [re.findall(rb"[\w\x80-\xff]+", text) for text in texts]
+    expected = [(number, word) for number, of_text in enumerate(found) for word in of_text]
     assert list(zip(words.owners(), words.spell(slice(None)))) == expected
 
 
