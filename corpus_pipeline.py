@@ -12,11 +12,11 @@ from tallybook.llm.decontamination import drop_contaminated
 from tallybook.llm.exact_dedup import drop_exact_duplicates
 from tallybook.llm.simhash import drop_near_duplicates
 from tallybook.llm.toxicity import drop_toxic
-from tallybook.sources.scratch import stage
+from tallybook.sources.scratch import release, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labelled documents finds more likely toxic than not."""
+    """Drop what a model fitted on the folder's labelled documents finds probably toxic."""
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -31,7 +31,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one."""
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -53,5 +53,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = queries.read(spark, sf_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        consumed, docs = docs, stage(apply(spark, docs, sf_dir))
+        release(consumed)
     return docs
