@@ -100,7 +100,7 @@ def _repair_stays(spark: SparkSession, args: Namespace) -> None:
 
 
 def _close_year(spark: SparkSession, args: Namespace) -> None:
-    """Archive a year's transactions, and store the live ledger with the balances brought forward."""
+    """Archive a year's transactions, and store the live ledger with balances brought forward."""
     live = year_end.close_ledger_year(spark, args.source, args.output, date(args.year, 12, 31))
     live.groupBy("entry_kind").count().show()
 

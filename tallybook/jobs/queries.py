@@ -62,7 +62,7 @@ def repaired_stays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def closed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The live ledger after the year's transactions are archived and their balances brought forward."""
+    """The live ledger after the year is archived and its balances are brought forward."""
     output_dir = child(scratch_folder(spark), "ledger")
     return year_end.close_ledger_year(spark, source_dir, output_dir).drop("loaded_at")
 

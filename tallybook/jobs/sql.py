@@ -129,7 +129,7 @@ PLAN_HISTORY = f"""
 
 CLOSED_LEDGER = f"""
     WITH marked AS (
-        SELECT *, coalesce(customer_id IS NOT NULL AND txn_date <= DATE '2020-12-31', false) AS closed
+        SELECT *, (customer_id IS NOT NULL AND txn_date <= DATE '2020-12-31') IS TRUE AS closed
         FROM {ledger.SIGNED_ROWS}
     )
     SELECT customer_id, txn_date, txn_type, txn_amount, 'transaction' AS entry_kind,
@@ -145,7 +145,8 @@ REPAIRED_STAYS = f"""
     WITH kept AS (
         SELECT * EXCLUDE (end_date), min(end_date) AS end_date FROM {nodes.STAYS} GROUP BY ALL
     ), stretches AS (
-        SELECT *, lead(first_day) OVER (PARTITION BY customer_id ORDER BY first_day) - 1 AS final_day
+        SELECT *,
+            lead(first_day) OVER (PARTITION BY customer_id ORDER BY first_day) - 1 AS final_day
         FROM (
             SELECT customer_id, start_date AS first_day FROM kept
             UNION SELECT customer_id, end_date + 1 FROM kept
@@ -154,7 +155,8 @@ REPAIRED_STAYS = f"""
     ), held AS (
         SELECT stretches.*, region_id, node_id
         FROM stretches LEFT JOIN kept
-            ON kept.customer_id = stretches.customer_id AND first_day BETWEEN start_date AND end_date
+            ON kept.customer_id = stretches.customer_id
+            AND first_day BETWEEN start_date AND end_date
         QUALIFY row_number() OVER (
             PARTITION BY stretches.customer_id, first_day
             ORDER BY start_date DESC, region_id DESC, node_id DESC

@@ -133,7 +133,7 @@ def join_covering_interval(
 
 
 def late_day(df: DataFrame, column: str) -> date:
-    """The day by which all but a thousandth of the dates have passed, so none far out decides it."""
+    """The day by which all but a thousandth of the dates have passed; no outlier decides it."""
     days = df.groupBy(F.unix_date(column).alias("day")).count()
     late = F.percentile("day", 0.999, F.col("count")).cast("int")
     return days.agg(F.date_from_unix_date(F.coalesce(late, F.lit(0)))).first()[0]

@@ -65,7 +65,7 @@ def rank_percentiles(
 
     ``points`` maps a label to a whole percentage. Returns the ``by`` columns, ``metric`` and
     ``value``. Half ranks round up. Where the ranks of a small group coincide, only the first of
-    their labels gets a row. Nulls count, and sort first. A ``weight`` column gives each row's count.
+    their labels gets a row. Nulls count, and sort first. A row counts ``weight`` times, if given.
     """
     if not points or not all(0 <= percentage <= 100 for percentage in points.values()):
         raise ValueError(f"points must hold percentages from 0 to 100, not {dict(points)}")

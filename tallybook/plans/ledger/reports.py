@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import ratio, wide
+from tallybook.functions.dates import month_label
 from tallybook.operators.averages import typical_group
 from tallybook.operators.periods import period_over_period
 from tallybook.operators.ranks import rank_percentiles
@@ -31,7 +32,7 @@ class AccountMonths(NamedTuple):
 
     @classmethod
     def of(cls, transactions: DataFrame, credit: str = DEPOSIT) -> Self:
-        """Reduce a ledger. A transaction without a type is counted neither as credit nor as debit."""
+        """Reduce a ledger. A transaction without a type is neither a credit nor a debit."""
         is_credit = F.col("txn_type") == credit
         credited = F.when(is_credit, F.col("txn_amount"))
         months = transactions.groupBy("customer_id", F.last_day("txn_date").alias("month_end"))

@@ -210,7 +210,7 @@ DORMANT_ACCOUNTS = f"""
 
 FUNDS_AGING = f"""
     WITH days AS (
-        SELECT customer_id, signed_amount > 0 AS incoming, txn_date, sum(abs(signed_amount)) AS cents
+        SELECT customer_id, signed_amount > 0 AS incoming, txn_date, sum(abs(txn_amount)) AS cents
         FROM {COMPLETE_ENTRIES} WHERE signed_amount <> 0 GROUP BY ALL
         UNION ALL
         SELECT customer_id, sum(signed_amount) < 0, NULL, abs(sum(signed_amount))

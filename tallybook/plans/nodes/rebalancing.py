@@ -45,7 +45,8 @@ def rebalance_plan(nodes: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
         # Those who stay get negative numbers, which match no vacancy but still spread evenly.
         .withColumn("move", F.coalesce(move, -1 - F.pmod(F.xxhash64("customer_id"), F.lit(2**40))))
         .join(vacancies, ["region_id", "move"], "left")
-        .select("customer_id", *NODE, F.coalesce("vacant_node_id", "node_id").alias("target_node_id"))
+        .withColumn("target_node_id", F.coalesce("vacant_node_id", "node_id"))
+        .select("customer_id", *NODE, "target_node_id")
     )
 
 
@@ -61,7 +62,8 @@ def _quotas(stays: DataFrame, residents: DataFrame) -> DataFrame:
         .agg(F.count("customer_id").alias("customers"))
     )
     regions = stage(
-        loads.groupBy("region_id").agg(F.sum("customers").alias("total"), F.count("*").alias("nodes"))
+        loads.groupBy("region_id")
+        .agg(F.sum("customers").alias("total"), F.count("*").alias("nodes"))
     )
     emptiest_first = ["customers", "node_id"]
     ranked = accumulate(loads, ["region_id"], emptiest_first, {"rank": running_sum(F.lit(1))})

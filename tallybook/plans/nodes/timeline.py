@@ -10,7 +10,7 @@ from tallybook.plans.nodes.stays import NODE, valid_stays
 
 
 def unusable_rows(nodes: DataFrame) -> DataFrame:
-    """The rows that are no stays, with the ``reason``: ``missing_value`` or ``ends_before_start``."""
+    """The rows that are no stays. The ``reason`` is ``missing_value`` or ``ends_before_start``."""
     complete = all_present("customer_id", *NODE, "start_date", "end_date")
     backwards = F.col("end_date") < F.col("start_date")
     reason = F.when(~complete, "missing_value").when(backwards, "ends_before_start")
@@ -25,7 +25,7 @@ def repaired_timeline(nodes: DataFrame) -> DataFrame:
     the highest region and node; the other resumes if it lasts longer. Days between stays form runs
     with a null region and node.
 
-    The holder can change only when a stay starts or has just ended, so only those days are looked at.
+    The holder changes only when a stay starts or has just ended, so only those days are examined.
     """
     stays = (
         valid_stays(nodes)

@@ -1,7 +1,7 @@
 """Weekly sales forecasts, with one model for each region and platform.
 
 The logarithm of sales is fitted by a linear trend and a yearly wave. The forecast continues that
-shape from the median level, so it follows lasting shifts and ignores freak weeks. Every earlier week
+shape from the median level, so it follows lasting shifts and ignores freak weeks. Every past week
 takes part in both, with a weight that fades with its distance from the series' latest week. The fit
 needs only weighted sums, so all models come out of one aggregation.
 """

@@ -102,7 +102,8 @@ def revenue_recognition(
         )
         .withColumn("active_until", F.col("end_of_month"))
     )
-    before = F.lag("deferred", default=0).over(Window.partitionBy("plan_id").orderBy("end_of_month"))
+    in_order = Window.partitionBy("plan_id").orderBy("end_of_month")
+    before = F.lag("deferred", default=0).over(in_order)
     billed = F.when(F.col("end_of_month") == F.col("active_until"), F.col("billed")).otherwise(0)
     return fill_idle_months(active_months, ["plan_id"], "end_of_month", final_day).select(
         "plan_id",
@@ -117,7 +118,7 @@ def cohort_revenue(payments: DataFrame, report_date: date = REPORT_DATE) -> Data
     """What the customers who first paid in a month have brought in since, month by month.
 
     ``payments`` is a :func:`billing_schedule`. ``value_per_customer`` is the cohort's revenue to
-    date over its size, which is what winning one more such customer may cost at most. Each cohort has
+    date over its size, which is what winning one more such customer may cost at most. A cohort has
     a row for every month through that of ``report_date``, also if nobody paid in it.
     """
     month = month_index(F.col("payment_date"))

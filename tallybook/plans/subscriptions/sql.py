@@ -288,7 +288,8 @@ REVENUE_RECOGNITION = f"""
             (0.01 * sum(if(last_day(payment_date) = end_of_month, cents, 0)))::DECIMAL(20, 2)
                 AS billed,
             (0.01 * sum(cents - floor(
-                cents * (least(end_of_month + 1, next_due) - payment_date) / (next_due - payment_date)
+                cents * (least(end_of_month + 1, next_due) - payment_date)
+                / (next_due - payment_date)
             )::BIGINT))::DECIMAL(20, 2) AS deferred
         FROM (
             SELECT *, (100 * coalesce(amount, 0))::BIGINT AS cents,
@@ -306,7 +307,9 @@ COHORT_REVENUE = f"""
         FROM ({BILLING_SCHEDULE})
     ), months AS (
         SELECT *, {month_ends("cohort_month")} AS end_of_month
-        FROM (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM payments GROUP BY 1)
+        FROM (
+            SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM payments GROUP BY 1
+        )
     )
     SELECT cohort_month, date_diff('month', cohort_month, end_of_month)::INTEGER AS months_since,
         cohort_size, revenue,

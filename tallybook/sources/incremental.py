@@ -45,8 +45,9 @@ class _BatchFolders:
         self._schema = f"{columns}, {BATCH} bigint"
 
     def _write_parts(self, rows: DataFrame, part: Column, folder: str) -> list[str]:
-        """Write one folder per partition, with files of even size, and return the folders' names."""
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART)
+        """Write one folder per partition, with files of even size, and return their names."""
+        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        gathered.write.parquet(folder, partitionBy=_PART)
         return [name for name in self._files.names(folder) if name.startswith(f"{_PART}=")]
 
     def _scan(self, pieces: Iterable[str]) -> DataFrame:
@@ -106,7 +107,7 @@ class _Manifest:
 class KeyedTable(_BatchFolders, ABC):
     """A table in which each batch replaces all rows of the keys that it writes.
 
-    A subclass names its ``columns`` and ``keys``, and says how a batch changes the stored rows. Null
+    A subclass names its ``columns`` and ``keys``, and says how a batch changes the rows. Null
     keys equal each other. A merge reads only the partitions that it touches and writes only the
     keys that it changes. Once a partition is spread over more than ``compact_after`` folders, its
     current rows are also written to a ``snapshot-<number>`` folder, from which later reads start.
@@ -212,7 +213,7 @@ class KeyedTable(_BatchFolders, ABC):
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         base = self._scan(child(folders[0], name) for name, folders in live.items())
-        rewritten = self._scan(child(f, name) for name, folders in live.items() for f in folders[1:])
+        rewritten = self._scan(child(folder, name) for name in live for folder in live[name][1:])
         later = narrow(rewritten)
         if any(len(folders) > 2 for folders in live.values()):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
@@ -231,7 +232,8 @@ class KeyedTable(_BatchFolders, ABC):
         with publishing(self._spark, child(self.path, folder)) as pending:
             for name in self._write_parts(rows, self.partition(manifest.buckets), pending):
                 manifest.live.setdefault(name, []).append(folder)
-            self._files.write_bytes(child(pending, _MANIFEST), json.dumps(asdict(manifest)).encode())
+            content = json.dumps(asdict(manifest)).encode()
+            self._files.write_bytes(child(pending, _MANIFEST), content)
 
 
 def _folder(number: int, kind: str = "batch") -> str:

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, source_dir: str, table: SourceTable) -> Data
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> list[DataFrame]:
-    """Scan several source tables. They are checked first, as Spark reads missing columns as null."""
+    """Scan several source tables, checked first because Spark reads a missing column as null."""
     require_tables(spark, source_dir, *tables)
     return [spark.read.schema(t.schema).parquet(table_path(source_dir, t)) for t in tables]
 

@@ -92,7 +92,8 @@ class TestSubscriptions:
         assert_rows(retention.plan_mix_by_month(log.union(log), plans, MID_APRIL), expected)
 
     def test_transitions_count_moves_and_the_customers_who_make_them(self, spark, log):
-        twice = [(4, plan, f"2020-05-0{n}") for plan, n in [(1, 1), (4, 2), (1, 3), (4, 6), (None, 7)]]
+        changes = [(1, 1), (4, 2), (1, 3), (4, 6), (None, 7)]
+        twice = [(4, plan, f"2020-05-0{n}") for plan, n in changes]
         expected = [
             (0, 1, 1, 1, 100.0, 7.0),
             (2, 3, 1, 1, 100.0, 60.0),

@@ -63,7 +63,7 @@ def test_the_repaired_timeline_equals_deciding_each_day(spark):
 
 
 def test_moves_between_regions_count_repeats_once_and_skip_broken_rows(spark):
-    there_and_back = [(1, r, 1, f"2020-01-0{n}", f"2020-01-0{n}") for n, r in enumerate([1, 2] * 2, 1)]
+    there_and_back = [(1, 2 - n % 2, 1, f"2020-01-0{n}", f"2020-01-0{n}") for n in (1, 2, 3, 4)]
     same_day = [(2, region, 1, "2020-01-31", OPEN_END) for region in (2, 1)]
     broken = [(3, 1, 1, "2020-01-01", "2020-01-05"), (3, 2, None, "2020-01-06", OPEN_END)]
     nodes = frame(spark, CUSTOMER_NODES.schema, [*there_and_back * 2, *same_day, *broken])
