@@ -43,7 +43,7 @@ _BATCHES = (
     "tokens binary, size long"
 )
 _COUNTS = "shard long, grams array<long>, target array<long>, background array<long>, batch long"
-_TOTALS = "batch long, shard long, target array<long>, background array<long>"
+_TOTALS = "batch long, shard int, target array<long>, background array<long>"
 _SCORES = (
     "doc_id long, text_hash long, n_tokens long, target_loss double, background_loss double, "
     "score double"
