@@ -180,8 +180,9 @@ def _occurrences(fingerprinted: DataFrame, windows: DataFrame) -> DataFrame:
     return (
         fingerprinted.select(*KEY, F.inline("anchors"))
         .join(broadcast_if_small(extents), "fingerprint")
-        .select(*KEY, start.alias("start"), (start + F.col("width")).alias("end"), words)
+        .select(*KEY, start.alias("start"), "width", words)
         .join(broadcast_if_small(holders), ["words", "width"])
+        .withColumn("end", F.col("start") + F.col("width"))
     )
 
 
