@@ -11,14 +11,22 @@ Words are runs of anything but ASCII white space, compared as they are.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import corpus_size, utf8_texts
-from tallybook.llm.tasks import bundle, map_texts, replace_text, run_bounds, unbundle
+from tallybook.llm.tasks import (
+    as_lists,
+    by_bucket,
+    even_buckets,
+    map_texts,
+    offsets,
+    replace_text,
+    run_bounds,
+    unbundle,
+)
 from tallybook.llm.words import Words, rolling_hashes
-from tallybook.operators.skew import shuffle_partitions
-from tallybook.sources.scratch import stage
+from tallybook.operators.skew import hot_keys, join_null_safe, shuffle_partitions
 
 # A bucket gets the windows of about this much text.
 _BUCKET_BYTES = 8 << 20
@@ -26,7 +34,7 @@ _BUCKET_BYTES = 8 << 20
 # The base of the hash that picks the bucket: any odd number other than that of the first hash.
 _BUCKET_BASE = 0xD1342543DE82EF95
 
-_WINDOWS = "route long, hashes array<long>, doc_ids array<long>"
+_WINDOWS = "bucket long, settled boolean, hashes array<long>, id_steps array<long>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = (
     "doc_id long, text_hash long, n_words long, n_removed long, "
@@ -35,7 +43,7 @@ _RESULT = (
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Remove each word that lies in ``window`` consecutive words which a smaller ``doc_id`` has too.
+    """Remove each word within ``window`` consecutive words that a smaller ``doc_id`` has too.
 
     Returns for every row its ``doc_id``, ``text_hash``, ``n_words`` and ``n_removed``, the maximal
     ``removed`` intervals of words as ``start`` and exclusive ``end``, and the other words, joined
@@ -46,27 +54,42 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
     texts = utf8_texts(docs)
-    tasks = shuffle_partitions(docs.sparkSession)
-    buckets = max(corpus_size(docs)[1] // _BUCKET_BYTES, 4 * tasks)
+    buckets = even_buckets(docs.sparkSession, corpus_size(docs)[1] // _BUCKET_BYTES)
     ordered = texts.select("doc_id", "text").where("doc_id is not null")
-    repeats = stage(
-        map_texts(ordered, lambda batch: _route_windows(batch, window, buckets), _WINDOWS)
-        .groupBy(F.pmod("route", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_later_occurrences, "doc_id long, hashes array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("hashes")).alias("repeats"))
-    )
-    marked = texts.join(repeats, "doc_id", "left")
+    windows = map_texts(ordered, lambda batch: _route_windows(batch, window, buckets), _WINDOWS)
+    repeats = by_bucket(windows, "bucket", buckets).applyInArrow(_repeats, "doc_id long, hash long")
+    marked = _with_repeats(texts, repeats)
     result = map_texts(marked, lambda batch: _cut_out(batch, window), _RESULT)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+def _with_repeats(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Give each text the hashes of its id's repeats, which are no more than that id has windows.
+
+    The rows of an id that very many share, such as null, are salted over all tasks.
+    """
+    tasks = shuffle_partitions(texts.sparkSession)
+    hot = F.broadcast(hot_keys(texts, "doc_id").withColumn("salts", F.lit(tasks)))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(df, hot, ["doc_id"], "left").withColumn("salt", salt).drop("salts")
+
+    of_ids = (
+        salted(repeats, F.explode(F.sequence(F.lit(0), salts - 1)))
+        .groupBy("doc_id", "salt")
+        .agg(F.collect_set("hash").alias("repeats"))
+    )
+    spread = salted(texts, F.spark_partition_id() % salts)
+    return spread.join(of_ids, ["doc_id", "salt"], "left").drop("salt")
+
+
 def _route_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """Bundle a batch's windows by ``route``, which is their bucket unless they are known repeats.
+    """Bundle a batch's windows by bucket.
 
     Each different window goes to its bucket once, with its smallest id in the batch, so that no
-    passage floods a bucket. Its occurrences in other documents are repeats in any case. They pass
-    through a bucket picked by their id, and are marked by a route that is ``buckets`` higher.
+    passage floods a bucket. Its occurrences in other documents are ``settled`` as repeats, and just
+    pass through a bucket picked by their id. Ids are sent as differences, which compress well.
     """
     words = Words(batch["text"].to_pylist())
     word_hashes, starts = words.hashes(), words.window_starts(window)
@@ -74,18 +97,28 @@ def _route_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Recor
     doc_ids = batch["doc_id"].to_numpy()[words.owners()[starts]]
     earliest, later = _split_by_precedence(hashes, doc_ids)
     picks = rolling_hashes(word_hashes, window, _BUCKET_BASE)[starts[earliest]] >> 24
-    routes = np.concatenate([picks.view(np.int64) % buckets, doc_ids[later] % buckets + buckets])
-    sent = np.concatenate([earliest, later])
-    return bundle("route", routes, hashes=hashes[sent], doc_ids=doc_ids[sent])
-
-
-def _later_occurrences(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
-    """Per document, the hashes of its windows in one bucket that a smaller id has too."""
-    hashes, doc_ids = unbundle(bucket["hashes"]), unbundle(bucket["doc_ids"])
+    routes = np.append(picks.view(np.int64) % buckets * 2, doc_ids[later] % buckets * 2 + 1)
+    order = np.argsort(routes, kind="stable")
+    routes, sent = routes[order], np.append(earliest, later)[order]
+    bounds = run_bounds(routes)
+    id_steps, firsts = np.diff(doc_ids[sent], prepend=0), bounds[:-1]
+    id_steps[firsts] = doc_ids[sent[firsts]]
+    return pa.record_batch({
+        "bucket": routes[firsts] // 2,
+        "settled": routes[firsts] % 2 == 1,
+        "hashes": as_lists(hashes[sent], bounds),
+        "id_steps": as_lists(id_steps, bounds),
+    })
+
+
+def _repeats(bucket: pa.Table) -> pa.Table:
+    """The ``doc_id`` and ``hash`` of each window in a bucket that a smaller id has too."""
     sizes = pc.list_value_length(bucket["hashes"]).to_numpy()
-    is_repeat = np.repeat(bucket["route"].to_numpy() != key[0].as_py(), sizes)
+    sums = offsets(unbundle(bucket["id_steps"]))
+    doc_ids = sums[1:] - np.repeat(sums[offsets(sizes)[:-1]], sizes)
+    hashes, is_repeat = unbundle(bucket["hashes"]), np.repeat(bucket["settled"].to_numpy(), sizes)
     is_repeat[_split_by_precedence(hashes, doc_ids)[1]] = True
-    return pa.table(bundle("doc_id", doc_ids[is_repeat], hashes=hashes[is_repeat]))
+    return pa.table({"doc_id": doc_ids[is_repeat], "hash": hashes[is_repeat]})
 
 
 def _split_by_precedence(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
