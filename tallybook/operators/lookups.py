@@ -33,7 +33,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if _fits_broadcast(df) else df
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate, which rests on file sizes and is huge if none is known."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
-    """Goes by the optimizer's estimate, which rests on file sizes and is huge if none is known."""
     limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
+    return estimated_bytes(df) <= int(limit)

@@ -32,6 +32,12 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def version(self, path: str) -> tuple[int, int, int]:
+        """The time of the last change, and the bytes and files, of a file or a whole folder."""
+        content = self._hadoop.getContentSummary(self._path(path))
+        changed = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return changed, content.getLength(), content.getFileCount()
+
     def touch(self, path: str) -> None:
         """Create an empty file, unless it exists."""
         self._hadoop.createNewFile(self._path(path))

@@ -3,6 +3,9 @@
 A source folder holds ``<table>.parquet`` for each table, as a single file or a folder of files.
 """
 
+from collections.abc import Hashable
+from functools import lru_cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +60,13 @@ def require_tables(
 
     Without ``need_files``, a table's folder may still be empty, as when a stream first starts.
     """
-    problems = []
+    files, problems = FileSystem(spark, source_dir), []
     for table in tables:
-        problems += _problems(spark, table_path(source_dir, table), table, need_files)
+        path = table_path(source_dir, table)
+        if files.exists(path):
+            problems += _problems(spark, path, files.version(path), table, need_files)
+        else:
+            problems.append(f"table {table.name} is missing")
     if problems:
         raise SourceError(f"Unusable sources in {source_dir}: {'; '.join(problems)}")
 
@@ -70,9 +77,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(nulls).where(F.lit(False))
 
 
-def _problems(spark: SparkSession, path: str, table: SourceTable, need_files: bool) -> list[str]:
-    if not FileSystem(spark, path).exists(path):
-        return [f"table {table.name} is missing"]
+@lru_cache(maxsize=256)
+def _problems(
+    spark: SparkSession, path: str, version: Hashable, table: SourceTable, need_files: bool
+) -> list[str]:
+    """Reading a footer takes a Spark job, so each ``version`` of a table is examined only once."""
     try:
         found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
     except AnalysisException as error:
