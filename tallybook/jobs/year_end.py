@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.plans.defaults import YEAR_END
 from tallybook.plans.ledger.entries import DEPOSIT, signed_amount
-from tallybook.sources.files import child
+from tallybook.sources.files import FileSystem, child
 from tallybook.sources.readers import read_table
 from tallybook.sources.schemas import TRANSACTIONS
 from tallybook.sources.writers import publishing
@@ -32,10 +32,12 @@ def close_ledger_year(
 
     Both tables appear together, and only once they have been read back and reconciled with the
     source. Closing again replaces both, so a repeated or restarted close loses and doubles nothing.
+    Any other existing ``output_dir`` is refused.
     """
     source = read_table(spark, source_dir, TRANSACTIONS)
     in_year = F.col("customer_id").isNotNull() & (F.col("txn_date") <= closing_date)
-    with publishing(spark, output_dir, replace=True) as pending:
+    closed_before = set(FileSystem(spark, output_dir).names(output_dir)) == {ARCHIVE, LIVE_LEDGER}
+    with publishing(spark, output_dir, replace=closed_before) as pending:
         archive = _store(source.where(in_year), child(pending, ARCHIVE))
         continuing = source.where(in_year.isNull() | ~in_year).withColumns(
             {"entry_kind": F.lit("transaction"), "source_rows": F.lit(1)}

@@ -81,6 +81,23 @@ class TestReportRuns:
         assert not (tmp_path / "out").exists()
 
 
+def test_the_ledger_reports_scan_the_ledger_twice(spark, untidy_dir, tmp_path, monkeypatch):
+    scanned = []
+
+    def watch(name: str) -> None:
+        def write(df, *arguments, **options):
+            scanned.append(any(schemas.TRANSACTIONS.name in file for file in df.inputFiles()))
+            return original(df, *arguments, **options)
+
+        original = getattr(report_runs, name)
+        monkeypatch.setattr(report_runs, name, write)
+
+    watch("stage")
+    watch("publish")
+    report_runs.run_node_ledger_reports(spark, untidy_dir, str(tmp_path))
+    assert sum(scanned) == 2
+
+
 class TestCleanSales:
     def test_the_table_is_replaced_only_on_request(self, spark, untidy_dir, empty_dir, tmp_path):
         assert loads.build_clean_sales(spark, untidy_dir, str(tmp_path)).count() > 0

@@ -50,6 +50,11 @@ class TestYearEndClose:
             assert_rows(close(), self.LIVE)
             assert_rows(spark.read.parquet(str(tmp_path / "out" / "archive")), self.ARCHIVED)
 
+    @pytest.mark.usefixtures("close")
+    def test_the_source_folder_cannot_be_replaced_by_mistake(self, spark, tmp_path):
+        with pytest.raises(FileExistsError):
+            year_end.close_ledger_year(spark, str(tmp_path), str(tmp_path))
+
     @pytest.mark.parametrize("column", ["txn_amount", "source_rows"])
     def test_a_close_that_does_not_reconcile_is_not_published(
         self, close, tmp_path, monkeypatch, column
