@@ -18,16 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.bundles import bundle, bundle_bounds, bundle_by, unbundle
 from tallybook.llm.corpus import KEY, utf8_texts
-from tallybook.llm.tasks import (
-    as_lists,
-    bundle,
-    by_bucket,
-    even_buckets,
-    map_texts,
-    offsets,
-    unbundle,
-)
+from tallybook.llm.tasks import as_lists, by_bucket, even_buckets, from_lists, map_texts, offsets
 from tallybook.llm.words import Words, scramble
 from tallybook.sources.scratch import stage
 
@@ -42,8 +35,8 @@ _BATCHES = (
     "doc_id array<long>, text_hash array<long>, is_target array<boolean>, n_tokens array<long>, "
     "tokens binary, size long"
 )
-_COUNTS = "shard long, grams array<long>, target array<long>, background array<long>, batch long"
-_TOTALS = "batch long, shard int, target array<long>, background array<long>"
+_COUNTS = "shard long, grams binary, target binary, background binary, batch long"
+_TOTALS = "batch long, shard int, target binary, background binary"
 _SCORES = (
     "doc_id long, text_hash long, n_tokens long, target_loss double, background_loss double, "
     "score double"
@@ -120,21 +113,19 @@ def _encode(batch: pa.RecordBatch, vocabulary: np.ndarray) -> pa.RecordBatch:
     words = Words(batch["text"].to_pylist(), lower=True)
     places = pc.index_in(words.hashes().view(np.int64), pa.array(vocabulary))
     ids = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    tokens = np.insert(ids, words.firsts[1:], _EDGE).astype("<u4")
+    tokens = np.insert(ids, words.firsts[1:], _EDGE)
     columns = {name: batch[name] for name in (*KEY, "is_target")} | {"n_tokens": words.counts + 1}
     lists = {name: as_lists(values, [0, len(batch)]) for name, values in columns.items()}
-    # With their bytes grouped by significance, the ids compress to about half.
-    planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.record_batch(lists | {"tokens": [planes], "size": [len(tokens)]})
+    size = [len(tokens)]
+    return pa.record_batch(lists | {"tokens": bundle(tokens, offsets(size)), "size": size})
 
 
 def _grams(row: pa.RecordBatch | pa.Table) -> _Grams:
-    planes = np.frombuffer(row["tokens"][0].as_buffer(), np.uint8)
-    tokens = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<u4").astype(np.int64)
+    tokens = unbundle(row["tokens"])
     unigrams, unigram = np.unique(tokens, return_inverse=True)
     # Each document ends in the edge mark, which is also the context in which each one begins.
     bigrams, bigram = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-    n_tokens = unbundle(row["n_tokens"])
+    n_tokens = from_lists(row["n_tokens"])
     return _Grams(
         keys=np.concatenate([[_NOTHING], unigrams, bigrams]),
         unigram=unigram + 1,
@@ -160,25 +151,25 @@ def _count(row: pa.RecordBatch, shards: int) -> pa.RecordBatch:
         return counts
 
     counts = {"target": tally(grams.in_target), "background": tally(slice(None))}
-    bundles = bundle("shard", _shard_of(grams.keys, shards), grams=grams.keys, **counts)
+    bundles = bundle_by("shard", _shard_of(grams.keys, shards), grams=grams.keys, **counts)
     return bundles.append_column("batch", pa.repeat(row["batch"][0], len(bundles)))
 
 
 def _add_up(shard: pa.Table) -> pa.Table:
     """Answer each bundle of counts with the corpus's totals of the same n-grams, in its order."""
     places = pa.array(unbundle(shard["grams"])).dictionary_encode().indices.to_numpy()
-    bounds = offsets(pc.list_value_length(shard["grams"]).to_numpy())
+    bounds = bundle_bounds(shard["grams"])
     answer = shard.select(["batch", "shard"])
     for model in ("target", "background"):
         totals = np.bincount(places, unbundle(shard[model])).astype(np.int64)
-        answer = answer.append_column(model, as_lists(totals[places], bounds))
+        answer = answer.append_column(model, bundle(totals[places], bounds))
     return answer
 
 
 def _score(
     row: pa.Table, totals: pa.Table, shards: int, outcomes: int, prior_weight: float
 ) -> pa.Table:
-    grams, n_tokens = _grams(row), unbundle(row["n_tokens"])
+    grams, n_tokens = _grams(row), from_lists(row["n_tokens"])
     sent = np.argsort(_shard_of(grams.keys, shards), kind="stable")
     answers = totals.sort_by("shard")
     target, background = np.empty((2, len(grams.keys)))

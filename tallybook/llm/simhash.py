@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallybook.llm.bundles import bundle_by, unbundle
 from tallybook.llm.components import connected_components, spanning_stars
 from tallybook.llm.corpus import KEY, choose_representatives, keep_representatives, utf8_texts
-from tallybook.llm.tasks import bundle, map_texts, replace_text, run_bounds, ship_library, unbundle
+from tallybook.llm.tasks import map_texts, replace_text, run_bounds, ship_library
 from tallybook.llm.vantage_tree import NO_POINTS, VantageTree
 from tallybook.operators.lookups import join_lookup
 from tallybook.operators.skew import shuffle_partitions
@@ -121,7 +122,7 @@ def near_links(df: DataFrame, max_distance: int, layout: Layout = Layout()) -> D
     return (
         points.mapInArrow(
             lambda batches: _deal(batches, shared_top.value, max_distance, layout.band_bits),
-            "shard long, visiting boolean, points array<long>",
+            "shard long, visiting boolean, points binary",
         )
         .repartition(shuffle_partitions(spark), "shard")
         .sortWithinPartitions("shard", "visiting")
@@ -153,7 +154,8 @@ def _deal(
             for visiting, band in product((False, True), range(bands)):
                 points = arrivals[visiting].view(np.int64)
                 in_band = (points >> band * band_bits) % (1 << band_bits)
-                rows = bundle("shard", (leaf * bands + band << band_bits) + in_band, points=points)
+                shards = ((leaf * bands + band) << band_bits) + in_band
+                rows = bundle_by("shard", shards, points=points)
                 yield rows.add_column(1, "visiting", pa.repeat(visiting, len(rows)))
 
 

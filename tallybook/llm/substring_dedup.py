@@ -14,18 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.bundles import bundle_bounds, bundle_by, unbundle
 from tallybook.llm.corpus import corpus_size, utf8_texts
-from tallybook.llm.tasks import (
-    as_lists,
-    by_bucket,
-    even_buckets,
-    map_texts,
-    offsets,
-    replace_text,
-    run_bounds,
-    unbundle,
-)
-from tallybook.llm.words import Words, rolling_hashes
+from tallybook.llm.tasks import by_bucket, even_buckets, map_texts, replace_text, run_bounds
+from tallybook.llm.words import Words, rolling_hashes, scramble
 from tallybook.operators.skew import hot_keys, join_null_safe, shuffle_partitions
 
 # A bucket gets the windows of about this much text.
@@ -34,7 +26,7 @@ _BUCKET_BYTES = 8 << 20
 # The base of the hash that picks the bucket: any odd number other than that of the first hash.
 _BUCKET_BASE = 0xD1342543DE82EF95
 
-_WINDOWS = "bucket long, settled boolean, hashes array<long>, id_steps array<long>"
+_WINDOWS = "bucket long, hashes binary, doc_ids binary, settled boolean"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = (
     "doc_id long, text_hash long, n_words long, n_removed long, "
@@ -89,34 +81,28 @@ def _route_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Recor
 
     Each different window goes to its bucket once, with its smallest id in the batch, so that no
     passage floods a bucket. Its occurrences in other documents are ``settled`` as repeats, and just
-    pass through a bucket picked by their id. Ids are sent as differences, which compress well.
+    pass through a bucket picked by their id.
     """
     words = Words(batch["text"].to_pylist())
     word_hashes, starts = words.hashes(), words.window_starts(window)
     hashes = rolling_hashes(word_hashes, window)[starts].view(np.int64)
     doc_ids = batch["doc_id"].to_numpy()[words.owners()[starts]]
     earliest, later = _split_by_precedence(hashes, doc_ids)
-    picks = rolling_hashes(word_hashes, window, _BUCKET_BASE)[starts[earliest]] >> 24
-    routes = np.append(picks.view(np.int64) % buckets * 2, doc_ids[later] % buckets * 2 + 1)
-    order = np.argsort(routes, kind="stable")
-    routes, sent = routes[order], np.append(earliest, later)[order]
-    bounds = run_bounds(routes)
-    id_steps, firsts = np.diff(doc_ids[sent], prepend=0), bounds[:-1]
-    id_steps[firsts] = doc_ids[sent[firsts]]
-    return pa.record_batch({
-        "bucket": routes[firsts] // 2,
-        "settled": routes[firsts] % 2 == 1,
-        "hashes": as_lists(hashes[sent], bounds),
-        "id_steps": as_lists(id_steps, bounds),
-    })
+    second_hashes = rolling_hashes(word_hashes, window, _BUCKET_BASE)[starts[earliest]]
+
+    def send(which: np.ndarray, picks: np.ndarray, settled: bool) -> pa.RecordBatch:
+        routes = (scramble(picks.view(np.uint64)) % buckets).view(np.int64)
+        rows = bundle_by("bucket", routes, hashes=hashes[which], doc_ids=doc_ids[which])
+        return rows.append_column("settled", pa.repeat(settled, len(rows)))
+
+    undecided = send(earliest, second_hashes, settled=False)
+    return pa.concat_batches([undecided, send(later, doc_ids[later], settled=True)])
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:
     """The ``doc_id`` and ``hash`` of each window in a bucket that a smaller id has too."""
-    sizes = pc.list_value_length(bucket["hashes"]).to_numpy()
-    sums = offsets(unbundle(bucket["id_steps"]))
-    doc_ids = sums[1:] - np.repeat(sums[offsets(sizes)[:-1]], sizes)
-    hashes, is_repeat = unbundle(bucket["hashes"]), np.repeat(bucket["settled"].to_numpy(), sizes)
+    hashes, doc_ids = unbundle(bucket["hashes"]), unbundle(bucket["doc_ids"])
+    is_repeat = np.repeat(bucket["settled"].to_numpy(), np.diff(bundle_bounds(bucket["hashes"])))
     is_repeat[_split_by_precedence(hashes, doc_ids)[1]] = True
     return pa.table({"doc_id": doc_ids[is_repeat], "hash": hashes[is_repeat]})
 

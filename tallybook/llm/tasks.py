@@ -97,17 +97,12 @@ def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def bundle(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per different key, with the values of each column as a list in their given order.
-
-    A shuffle of bundles is far smaller and quicker than one of a row per value.
-    """
-    order = np.argsort(keys, kind="stable")
-    bounds = run_bounds(keys[order])
-    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({key: keys[order[bounds[:-1]]]} | lists)
-
-
-def unbundle(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column of lists, end to end."""
     return pc.list_flatten(lists).to_numpy()
+
+
+def as_slices(data: bytes | pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Cut ``data`` into one byte string between each pair of successive ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallybook.llm.tasks import offsets
+from tallybook.llm.tasks import as_slices, offsets
 from tallybook.llm.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
@@ -79,7 +79,7 @@ class Encoder:
             for index, found in zip(chosen, self._learn([different[i] for i in chosen])):
                 ids[index] = found
         _, bounds, data = pa.array(ids, pa.binary()).take(coded.indices).buffers()
-        return _slices(data, np.frombuffer(bounds, np.int32)[firsts])
+        return as_slices(data, np.frombuffer(bounds, np.int32)[firsts])
 
     def _learn(self, fragments: list[bytes]) -> list[bytes]:
         strings = [fragment.decode(errors="replace") for fragment in fragments]
@@ -119,13 +119,8 @@ def _cut(texts: Sequence[bytes], at_words: bool) -> tuple[pa.BinaryArray, np.nda
         is_cut[1:-1] |= line_break | in_class(data, _LETTER)[:-1] & in_class(data, _PUNCTUATION)[1:]
     is_cut[text_starts] = is_cut[text_starts[1:] - 1] = True
     cuts = np.flatnonzero(is_cut)
-    return _slices(pa.py_buffer(data), cuts), np.searchsorted(cuts, text_starts)
+    return as_slices(data, cuts), np.searchsorted(cuts, text_starts)
 
 
 def _fragments(text: str) -> list[str]:
     return [fragment.decode() for fragment in _cut([text.encode()], True)[0].to_pylist()[:-1]]
-
-
-def _slices(data: pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), data]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import drop_documents, utf8_texts
 from tallybook.llm.deobfuscation import Deobfuscator, fit_character_model
-from tallybook.llm.tasks import as_lists, replace_text, ship_library, text_batches, unbundle
+from tallybook.llm.tasks import as_lists, from_lists, replace_text, ship_library, text_batches
 from tallybook.llm.training import SampleBound, labelled_sample
 from tallybook.llm.words import ALPHANUMERIC, Words
 from tallybook.sources.scratch import release, stage
@@ -77,7 +77,7 @@ def fit_toxicity(
     terms = candidates["term"].to_numpy()
     lists = texts.where("label").toArrow().sort_by("doc_id")["terms"].combine_chunks()
     release(texts)
-    holders, held = _occurrences(lists.value_parent_indices().to_numpy(), unbundle(lists), terms)
+    holders, held = _occurrences(lists.value_parent_indices().to_numpy(), from_lists(lists), terms)
     chances, base_chance = _noisy_or(holders, held, candidates["seen"].to_numpy(), toxic, total)
     telling = chances >= _NEGLIGIBLE_CHANCE
     return ToxicityModel(costs, terms[telling], chances[telling], base_chance)

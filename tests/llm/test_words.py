@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm.tasks import text_batches
+from tallybook.llm.bundles import bundle, unbundle
+from tallybook.llm.tasks import offsets, text_batches
 from tallybook.llm.words import ALPHANUMERIC, Words, rolling_hashes
 
 TEXTS = st.lists(st.text("ab.É \n\x00", max_size=30).map(str.encode), max_size=6)
@@ -39,6 +40,13 @@ def test_every_byte_of_a_word_of_any_length_affects_its_hash():
     assert len(np.unique(Words(list(variants)).hashes())) == len(variants)
 
 
+@QUICK
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
+def test_bundles_give_back_their_integers_in_any_order_of_rows(lists):
+    bundles = bundle(np.array(sum(lists, []), np.int64), offsets(list(map(len, lists))))
+    assert unbundle(bundles[::-1]).tolist() == sum(reversed(lists), [])
+
+
 def test_batches_are_cut_by_bytes_and_keep_every_row():
     texts = [b"", b"x" * 25, b"abc", b"", b"defg", b"hijklmnop", b"q"]
     batches = [b["text"].to_pylist() for b in text_batches([pa.record_batch({"text": texts})], 10)]
