@@ -72,6 +72,9 @@ def text_batches(
         bounds = run_bounds(offsets(sizes)[:-1] // batch_bytes)
         for start, rows in zip(bounds, np.diff(bounds)):
             yield batch.slice(start, rows)
+        # Workers outlive their tasks, and would otherwise each keep the most they ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def replace_text(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:

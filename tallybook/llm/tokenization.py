@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,9 +22,8 @@ from tallybook.llm.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many bytes of fragments, counting the overhead of each entry.
-_MEMORY_BYTES = 128 << 20
-_ENTRY_BYTES = 120
+# A worker remembers this many bytes of fragments and their ids, and then starts afresh.
+_MEMORY_BYTES = 24 << 20
 _FRAGMENTS_PER_CALL = 256
 
 # Follows each text and stands for its end id. The byte occurs in no UTF-8 text.
@@ -60,36 +60,42 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._cuts_words = self._agrees_with_cuts()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> pa.BinaryArray:
         """The ids of each UTF-8 text, followed by ``end_id`` if there is one."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known[_END] = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
-
+        if self._fragments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
         fragments, firsts = _cut(texts, self._cuts_words)
         coded = fragments.dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, different))
-        new = [index for index, found in enumerate(ids) if found is None]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            chosen = new[start : start + _FRAGMENTS_PER_CALL]
-            for index, found in zip(chosen, self._learn([different[i] for i in chosen])):
-                ids[index] = found
-        _, bounds, data = pa.array(ids, pa.binary()).take(coded.indices).buffers()
+        entries = self._entries(coded.dictionary)
+        ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
+        ids = pc.if_else(entries == 0, ending, self._ids.take(entries))
+        _, bounds, data = ids.take(coded.indices).buffers()
         return as_slices(data, np.frombuffer(bounds, np.int32)[firsts])
 
-    def _learn(self, fragments: list[bytes]) -> list[bytes]:
-        strings = [fragment.decode(errors="replace") for fragment in fragments]
+    def _forget(self) -> None:
+        self._fragments, self._ids = pa.array([_END]), pa.array([b""])
+
+    def _entries(self, different: pa.BinaryArray) -> np.ndarray:
+        """The place of each fragment among the remembered ones, to which the new are added."""
+        wanted_as = pc.index_in(self._fragments, different)
+        entries = np.full(len(different), -1)
+        entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = different.filter(entries < 0)
+        if len(new):
+            entries[entries < 0] = len(self._fragments) + np.arange(len(new))
+            calls = range(0, len(new), _FRAGMENTS_PER_CALL)
+            ids = [self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in calls]
+            self._fragments = pa.concat_arrays([self._fragments, new])
+            self._ids = pa.concat_arrays([self._ids, *ids])
+        return entries
+
+    def _tokenize(self, fragments: pa.BinaryArray) -> pa.BinaryArray:
+        strings = [data.decode(errors="replace") for data in np.asarray(fragments)]
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1)) * ID_TYPE.itemsize
-        ids = [data[start:end] for start, end in pairwise(bounds.tolist())]
-        self._known.update(zip(fragments, ids, strict=True))
-        self._known_bytes += len(data) + sum(map(len, fragments)) + _ENTRY_BYTES * len(fragments)
-        return ids
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1))
+        return as_slices(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
 
     def _agrees_with_cuts(self) -> bool:
         """Try the cuts in every short context, and on the tokenizer's special tokens."""
