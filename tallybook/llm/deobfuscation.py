@@ -7,7 +7,6 @@ Leaving the text as it stands is always one of the paths.
 """
 
 import re
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
 from string import ascii_lowercase
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import utf8_texts
-from tallybook.llm.tasks import ship_library, text_batches
+from tallybook.llm.tasks import Batches, map_text_partitions
 from tallybook.llm.words import Words, byte_class, in_class
 
 # The letters for which each character commonly stands in leetspeak.
@@ -61,8 +60,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
     Words are modelled on their own: a break resets the context. The table has a fixed size.
     """
-    ship_library(docs.sparkSession)
-    counted = utf8_texts(docs).select("text").mapInArrow(_count_grams, "gram long, n long")
+    texts = utf8_texts(docs).select("text")
+    counted = map_text_partitions(texts, _count_grams, "gram long, n long")
     totals = counted.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
@@ -174,9 +173,9 @@ def _suspect_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.starts[suspect & ~continues[:-1]], words.ends[suspect & ~continues[1:]]
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches) -> Batches:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-    for batch in text_batches(batches):
+    for batch in batches:
         data = b"\n".join([b"", *batch["text"].to_pylist(), b""]).lower()
         symbols = np.frombuffer(data.translate(_SYMBOL_OF, _CONTINUATION_BYTES), np.uint8)
         single_breaks = symbols[1:][(symbols[1:] != _BREAK) | (symbols[:-1] != _BREAK)]

@@ -38,7 +38,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     Of each group the row with the most code points stays, and among those the one with the smallest
     id, nulls last. Returns for every row its ``doc_id`` and ``text_hash``, the ``keep_id`` of the
     row that stays, the ``group_size`` in rows, whether it is ``kept``, and the ``text_sha256`` of
-    its text without white space, which is for reference and takes no part in the grouping. Null,
+    its text without white space, which is only reported and takes no part in the grouping. Null,
     empty and blank texts form one group. Of repeated rows at most one is kept.
     """
     if block_bytes < 1:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import corpus_size, whole_text
-from tallybook.llm.tasks import map_texts
+from tallybook.llm.tasks import by_bucket, map_texts
 from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary, encoder_for
 
 # About this many examples, or this much text, are packed together by one task.
@@ -106,8 +106,9 @@ def pack(
     chunks = map_texts(examples, tokenize, _CHUNKS)
     # The copy number and the partition of origin spread rows that share an id.
     spread = F.xxhash64("doc_id", "start", "ids", "copy", F.spark_partition_id())
-    pooled = chunks.withColumn("pool", F.pmod(spread, F.lit(pools))).groupBy("pool")
-    return pooled.applyInArrow(lambda pool: _pack_pool(pool, limits), _PIECES)
+    pooled = chunks.withColumn("pool", F.pmod(spread, F.lit(pools)))
+    by_pool = by_bucket(pooled, "pool", pools)
+    return by_pool.applyInArrow(lambda pool: _pack_pool(pool, limits), _PIECES)
 
 
 def sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.lookups import estimated_bytes
 from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.files import FileSystem, child
 from tallybook.sources.scratch import scratch_folder
@@ -20,6 +21,11 @@ from tallybook.sources.scratch import scratch_folder
 # The text that a task works on at once. Its arrays take up to about twenty times as much.
 BATCH_BYTES = 2 << 20
 
+# A table this small is likely to be scanned by a single task, and costs next to nothing to spread.
+_ONE_ROW_GROUP_BYTES = 16 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -40,14 +46,21 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_texts(
-    df: DataFrame,
-    function: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    batch_bytes: int = BATCH_BYTES,
+    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``function`` to runs of whole rows that hold about :data:`BATCH_BYTES` of ``text``."""
+    return map_text_partitions(df, lambda batches: map(function, batches), schema)
+
+
+def map_text_partitions(
+    df: DataFrame, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to runs of whole rows that hold about ``batch_bytes`` of ``text``."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(lambda batches: map(function, text_batches(batches, batch_bytes)), schema)
+    """Like :func:`map_texts`, for a function that takes all the batches of a task in turn."""
+    spark = df.sparkSession
+    ship_library(spark)
+    if estimated_bytes(df) <= _ONE_ROW_GROUP_BYTES:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df.mapInArrow(lambda batches: function(text_batches(batches)), schema)
 
 
 def even_buckets(spark: SparkSession, wanted: int) -> int:

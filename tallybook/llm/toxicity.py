@@ -6,7 +6,7 @@ all chances are zero, so a single insult counts in a text of any length, and a l
 gathers no suspicion. Dwelling on a word is a term of its own, as some are harmless in passing.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import drop_documents, utf8_texts
 from tallybook.llm.deobfuscation import Deobfuscator, fit_character_model
-from tallybook.llm.tasks import as_lists, from_lists, replace_text, ship_library, text_batches
+from tallybook.llm.tasks import Batches, as_lists, from_lists, map_text_partitions, replace_text
 from tallybook.llm.training import SampleBound, labelled_sample
 from tallybook.llm.words import ALPHANUMERIC, Words
 from tallybook.sources.scratch import release, stage
@@ -122,15 +122,14 @@ def _map_restored(
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to each batch and its restored texts."""
-    ship_library(texts.sparkSession)
     costs = texts.sparkSession.sparkContext.broadcast(character_costs)
 
-    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_partition(batches: Batches) -> Batches:
         deobfuscator = Deobfuscator(costs.value)
-        for batch in text_batches(batches):
+        for batch in batches:
             yield function(batch, deobfuscator.restore(batch["text"].to_pylist()))
 
-    return texts.mapInArrow(of_partition, schema)
+    return map_text_partitions(texts, of_partition, schema)
 
 
 def _terms(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
