@@ -7,7 +7,7 @@ Leaving the text as it stands is always one of the paths.
 """
 
 import re
-from functools import lru_cache
+from functools import cache, lru_cache
 from math import inf
 from string import ascii_lowercase
 
@@ -29,12 +29,19 @@ LOOK_ALIKES = {
 # What may be put between letters.
 GAPS = " .-_*"
 
-# The channel's costs, as negative log probabilities. The language model reads everything but
-# letters as a break between words, so leaving a digit or symbol as it stands has a cost of its own.
-_SUBSTITUTION_COST = 2.5
-_REPETITION_COST = 1.0
-_GAP_COST = 0.7
-_LITERAL_COST = 2.0
+# The channel's costs, as negative log probabilities.
+_SUBSTITUTION_COST = 2.0
+_REPETITION_COST = 2.0
+
+# A gap is expected within a word if a stretch is spaced out, and between words if it is not.
+_UNEXPECTED_GAP_COST = 2.5
+
+# The language model reads everything but letters as a break between words, so leaving a look-alike
+# as it stands has a cost of its own. Marks follow words far more often than digits do.
+_LITERAL_COSTS = {character: 6.0 if character.isdigit() else 3.0 for character in LOOK_ALIKES}
+
+# A doubled letter is taken for a disguise if the language model gives it more than this cost.
+_SURPRISING_COST = 6.0
 
 # The model's symbols are a break, the letters a to z, and any character beyond ASCII.
 _ORDER = 4
@@ -88,7 +95,7 @@ class Deobfuscator:
     def restore(self, texts: list[bytes]) -> list[bytes]:
         """The UTF-8 texts with A to Z folded and every suspect stretch decoded."""
         words = Words(texts, lower=True)
-        starts, ends = _suspect_spans(words)
+        starts, ends = _suspect_spans(words, np.asarray(self._costs))
         owners = np.searchsorted(words.text_starts, starts, side="right") - 1
         done, parts = words.text_starts.tolist(), [[] for _ in texts]
         for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True):
@@ -100,12 +107,13 @@ class Deobfuscator:
 
     def decode(self, span: bytes) -> bytes:
         """The cheapest reading of a stretch that begins and ends at a break between words."""
+        spaced = is_spaced_out(span)
         # For each context, the best path that ends in it: its cost, and its output as a chain.
         paths = {_BREAK: (0.0, None)}
         for byte in span + b"\n":
             extended = {}
             for state, (cost, path) in paths.items():
-                for output, symbol, channel_cost in readings(byte, state % _SYMBOLS):
+                for output, symbol, channel_cost in readings(byte, state % _SYMBOLS, spaced):
                     total, following = cost + channel_cost, state
                     if symbol is not None:
                         gram = state * _SYMBOLS + symbol
@@ -121,15 +129,22 @@ class Deobfuscator:
         return b"".join(reversed(outputs))[:-1]
 
 
-@lru_cache(maxsize=None)
-def readings(byte: int, previous: int) -> list[tuple[bytes, int | None, float]]:
+def is_spaced_out(span: bytes) -> bool:
+    """Whether over a third of the characters of a stretch are gaps."""
+    gaps = span.translate(_GAP, _CONTINUATION_BYTES)
+    return 3 * sum(gaps) > len(gaps)
+
+
+@cache
+def readings(byte: int, previous: int, spaced: bool) -> list[tuple[bytes, int | None, float]]:
     """The lattice's arcs for a byte that follows the symbol ``previous``.
 
     An arc has an output, the symbol that the language model sees, if any, and a channel cost.
     """
     character, symbol = chr(byte), _SYMBOL_OF[byte]
     unseen = byte in _CONTINUATION_BYTES or symbol == previous == _BREAK
-    literal_cost = _LITERAL_COST if character in LOOK_ALIKES else 0.0
+    is_gap = character in GAPS and previous != _BREAK
+    literal_cost = _LITERAL_COSTS.get(character, _UNEXPECTED_GAP_COST * (is_gap and spaced))
     arcs = [(bytes([byte]), None if unseen else symbol, literal_cost)]
     if symbol == previous and character in ascii_lowercase:
         arcs.append((b"", None, _REPETITION_COST))
@@ -137,36 +152,48 @@ def readings(byte: int, previous: int) -> list[tuple[bytes, int | None, float]]:
         arcs.append((bytes([letter]), _SYMBOL_OF[letter], _SUBSTITUTION_COST))
         if _SYMBOL_OF[letter] == previous:
             arcs.append((b"", None, _SUBSTITUTION_COST + _REPETITION_COST))
-    if character in GAPS and previous != _BREAK:
-        arcs.append((b"", None, _GAP_COST))
+    if is_gap:
+        arcs.append((b"", None, _UNEXPECTED_GAP_COST * (not spaced)))
     return arcs
 
 
-def _suspect_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_spans(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of words that show a sign of disguise.
 
-    The signs are a look-alike beside a letter, other than emphasis after a word; a letter three
-    times running; and three single characters with gaps between them. Elsewhere the lattice has
+    The signs are a look-alike beside a letter, other than emphasis after a word; a gap within a
+    word; a letter three times running, or twice where the language hardly has that; and three or
+    more single characters with gaps between them, one of them a letter. Elsewhere the lattice has
     just the one path.
     """
-    data = np.frombuffer(words.data, np.uint8)
+    # Each character is represented by its first byte.
+    characters = words.data.translate(None, _CONTINUATION_BYTES)
+    data = np.frombuffer(characters, np.uint8)
+    first_bytes = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 != 0b10)
     letter, look_alike, gap, digit, emphasis = (
-        in_class(words.data, kind) for kind in (_LETTER, _LOOK_ALIKE, _GAP, _DIGIT, _EMPHASIS)
+        in_class(characters, kind) for kind in (_LETTER, _LOOK_ALIKE, _GAP, _DIGIT, _EMPHASIS)
     )
     mixed = look_alike[:-1] & letter[1:] | letter[:-1] & (look_alike & ~emphasis)[1:]
-    tripled = letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
-    solid = (letter | look_alike) & ~gap
-    single = np.zeros_like(solid)
-    single[1:-1] = solid[1:-1] & ~(letter | digit)[:-2] & ~(letter | digit)[2:]
+    split = letter[:-2] & (gap & (data != ord(" ")))[1:-1] & letter[2:]
+
+    plain = letter & (data < 128)
+    doubled = np.flatnonzero(plain[1:] & (data[1:] == data[:-1])) + 1
+    symbols = np.array(list(_SYMBOL_OF))
+    grams = sum(symbols[data[doubled - back]] * _SYMBOLS**back for back in range(_ORDER))
+    stretched = doubled[(data[doubled] == data[doubled + 1]) | (costs[grams] > _SURPRISING_COST)]
+
+    single = (letter | look_alike) & ~gap
+    single[1:-1] &= ~(letter | digit)[:-2] & ~(letter | digit)[2:]
     linked = single[:-2] & gap[1:-1] & single[2:]
     spaced = np.flatnonzero(linked[:-2] & linked[2:])
+    runs = np.cumsum(np.diff(spaced, prepend=0) > 2)
+    spaced = spaced[np.isin(runs, runs[plain[spaced] | plain[spaced + 2] | plain[spaced + 4]])]
 
     def word_at(places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(words.starts, places, side="right") - 1
+        return np.searchsorted(words.starts, first_bytes[places], side="right") - 1
 
+    signs = np.flatnonzero(mixed[:-1] | split), stretched, spaced, spaced + 2, spaced + 4
     suspect = np.zeros(len(words.starts), bool)
-    for places in (np.flatnonzero(mixed), np.flatnonzero(tripled), spaced, spaced + 2, spaced + 4):
-        suspect[word_at(places)] = True
+    suspect[word_at(np.concatenate(signs))] = True
     gaps = np.concatenate([spaced + 1, spaced + 3])
     continues = np.zeros(len(words.starts) + 1, bool)
     continues[word_at(gaps[data[gaps] == ord(" ")]) + 1] = True

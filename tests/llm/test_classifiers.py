@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import queries
 from tallybook.llm.attention import GatedAttentionNetwork
-from tallybook.llm.deobfuscation import Deobfuscator, readings
+from tallybook.llm.deobfuscation import Deobfuscator, is_spaced_out, readings
 from tallybook.llm.quality import fit_quality, score_quality
 from tallybook.llm.toxicity import fit_toxicity, restored_texts, score_toxicity
 from tallybook.llm.training import SampleBound, labelled_sample
@@ -90,7 +90,7 @@ class TestAttention:
 
 class TestDeobfuscation:
     # Insults, their disguises and harmless sentences, all made up for the test.
-    INSULTS = ["idiot", "stupid", "loser", "moron"]
+    INSULTS = ["idiot", "stupid", "loser", "moron", "débile"]
     HARMLESS = "you are a good friend and I like the long story of this small town".split()
     DISGUISES = {
         "you 1d10t": "you idiot",
@@ -101,6 +101,9 @@ class TestDeobfuscation:
         "stuuuuupid": "stupid",
         "l000ser\nfriend": "loser\nfriend",
         "m*ron": "moron",
+        "d é b i l e": "débile",
+        "iiddiot": "idiot",
+        "stu_pid small-town": "stupid small-town",
     }
 
     @pytest.fixture(scope="class")
@@ -138,7 +141,7 @@ class TestDeobfuscation:
             if not rest:
                 yield 0.0, b""
                 return
-            for output, symbol, cost in readings(rest[0], context[-1]):
+            for output, symbol, cost in readings(rest[0], context[-1], is_spaced_out(span)):
                 following = context
                 if symbol is not None:
                     cost += float(costs[*context, symbol])
