@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import month_index
+from tallybook.functions.dates import week_index
 from tallybook.plans.ledger.entries import signed_amount
 from tallybook.plans.sales.cleansing import dated_sales
 from tallybook.plans.sales.restatements import WEEK_OF_SLICE, version
@@ -102,7 +102,7 @@ class LatestSales(KeyedTable):
     """The latest version of each week and slice, merged from raw weekly sales.
 
     The latest load wins, then the greater sales and transactions. Undated rows are left out. The
-    table is partitioned by month, so a delivery of recent weeks reads only those months.
+    table is partitioned by week, so a delivery reads only the partitions of its own weeks.
     """
 
     columns = (
@@ -112,8 +112,8 @@ class LatestSales(KeyedTable):
     keys = WEEK_OF_SLICE
 
     def partition(self, buckets: int) -> Column:
-        """The month of the week's date."""
-        return month_index(F.col("week_date"))
+        """Successive weeks go to successive partitions."""
+        return F.pmod(week_index(F.col("week_date")), F.lit(buckets))
 
     def figures(self) -> DataFrame:
         """The current figures, each with the ``outcome`` of the latest merge for it."""

@@ -24,7 +24,7 @@ from tallybook.sources.writers import publishing
 # The column that holds the number of the batch that last wrote a row.
 BATCH = "batch_id"
 
-# Session setting for the number of partitions of a new table that is partitioned by hash.
+# Session setting for the number of partitions of a new keyed table, which then keeps it.
 BUCKETS_SETTING = "spark.tallybook.stateBuckets"
 DEFAULT_BUCKETS = 16
 
