@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from tallybook.llm.bundles import bundle_by, unbundle
 from tallybook.llm.components import connected_components, spanning_stars
 from tallybook.llm.corpus import KEY, choose_representatives, keep_representatives, utf8_texts
-from tallybook.llm.tasks import map_texts, replace_text, run_bounds, ship_library
+from tallybook.llm.tasks import map_texts, prepare_workers, replace_text, run_bounds
 from tallybook.llm.vantage_tree import NO_POINTS, VantageTree
 from tallybook.operators.lookups import join_lookup
 from tallybook.operators.skew import shuffle_partitions
@@ -110,7 +110,7 @@ def near_links(df: DataFrame, max_distance: int, layout: Layout = Layout()) -> D
     if not 0 <= max_distance <= 64 or not 0 <= layout.band_bits * (max_distance + 1) <= 64:
         raise ValueError(f"64 bits cannot hold a distance of {max_distance} with {layout}")
     spark = df.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     points = stage(df.select("fingerprint").distinct())
     total = points.count()
     shard_size = layout.shard_size or min(max(32 * isqrt(total), 1024), _MAX_SHARD_SIZE)

@@ -21,6 +21,8 @@ from tallybook.sources.scratch import scratch_folder
 # The text that a task works on at once. Its arrays take up to about twenty times as much.
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A table this small is likely to be scanned by a single task, and costs next to nothing to spread.
 _ONE_ROW_GROUP_BYTES = 16 << 20
 
@@ -30,7 +32,18 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python tasks.
+
+    Unless the session says otherwise, rows reach Python a few batches at a time. Spark's default
+    is sized for short rows, and with texts takes hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, 4 * BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, even if it is installed only where the job starts."""
     # A package that was itself loaded from an archive came through --py-files.
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
@@ -57,7 +70,7 @@ def map_text_partitions(
 ) -> DataFrame:
     """Like :func:`map_texts`, for a function that takes all the batches of a task in turn."""
     spark = df.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     if estimated_bytes(df) <= _ONE_ROW_GROUP_BYTES:
         df = df.repartition(spark.sparkContext.defaultParallelism)
     return df.mapInArrow(lambda batches: function(text_batches(batches)), schema)

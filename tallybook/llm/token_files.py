@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import range_coder
 from tallybook.llm.corpus import utf8_texts
-from tallybook.llm.tasks import offsets, replace_text, ship_library, text_batches
+from tallybook.llm.tasks import offsets, prepare_workers, replace_text, text_batches
 from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary, encoder_for
 from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.writers import publish
@@ -60,7 +60,7 @@ def write_tokens(
     appears only when it is complete.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = broadcast_vocabulary(spark, tokenizer_file)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged block fails the job with :class:`CorruptBlock`.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     blocks = spark.read.schema(_BLOCKS).parquet(path)
     # These are one row per task that wrote the table.
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
