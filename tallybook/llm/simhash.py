@@ -2,14 +2,15 @@
 
 Documents with equal fingerprints are merged first. The top of a tree, grown on a sample, then deals
 the different fingerprints into shards, and sends those near a boundary as queries to the shards
-beyond it. Each shard searches a tree of its own. The sample affects only where the work is done:
-every pair within the distance is found.
+beyond it. Each shard searches a tree of its own. The sample and the :class:`Layout` affect only
+where the work is done: every pair within the distance is found.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise, product
+from itertools import groupby, pairwise
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallybook.llm.bundles import bundle_by, unbundle
+from tallybook.llm.bundles import bundle, unbundle
 from tallybook.llm.components import connected_components, spanning_stars
 from tallybook.llm.corpus import KEY, choose_representatives, keep_representatives, utf8_texts
-from tallybook.llm.tasks import map_texts, prepare_workers, replace_text, run_bounds
+from tallybook.llm.tasks import (
+    Batches,
+    gather,
+    map_texts,
+    offsets,
+    prepare_workers,
+    replace_text,
+    run_bounds,
+)
 from tallybook.llm.vantage_tree import NO_POINTS, VantageTree
 from tallybook.operators.lookups import join_lookup
 from tallybook.operators.skew import shuffle_partitions
@@ -29,12 +38,17 @@ from tallybook.sources.scratch import stage
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 
-# The sample that is fetched to grow the top of the tree: per shard, and in all at most.
+# The sample that is fetched to grow the tops of the trees: per shard, and in all at most.
 _SAMPLE_PER_SHARD = 64
 _MAX_SAMPLE = 1 << 22
 
 _MAX_SHARD_SIZE = 1 << 22
 _LEAF_SIZE = 256
+_POINTS_AT_ONCE = 1 << 18
+
+# Bands widen with the corpus, as far as they can, to keep each tree within this many fingerprints.
+_TREE_SIZE = 1 << 16
+_MAX_BAND_BITS = 16
 
 # A task reduces the pairs that it has found to a spanning forest whenever it holds this many.
 _HELD_PAIRS = 1 << 19
@@ -48,13 +62,65 @@ class Layout:
     grows as the root of the number of fingerprints.
 
     A tree prunes only about a sixth of the pairs at each level, so its cost grows as the power 1.75
-    of its size. From about a hundred million fingerprints, set ``band_bits`` to 12. Two neighbours
-    agree in at least one of ``max_distance + 1`` bands of that many bits, so each value of each
-    band is then searched as a tree of its own.
+    of its size, and many small trees beat one large one. Two neighbours agree in at least one of
+    ``max_distance + 1`` bands of ``band_bits`` bits, so each value of each band can have a tree of
+    its own. With no bits there is one tree. By default bands widen as the corpus grows.
     """
 
     shard_size: int | None = None
-    band_bits: int = 0
+    band_bits: int | None = None
+
+    def fitted(self, total: int, max_distance: int) -> "Layout":
+        """This layout with its defaults filled in for ``total`` different fingerprints."""
+        bands, bits = max_distance + 1, self.band_bits
+        widest = min(64 // bands, _MAX_BAND_BITS)
+        if bits is None:
+            bits = min((total // _TREE_SIZE).bit_length(), widest)
+            # Each fingerprint is searched once per band, which the smaller trees must make up for.
+            bits = bits if 2 ** (0.75 * bits) > bands else 0
+        if not 0 <= bits <= widest:
+            raise ValueError(f"band_bits must be from 0 to {widest} at this distance, not {bits}")
+        return Layout(self.shard_size or min(max(32 * isqrt(total), 1024), _MAX_SHARD_SIZE), bits)
+
+
+class _Arrival(NamedTuple):
+    shard: int
+    visiting: bool
+    points: np.ndarray
+
+
+class _Router:
+    """The tops of the trees, whose leaves are the shards.
+
+    A band's value has a top only if the sample shows that it fills more than one shard. So however
+    many fingerprints agree in a band, no shard holds much more than its share.
+    """
+
+    def __init__(self, sample: np.ndarray, per_shard: int, reach: int, band_bits: int):
+        self._reach, self._band_bits = reach, band_bits
+        self._undivided = VantageTree(NO_POINTS, per_shard)
+        self._tops = {
+            tree: VantageTree(points, per_shard)
+            for tree, points in self._by_tree(sample)
+            if len(points) > per_shard
+        }
+
+    def route(self, points: np.ndarray) -> Iterator[_Arrival]:
+        """The fingerprints that reside in each shard, and those that must visit it."""
+        for tree, members in self._by_tree(points):
+            top = self._tops.get(tree, self._undivided)
+            for leaf, *kinds in top.route(members, NO_POINTS, self._reach):
+                for visiting in (False, True):
+                    if len(kinds[visiting]):
+                        yield _Arrival(tree << 32 | leaf, visiting, kinds[visiting])
+
+    def _by_tree(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        bits = self._band_bits
+        for band in range(self._reach + 1 if bits else 1):
+            trees = band << bits | (points >> band * bits) % (1 << bits)
+            order = np.argsort(trees, kind="stable")
+            for start, end in pairwise(run_bounds(trees[order])):
+                yield int(trees[order[start]]), points[order[start:end]]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -107,21 +173,23 @@ def near_links(df: DataFrame, max_distance: int, layout: Layout = Layout()) -> D
 
     The pairs are not returned, because a cluster has quadratically many.
     """
-    if not 0 <= max_distance <= 64 or not 0 <= layout.band_bits * (max_distance + 1) <= 64:
-        raise ValueError(f"64 bits cannot hold a distance of {max_distance} with {layout}")
+    if not 0 <= max_distance <= 64:
+        raise ValueError(f"max_distance must be from 0 to 64, not {max_distance}")
     spark = df.sparkSession
     prepare_workers(spark)
     points = stage(df.select("fingerprint").distinct())
     total = points.count()
-    shard_size = layout.shard_size or min(max(32 * isqrt(total), 1024), _MAX_SHARD_SIZE)
-    leaf_size = shard_size << layout.band_bits
-    fraction = min(_SAMPLE_PER_SHARD / leaf_size, _MAX_SAMPLE / max(total, _MAX_SAMPLE))
+    layout = layout.fitted(total, max_distance)
+    most = _MAX_SAMPLE // (max_distance + 1)
+    fraction = min(_SAMPLE_PER_SHARD / layout.shard_size, most / max(total, most))
     sample = points.sample(fraction=fraction, seed=0).toArrow()["fingerprint"].to_numpy()
-    top = VantageTree(sample.view(np.uint64), leaf_size=max(int(fraction * leaf_size), 1))
-    shared_top = spark.sparkContext.broadcast(top)
+    per_shard = max(int(fraction * layout.shard_size), 1)
+    router = spark.sparkContext.broadcast(
+        _Router(sample.view(np.uint64), per_shard, max_distance, layout.band_bits)
+    )
     return (
         points.mapInArrow(
-            lambda batches: _deal(batches, shared_top.value, max_distance, layout.band_bits),
+            lambda batches: _deal(batches, router.value),
             "shard long, visiting boolean, points binary",
         )
         .repartition(shuffle_partitions(spark), "shard")
@@ -143,20 +211,15 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > shingles).tobytes()
 
 
-def _deal(
-    batches: Iterable[pa.RecordBatch], top: VantageTree, reach: int, band_bits: int
-) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Batches, router: _Router) -> Batches:
     """Bundle fingerprints by the shard in which they reside, and by each that they must visit."""
-    bands = reach + 1 if band_bits else 1
-    for batch in batches:
-        unsigned = batch["fingerprint"].to_numpy().view(np.uint64)
-        for leaf, *arrivals in top.route(unsigned, NO_POINTS, reach):
-            for visiting, band in product((False, True), range(bands)):
-                points = arrivals[visiting].view(np.int64)
-                in_band = (points >> band * band_bits) % (1 << band_bits)
-                shards = ((leaf * bands + band) << band_bits) + in_band
-                rows = bundle_by("shard", shards, points=points)
-                yield rows.add_column(1, "visiting", pa.repeat(visiting, len(rows)))
+    for batch in map(pa.concat_batches, gather(batches, _POINTS_AT_ONCE)):
+        arrivals = router.route(batch["fingerprint"].to_numpy().view(np.uint64))
+        for some in gather(arrivals, _POINTS_AT_ONCE, lambda arrival: len(arrival.points)):
+            shards, visiting, points = map(list, zip(*some))
+            bounds = offsets([len(run) for run in points])
+            bundles = bundle(np.concatenate(points).view(np.int64), bounds)
+            yield pa.record_batch({"shard": shards, "visiting": visiting, "points": bundles})
 
 
 def _search(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[np.ndarray]:

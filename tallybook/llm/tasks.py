@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -27,6 +28,7 @@ _TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ONE_ROW_GROUP_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
+_Item = TypeVar("_Item")
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -103,6 +105,21 @@ def text_batches(
             pool.release_unused()
 
 
+def gather(
+    items: Iterable[_Item], enough: int, size: Callable[[_Item], int] = len
+) -> Iterator[list[_Item]]:
+    """Successive items in lists, each of which is closed once its sizes add up to ``enough``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size(item)
+        if total >= enough:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def replace_text(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """``batch`` without its ``text``, followed by ``columns``."""
     kept = {name: batch[name] for name in batch.schema.names if name != "text"}

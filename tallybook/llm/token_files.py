@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import range_coder
 from tallybook.llm.corpus import utf8_texts
-from tallybook.llm.tasks import offsets, prepare_workers, replace_text, text_batches
+from tallybook.llm.tasks import gather, offsets, prepare_workers, replace_text, text_batches
 from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary, encoder_for
 from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.writers import publish
@@ -70,7 +70,7 @@ def write_tokens(
             for batch in text_batches(batches, batch_bytes=block_tokens)
         )
         shard, start = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
-        for documents in _fill_blocks(tokenized, block_tokens):
+        for documents in map(pa.concat_batches, gather(tokenized, block_tokens, _count_ids)):
             count = _count_ids(documents)
             yield pa.record_batch(
                 {"shard": shard, "shard_start": [start], "n_tokens": [count]}
@@ -139,18 +139,6 @@ def unpack_block(block: bytes) -> pa.RecordBatch:
     })
 
 
-def _fill_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += _count_ids(batch)
-        if count >= block_tokens:
-            yield pa.concat_batches(waiting)
-            waiting, count = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _count_ids(documents: pa.RecordBatch) -> int:
     return documents["ids"].total_values_length // ID_TYPE.itemsize
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -135,6 +136,29 @@ class TestNearCopies:
         found, expected = [component.get(point, point) for point in signed], self.groups(points, 4)
         assert len(set(found)) == len(set(expected)) == len(set(zip(found, expected)))
 
+    @pytest.mark.parametrize("reach, band_bits", [(0, 16), (4, 0), (4, 5), (4, 12), (7, 8)])
+    def test_bands_of_any_width_lose_no_pair(self, points, reach, band_bits):
+        router = simhash._Router(points[::4], 8, reach, band_bits)
+        batch = pa.record_batch({"fingerprint": points.view(np.int64)})
+        dealt = pa.Table.from_batches(simhash._deal([batch], router))
+        shards = dealt.sort_by([("shard", "ascending"), ("visiting", "ascending")])
+        found = np.hstack(list(simhash._search(shards.to_batches(), reach)))
+        expected = points[np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach)]
+        assert set(map(frozenset, found.T.tolist())) == set(map(frozenset, expected.tolist()))
+
+    def test_fingerprints_that_agree_in_a_band_are_still_divided(self):
+        points = np.random.default_rng(0).integers(2**64, size=30_000, dtype=np.uint64)
+        points[:10_000] <<= 12
+        arrivals = simhash._Router(points[::8], 64, 4, 12).route(points)
+        assert max(len(arrival.points) for arrival in arrivals if not arrival.visiting) < 2 * 8 * 64
+
+    def test_bands_widen_as_the_corpus_grows(self):
+        widths = [simhash.Layout().fitted(10**power, 4).band_bits for power in range(5, 11)]
+        assert widths == [0, 4, 8, 11, 12, 12]
+        assert simhash.Layout().fitted(10**10, 20).band_bits == 0
+        with pytest.raises(ValueError, match="band_bits"):
+            simhash.Layout(band_bits=13).fitted(1000, 4)
+
     def test_a_flood_of_pairs_is_reduced_as_it_comes(self, points, monkeypatch):
         monkeypatch.setattr(simhash, "_HELD_PAIRS", 500)
         pairs = list(VantageTree(points, 8).neighbours(points, NO_POINTS, 4))
@@ -146,6 +170,13 @@ class TestNearCopies:
         chain = connected_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
         assert_rows(chain.agg(F.count("node"), F.count_distinct("component")), [(301, 1)])
 
+    def test_components_whose_edges_are_scattered_over_tasks(self, spark):
+        chains = spark.range(-300, 300).selectExpr("id AS a", "id + 3 AS b")
+        star = spark.range(1001, 3000).selectExpr("1000L AS a", "id AS b")
+        found = connected_components(chains.union(star).repartition(8))
+        groups = found.groupBy("component").agg(F.min("node"), F.count("node")).drop("component")
+        assert_rows(groups, [(-300, 201), (-299, 201), (-298, 201), (1000, 2000)])
+
     def test_the_sample_corpus_with_odd_rows(self, spark, sample_dir):
         rows = sorted([*sample_rows(sample_dir), *odd_rows()], key=lambda row: id_order(row[0]))
         prints = np.array([self.fingerprint(text) for _, text in rows], np.uint64)
