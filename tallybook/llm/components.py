@@ -3,56 +3,78 @@
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.tasks import Batches, gather, prepare_workers
+from tallybook.llm.words import scramble
 from tallybook.operators.lookups import join_lookup
-from tallybook.sources.scratch import stage
+from tallybook.sources.scratch import release, stage
+
+# A task follows paths through about this many of its edges at once.
+_EDGES_AT_ONCE = 1 << 19
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges between different nodes ``a`` and ``b``, with its ``component``.
 
-    A component is named by one of its nodes. In each pass every node merges into whichever of its
-    neighbours and itself ranks lowest under a fresh hash. That removes a constant share of the
-    nodes whatever the shape of the graph, so the passes are logarithmic in number; see
-    H. Bögeholz, M. Brand and R. Todor, "In-database connected component analysis" (2020).
+    A component is named by one of its nodes. In each pass the nodes are ranked by a fresh hash, and
+    each merges into the lowest to which the edges of any one task lead it. Its neighbours are among
+    those, so a pass removes a constant share of the nodes whatever the shape of the graph, and the
+    passes are at most logarithmic in number; see H. Bögeholz, M. Brand and R. Todor, "In-database
+    connected component analysis" (2020).
     """
-    edges, merges = stage(edges), []
+    prepare_workers(edges.sparkSession)
+    edges, merges = stage(edges.select(F.col("a").cast("long"), F.col("b").cast("long"))), []
     for seed in count():
-        merges.append(stage(_lowest_neighbours(edges, seed)))
+        merges.append(stage(_lowest_in_reach(edges, seed)))
         merged = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = stage(merged.select(*ends).distinct())
+        superseded, edges = edges, stage(merged.select(*ends).distinct())
+        release(superseded)
         if edges.isEmpty():
             break
     components = merges.pop()
     for earlier in reversed(merges):
-        components = stage(_follow(earlier, "component", components))
+        later, components = components, stage(_follow(earlier, "component", components))
+        release(earlier)
+        release(later)
     return components
 
 
 def spanning_stars(edges: np.ndarray) -> np.ndarray:
     """Reduce a 2 x n array of edges to one from each node to the smallest node it can reach."""
     nodes, ends = np.unique(edges, return_inverse=True)
-    roots = np.arange(len(nodes))
+    stars = np.stack([nodes, nodes[_roots(ends, len(nodes))]])
+    return stars.compress(stars[0] != stars[1], axis=1)
+
+
+def _roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each can reach over a 2 x n array of edges."""
+    roots = np.arange(nodes)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    stars = np.stack([nodes, nodes[roots]])
-    return stars.compress(stars[0] != stars[1], axis=1)
+    return roots
+
 
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def contract(batches: Batches) -> Batches:
+        for batch in map(pa.concat_batches, gather(batches, _EDGES_AT_ONCE)):
+            ends = np.concatenate([batch["a"], batch["b"]])
+            hashes = scramble(scramble(ends.view(np.uint64)) + seed).view(np.int64)
+            ranks, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, roots = ends[firsts], _roots(places.reshape(2, len(batch)), len(ranks))
+            yield pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    lower = F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lower")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
+        edges.mapInArrow(contract, "node long, root long, rank long")
         .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("component"))
+        .agg(F.min_by("root", "rank").alias("component"))
     )
 
 
