@@ -100,9 +100,16 @@ def text_batches(
         bounds = run_bounds(offsets(sizes)[:-1] // batch_bytes)
         for start, rows in zip(bounds, np.diff(bounds)):
             yield batch.slice(start, rows)
-        # Workers outlive their tasks, and would otherwise each keep the most they ever needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_idle_memory()
+
+
+def _release_idle_memory() -> None:
+    """Workers outlive their tasks, and would otherwise each keep the most they ever needed."""
+    current = pa.default_memory_pool()
+    # Only the current pool can be trimmed. The system's also holds what numpy and tokenizers free.
+    for pool in (pa.system_memory_pool(), current):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def gather(
