@@ -68,14 +68,17 @@ def map_texts(
 
 
 def map_text_partitions(
-    df: DataFrame, function: Callable[[Batches], Batches], schema: str
+    df: DataFrame,
+    function: Callable[[Batches], Batches],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Like :func:`map_texts`, for a function that takes all the batches of a task in turn."""
     spark = df.sparkSession
     prepare_workers(spark)
     if estimated_bytes(df) <= _ONE_ROW_GROUP_BYTES:
         df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df.mapInArrow(lambda batches: function(text_batches(batches)), schema)
+    return df.mapInArrow(lambda batches: function(text_batches(batches, batch_bytes)), schema)
 
 
 def even_buckets(spark: SparkSession, wanted: int) -> int:

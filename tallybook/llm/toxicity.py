@@ -26,6 +26,9 @@ DEFAULT_BOUND = SampleBound(documents=20_000, text_bytes=64 << 20)
 
 _PREFIX_BYTES = range(4, 11)
 
+# Each word gives several terms, so a task takes less text at once than in other operators.
+_BATCH_BYTES = 1 << 19
+
 # A text dwells on a word or beginning that recurs in it, at least once in this many words.
 _DWELLING_WORDS = 400
 
@@ -129,7 +132,7 @@ def _map_restored(
         for batch in batches:
             yield function(batch, deobfuscator.restore(batch["text"].to_pylist()))
 
-    return map_text_partitions(texts, of_partition, schema)
+    return map_text_partitions(texts, of_partition, schema, _BATCH_BYTES)
 
 
 def _terms(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
