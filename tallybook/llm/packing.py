@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import corpus_size, whole_text
 from tallybook.llm.tasks import by_bucket, map_texts
-from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary, encoder_for
+from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary
 
 # About this many examples, or this much text, are packed together by one task.
 _POOL_EXAMPLES = 4096
@@ -97,7 +97,7 @@ def pack(
     pools = max(rows // _POOL_EXAMPLES, text_bytes // _POOL_BYTES) + 1
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = encoder_for(vocabulary.value)
+        encoder = vocabulary.value.encoder
         parts = list(zip(batch["text"].to_pylist(), batch["prompt_bytes"].to_pylist()))
         prompts = encoder.encode([text[:cut] for text, cut in parts])
         answers = encoder.encode([text[cut:] for text, cut in parts], end_id)

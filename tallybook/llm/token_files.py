@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallybook.llm import range_coder
 from tallybook.llm.corpus import utf8_texts
 from tallybook.llm.tasks import gather, offsets, prepare_workers, replace_text, text_batches
-from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary, encoder_for
+from tallybook.llm.tokenization import ID_TYPE, broadcast_vocabulary
 from tallybook.operators.skew import shuffle_partitions
 from tallybook.sources.writers import publish
 
@@ -64,7 +64,7 @@ def write_tokens(
     vocabulary = broadcast_vocabulary(spark, tokenizer_file)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary.value)
+        encoder = vocabulary.value.encoder
         tokenized = (
             replace_text(batch, ids=encoder.encode(batch["text"].to_pylist(), end_id))
             for batch in text_batches(batches, batch_bytes=block_tokens)

@@ -6,7 +6,8 @@ which trainers map into memory, and Spark moves it without looking at each id.
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 from pathlib import Path
 
@@ -22,60 +23,84 @@ from tallybook.llm.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many bytes of fragments and their ids, and then starts afresh.
+# A worker remembers at most this many bytes of fragments and their ids.
 _MEMORY_BYTES = 24 << 20
 _FRAGMENTS_PER_CALL = 256
 
 # Follows each text and stands for its end id. The byte occurs in no UTF-8 text.
 _END = b"\xff"
 
+# Keeps fragments apart in one call of the tokenizer. None holds it, as a text is cut within it.
+_SEPARATOR = "\n!"
+
 # Bytes that surely begin a character other than white space; C2 and E1 to E3 begin the wide spaces.
 _SOLID = byte_class(rb"[!-~\xc3-\xe0\xe4-\xf4]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _PUNCTUATION = byte_class(rb'[!-&()*,.:;?]')
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file to the executors. A bare file name is looked up in TOKENIZER_DIR."""
-    file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+@dataclass
+class Vocabulary:
+    """The content of a tokenizer file."""
+
+    content: str
 
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """This process's encoder. A worker drops it with the broadcast, at its first other task."""
+        return Encoder(self.content)
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: str) -> "Encoder":
-    """This process's encoder for the content of a tokenizer file."""
-    return Encoder(Tokenizer.from_str(vocabulary))
+
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[Vocabulary]:
+    """Send a tokenizer file to the executors. A bare file name is looked up in TOKENIZER_DIR."""
+    file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
+    return spark.sparkContext.broadcast(Vocabulary(file.read_text(encoding="utf-8")))
 
 
 class Encoder:
     """Gives the ids that ``tokenizer.encode(text, add_special_tokens=False)`` gives, but faster.
 
     Texts are cut into fragments, roughly words, at places where the tokenizer would cut them too.
-    Only fragments that have not been met before are handed to it. A tokenizer that does not cut at
-    those places gets whole texts.
+    Only fragments that are not remembered from earlier texts are handed to it. A tokenizer that
+    does not cut at those places gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
+    def __init__(self, vocabulary: str):
+        # Spark already runs a task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cuts_words = self._agrees_with_cuts()
-        self._forget()
+        if self._cuts_words:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._fragments, self._ids = pa.array([_END]), pa.array([b""])
+        self._uses = np.zeros(1, np.int32)
+
+    @property
+    def remembered_bytes(self) -> int:
+        """The memory that the remembered fragments and their ids take."""
+        return self._fragments.nbytes + self._ids.nbytes
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> pa.BinaryArray:
         """The ids of each UTF-8 text, followed by ``end_id`` if there is one."""
-        if self._fragments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
-        fragments, firsts = _cut(texts, self._cuts_words)
+        ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
+        if not self._cuts_words or not any(texts):
+            return pa.array([self._ids_of(text).tobytes() + ending for text in texts], pa.binary())
+        fragments, firsts = _cut(texts)
         coded = fragments.dictionary_encode()
         entries = self._entries(coded.dictionary)
-        ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
         ids = pc.if_else(entries == 0, ending, self._ids.take(entries))
+        while self.remembered_bytes > _MEMORY_BYTES:
+            self._forget_rarer_half()
         _, bounds, data = ids.take(coded.indices).buffers()
         return as_slices(data, np.frombuffer(bounds, np.int32)[firsts])
 
-    def _forget(self) -> None:
-        self._fragments, self._ids = pa.array([_END]), pa.array([b""])
+    def _forget_rarer_half(self) -> None:
+        """Every call uses ``_END``, so that stays first. Old uses count for less than new ones."""
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._fragments, self._ids = self._fragments.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] // 2
 
     def _entries(self, different: pa.BinaryArray) -> np.ndarray:
         """The place of each fragment among the remembered ones, to which the new are added."""
@@ -89,20 +114,29 @@ class Encoder:
             ids = [self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in calls]
             self._fragments = pa.concat_arrays([self._fragments, new])
             self._ids = pa.concat_arrays([self._ids, *ids])
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
         return entries
 
     def _tokenize(self, fragments: pa.BinaryArray) -> pa.BinaryArray:
-        strings = [data.decode(errors="replace") for data in np.asarray(fragments)]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1))
-        return as_slices(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
+        """The ids of each fragment. The tokenizer treats the text between special tokens apart."""
+        ids = self._ids_of(_SEPARATOR.encode().join([b"", *np.asarray(fragments), b""]))
+        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        bounds = np.flatnonzero(is_separator) - np.arange(len(fragments) + 1)
+        return as_slices(ids[~is_separator], bounds * ID_TYPE.itemsize)
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
     def _agrees_with_cuts(self) -> bool:
         """Try the cuts in every short context, and on the tokenizer's special tokens."""
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(t.lstrip or t.rstrip or len(_fragments(f"{t.content}a")) > 1 for t in added):
             return False
-        if self._tokenizer.pre_tokenizer is None:
+        separator_is_taken = self._tokenizer.token_to_id(_SEPARATOR) is not None
+        if separator_is_taken or self._tokenizer.pre_tokenizer is None:
             return False
         probe = "".join(map("".join, product("sÉ1 \n.'", repeat=4)))
         return self._split(probe) == [part for f in _fragments(probe) for part in self._split(f)]
@@ -113,20 +147,19 @@ class Encoder:
         return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def _cut(texts: Sequence[bytes], at_words: bool) -> tuple[pa.BinaryArray, np.ndarray]:
+def _cut(texts: Sequence[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     """The fragments of all texts, each text ending in ``_END``, and the first one of each text."""
     data = _END.join([*texts, b""])
     text_starts = offsets([len(text) + 1 for text in texts])
+    current, solid_next = np.frombuffer(data, np.uint8)[:-1], in_class(data, _SOLID)[1:]
+    line_break = (current == ord("\n")) & solid_next
     is_cut = np.zeros(len(data) + 1, bool)
-    if at_words:
-        current, solid_next = np.frombuffer(data, np.uint8)[:-1], in_class(data, _SOLID)[1:]
-        line_break = (current == ord("\n")) & solid_next
-        is_cut[:-2] = line_break | (current == ord(" ")) & solid_next
-        is_cut[1:-1] |= line_break | in_class(data, _LETTER)[:-1] & in_class(data, _PUNCTUATION)[1:]
+    is_cut[:-2] = line_break | (current == ord(" ")) & solid_next
+    is_cut[1:-1] |= line_break | in_class(data, _LETTER)[:-1] & in_class(data, _PUNCTUATION)[1:]
     is_cut[text_starts] = is_cut[text_starts[1:] - 1] = True
     cuts = np.flatnonzero(is_cut)
     return as_slices(data, cuts), np.searchsorted(cuts, text_starts)
 
 
 def _fragments(text: str) -> list[str]:
-    return [fragment.decode() for fragment in _cut([text.encode()], True)[0].to_pylist()[:-1]]
+    return [fragment.decode() for fragment in _cut([text.encode()])[0].to_pylist()[:-1]]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallybook.llm import range_coder
+from tallybook.llm import range_coder, tokenization
 from tallybook.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER
 from tallybook.llm.token_files import (
     CorruptBlock,
@@ -28,7 +28,7 @@ def as_ids(data: bytes) -> list[int]:
 
 @pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
 def test_encoding_by_fragments_equals_encoding_whole_texts(name):
-    encoder = Encoder(tokenizer(name))
+    encoder = Encoder(tokenizer(name).to_str())
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
@@ -43,7 +43,19 @@ def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts():
     other = Tokenizer.from_str(tokenizer(STORAGE_TOKENIZER).to_str())
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     text = "One, two.\nThree"
-    assert as_ids(Encoder(other).encode([text.encode()])[0].as_py()) == other.encode(text).ids
+    (encoded,) = Encoder(other.to_str()).encode([text.encode()]).to_pylist()
+    assert as_ids(encoded) == other.encode(text).ids
+
+
+@pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
+def test_an_encoder_that_keeps_forgetting_stays_small_and_right(name, monkeypatch):
+    monkeypatch.setattr(tokenization, "_MEMORY_BYTES", 2000)
+    encoder = Encoder(tokenizer(name).to_str())
+    awkward = ["\n!", "a\n\n!!\n \n!\n", "!<|endoftext|>\n!", "x" * 9000, ""]
+    for text in [*awkward, *(prose(seed, 60, vocabulary=300) for seed in range(30)), *awkward]:
+        (encoded,) = encoder.encode([text.encode()], end_id=2).to_pylist()
+        assert as_ids(encoded) == [*token_ids(name, text), 2]
+        assert encoder.remembered_bytes <= 2000
 
 
 class TestRangeCoder:
