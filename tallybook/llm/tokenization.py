@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallybook.llm.tasks import as_slices, offsets
 from tallybook.llm.words import byte_class, in_class
@@ -33,6 +34,10 @@ _END = b"\xff"
 # Keeps fragments apart in one call of the tokenizer. None holds it, as a text is cut within it.
 _SEPARATOR = "\n!"
 
+# Most fragments are a space and letters. A byte-level vocabulary spells the space like this.
+_PLAIN_WORD = r"^ \pL+$"
+_SPELT_SPACE = "Ġ"
+
 # Bytes that surely begin a character other than white space; C2 and E1 to E3 begin the wide spaces.
 _SOLID = byte_class(rb"[!-~\xc3-\xe0\xe4-\xf4]")
 _LETTER = byte_class(rb"[A-Za-z]")
@@ -74,6 +79,7 @@ class Encoder:
         self._cuts_words = self._agrees_with_cuts()
         if self._cuts_words:
             self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._opens_word, self._closes_word = _word_edges(self._tokenizer)
         self._fragments, self._ids = pa.array([_END]), pa.array([b""])
         self._uses = np.zeros(1, np.int32)
 
@@ -107,17 +113,30 @@ class Encoder:
         wanted_as = pc.index_in(self._fragments, different)
         entries = np.full(len(different), -1)
         entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
-        new = different.filter(entries < 0)
+        new = np.flatnonzero(entries < 0)
         if len(new):
-            entries[entries < 0] = len(self._fragments) + np.arange(len(new))
-            calls = range(0, len(new), _FRAGMENTS_PER_CALL)
-            ids = [self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in calls]
-            self._fragments = pa.concat_arrays([self._fragments, new])
-            self._ids = pa.concat_arrays([self._ids, *ids])
-            self._uses = np.pad(self._uses, (0, len(new)))
+            spelt = different.take(new).view(pa.string())
+            is_word = np.asarray(pc.match_substring_regex(spelt, _PLAIN_WORD))
+            words, others = new[is_word], new[~is_word]
+            entries[np.append(words, others)] = len(self._fragments) + np.arange(len(new))
+            self._remember(different.take(words), different.take(others))
         self._uses[entries] += 1
         return entries
 
+    def _remember(self, words: pa.BinaryArray, others: pa.BinaryArray) -> None:
+        ids = [*map(self._tokenize_words, _calls(words)), *map(self._tokenize, _calls(others))]
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        self._uses = np.pad(self._uses, (0, len(words) + len(others)))
+
+    def _tokenize_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each plain word, without costly separators if the tokens show its edges."""
+        ids = self._ids_of(b"".join(np.asarray(words)))
+        edges = np.flatnonzero(self._closes_word[ids[:-1]] | self._opens_word[ids[1:]]) + 1
+        if len(edges) != len(words) - 1:
+            return self._tokenize(words)
+        return as_slices(ids, np.concatenate([[0], edges, [len(ids)]]) * ID_TYPE.itemsize)
+
     def _tokenize(self, fragments: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each fragment. The tokenizer treats the text between special tokens apart."""
         ids = self._ids_of(_SEPARATOR.encode().join([b"", *np.asarray(fragments), b""]))
@@ -147,6 +166,27 @@ class Encoder:
         return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each id begins a word, and whether it ends one.
+
+    Only a byte-level vocabulary is trusted with this, because no word can vanish under it.
+    """
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    opens, closes = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    if all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        if suffix:
+            closes[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        else:
+            opens[[at for token, at in vocabulary.items() if token.startswith(_SPELT_SPACE)]] = True
+    return opens, closes
+
+
+def _calls(fragments: pa.BinaryArray) -> list[pa.BinaryArray]:
+    starts = range(0, len(fragments), _FRAGMENTS_PER_CALL)
+    return [fragments.slice(start, _FRAGMENTS_PER_CALL) for start in starts]
+
+
 def _cut(texts: Sequence[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     """The fragments of all texts, each text ending in ``_END``, and the first one of each text."""
     data = _END.join([*texts, b""])

@@ -39,6 +39,14 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
+def test_words_in_any_script_are_told_apart(name):
+    letters = [chr(point) for point in range(0, 0x20000, 7) if chr(point).isalpha()]
+    texts = [f" {letter} a{letter}B {letter}Ġ" for letter in letters]
+    encoded = Encoder(tokenizer(name).to_str()).encode([text.encode() for text in texts])
+    assert list(map(as_ids, encoded.to_pylist())) == [token_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts():
     other = Tokenizer.from_str(tokenizer(STORAGE_TOKENIZER).to_str())
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
