@@ -77,7 +77,8 @@ def map_text_partitions(
     spark = df.sparkSession
     prepare_workers(spark)
     if estimated_bytes(df) <= _ONE_ROW_GROUP_BYTES:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
+        # Shuffled rows arrive in any order, but a retried task must form the same batches again.
+        df = df.repartition(spark.sparkContext.defaultParallelism).sortWithinPartitions(df.columns)
     return df.mapInArrow(lambda batches: function(text_batches(batches, batch_bytes)), schema)
 
 
