@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tallybook.llm.tasks import as_slices, offsets, run_bounds
 
 _WIDTH = 8
+_SIZE_BYTES = 4
 
 
 def bundle(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
@@ -49,6 +50,26 @@ def unbundle(bundles: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return octets.view("<i8")
 
 
+def compress(bundles: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+    """Entropy-code each bundle, which Spark's default shuffle compression does not do."""
+    codec = pa.Codec("zstd")
+    packed = [
+        len(data).to_bytes(_SIZE_BYTES) + codec.compress(data, asbytes=True)
+        for data in bundles.to_pylist()
+    ]
+    return pa.array(packed, pa.binary())
+
+
+def decompress(packed: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+    """The bundles that were given to :func:`compress`."""
+    codec = pa.Codec("zstd")
+    bundles = [
+        codec.decompress(data[_SIZE_BYTES:], int.from_bytes(data[:_SIZE_BYTES]), asbytes=True)
+        for data in packed.to_pylist()
+    ]
+    return pa.array(bundles, pa.binary())
+
+
 def _layout(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value's lowest byte lies, and how far apart its bytes are."""
     sizes = np.diff(bounds)

@@ -5,9 +5,10 @@ its mean loss per token under the first minus that under the second, so that the
 the most like the target; see R. Moore and W. Lewis, "Intelligent selection of language model
 training data" (2010).
 
-The models grow with the corpus and are never gathered in one place. Each batch of documents sends
-its n-gram counts to the shards that own them, and gets the totals of just those n-grams back. So
-even the commonest n-gram travels only once per batch.
+The vocabulary and the models grow with the corpus and are never gathered in one place. Each batch
+of documents sends its word counts to the shards that own them, and gets the ids of just those words
+back. It then trades its n-gram counts for their totals in the same way. So even the commonest word
+or n-gram travels only once per batch.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.bundles import bundle, bundle_bounds, bundle_by, unbundle
+from tallybook.llm.bundles import bundle, bundle_bounds, bundle_by, compress, decompress, unbundle
 from tallybook.llm.corpus import KEY, utf8_texts
 from tallybook.llm.tasks import as_lists, by_bucket, even_buckets, from_lists, map_texts, offsets
 from tallybook.llm.words import Words, scramble
@@ -27,14 +28,17 @@ from tallybook.sources.scratch import stage
 # Ids for the missing context of a unigram, the edge of a document and any word outside the
 # vocabulary. The words follow. An n-gram is its context's id times 2**32 plus its token's.
 _NOTHING, _EDGE, _UNKNOWN, _FIRST_WORD = range(4)
+_IDS = 1 << 32
 
 # A shard owns the n-grams of about this many tokens.
 _SHARD_TOKENS = 1 << 21
 
 _BATCHES = (
     "doc_id array<long>, text_hash array<long>, is_target array<boolean>, n_tokens array<long>, "
-    "tokens binary, size long"
+    "tokens binary, words binary, target binary, size long, n_words long, target_size long"
 )
+_WORD_COUNTS = "shard long, words binary, target binary, batch long"
+_WORD_IDS = "batch long, shard int, ids binary, n_known long"
 _COUNTS = "shard long, grams binary, target binary, background binary, batch long"
 _TOTALS = "batch long, shard int, target binary, background binary"
 _SCORES = (
@@ -58,7 +62,7 @@ class _Grams(NamedTuple):
 
 
 def cross_entropy_difference(
-    docs: DataFrame, is_target: Column, *, min_share: float = 1e-6, prior_weight: float = 500.0
+    docs: DataFrame, is_target: Column, *, min_share: float = 0.0, prior_weight: float = 500.0
 ) -> DataFrame:
     """Score every row against the rows for which ``is_target`` is true.
 
@@ -66,62 +70,107 @@ def cross_entropy_difference(
     bits per token, and their difference as ``score``. Tokens are the words between ASCII white
     space, with A to Z folded, and an end mark, which is all that a null or empty text has.
 
-    The shared vocabulary is the words that make up ``min_share`` of the target and occur there at
-    least twice, so it has at most ``1 / min_share`` words. All others count as one unknown word.
+    The shared vocabulary is all words that occur at least twice in the target, unless ``min_share``
+    asks that they also make up that share of it. All others count as one unknown word.
     Both models smooth their bigrams towards their add-one unigrams with ``prior_weight``, and the
     background's counts are scaled to the size of the target, so that neither is smoothed more. A
     row's own counts are left out when it is scored. With no other target row, its score is zero.
     """
-    if not 0 < min_share <= 1 or prior_weight <= 0:
-        raise ValueError("min_share must lie in (0, 1], and prior_weight must be positive")
+    if not 0 <= min_share <= 1 or prior_weight <= 0:
+        raise ValueError("min_share must lie in [0, 1], and prior_weight must be positive")
     spark = docs.sparkSession
     texts = utf8_texts(docs, F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    words = _vocabulary(texts.where("is_target"), min_share)
-    vocabulary, outcomes = spark.sparkContext.broadcast(words), len(words) + _FIRST_WORD - _EDGE
+    encoded = map_texts(texts, _encode, _BATCHES)
+    stored = stage(encoded.withColumn("batch", F.monotonically_increasing_id()))
+    sums = stored.agg(F.sum("size"), F.sum("n_words"), F.sum("target_size")).first()
+    tokens, words, target_size = (total or 0 for total in sums)
+    ids, known = _vocabulary(stored, words, max(2, target_size * min_share))
+    outcomes = known + _FIRST_WORD - _EDGE
 
-    encoded = map_texts(texts, lambda batch: _encode(batch, vocabulary.value), _BATCHES)
-    batches = stage(encoded.withColumn("batch", F.monotonically_increasing_id()))
-    tokens = batches.agg(F.sum("size")).first()[0] or 0
     shards = even_buckets(spark, tokens // _SHARD_TOKENS)
-    counts = batches.mapInArrow(
-        lambda rows: (_count(some.slice(i, 1), shards) for some in rows for i in range(len(some))),
-        _COUNTS,
+    batches = stored.select("batch", *KEY, "is_target", "n_tokens", "tokens").groupBy("batch")
+    counts = batches.cogroup(ids.groupBy("batch")).applyInArrow(
+        lambda row, own: _count(row, own, shards), _COUNTS
     )
     totals = by_bucket(counts, "shard", shards).applyInArrow(_add_up, _TOTALS)
-    return (
-        batches.groupBy("batch")
-        .cogroup(totals.groupBy("batch"))
-        .applyInArrow(lambda row, own: _score(row, own, shards, outcomes, prior_weight), _SCORES)
+    answers = totals.unionByName(ids, allowMissingColumns=True)
+    return batches.cogroup(answers.groupBy("batch")).applyInArrow(
+        lambda row, own: _score(row, own, shards, outcomes, prior_weight), _SCORES
     )
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The sorted hashes of the words that are common enough in the target."""
+def _encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the whole batch, with the tokens of its documents end to end.
 
-    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes = Words(batch["text"].to_pylist(), lower=True).hashes().view(np.int64)
-        return pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["word", "n"])
+    The tokens number the batch's own ``words``, which are hashes in ascending order.
+    """
+    words = Words(batch["text"].to_pylist(), lower=True)
+    coded = pa.array(words.hashes()).dictionary_encode()
+    hashes, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    places = ranks[coded.indices.to_numpy()]
+    in_target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), words.counts)
+    target = np.bincount(places[in_target], minlength=len(hashes))
+    tokens = np.insert(places + _FIRST_WORD, words.firsts[1:], _EDGE)
+    columns = {name: batch[name] for name in (*KEY, "is_target")} | {"n_tokens": words.counts + 1}
+    arrays = {"tokens": tokens, "words": hashes.view(np.int64), "target": target}
+    return pa.record_batch(
+        {name: as_lists(values, [0, len(batch)]) for name, values in columns.items()}
+        | {name: compress(bundle(array, offsets([len(array)]))) for name, array in arrays.items()}
+        | {"size": [len(tokens)], "n_words": [len(hashes)], "target_size": [target.sum()]}
+    )
 
-    counted = map_texts(target.select("text"), count_words, "word long, n long")
-    counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return np.sort(counts.where(F.col("n") >= max(2, total * min_share)).toArrow()["word"])
 
+def _vocabulary(batches: DataFrame, words: int, min_count: float) -> tuple[DataFrame, int]:
+    """The ids of each batch's words, bundled by shard, and the size of the vocabulary."""
+    shards = even_buckets(batches.sparkSession, words // _SHARD_TOKENS)
+    counts = batches.select("batch", "words", "target").mapInArrow(
+        lambda rows: (_deal(some.slice(i, 1), shards) for some in rows for i in range(len(some))),
+        _WORD_COUNTS,
+    )
+    ids = stage(
+        by_bucket(counts, "shard", shards).applyInArrow(
+            lambda shard: _assign_ids(shard, shards, min_count), _WORD_IDS
+        )
+    )
+    known = ids.select("shard", "n_known").distinct().agg(F.sum("n_known")).first()[0] or 0
+    return ids.drop("n_known"), known
 
-def _encode(batch: pa.RecordBatch, vocabulary: np.ndarray) -> pa.RecordBatch:
-    """One row for the whole batch, with the token ids of its documents end to end."""
-    words = Words(batch["text"].to_pylist(), lower=True)
-    places = pc.index_in(words.hashes().view(np.int64), pa.array(vocabulary))
-    ids = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    tokens = np.insert(ids, words.firsts[1:], _EDGE)
-    columns = {name: batch[name] for name in (*KEY, "is_target")} | {"n_tokens": words.counts + 1}
-    lists = {name: as_lists(values, [0, len(batch)]) for name, values in columns.items()}
-    size = [len(tokens)]
-    return pa.record_batch(lists | {"tokens": bundle(tokens, offsets(size)), "size": size})
+
+def _deal(row: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """A batch's words and their counts in the target, bundled by shard.
+
+    A shard owns a range of hashes, so that the shards' answers line up with the batch's words.
+    """
+    words, target = (unbundle(decompress(row[name])) for name in ("words", "target"))
+    owners = ((words.view(np.uint64) >> 32) * shards >> 32).view(np.int64)
+    bundles = bundle_by("shard", owners, words=words, target=target)
+    return bundles.append_column("batch", pa.repeat(row["batch"][0], len(bundles)))
+
+
+def _assign_ids(shard: pa.Table, shards: int, min_count: float) -> pa.Table:
+    """Answer each bundle of words with their ids, in its order. The shards take ids in turn."""
+    _, places = np.unique(unbundle(shard["words"]), return_inverse=True)
+    known = np.bincount(places, unbundle(shard["target"])) >= min_count
+    first = _FIRST_WORD + shard["shard"][0].as_py()
+    ids = np.where(known, first + (np.cumsum(known) - 1) * shards, _UNKNOWN)
+    if ids.max() >= _IDS:
+        raise OverflowError("The vocabulary does not fit into 32-bit ids")
+    return (
+        shard.select(["batch", "shard"])
+        .append_column("ids", compress(bundle(ids[places], bundle_bounds(shard["words"]))))
+        .append_column("n_known", pa.repeat(known.sum(), len(shard)))
+    )
 
 
-def _grams(row: pa.RecordBatch | pa.Table) -> _Grams:
-    tokens = unbundle(row["tokens"])
+def _in_shard_order(answers: pa.Table, column: str) -> np.ndarray:
+    """The values of those answers to a batch that have the ``column``."""
+    given = answers.select(["shard", column]).drop_null()
+    return unbundle(decompress(given.sort_by("shard")[column]))
+
+
+def _grams(row: pa.Table, answers: pa.Table) -> _Grams:
+    ids = np.concatenate([np.arange(_FIRST_WORD), _in_shard_order(answers, "ids")])
+    tokens = ids[unbundle(decompress(row["tokens"]))]
     unigrams, unigram = np.unique(tokens, return_inverse=True)
     # Each document ends in the edge mark, which is also the context in which each one begins.
     bigrams, bigram = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
@@ -140,9 +189,9 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (scramble(keys.view(np.uint64)) % shards).view(np.int64)
 
 
-def _count(row: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+def _count(row: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     """A batch's counts of each of its n-grams, bundled by shard."""
-    grams = _grams(row)
+    grams = _grams(row, answers)
 
     def tally(which: np.ndarray | slice) -> np.ndarray:
         places = np.concatenate([grams.unigram[which], grams.bigram[which]])
@@ -152,28 +201,33 @@ def _count(row: pa.RecordBatch, shards: int) -> pa.RecordBatch:
 
     counts = {"target": tally(grams.in_target), "background": tally(slice(None))}
     bundles = bundle_by("shard", _shard_of(grams.keys, shards), grams=grams.keys, **counts)
-    return bundles.append_column("batch", pa.repeat(row["batch"][0], len(bundles)))
+    return pa.table(
+        {"shard": bundles["shard"]}
+        | {name: compress(bundles[name]) for name in ("grams", *counts)}
+        | {"batch": pa.repeat(row["batch"][0], len(bundles))}
+    )
 
 
 def _add_up(shard: pa.Table) -> pa.Table:
     """Answer each bundle of counts with the corpus's totals of the same n-grams, in its order."""
-    places = pa.array(unbundle(shard["grams"])).dictionary_encode().indices.to_numpy()
-    bounds = bundle_bounds(shard["grams"])
+    grams = decompress(shard["grams"])
+    places = pa.array(unbundle(grams)).dictionary_encode().indices.to_numpy()
+    bounds = bundle_bounds(grams)
     answer = shard.select(["batch", "shard"])
     for model in ("target", "background"):
-        totals = np.bincount(places, unbundle(shard[model])).astype(np.int64)
-        answer = answer.append_column(model, bundle(totals[places], bounds))
+        totals = np.bincount(places, unbundle(decompress(shard[model]))).astype(np.int64)
+        answer = answer.append_column(model, compress(bundle(totals[places], bounds)))
     return answer
 
 
 def _score(
-    row: pa.Table, totals: pa.Table, shards: int, outcomes: int, prior_weight: float
+    row: pa.Table, answers: pa.Table, shards: int, outcomes: int, prior_weight: float
 ) -> pa.Table:
-    grams, n_tokens = _grams(row), from_lists(row["n_tokens"])
+    grams, n_tokens = _grams(row, answers), from_lists(row["n_tokens"])
     sent = np.argsort(_shard_of(grams.keys, shards), kind="stable")
-    answers = totals.sort_by("shard")
     target, background = np.empty((2, len(grams.keys)))
-    target[sent], background[sent] = unbundle(answers["target"]), unbundle(answers["background"])
+    target[sent] = _in_shard_order(answers, "target")
+    background[sent] = _in_shard_order(answers, "background")
 
     def elsewhere(places: np.ndarray) -> np.ndarray:
         """Per model and token, how often its n-gram occurs outside its own document."""

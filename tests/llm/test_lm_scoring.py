@@ -53,6 +53,22 @@ def test_odd_rows_score_as_by_the_definition(spark):
         assert tuple(got) == pytest.approx(wanted, abs=1e-9)
 
 
+def test_a_word_seen_twice_stays_known_in_a_target_of_millions_of_words(spark):
+    target = [(n, "common " * 1_100_000 + f"rare single{n}") for n in range(2)]
+    docs = documents(spark, [*target, (2, "rare"), (3, "single0"), (4, "unseen")])
+    scores = cross_entropy_difference(docs, F.col("doc_id") < 2).where("doc_id >= 2")
+    rare, single, unseen = (row.score for row in scores.orderBy("doc_id").collect())
+    assert rare < single == unseen
+
+
+def test_words_spread_over_batches_and_shards_score_as_by_the_definition(spark):
+    rows = [(n, prose(n, 20 * n, vocabulary=1500)) for n in range(20)]
+    result = cross_entropy_difference(documents(spark, rows), F.col("doc_id") % 2 == 0)
+    expected = brute_force(rows, lambda doc_id: doc_id % 2 == 0, 0, 500)
+    for got, wanted in zip(sorted(result.drop("text_hash").collect()), expected, strict=True):
+        assert tuple(got) == pytest.approx(wanted, abs=1e-9)
+
+
 def test_unmarked_documents_of_the_target_language_score_lowest(spark, sample_dir):
     # Lists and strings of symbols are in no language.
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("text NOT RLIKE '[|!%&]'")
