@@ -29,7 +29,8 @@ _PREFIX_BYTES = range(4, 11)
 # Each word gives several terms, so a task takes less text at once than in other operators.
 _BATCH_BYTES = 1 << 19
 
-# A text dwells on a word or beginning that recurs in it, at least once in this many words.
+# A text dwells on a word or beginning that recurs in some passage of it, at least once in this many
+# of the passage's words. So two uses within twice as many words suffice, whatever surrounds them.
 _DWELLING_WORDS = 400
 
 # A term is considered if it is in this many toxic texts, and that is this many standard deviations
@@ -142,20 +143,25 @@ def _terms(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndar
     on that. Words and beginnings that have no term ``among`` the given ones are not counted.
     """
     words = Words(texts, ALPHANUMERIC)
-    owners, lengths = words.owners(), words.ends - words.starts
-    holders, hashes = [owners], [words.hashes()]
+    lengths = words.ends - words.starts
+    places, hashes = [np.arange(len(lengths))], [words.hashes()]
     for size in _PREFIX_BYTES:
         longer = np.flatnonzero(lengths > size)
-        holders.append(owners[longer])
+        places.append(longer)
         # Inverting the bits sets a beginning apart from the whole word with the same letters.
         hashes.append(~words.hash_ranges(words.starts[longer], words.starts[longer] + size))
     in_passing = np.concatenate(hashes).view(np.int64) & -2
-    uses = pa.table({"text": np.concatenate(holders), "term": in_passing})
+    uses = pa.table({"term": in_passing, "place": np.concatenate(places)})
     if among is not None:
         uses = uses.filter(pc.is_in(uses["term"], pa.array(among & -2)))
-    counted = uses.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
-    holders, terms, counts = (counted[name].to_numpy() for name in ("text", "term", "count_all"))
-    dwelt_on = (counts > 1) & (counts * _DWELLING_WORDS >= words.counts[holders])
+    uses = uses.sort_by([("term", "ascending"), ("place", "ascending")])
+    terms, places = uses["term"].to_numpy(), uses["place"].to_numpy()
+    holders = words.owners()[places]
+    again = np.zeros(len(terms), bool)
+    again[1:] = (terms[1:] == terms[:-1]) & (holders[1:] == holders[:-1])
+    soon_again = again & (np.diff(places, prepend=0) < 2 * _DWELLING_WORDS)
+    dwelt_on = np.unique(np.cumsum(~again)[soon_again]) - 1
+    holders, terms = holders[~again], terms[~again]
     return np.append(holders, holders[dwelt_on]), np.append(terms, terms[dwelt_on] | 1)
 
 

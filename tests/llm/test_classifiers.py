@@ -57,6 +57,26 @@ def test_the_training_sample_keeps_within_both_bounds(spark):
         assert labelled_sample(docs, labels, "quality", SampleBound(*bound)).count() == size
 
 
+def test_a_passage_that_dwells_on_a_word_counts_within_a_long_text(spark):
+    # German texts made up for the test. The word is harmless in passing and abusive if repeated.
+    passing, abuse = "der esel steht dort", "dort steht der esel du esel"
+    texts = [f"du {prose(n, 30, 50)} {passing if n % 4 else abuse}" for n in range(200)]
+    labels = frame(spark, LABELS, [(n, None, int(n % 4 == 0)) for n in range(200)])
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    clean = "dort " * 10_000
+    cases = [
+        (f"{clean}{abuse} {clean}", 1),
+        (f"{clean}{clean}{abuse}", 1),
+        (f"{clean}esel {'dort ' * 798}esel", 1),
+        (f"{clean}esel {'dort ' * 799}esel", 0),
+        (f"{passing} {clean}" * 3, 0),
+        *[(passing, 0)] * 20,
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    scores = score_toxicity(docs, model).select("doc_id", F.round("score"))
+    assert_rows(scores, [(n, toxic) for n, (_, toxic) in enumerate(cases)])
+
+
 class TestAttention:
     def test_the_gradients_are_those_of_the_loss(self):
         rng = np.random.default_rng(0)
