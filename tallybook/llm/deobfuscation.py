@@ -37,10 +37,13 @@ _REPETITION_COST = 2.0
 _UNEXPECTED_GAP_COST = 2.5
 
 # The language model reads everything but letters as a break between words, so leaving a look-alike
-# as it stands has a cost of its own. Marks follow words far more often than digits do.
-_LITERAL_COSTS = {character: 6.0 if character.isdigit() else 3.0 for character in LOOK_ALIKES}
+# as it stands has a cost of its own. Marks follow words far more often than digits do. In a
+# stretch that has no letter for them to follow, only those for emphasis keep that advantage.
+_STRAY_COST = 6.0
+_LITERAL_COSTS = {mark: _STRAY_COST if mark.isdigit() else 3.0 for mark in LOOK_ALIKES}
 
-# A doubled letter is taken for a disguise if the language model gives it more than this cost.
+# A doubled letter or a break between letters is taken for a disguise if the language model gives it
+# more than this cost.
 _SURPRISING_COST = 6.0
 
 # The model's symbols are a break, the letters a to z, and any character beyond ASCII.
@@ -51,6 +54,7 @@ _SYMBOL_OF = bytes(
     ascii_lowercase.find(chr(byte)) + 1 if byte < 128 else _FOREIGN for byte in range(256)
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_AS_LETTERS = bytes(ord(LOOK_ALIKES.get(chr(byte), chr(byte))[0]) for byte in range(256))
 
 _LETTER = byte_class(rb"[a-z\x80-\xff]")
 _LOOK_ALIKE = byte_class(b"[%b]" % re.escape("".join(LOOK_ALIKES)).encode())
@@ -58,6 +62,9 @@ _GAP = byte_class(b"[%b]" % re.escape(GAPS).encode())
 _DIGIT = byte_class(rb"\d")
 _EMPHASIS = byte_class(rb"[!*]")
 
+# Numbers, prices, dates and sums consist of look-alikes, but mean what they say.
+_NUMERIC = re.compile(rb"[^\d@$!]*\$?\d(?:(?:[^\d@$!]+\$?)?\d)*\$?[^\d@$]*")
+
 _REMEMBERED_SPANS = 1 << 17
 _REMEMBERED_BYTES = 64
 
@@ -107,13 +114,14 @@ class Deobfuscator:
 
     def decode(self, span: bytes) -> bytes:
         """The cheapest reading of a stretch that begins and ends at a break between words."""
-        spaced = is_spaced_out(span)
+        spaced, letterless = is_spaced_out(span), not any(span.translate(_LETTER))
         # For each context, the best path that ends in it: its cost, and its output as a chain.
         paths = {_BREAK: (0.0, None)}
         for byte in span + b"\n":
             extended = {}
             for state, (cost, path) in paths.items():
-                for output, symbol, channel_cost in readings(byte, state % _SYMBOLS, spaced):
+                arcs = readings(byte, state % _SYMBOLS, spaced, letterless)
+                for output, symbol, channel_cost in arcs:
                     total, following = cost + channel_cost, state
                     if symbol is not None:
                         gram = state * _SYMBOLS + symbol
@@ -136,7 +144,9 @@ def is_spaced_out(span: bytes) -> bool:
 
 
 @cache
-def readings(byte: int, previous: int, spaced: bool) -> list[tuple[bytes, int | None, float]]:
+def readings(
+    byte: int, previous: int, spaced: bool, letterless: bool = False
+) -> list[tuple[bytes, int | None, float]]:
     """The lattice's arcs for a byte that follows the symbol ``previous``.
 
     An arc has an output, the symbol that the language model sees, if any, and a channel cost.
@@ -145,6 +155,8 @@ def readings(byte: int, previous: int, spaced: bool) -> list[tuple[bytes, int |
     unseen = byte in _CONTINUATION_BYTES or symbol == previous == _BREAK
     is_gap = character in GAPS and previous != _BREAK
     literal_cost = _LITERAL_COSTS.get(character, _UNEXPECTED_GAP_COST * (is_gap and spaced))
+    if letterless and previous == _BREAK and _LOOK_ALIKE[byte] and not _EMPHASIS[byte]:
+        literal_cost = _STRAY_COST
     arcs = [(bytes([byte]), None if unseen else symbol, literal_cost)]
     if symbol == previous and character in ascii_lowercase:
         arcs.append((b"", None, _REPETITION_COST))
@@ -160,10 +172,14 @@ def readings(byte: int, previous: int, spaced: bool) -> list[tuple[bytes, int |
 def _suspect_spans(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of words that show a sign of disguise.
 
-    The signs are a look-alike beside a letter, other than emphasis after a word; a gap within a
-    word; a letter three times running, or twice where the language hardly has that; and three or
-    more single characters with gaps between them, one of them a letter. Elsewhere the lattice has
-    just the one path.
+    The signs are a look-alike beside a letter, other than emphasis after a word; different
+    look-alikes side by side in a word that has no letter and is no number; a letter three times
+    running, or twice where the language hardly has that; a gap within a word, or between fragments
+    that the language hardly ever parts; and three or more single characters with gaps between them,
+    if one is a letter or they are different marks. A gap may be of any length.
+
+    Other words are left as they stand. The lattice has further paths for them too, but decoding
+    those would turn numbers into words and run ordinary words together.
     """
     # Each character is represented by its first byte.
     characters = words.data.translate(None, _CONTINUATION_BYTES)
@@ -172,32 +188,95 @@ def _suspect_spans(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndar
     letter, look_alike, gap, digit, emphasis = (
         in_class(characters, kind) for kind in (_LETTER, _LOOK_ALIKE, _GAP, _DIGIT, _EMPHASIS)
     )
+
+    def word_at(places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(words.starts, first_bytes[places], side="right") - 1
+
+    suspect = np.zeros(len(words.starts), bool)
     mixed = look_alike[:-1] & letter[1:] | letter[:-1] & (look_alike & ~emphasis)[1:]
-    split = letter[:-2] & (gap & (data != ord(" ")))[1:-1] & letter[2:]
+    suspect[word_at(np.flatnonzero(mixed))] = True
+    paired = look_alike[:-1] & look_alike[1:] & (data[:-1] != data[1:]) & ~(digit[:-1] & digit[1:])
+    coded = np.unique(word_at(np.flatnonzero(paired)))
+    suspect[coded] |= np.fromiter(map(_is_spelt_in_marks, words.spell(coded)), bool)
 
     plain = letter & (data < 128)
     doubled = np.flatnonzero(plain[1:] & (data[1:] == data[:-1])) + 1
-    symbols = np.array(list(_SYMBOL_OF))
-    grams = sum(symbols[data[doubled - back]] * _SYMBOLS**back for back in range(_ORDER))
+    symbols = np.frombuffer(characters.translate(_SYMBOL_OF), np.uint8).astype(np.int32)
+    grams = sum(symbols[doubled - back] * _SYMBOLS**back for back in range(_ORDER))
     stretched = doubled[(data[doubled] == data[doubled + 1]) | (costs[grams] > _SURPRISING_COST)]
 
+    # Fragments are judged with their suspect look-alikes read as letters.
+    stand_ins = np.flatnonzero(look_alike & ~gap)
+    stand_ins = stand_ins[suspect[word_at(stand_ins)]]
+    symbols[stand_ins] = np.frombuffer(_AS_LETTERS.translate(_SYMBOL_OF), np.uint8)[data[stand_ins]]
+
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    before, after = edges[::2], edges[1::2] + 1
+    split = np.flatnonzero(letter[before] & letter[after] & (data[before + 1] != ord(" ")))
+    split = split[word_at(before[split]) == word_at(after[split])]
+    suspect[word_at(np.append(stretched, before[split]))] = True
+
     single = (letter | look_alike) & ~gap
     single[1:-1] &= ~(letter | digit)[:-2] & ~(letter | digit)[2:]
-    linked = single[:-2] & gap[1:-1] & single[2:]
-    spaced = np.flatnonzero(linked[:-2] & linked[2:])
-    runs = np.cumsum(np.diff(spaced, prepend=0) > 2)
-    spaced = spaced[np.isin(runs, runs[plain[spaced] | plain[spaced + 2] | plain[spaced + 4]])]
+    linked = single[before] & single[after]
+    chained = np.flatnonzero(linked[:-1] & linked[1:] & (after[:-1] == before[1:]))
+    trios = np.stack([before[chained], after[chained], after[chained + 1]])
+    marks = (look_alike & ~digit)[trios].all(axis=0) & (np.ptp(data[trios], axis=0) > 0)
+    runs = np.cumsum(np.diff(chained, prepend=0) > 1)
+    spaced = chained[np.isin(runs, runs[plain[trios].any(axis=0) | marks])]
+
+    widths, bridged = after - before - 1, np.zeros(len(before), bool)
+    bridged[spaced] = bridged[spaced + 1] = True
+    bridged[_wider_gaps(widths, spaced)] = False
+
+    # The other gaps are judged with these closed, or a spaced word would swallow its neighbours.
+    symbols = np.delete(symbols, np.flatnonzero(gap)[np.repeat(bridged, widths)])
+    sides = (np.stack([before, after]) - np.cumsum(widths * bridged))[:, ~bridged]
+    bridged[~bridged] = _parting_costs(symbols, *sides, costs) > _SURPRISING_COST
+
+    opened, closed = (
+        np.bincount(word_at(side[bridged]) + 1, minlength=len(suspect) + 1)
+        for side in (before, after)
+    )
+    continues = np.cumsum(opened - closed) > 0
+    suspect |= (opened[1:] > 0) | continues[:-1]
+    return words.starts[suspect & ~continues[:-1]], words.ends[suspect & ~continues[1:]]
 
-    def word_at(places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(words.starts, first_bytes[places], side="right") - 1
 
-    signs = np.flatnonzero(mixed[:-1] | split), stretched, spaced, spaced + 2, spaced + 4
-    suspect = np.zeros(len(words.starts), bool)
-    suspect[word_at(np.concatenate(signs))] = True
-    gaps = np.concatenate([spaced + 1, spaced + 3])
-    continues = np.zeros(len(words.starts) + 1, bool)
-    continues[word_at(gaps[data[gaps] == ord(" ")]) + 1] = True
-    return words.starts[suspect & ~continues[:-1]], words.ends[suspect & ~continues[1:]]
+def _is_spelt_in_marks(word: bytes) -> bool:
+    return not any(word.translate(_LETTER)) and not _NUMERIC.fullmatch(word)
+
+
+def _parting_costs(
+    symbols: np.ndarray, before: np.ndarray, after: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
+    """For each gap between letters, the most that closing it saves over the next few symbols."""
+    joined, in_word = np.zeros(len(before), np.int32), np.ones(len(before), bool)
+    for back in range(_ORDER - 1):
+        symbol = symbols[before - back]
+        in_word &= symbol != _BREAK
+        joined += symbol * in_word * _SYMBOLS**back
+    parted, in_word = 0, (joined != _BREAK) & (symbols[after] != _BREAK)
+    # Characters beyond ASCII are all alike to the model, so it cannot judge a gap between two.
+    in_word &= (symbols[before] != _FOREIGN) | (symbols[after] != _FOREIGN)
+    saved, most = costs[joined * _SYMBOLS + _BREAK], np.zeros(len(before), np.float32)
+    for ahead in range(_ORDER - 1):
+        symbol = symbols[after + ahead]
+        joined, parted = joined % _STATES * _SYMBOLS + symbol, parted * _SYMBOLS + symbol
+        saved += costs[parted] - costs[joined]
+        most = np.maximum(most, saved * in_word)
+        in_word &= symbol != _BREAK
+    return most
+
+
+def _wider_gaps(widths: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """The gaps that end an evenly spaced word by being wider than its own.
+
+    Each of the ``spaced`` gaps and the next one lie between three single characters.
+    """
+    even = spaced[widths[spaced] == widths[spaced + 1]]
+    beside = np.clip([even - 1, even + 2], 0, len(widths) - 1)
+    return beside[widths[beside] > widths[even]]
 
 
 def _count_grams(batches: Batches) -> Batches:

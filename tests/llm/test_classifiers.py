@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import queries
 from tallybook.llm.attention import GatedAttentionNetwork
-from tallybook.llm.deobfuscation import Deobfuscator, is_spaced_out, readings
+from tallybook.llm.deobfuscation import Deobfuscator, fit_character_model, is_spaced_out, readings
 from tallybook.llm.quality import fit_quality, score_quality
 from tallybook.llm.toxicity import fit_toxicity, restored_texts, score_toxicity
 from tallybook.llm.training import SampleBound, labelled_sample
@@ -147,6 +147,34 @@ class TestDeobfuscation:
     def test_plain_text_is_left_alone(self, model, text):
         assert Deobfuscator(model.character_costs).restore([text.encode()]) == [text.encode()]
 
+    # Disguises made up for the test.
+    @pytest.mark.parametrize(
+        ("text", "restored"),
+        [
+            ("you i. d. i. o. t", "you idiot"),
+            ("i--d--i--o--t", "idiot"),
+            ("i  d  i  o  t", "idiot"),
+            ("m - o - r - o - n", "moron"),
+            ("l. o s. e r", "loser"),
+            ("stu--pid", "stupid"),
+            ("the id iot friend", "the idiot friend"),
+            ("st up id", "stupid"),
+            ("1d 10t", "idiot"),
+            ("this m o r on story", "this moron story"),
+            ("y o u  i d i o t", "you  idiot"),
+        ],
+    )
+    def test_gaps_of_any_length_and_fragments_are_closed(self, model, text, restored):
+        assert Deobfuscator(model.character_costs).restore([text.encode()]) == [restored.encode()]
+
+    def test_words_without_a_letter_are_restored_but_numbers_are_not(self, spark):
+        # An insult and its disguises, made up for the test.
+        docs = documents(spark, [(0, " ".join([*self.HARMLESS, "ass"] * 50))])
+        restore = Deobfuscator(fit_character_model(docs)).restore
+        assert restore([b"you @$$", b"you 4$$", b"you @55", b"you @ $ $"]) == [b"you ass"] * 4
+        plain = [b"455", b"$455", b"45$", b"+455", b"4+5", b"$4-$5", b"$$$", b"| | |", b"!!!"]
+        assert restore(plain) == plain
+
     def test_length_neither_hides_an_insult_nor_raises_suspicion(self, spark, model):
         long_text = " ".join(self.HARMLESS * 5000)
         docs = documents(spark, [(0, long_text), (1, f"{long_text} m0r0n")])
