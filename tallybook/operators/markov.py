@@ -70,7 +70,7 @@ def project(moves: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     starting_points = start.selectExpr("state AS source", "state AS target", "0 AS moves")
     results = []
     with closing(_Chain(moves.unionByName(starting_points), stuck_stay=True)) as chain:
-        weights = chain.states.join(start, "state", "left").fillna({"weight": 0})
+        weights = chain.states.join(chain.for_join(start), "state", "left").fillna({"weight": 0})
         for steps_done in range(0, steps, _STEPS_PER_STAGE):
             walk = chain.walk(weights, lambda inflow: inflow)
             weights = walk.withColumn("weight", F.col(_WEIGHTS[-1]))
@@ -90,6 +90,9 @@ class _Chain:
 
     The links are partitioned once and cached until :meth:`close`, so a step shuffles only weights.
     A lost partition is rebuilt from their staged copy.
+
+    Links compress so well that Spark would take a million of them for a small table and broadcast
+    it at each step. So if there are more than one task's worth, a step asks for a merge join.
     """
 
     def __init__(self, moves: DataFrame, stuck_stay: bool):
@@ -119,6 +122,8 @@ class _Chain:
         links = stage(away.unionByName(home, allowMissingColumns=True))
         tasks = min(links.count() // task_rows + 1, shuffle_partitions(moves.sparkSession))
         self._links = links.repartition(tasks, *_SENDER).sortWithinPartitions(*_SENDER).persist()
+        # Counting fills the cache, and only then does Spark know how it is partitioned and sorted.
+        self._is_large = self._links.count() > task_rows
         self._staged = sources, links
 
     def close(self) -> None:
@@ -127,6 +132,10 @@ class _Chain:
         for table in self._staged:
             release(table)
 
+    def for_join(self, weights: DataFrame) -> DataFrame:
+        """Mark ``weights`` so that, if the chain is large, a join broadcasts neither side."""
+        return weights.hint("merge") if self._is_large else weights
+
     def walk(self, weights: DataFrame, update: Callable[[Column], Column]) -> DataFrame:
         """Each state with its ``parts``, and its weight before and after each step of a stage.
 
@@ -141,7 +150,7 @@ class _Chain:
             kept.append(F.max(F.when(is_home, F.col(before))).alias(before))
             senders = walk.select("*", each_part).withColumnRenamed("state", "source")
             walk = (
-                self._links.join(senders, _SENDER)
+                self._links.join(self.for_join(senders), _SENDER)
                 .groupBy(F.col("target").alias("state"))
                 .agg(*kept, update(F.sum(F.col(before) * F.col("chance"))).alias(after))
             )

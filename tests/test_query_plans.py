@@ -7,6 +7,10 @@ import re
 import pytest
 
 from tallybook.catalog import all_queries
+from tallybook.operators import markov
+from tallybook.operators.skew import BLOCK_ROWS_SETTING
+from tallybook.sources.scratch import stage
+from tests.tables import frame
 
 QUERIES = all_queries()
 ANALYSES = [name for name in QUERIES if not name.startswith(("jobs.", "streaming."))]
@@ -100,3 +104,26 @@ def test_parts_and_their_total_come_from_one_scan_of_the_facts(plan_of, name):
 def test_a_year_of_the_partitioned_clean_table_is_pruned(spark, untidy_dir):
     table = QUERIES["jobs.clean_sales_table_by_year"](spark, untidy_dir)
     assert re.search(r"PartitionFilters: \[.*= 2020", explain(table.where("calendar_year = 2020")))
+
+
+@pytest.mark.parametrize("operator", ["long_run_shares", "project"])
+def test_the_steps_of_a_large_chain_broadcast_nothing(spark, configure, monkeypatch, operator):
+    configure(BLOCK_ROWS_SETTING, 8)
+    plans = []
+
+    def stage_and_keep_plan(df):
+        if "InMemoryTableScan" in explain(df):
+            # Only a plan that has run shows the joins that Spark chose on the way.
+            df.collect()
+            plans.append(explain(df))
+        return stage(df)
+
+    monkeypatch.setattr(markov, "stage", stage_and_keep_plan)
+    ring = [(state, (state + 1) % 5, 1) for state in range(5)]
+    moves = frame(spark, "source bigint, target bigint, moves bigint", ring)
+    if operator == "project":
+        markov.project(moves, frame(spark, "state bigint, weight bigint", [(0, 1)]), 1)
+    else:
+        markov.long_run_shares(moves)
+    assert plans
+    assert sum(plan.count("BroadcastExchange") for plan in plans) == 0
