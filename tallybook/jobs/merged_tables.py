@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import week_index
+from tallybook.operators.skew import split_hot_rows
 from tallybook.plans.ledger.entries import signed_amount
-from tallybook.plans.sales.cleansing import dated_sales
+from tallybook.plans.sales.cleansing import SLICE, dated_sales
 from tallybook.plans.sales.restatements import WEEK_OF_SLICE, version
 from tallybook.plans.subscriptions.history import plan_days, plan_periods
-from tallybook.sources.incremental import BATCH, KeyedTable
+from tallybook.sources.incremental import BATCH, PART, KeyedTable
 
+_INSERTED = "inserted"
 _UNCHANGED = "unchanged"
 
 
@@ -144,6 +146,24 @@ class LatestSales(KeyedTable):
             )
         )
 
+    def build(self, rows: DataFrame, part: Column) -> DataFrame:
+        """The latest versions, picked in the same shuffle that gathers the partitions.
+
+        Most weeks of a slice come once, so summarising them first would move every row twice. Only
+        slices with a mass of versions are summarised, since a range cannot divide a key.
+        """
+        (hot,), (others,) = split_hot_rows([rows], SLICE)
+        summary = self.summarise(hot)
+        return (
+            summary.unionByName(dated_sales(others).select(*summary.columns))
+            .withColumn(PART, part)
+            .repartitionByRange(PART, *self.keys)
+            .groupBy(PART, *self.keys)
+            .agg(F.max(version()).alias("latest"))
+            .select(PART, *self.keys, "latest.transactions", "latest.sales", "latest.loaded_at")
+            .withColumn("outcome", F.lit(_INSERTED))
+        )
+
 
 class PlanHistory(KeyedTable):
     """Each customer's plan periods, merged from plan changes.
@@ -172,7 +192,7 @@ class PlanHistory(KeyedTable):
 
 
 def _outcome(was_stored: Column, is_same: Column) -> Column:
-    outcome = F.when(~was_stored, "inserted").when(is_same, _UNCHANGED).otherwise("updated")
+    outcome = F.when(~was_stored, _INSERTED).when(is_same, _UNCHANGED).otherwise("updated")
     return outcome.alias("outcome")
 
 

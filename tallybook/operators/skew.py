@@ -5,6 +5,7 @@ depends on which rows were sampled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     return df.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
+def split_hot_rows(
+    tables: Sequence[DataFrame], keys: Sequence[str]
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Of each table, the rows whose ``keys`` are hot in the tables together, and then the others.
+
+    A key falls on the same side in every table, with null equal to null. The other rows can be
+    shuffled by key without being reduced first, since none of their keys can swamp a task.
+    """
+    all_keys = reduce(DataFrame.unionByName, [table.select(*keys) for table in tables])
+    # Equal keys hash alike only in a common type. A collision merely makes a thin key count as hot.
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in all_keys.schema])
+    hot = F.broadcast(hot_keys(all_keys.select(key_hash.alias("_hot_hash")), "_hot_hash"))
+    is_hot = key_hash == F.col("_hot_hash")
+    return (
+        [table.join(hot, is_hot, "left_semi") for table in tables],
+        [table.join(hot, is_hot, "left_anti") for table in tables],
+    )
+
+
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut each hot key into consecutive ranges of ``order``: add :data:`BLOCK` and :data:`IS_HOT`.
 

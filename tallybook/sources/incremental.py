@@ -24,11 +24,13 @@ from tallybook.sources.writers import publishing
 # The column that holds the number of the batch that last wrote a row.
 BATCH = "batch_id"
 
+# The column that holds a row's partition while it is written.
+PART = "part"
+
 # Session setting for the number of partitions of a new keyed table, which then keeps it.
 BUCKETS_SETTING = "spark.tallybook.stateBuckets"
 DEFAULT_BUCKETS = 16
 
-_PART = "part"
 _FOLDER_NAME = re.compile(r"(batch|snapshot)-(\d+)")
 _MANIFEST = "_manifest.json"
 
@@ -44,11 +46,10 @@ class _BatchFolders:
         self._files = FileSystem(spark, path)
         self._schema = f"{columns}, {BATCH} bigint"
 
-    def _write_parts(self, rows: DataFrame, part: Column, folder: str) -> list[str]:
-        """Write one folder per partition, with files of even size, and return their names."""
-        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        gathered.write.parquet(folder, partitionBy=_PART)
-        return [name for name in self._files.names(folder) if name.startswith(f"{_PART}=")]
+    def _write_parts(self, gathered: DataFrame, folder: str) -> list[str]:
+        """Write one folder per value of :data:`PART`, and return their names."""
+        gathered.write.parquet(folder, partitionBy=PART)
+        return [name for name in self._files.names(folder) if name.startswith(f"{PART}=")]
 
     def _scan(self, pieces: Iterable[str]) -> DataFrame:
         folders = [child(self.path, piece) for piece in pieces]
@@ -79,7 +80,7 @@ class AppendTable(_BatchFolders):
         """Add the rows of a batch, unless the table already has that batch."""
         if not self.has(batch_id):
             with publishing(self._spark, child(self.path, _folder(batch_id))) as pending:
-                self._write_parts(_stamped(rows, batch_id), self._partition, pending)
+                self._write_parts(_gathered(_stamped(rows, batch_id), self._partition), pending)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
@@ -88,7 +89,7 @@ class AppendTable(_BatchFolders):
 
     def read_pieces(self, pieces: Iterable[tuple[int, int]]) -> DataFrame:
         """The rows that the given pairs of a batch and a partition hold."""
-        return self._scan(child(_folder(batch_id), f"{_PART}={part}") for batch_id, part in pieces)
+        return self._scan(child(_folder(batch_id), f"{PART}={part}") for batch_id, part in pieces)
 
 
 @dataclass
@@ -140,6 +141,10 @@ class KeyedTable(_BatchFolders, ABC):
     def combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The new rows of the keys that change, given the stored rows of the changes' scopes."""
 
+    def build(self, rows: DataFrame, part: Column) -> DataFrame:
+        """What a batch makes of an empty table, gathered by ``part`` in the column :data:`PART`."""
+        return _gathered(self.combine(self._scan([]).drop(BATCH), self.summarise(rows)), part)
+
     def last_batch(self) -> int:
         """The number of the newest batch, or -1 for a new table."""
         return max((number for number, _ in self._history()), default=-1)
@@ -150,7 +155,7 @@ class KeyedTable(_BatchFolders, ABC):
         if within is None:
             return self._current(manifest.live)
         touched = within.select(self.partition(manifest.buckets)).distinct().collect()
-        names = {f"{_PART}={part}" for (part,) in touched}
+        names = {f"{PART}={part}" for (part,) in touched}
         live = {name: folders for name, folders in manifest.live.items() if name in names}
         return self._current(live, lambda rows: _match(rows, within, self.scope, "left_semi"))
 
@@ -179,22 +184,23 @@ class KeyedTable(_BatchFolders, ABC):
         if digest is not None:
             manifest.deliveries[str(batch_id)] = digest
 
-        def commit(stored: DataFrame, changes: DataFrame) -> None:
-            changed = _stamped(self.combine(stored.drop(BATCH), changes), batch_id)
-            self._commit(_folder(batch_id), changed, manifest)
+        def commit(gathered: DataFrame) -> None:
+            self._commit(_folder(batch_id), _stamped(gathered, batch_id), manifest)
 
+        part = self.partition(manifest.buckets)
         if manifest.live:
             # Staged changes have a known size. When they are small, Spark broadcasts their keys
             # and the stored rows are filtered where they lie.
             with staged(self.summarise(rows)) as changes:
-                commit(self.read(within=changes), changes)
+                stored = self.read(within=changes).drop(BATCH)
+                commit(_gathered(self.combine(stored, changes), part))
         else:
-            commit(self._scan([]), self.summarise(rows))
+            commit(self.build(rows, part))
 
         spread = [name for name, held in manifest.live.items() if len(held) > self.compact_after]
         if spread:
             compacted = self._current({name: manifest.live.pop(name) for name in spread})
-            self._commit(_folder(batch_id, "snapshot"), compacted, manifest)
+            self._commit(_folder(batch_id, "snapshot"), _gathered(compacted, part), manifest)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -228,9 +234,9 @@ class KeyedTable(_BatchFolders, ABC):
         newest = child(self.path, _folder(*history[-1]), _MANIFEST)
         return _Manifest(**json.loads(self._files.read_bytes(newest)))
 
-    def _commit(self, folder: str, rows: DataFrame, manifest: _Manifest) -> None:
+    def _commit(self, folder: str, gathered: DataFrame, manifest: _Manifest) -> None:
         with publishing(self._spark, child(self.path, folder)) as pending:
-            for name in self._write_parts(rows, self.partition(manifest.buckets), pending):
+            for name in self._write_parts(gathered, pending):
                 manifest.live.setdefault(name, []).append(folder)
             content = json.dumps(asdict(manifest)).encode()
             self._files.write_bytes(child(pending, _MANIFEST), content)
@@ -240,6 +246,11 @@ def _folder(number: int, kind: str = "batch") -> str:
     return f"{kind}-{number:08d}"
 
 
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    """Bring each partition's rows together, so that they make few files of even size."""
+    return rows.withColumn(PART, part).hint("rebalance", PART)
+
+
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 

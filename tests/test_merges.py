@@ -163,3 +163,36 @@ def test_the_latest_load_of_a_week_wins_in_whichever_batch_it_comes(spark, tmp_p
     table.merge(2, frame(spark, schemas.WEEKLY_SALES.schema, later))
     again = [(region, sales, "unchanged") for region, sales, _ in expected]
     assert_rows(table.figures().select("region", "sales", "outcome"), again)
+
+
+@pytest.mark.parametrize("versions", [3, 200])
+def test_a_build_picks_the_same_version_for_thin_and_hot_slices(
+    spark, tmp_path, as_if_huge, versions
+):
+    loaded = datetime(2020, 10, 1)
+    unnamed, named = (None,) * 4, ("EAST", "Retail", "", "null")
+    rows = [("7/9/20", *unnamed, count, 5, loaded) for count in range(versions)] * 2
+    rows += [("07/09/2020", *unnamed, 999, 999), ("7/9/20", *unnamed, 999, None, loaded)]
+    rows += [("junk", *unnamed, 1, 1), (None, *named, 1, 1), ("7/9/20", *named)]
+    table = LatestSales(spark, str(tmp_path))
+    table.merge(0, frame(spark, schemas.WEEKLY_SALES.schema, []))
+    assert_rows(table.figures(), [])
+
+    assert table.merge(1, frame(spark, schemas.WEEKLY_SALES.schema, rows))
+    assert not table.merge(1, frame(spark, schemas.WEEKLY_SALES.schema, rows))
+    expected = [
+        (day("2020-09-07"), *unnamed, versions - 1, 5, "inserted"),
+        (day("2020-09-07"), *named, None, None, "inserted"),
+    ]
+    assert_rows(table.figures(), expected)
+
+
+def test_a_build_does_not_write_a_file_per_task_and_partition(
+    spark, sample_dir, tmp_path, configure
+):
+    tasks, partitions = 8, 4
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", tasks)
+    configure(BUCKETS_SETTING, partitions)
+    LatestSales(spark, str(tmp_path)).merge(0, read_table(spark, sample_dir, schemas.WEEKLY_SALES))
+    assert tasks <= len(list(tmp_path.rglob("*.parquet"))) < tasks + partitions

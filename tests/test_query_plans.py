@@ -5,10 +5,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.catalog import all_queries
+from tallybook.jobs.merged_tables import LatestSales
 from tallybook.operators import markov
 from tallybook.operators.skew import BLOCK_ROWS_SETTING
+from tallybook.sources.readers import read_table
+from tallybook.sources.schemas import WEEKLY_SALES
 from tallybook.sources.scratch import stage
 from tests.tables import frame
 
@@ -106,6 +110,20 @@ def test_a_year_of_the_partitioned_clean_table_is_pruned(spark, untidy_dir):
     assert re.search(r"PartitionFilters: \[.*= 2020", explain(table.where("calendar_year = 2020")))
 
 
+def test_the_first_build_of_the_latest_sales_shuffles_once(
+    spark, untidy_dir, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_keep_plan(writer, *args, **options):
+        plans.append(explain(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_keep_plan)
+    LatestSales(spark, str(tmp_path)).merge(0, read_table(spark, untidy_dir, WEEKLY_SALES))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 @pytest.mark.parametrize("operator", ["long_run_shares", "project"])
 def test_the_steps_of_a_large_chain_broadcast_nothing(spark, configure, monkeypatch, operator):
     configure(BLOCK_ROWS_SETTING, 8)

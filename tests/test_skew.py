@@ -112,6 +112,20 @@ def test_hot_keys_include_null_and_leave_out_thin_keys(events):
     assert_rows(skew.hot_keys(events, "key"), [("hot",), (None,)])
 
 
+def test_a_split_keeps_every_row_and_treats_null_as_a_key(events):
+    (hot,), (others,) = skew.split_hot_rows([events], ["key"])
+    assert_rows(hot.groupBy("key").count(), [("hot", ROWS // 3), (None, ROWS // 3)])
+    assert_rows(others, events.where("key != 'hot'").collect())
+
+
+def test_a_key_is_split_alike_in_tables_that_type_it_differently(spark, as_if_huge):
+    visits = frame(spark, "key bigint", [(1,)] * 200 + [(2,)])
+    owners = frame(spark, "key int", [(1,), (2,), (None,)])
+    (_, hot), (_, others) = skew.split_hot_rows([visits, owners], ["key"])
+    assert_rows(hot, [(1,)])
+    assert_rows(others, [(2,), (None,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("hot_key_is_known", [True, False])
 def test_a_large_lookup_gives_the_plain_join(spark, as_if_huge, events, how, hot_key_is_known):
