node_txn_volume: shuffle transactions and stays once each

Symptom: Placing 63 MB of transactions and stays on nodes wrote and read 393 MB of shuffle.
Evidence: Both sides of the join were shuffled twice: transactions for daily sums (93 MB) and again for the join, and stays, already cut into 64-day pieces, for 88 and then 102 MB.
Fix: The sides now meet by customer in one shuffle each, and stays are cut after it. Only customers with a mass of rows are reduced beforehand; the broadcast list of them has a fixed bound.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 616 s, shuffle 4.06 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.65 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 3342 -> 2285 s, shuffle 25.12 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 9.87 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 754 -> 675 s, shuffle 3.36 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.72 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import OPEN_END
+from tallybook.operators.skew import shuffle_partitions, split_hot_rows
 
 # Points meet intervals in buckets of this many days.
 _BUCKET_DAYS = 64
+# The different runs of days that an interval can cover within a bucket.
+_MOST_WINNERS = _BUCKET_DAYS * (_BUCKET_DAYS + 1) // 2
 
 
 def interval_dwell(
@@ -92,41 +95,63 @@ def join_covering_interval(
     end: str,
     labels: Sequence[str],
     horizon: date,
+    *,
+    shuffle_once: bool = False,
 ) -> DataFrame:
     """Give each point the ``labels`` of the interval of its key that covers it, or nulls.
 
-    Of several intervals, the latest start wins, then the greatest labels. ``points`` should have
-    one row per key and day. The two sides meet by key and bucket of days, and of the intervals
+    Of several intervals, the latest start wins, then the greatest labels. A hot key should have
+    one point per day. The two sides meet by key and bucket of days, and of the intervals
     that cover the same days of a bucket only the winner is kept. A point thus has a bounded
     number of intervals to look at, however many its key has.
 
     All days after ``horizon`` share one bucket, so that open intervals are not cut into endless
     pieces. It affects speed only; :func:`late_day` finds a good one.
+
+    With ``shuffle_once`` both sides are shuffled by key alone, and the intervals travel uncut. Only
+    keys with a mass of intervals are reduced to their winners beforehand. To find those,
+    ``intervals`` is counted and sampled first, so it must be cheap to scan.
     """
 
     def bucket(day: Column) -> Column:
-        return F.floor(F.unix_date(F.least(day, F.lit(horizon))) / _BUCKET_DAYS).cast("int")
+        return F.floor(F.least(day, horizon_day) / _BUCKET_DAYS).cast("int")
 
-    first_day = F.col("_bucket") * _BUCKET_DAYS
-    last_day = F.when(F.col("_bucket") < bucket(F.lit(horizon)), first_day + _BUCKET_DAYS - 1)
-    pieces = (
-        intervals.where(F.col(start) <= F.col(end))
-        .withColumn("_bucket", F.explode(F.sequence(bucket(F.col(start)), bucket(F.col(end)))))
-        .groupBy(
-            key,
-            "_bucket",
-            F.greatest(F.unix_date(start), first_day).alias("_from"),
-            F.least(F.unix_date(end), last_day).alias("_to"),
+    def cut(spans: DataFrame) -> DataFrame:
+        since = F.coalesce("_from", F.unix_date("_interval._start"))
+        buckets = F.sequence(bucket(since), bucket(F.col("_to")))
+        return spans.withColumn("_bucket", F.explode(buckets)).withColumns(
+            {"_from": F.greatest(since, first_day), "_to": F.least("_to", last_day)}
         )
-        .agg(F.max(F.struct(F.col(start).alias("_start"), *labels)).alias("_interval"))
-        .groupBy(key, "_bucket")
-        .agg(F.collect_list(F.struct("_interval", "_from", "_to")).alias("_pieces"))
+
+    def winners(pieces: DataFrame) -> DataFrame:
+        same_days = pieces.groupBy(key, "_bucket", "_from", "_to")
+        return same_days.agg(F.max("_interval").alias("_interval"))
+
+    day, horizon_day = F.unix_date(time), F.unix_date(F.lit(horizon))
+    first_day = F.col("_bucket") * _BUCKET_DAYS
+    last_day = F.when(F.col("_bucket") < bucket(horizon_day), first_day + _BUCKET_DAYS - 1)
+    spans = intervals.where(F.col(start) <= F.col(end)).select(
+        key,
+        # Null until the interval is cut, so that its start is not shuffled twice.
+        F.lit(None).cast("int").alias("_from"),
+        F.unix_date(end).alias("_to"),
+        F.struct(F.col(start).alias("_start"), *labels).alias("_interval"),
+    )
+    if shuffle_once:
+        (hot,), (others,) = split_hot_rows([spans], [key], hot_from=_MOST_WINNERS)
+        spans = winners(cut(hot)).drop("_bucket").unionByName(others)
+        # The tasks that join also build the lists, so each takes half the usual share of the keys.
+        pieces = cut(spans.repartition(2 * shuffle_partitions(spans.sparkSession), key))
+        in_bucket = day.between(first_day, F.coalesce(last_day, day))
+    else:
+        pieces = winners(cut(spans))
+        in_bucket = bucket(day) == F.col("_bucket")
+    lists = pieces.groupBy(F.col(key).alias("_key"), "_bucket").agg(
+        F.collect_list(F.struct("_interval", "_from", "_to")).alias("_pieces")
     )
-    day = F.unix_date(time)
     covering = F.filter("_pieces", lambda piece: day.between(piece["_from"], piece["_to"]))
     return (
-        points.withColumn("_bucket", bucket(F.col(time)))
-        .join(pieces, [key, "_bucket"], "left")
+        points.join(lists, (F.col(key) == F.col("_key")) & in_bucket, "left")
         .withColumn("_interval", F.array_max(covering)["_interval"])
         .select(*points.columns, *[F.col("_interval")[name].alias(name) for name in labels])
     )

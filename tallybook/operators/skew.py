@@ -38,9 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """The values of ``key``, null included, that fill a block: about ``MAX_BLOCKS`` at most."""
-    sample, per_block = _sample(df.select(key))
+def hot_keys(df: DataFrame, key: str, hot_from: int | None = None) -> DataFrame:
+    """The values of ``key``, null included, that fill a block: about ``MAX_BLOCKS`` at most.
+
+    ``hot_from`` asks for blocks of fewer rows than the session's.
+    """
+    sample, per_block = _sample(df.select(key), hot_from)
     frequent = sample.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = frequent.where(F.col("_rows") >= per_block).select(key)
     # Fetching the keys fixes them, so that every use sees the same ones.
@@ -48,7 +51,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def split_hot_rows(
-    tables: Sequence[DataFrame], keys: Sequence[str]
+    tables: Sequence[DataFrame], keys: Sequence[str], hot_from: int | None = None
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Of each table, the rows whose ``keys`` are hot in the tables together, and then the others.
 
@@ -58,7 +61,7 @@ def split_hot_rows(
     all_keys = reduce(DataFrame.unionByName, [table.select(*keys) for table in tables])
     # Equal keys hash alike only in a common type. A collision merely makes a thin key count as hot.
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in all_keys.schema])
-    hot = F.broadcast(hot_keys(all_keys.select(key_hash.alias("_hot_hash")), "_hot_hash"))
+    hot = F.broadcast(hot_keys(all_keys.select(key_hash.alias("_hot_hash")), "_hot_hash", hot_from))
     is_hot = key_hash == F.col("_hot_hash")
     return (
         [table.join(hot, is_hot, "left_semi") for table in tables],
@@ -132,10 +135,10 @@ def _cut_points(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return of_keys.where(F.size(_CUTS) > 0) if keys else of_keys
 
 
-def _sample(df: DataFrame) -> tuple[DataFrame, int]:
+def _sample(df: DataFrame, hot_from: int | None = None) -> tuple[DataFrame, int]:
     """A sample whose size has a fixed bound, and how many of its rows stand for one block."""
-    rows = df.count()
-    size = max(block_rows(df.sparkSession), rows // MAX_BLOCKS + 1)
+    rows, usual = df.count(), block_rows(df.sparkSession)
+    size = max(min(usual, hot_from or usual), rows // MAX_BLOCKS + 1)
     per_block = min(_SAMPLES_PER_BLOCK, size)
     if rows <= size:
         return df.where(F.lit(False)), per_block

@@ -43,6 +43,18 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def entry_activity(transactions: DataFrame) -> DataFrame:
+    """What each complete transaction adds to its customer's :func:`daily_activity`."""
+    amount = F.col("txn_amount")
+    return complete_entries(transactions).select(
+        "customer_id",
+        "txn_date",
+        F.lit(1).alias("transaction_count"),
+        F.when(is_credit(), amount).otherwise(0).alias("deposits"),
+        F.when(~is_credit(), amount).otherwise(0).alias("debits"),
+    )
+
+
 def account_days() -> WindowSpec:
     """The window over one account's :func:`daily_activity` in date order."""
     return Window.partitionBy("customer_id").orderBy("txn_date")

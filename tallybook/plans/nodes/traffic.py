@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 from tallybook.functions.arithmetic import sum_where
 from tallybook.functions.dates import month_end, month_index
 from tallybook.operators.intervals import join_covering_interval, late_day
+from tallybook.operators.skew import split_hot_rows
 from tallybook.plans.defaults import REPORT_DATE
 from tallybook.plans.ledger.balances import month_end_balances
-from tallybook.plans.ledger.entries import daily_activity
+from tallybook.plans.ledger.entries import daily_activity, entry_activity
 from tallybook.plans.nodes.stays import NODE, valid_stays
 
+# From this many transactions an account is likely to have several a day, so summing them pays.
+_BUSY_ACCOUNT_ROWS = 1000
+
 
 def transaction_volume(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node and month, the transactions of the customers it held on the day of each.
 
-    Every complete transaction counts exactly once.
+    Every complete transaction counts exactly once. Only busy accounts are summed per day before
+    the join: for the others that would take a shuffle of its own and remove hardly a row.
     """
+    (busy,), (others,) = split_hot_rows([transactions], ["customer_id"], _BUSY_ACCOUNT_ROWS)
     placed = join_covering_interval(
-        points=daily_activity(transactions),
+        points=daily_activity(busy).unionByName(entry_activity(others)),
         intervals=valid_stays(nodes),
         key="customer_id",
         time="txn_date",
@@ -32,6 +38,7 @@ def transaction_volume(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
         end="end_date",
         labels=NODE,
         horizon=late_day(transactions, "txn_date"),
+        shuffle_once=True,
     )
     return placed.groupBy(*NODE, F.last_day("txn_date").alias("end_of_month")).agg(
         *[F.sum(name).alias(name) for name in ("transaction_count", "deposits", "debits")]

@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby
 
+import pytest
+
 from tallybook.functions.dates import OPEN_END
 from tallybook.jobs.loads import repair_stays
 from tallybook.plans.nodes.rebalancing import rebalance_plan
 from tallybook.plans.nodes.stays import region_moves
 from tallybook.plans.nodes.timeline import repaired_timeline
-from tallybook.sources.schemas import CUSTOMER_NODES
+from tallybook.plans.nodes.traffic import transaction_volume
+from tallybook.sources.schemas import CUSTOMER_NODES, TRANSACTIONS
 from tests.comparison import assert_rows
 from tests.tables import day, frame, write_source
 
@@ -94,3 +97,25 @@ def test_a_rebalancing_is_even_minimal_and_repeatable(spark, as_if_huge):
         fewest_moves += sum(max(before[node] - quota, 0) for node, quota in zip(own, quotas))
     assert sum(row.node_id != row.target_node_id for row in plan) == fewest_moves
     assert_rows(rebalance_plan(frame(spark, CUSTOMER_NODES.schema, table[::-1])), plan)
+
+
+@pytest.mark.parametrize(("entry_copies", "stay_copies"), [(1, 1), (99, 1), (1, 99), (99, 99)])
+def test_traffic_counts_odd_rows_alike_for_quiet_and_busy_accounts(
+    spark, as_if_huge, entry_copies, stay_copies
+):
+    entries = [(1, "2020-01-05", "deposit", 7)] * 2 + [(1, "2020-01-05", None, 3)]
+    entries += [(1, "2020-06-01", "Deposit", 4), (2, "2020-01-05", "deposit", 1)]
+    entries += [(None, "2020-01-05", "fee", 9), (1, None, "fee", 9), (1, "2020-01-05", "fee")]
+    stays = [(1, 1, 1, "2019-01-01", OPEN_END), (1, 2, 1, "2020-01-05", "2020-01-05")]
+    stays += [(1, 1, 9, "2020-01-05", "2020-01-06"), (1, 3, None, "2020-01-05", OPEN_END)]
+    stays += [(None, 3, 3, "2020-01-01", OPEN_END), (2, 3, 3, "2020-01-09", "2020-01-01")]
+    volume = transaction_volume(
+        frame(spark, TRANSACTIONS.schema, entries * entry_copies),
+        frame(spark, CUSTOMER_NODES.schema, stays * stay_copies),
+    )
+    once = {
+        (2, 1, day("2020-01-31")): (3, 14, 3),
+        (1, 1, day("2020-06-30")): (1, 0, 4),
+        (None, None, day("2020-01-31")): (1, 1, 0),
+    }
+    assert_rows(volume, [(*key, *[n * entry_copies for n in once[key]]) for key in once])

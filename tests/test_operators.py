@@ -145,6 +145,23 @@ class TestIntervals:
         result = intervals.daily_coverage(table, ["room"], "arrive", "leave", through=after(300))
         assert_rows(result, [(*key, count) for key, count in expected.items()])
 
+    @pytest.mark.parametrize("horizon", [after(-900), after(50), after(900)])
+    def test_one_shuffle_finds_the_same_intervals_for_hot_and_thin_keys(
+        self, spark, as_if_huge, bookings, horizon
+    ):
+        crowded = [booking for booking in bookings if booking[0] == 0] * 50
+        thin = [(9, after(-70), after(400), 1), *[(9, after(5), after(9), 2)] * 2]
+        odd = [(None, after(0), after(9), 3), (9, None, after(9), 4), (9, after(9), after(0), 5)]
+        nights = [None, *map(after, range(-210, 500)), day("2098-01-01")]
+        points = [(room, night) for room in (0, 8, 9, 9, None) for night in nights]
+        arguments = (
+            frame(spark, "room int, night date", points),
+            frame(spark, self.SCHEMA, crowded + thin + odd),
+            *("room", "night", "arrive", "leave", ["guest"], horizon),
+        )
+        expected = intervals.join_covering_interval(*arguments).collect()
+        assert_rows(intervals.join_covering_interval(*arguments, shuffle_once=True), expected)
+
     @pytest.mark.parametrize("horizon", [after(-900), after(50), after(900)])
     def test_the_latest_covering_interval_wins_at_any_horizon(self, spark, bookings, horizon):
         def guest(room, night):

@@ -11,8 +11,9 @@ from tallybook.catalog import all_queries
 from tallybook.jobs.merged_tables import LatestSales
 from tallybook.operators import markov
 from tallybook.operators.skew import BLOCK_ROWS_SETTING
+from tallybook.plans.nodes.traffic import transaction_volume
 from tallybook.sources.readers import read_table
-from tallybook.sources.schemas import WEEKLY_SALES
+from tallybook.sources.schemas import CUSTOMER_NODES, TRANSACTIONS, WEEKLY_SALES
 from tallybook.sources.scratch import stage
 from tests.tables import frame
 
@@ -124,6 +125,13 @@ def test_the_first_build_of_the_latest_sales_shuffles_once(
     assert [plan.count("Exchange") for plan in plans] == [1]
 
 
+def test_node_traffic_shuffles_each_table_once_and_then_the_totals(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    transactions = frame(spark, TRANSACTIONS.schema, [(1, "2020-01-05", "deposit", 5)])
+    nodes = frame(spark, CUSTOMER_NODES.schema, [(1, 1, 1, "2020-01-01", "2020-12-31")])
+    assert explain(transaction_volume(transactions, nodes)).count("Exchange") == 3
+
+
 @pytest.mark.parametrize("operator", ["long_run_shares", "project"])
 def test_the_steps_of_a_large_chain_broadcast_nothing(spark, configure, monkeypatch, operator):
     configure(BLOCK_ROWS_SETTING, 8)
