@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import sum_where
 from tallybook.functions.predicates import all_present
+from tallybook.operators.skew import shuffle_partitions, split_hot_rows
 from tallybook.sources.schemas import CUSTOMER_NODES, SUBSCRIPTIONS, TRANSACTIONS, WEEKLY_SALES
 
 _COUNTS = ("row_count", "incomplete_rows", "repeated_rows", "orphan_rows")
 
+# A group of this many rows is spread over the tasks, which keeps them even.
+_HOT_GROUP_ROWS = 1000
+
 
 def source_quality(
     subscriptions: DataFrame,
@@ -27,30 +31,31 @@ def source_quality(
         (TRANSACTIONS.name, transactions, nodes.select("customer_id").distinct()),
         (WEEKLY_SALES.name, weekly_sales, None),
     ]
-    audits = [table_quality(name, rows.drop("loaded_at"), keys) for name, rows, keys in tables]
+    audits = [
+        table_quality(name, rows.drop("loaded_at"), keys, many_parents=name == TRANSACTIONS.name)
+        for name, rows, keys in tables
+    ]
     return reduce(DataFrame.unionByName, audits)
 
 
-def table_quality(name: str, rows: DataFrame, parent_keys: DataFrame | None = None) -> DataFrame:
+def table_quality(
+    name: str, rows: DataFrame, parent_keys: DataFrame | None = None, *, many_parents: bool = False
+) -> DataFrame:
     """One row of counts, under which a row may fall more than once.
 
     ``incomplete_rows`` have a null, and ``repeated_rows`` are the copies after the first.
     ``parent_keys`` has a single column of unique values, named like the column of ``rows`` that
     refers to them. ``orphan_rows`` have a value there that is not among them.
+
+    ``many_parents`` affects speed only. Set it if the parents grow in number with the rows, as
+    customers do. ``rows`` is then counted and sampled first, so it must be cheap to scan.
     """
     foreign_key = parent_keys.columns if parent_keys is not None else []
-    copies = F.col("_copies")
     # The counts are summed per referring value before the join, so a hot value joins as one row.
-    counts = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*foreign_key)
-        .agg(
-            F.sum(copies).alias("row_count"),
-            sum_where(~all_present(*rows.columns), copies).alias("incomplete_rows"),
-            F.sum(copies - 1).alias("repeated_rows"),
-        )
-    )
+    if foreign_key and many_parents:
+        counts = _counts_of_many_groups(rows, foreign_key)
+    else:
+        counts = _counts(rows, foreign_key)
     is_orphan = F.lit(False)
     if foreign_key:
         counts = counts.join(parent_keys.withColumn("_found", F.lit(True)), foreign_key, "left")
@@ -59,3 +64,30 @@ def table_quality(name: str, rows: DataFrame, parent_keys: DataFrame | None = No
         F.lit(name).alias("table_name"),
         *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in _COUNTS],
     )
+
+
+def _counts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``row_count``, ``incomplete_rows`` and ``repeated_rows`` per value of ``by``."""
+    copies = F.col("_copies")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*by)
+        .agg(
+            F.sum(copies).alias("row_count"),
+            sum_where(~all_present(*rows.columns), copies).alias("incomplete_rows"),
+            F.sum(copies - 1).alias("repeated_rows"),
+        )
+    )
+
+
+def _counts_of_many_groups(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Like :func:`_counts`, but each group that is not hot is counted within one task.
+
+    A shuffle by whole rows scatters every group, so that each task has counts to send for most.
+    """
+    (hot,), (others,) = split_hot_rows([rows], by, _HOT_GROUP_ROWS)
+    # These tasks run both halves of both aggregations, so each takes a quarter of the usual share
+    # and leaves the join to others.
+    together = others.repartition(4 * shuffle_partitions(rows.sparkSession), *by)
+    return _counts(hot, by).unionByName(_counts(together, by)).repartition(*by)

@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
-from tallybook.plans.audit.quality import source_quality
+import pytest
+
+from tallybook.plans.audit.quality import source_quality, table_quality
 from tallybook.plans.audit.timeliness import load_delays
 from tallybook.plans.sales.cleansing import dated_sales
 from tallybook.plans.sales.restatements import double_counting
@@ -37,6 +39,18 @@ def test_incomplete_repeated_and_orphaned_rows(spark):
     assert_rows(source_quality(*frames), expected)
 
 
+@pytest.mark.parametrize("many_parents", [False, True])
+def test_hot_thin_and_null_references_are_counted_alike(spark, as_if_huge, many_parents):
+    hot = [(1, 5), (2, 5), (2, None), (None, 5)] * 100
+    thin = [(3, 5), (3, 5), (3, 6), (4, None), (4, None), (None, None)]
+    parents = frame(spark, "parent bigint", [(1,), (3,), (None,)])
+    rows = frame(spark, "parent bigint, amount bigint", hot + thin)
+    counts = table_quality("t", rows, parents, many_parents=many_parents)
+    assert_rows(counts, [("t", 406, 203, 398, 202)])
+    empty = table_quality("t", rows.limit(0), parents, many_parents=many_parents)
+    assert_rows(empty, [("t", 0, 0, 0, 0)])
+
+
 def test_delays_count_from_the_end_of_a_week_and_leave_out_mistyped_years(spark):
     punctual, late = week("7/9/20", 1, "2020-09-14"), week("7/9/20", 1, "2020-10-13")
     mistyped = [week("7/9/70", 1, "2020-09-14"), week("7/9/69", 1, "2020-09-14")]

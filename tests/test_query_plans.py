@@ -15,7 +15,7 @@ from tallybook.plans.nodes.traffic import transaction_volume
 from tallybook.sources.readers import read_table
 from tallybook.sources.schemas import CUSTOMER_NODES, TRANSACTIONS, WEEKLY_SALES
 from tallybook.sources.scratch import stage
-from tests.tables import frame
+from tests.tables import SOURCE_TABLES, frame, write_source
 
 QUERIES = all_queries()
 ANALYSES = [name for name in QUERIES if not name.startswith(("jobs.", "streaming."))]
@@ -132,6 +132,15 @@ def test_node_traffic_shuffles_each_table_once_and_then_the_totals(spark, config
     assert explain(transaction_volume(transactions, nodes)).count("Exchange") == 3
 
 
+def test_the_audit_finds_repeated_transactions_in_the_shuffle_by_customer(spark, tmp_path):
+    for table in SOURCE_TABLES:
+        write_source(tmp_path, table, [()])
+    plan = explain(QUERIES["audit.source_quality"](spark, str(tmp_path)))
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles
+    assert not [shuffle for shuffle in shuffles if "txn_amount" in shuffle]
+
+
 @pytest.mark.parametrize("operator", ["long_run_shares", "project"])
 def test_the_steps_of_a_large_chain_broadcast_nothing(spark, configure, monkeypatch, operator):
     configure(BLOCK_ROWS_SETTING, 8)
