@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.arithmetic import sum_where
@@ -51,6 +51,7 @@ def table_quality(
     customers do. ``rows`` is then counted and sampled first, so it must be cheap to scan.
     """
     foreign_key = parent_keys.columns if parent_keys is not None else []
+    rows = _with_texts_joined(rows, keep=foreign_key)
     # The counts are summed per referring value before the join, so a hot value joins as one row.
     if foreign_key and many_parents:
         counts = _counts_of_many_groups(rows, foreign_key)
@@ -91,3 +92,24 @@ def _counts_of_many_groups(rows: DataFrame, by: list[str]) -> DataFrame:
     # and leaves the join to others.
     together = others.repartition(4 * shuffle_partitions(rows.sparkSession), *by)
     return _counts(hot, by).unionByName(_counts(together, by)).repartition(*by)
+
+
+def _with_texts_joined(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Narrower rows that are equal, and have a null, exactly when the given ones do.
+
+    In a shuffle each text column has an offset, a length and padding, which outweigh a short text.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
+    if len(texts) < 2:
+        return rows
+    return rows.select(
+        F.when(all_present(*texts), True).alias("_has_all_texts"),
+        F.concat_ws("|", *map(_escaped, texts)).alias("_texts"),
+        *[name for name in rows.columns if name not in texts],
+    )
+
+
+def _escaped(name: str) -> Column:
+    """The text in a form that cannot be taken for the separator or for null."""
+    doubled = F.replace(F.col(name), F.lit("\\"), F.lit("\\\\"))
+    return F.coalesce(F.replace(doubled, F.lit("|"), F.lit("\\|")), F.lit("\\N"))

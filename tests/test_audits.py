@@ -1,6 +1,7 @@
 """Worked examples of the checks on the sources, with nulls, ties and repeats."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -51,6 +52,26 @@ def test_hot_thin_and_null_references_are_counted_alike(spark, as_if_huge, many_
     assert_rows(empty, [("t", 0, 0, 0, 0)])
 
 
+def test_rows_differ_whatever_their_texts_contain(spark):
+    # Made up for the test: texts that could pass for a separator, an escape or a null.
+    texts = [None, "", " ", "null", "a", "A", "a|", "|a", "|", "\\", "\\\\", "\\|", "\\N", "N"]
+    rows = [(*three, 1) for three in product(texts, repeat=3)]
+    table = frame(spark, "a string, b string, c string, amount bigint", rows * 2)
+    incomplete = sum(None in row for row in rows)
+    assert_rows(table_quality("t", table), [("t", 2 * len(rows), 2 * incomplete, len(rows), 0)])
+
+    referring = table_quality("t", table, frame(spark, "a string", [("|",)]))
+    orphans = sum(row[0] not in (None, "|") for row in rows)
+    assert_rows(referring.select("orphan_rows"), [(2 * orphans,)])
+
+
+def test_texts_that_are_not_valid_unicode_differ_by_their_bytes(spark):
+    # Made up for the test: corrupt texts that would all be shown as the replacement character.
+    codes = frame(spark, "code string", [("FF",), ("FE",), ("C3",), ("FF",)])
+    table = codes.selectExpr("string(unhex(code)) AS a", "'' AS b")
+    assert_rows(table_quality("t", table), [("t", 4, 0, 1, 0)])
+
+
 def test_delays_count_from_the_end_of_a_week_and_leave_out_mistyped_years(spark):
     punctual, late = week("7/9/20", 1, "2020-09-14"), week("7/9/20", 1, "2020-10-13")
     mistyped = [week("7/9/70", 1, "2020-09-14"), week("7/9/69", 1, "2020-09-14")]

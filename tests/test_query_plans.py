@@ -141,6 +141,12 @@ def test_the_audit_finds_repeated_transactions_in_the_shuffle_by_customer(spark,
     assert not [shuffle for shuffle in shuffles if "txn_amount" in shuffle]
 
 
+def test_the_audit_shuffles_the_texts_of_a_sales_row_as_one_column(plan_of):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan_of("audit.source_quality"))
+    (of_sales,) = [shuffle for shuffle in shuffles if "sales#" in shuffle]
+    assert re.findall(r"(\w+)#", of_sales) == ["_has_all_texts", "_texts", "transactions", "sales"]
+
+
 @pytest.mark.parametrize("operator", ["long_run_shares", "project"])
 def test_the_steps_of_a_large_chain_broadcast_nothing(spark, configure, monkeypatch, operator):
     configure(BLOCK_ROWS_SETTING, 8)
